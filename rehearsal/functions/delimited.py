@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from rehearsal.functions.expressions import all_matches, replace_all
 
-# The same dialect for Spark's CSV reader. Left at its default, the null marker would also turn
-# quoted empty fields into nulls, so it is set to a text that no server can log.
-CSV_OPTIONS = {"multiLine": "true", "escape": '"', "lineSep": "\n", "nullValue": "\x00null\x00"}
+# The same dialect for Spark's CSV source.
+CSV_OPTIONS = {
+    "multiLine": "true",
+    "lineSep": "\n",
+    "escape": '"',
+    # By default NUL characters are taken for escapes and get lost.
+    "charToEscapeQuoteEscaping": '"',
+    # By default quoted empty fields become nulls too. No server can log this text.
+    "nullValue": "\x00null\x00",
+}
 CSV_WRITE_OPTIONS = {
     "escape": '"',
     "lineSep": "\n",

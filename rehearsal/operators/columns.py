@@ -32,11 +32,15 @@ _RELATION_LIST = (
     rf"|(?:join|update|into)(?: only)? ({_RELATION}))"
 )
 _USES_COLUMNS = r"\A(?: \()*+ (?:select|with|insert|update|delete|create .* as(?: \()* (?:select|with)) "
+# After a string or comment that is never closed, the words are not SQL.
+_UNCLOSED = r" ' | / \* "
 # Here ``from`` and the word before it belong to an expression, and name no table or column.
 _NOT_A_SOURCE = rf" (?:extract \( {WORD}|distinct) from(?= )| at time zone(?= )"
 _INSERT_LIST = rf" into ({WORD}) \( ({_NAME}(?: , {_NAME})*+) \)"
 # A name directly after ``as``, a value or another name is being defined, not used.
 _DEFINED = rf" (?:as|table|view|exists|end|\?|\)|\"|{_NAME})(?= ({_NAME}))"
+# As in ``max(tax) as tax``: the name is used before it is defined.
+_RENAMED_TO_ITSELF = rf" ({_NAME})(?=[^,]*? as \1 )"
 _NAMED_QUERY = rf" (?:with|recursive|window|,) ({_NAME}) (?:\( [^()]*+\) )?as (?:materialized )?\("
 # Subqueries and functions whose columns are named in a list could provide any column.
 _OPAQUE_SOURCE = rf" (?:with|recursive|,) {_NAME} \( [^()]*+\) as \(| \) (?:as )?{_NAME} \("
@@ -72,14 +76,15 @@ def _column_uses(shapes: DataFrame) -> DataFrame:
 
     insert_lists = [all_matches(F.col("skeleton"), _INSERT_LIST, group) for group in (1, 2)]
     named_queries = all_matches(text, _NAMED_QUERY, 1)
-    not_columns = F.concat(F.flatten(relations), all_matches(text, _DEFINED, 1), named_queries)
+    defined = F.array_except(all_matches(text, _DEFINED, 1), all_matches(text, _RENAMED_TO_ITSELF, 1))
+    not_columns = F.concat(F.flatten(relations), defined, named_queries)
     uses = F.array_union(
         F.transform(F.array_except(all_matches(text, _COLUMN, 1), not_columns), resolve),
         F.flatten(F.zip_with(*insert_lists, inserted)),
     )
     in_scope = F.when(~text.rlike(_OPAQUE_SOURCE), F.array_except(names(relations), named_queries))
     return (
-        shapes.where(F.col("skeleton").rlike(_USES_COLUMNS))
+        shapes.where(F.col("skeleton").rlike(_USES_COLUMNS) & ~F.col("skeleton").rlike(_UNCLOSED))
         .withColumn("text", F.regexp_replace("skeleton", f"{_NOT_A_SOURCE}|{_INSERT_LIST}", " ("))
         .withColumn("relations", computed_once(_relations(text)))
         .withColumn("in_scope", computed_once(in_scope))

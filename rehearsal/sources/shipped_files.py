@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -51,7 +52,7 @@ _BLOCKS = pa.schema(
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@%"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
