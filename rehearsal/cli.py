@@ -45,7 +45,8 @@ def carry_out(
         return {"config_name": config.name, "status": "invalid", "faults": faults}
 
     replayer = Replayer(spark, f"{home}/runs/{config.result_table}", target, catalog)
-    log_table, pattern_table = LogTable(spark, f"{home}/log"), PatternTable(spark, f"{home}/exclusions")
+    log_table = LogTable(spark, f"{home}/log")
+    pattern_table = PatternTable(spark, f"{home}/exclusions")
     if reset_results:
         replayer.results.reset()
     if declare_log:

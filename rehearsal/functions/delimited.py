@@ -28,8 +28,6 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_QUOTED = r'"((?:[^"]++|"")*+)"'
-
 
 def quoted(text: Column) -> Column:
     """A text as a field; null stays null."""
@@ -46,16 +44,11 @@ def split_records(text: Column) -> Column:
     return all_matches(text, r'(?:[^"\n]++|"[^"]*+"?+)++')
 
 
-def split_fields(record: Column, separator: str) -> Column:
-    """A record's fields as written, up to any unclosed quote."""
-    field = rf'\G((?:[^"{separator}]++|"[^"]*+")*+)[{separator}]'
-    return all_matches(F.concat(record, F.lit(separator)), field, 1)
-
-
-def field_value(field: Column) -> Column:
-    """The value that a written field stands for."""
-    unquoted = replace_all(F.regexp_replace(field, _QUOTED, "$1"), '""', '"')
-    return F.when(field.contains('"'), unquoted).when(field != "", field)
+def parse_fields(record: Column, names: Iterable[str], separator: str) -> Column:
+    """A non-empty record's fields as a struct. ``miscounted`` is null if their number is right."""
+    schema = ", ".join(f"{name} string" for name in (*names, "miscounted"))
+    options = {**CSV_OPTIONS, "sep": separator, "columnNameOfCorruptRecord": "miscounted"}
+    return F.from_csv(record, schema, options)
 
 
 def quotes_are_closed(record: Column) -> Column:
@@ -66,5 +59,5 @@ def quotes_are_closed(record: Column) -> Column:
 
 def fields_are_wholly_quoted(record: Column, separator: str) -> Column:
     """Whether every field is either free of quotes or quoted from end to end."""
-    field = f'(?>{_QUOTED}|[^"{separator}]*+)'
+    field = f'(?>(?:"[^"]*+")++|[^"{separator}]*+)'
     return record.rlike(rf"\A{field}(?:[{separator}]{field})*+\z")

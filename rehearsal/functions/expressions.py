@@ -16,7 +16,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """A column whose costly ``value`` the optimizer will not copy into later filters and joins."""
+    """A column that is computed where it stands.
+
+    The optimizer would copy a costly ``value`` into any filter on it, and push that filter below
+    aggregations. It does neither with the output of a generator.
+    """
     return F.explode(F.array(value))
 
 

@@ -83,7 +83,7 @@ def bind(sql: Column, detail: Column) -> Column:
 
 
 def simple_bind(sql: Column, detail: Column) -> Column:
-    """Replace ``$1``, ``$2`` and so on in turn, anywhere, by the detail's quoted values in order."""
+    """Replace ``$1``, ``$2`` and so on in turn, anywhere, by the detail's quoted values."""
     replacements = F.transform(
         all_matches(F.coalesce(detail, F.lit("")), r"= ('[^'\n]*+')", 1),
         lambda value, i: F.struct(

@@ -10,20 +10,36 @@ from pyspark.sql import functions as F
 
 from rehearsal.functions.expressions import all_matches, let
 
-STRING = r"'(?:[^']++|'')*+'"
+STRING = r"'[^']*+(?:''[^']*+)*+'"
 QUOTED_NAME = r'"[^"]*+"'
 COMMENT = r"(?>/\*(?s:.*?)\*/|--[^\n]*+)"
-GAP = rf"(?:\s++|{COMMENT})*+"
-WORD = r"[A-Za-z_][A-Za-z0-9_.]*+"
+GAP = rf"\s*+(?:(?=[/-]){COMMENT}\s*+)*+"
+WORD = r"[A-Za-z_][\w.]*+"
 
-_WORD_END = r"(?![A-Za-z0-9_.])"
+_WORD_END = r"(?![\w.])"
 _VALUE = rf"(?>{STRING}|\$[0-9]++|[0-9]++(?:\.[0-9]++)?+|\?)"
 _START = rf"\A{GAP}(?:(?i:explain){_WORD_END}{GAP})?+"
-# A list of values is one match that leaves the group empty.
-_TOKEN = (
-    rf"(?s)\G(?>{_START}|{GAP})"
-    rf"(?:{_VALUE}(?:{GAP},{GAP}{_VALUE})*+|({WORD}|{QUOTED_NAME}|.))"
-)
+_COMMON_TOKEN = rf"(?:{WORD}|[,=*+<>()])"
+# Tokens that already stand one space apart need not be taken apart to be joined again.
+_COMMON_TOKENS = rf"{_COMMON_TOKEN}(?: {_COMMON_TOKEN})*+"
+
+
+def _scan(sql: Column, common: str, empty_names: bool = False) -> Column:
+    # A list of values is one match, which leaves the group empty.
+    piece = (
+        rf"(?s)\G(?>{_START}|{GAP})"
+        rf"(?:({common}|{QUOTED_NAME}|(?!{_VALUE}).)|{_VALUE}(?:{GAP},{GAP}{_VALUE})*+)"
+    )
+
+    def normalise(text: Column) -> Column:
+        return (
+            F.when(text == "", "?")
+            .when(text.startswith('"'), '"' if empty_names else text)
+            .when(text >= "\x80", text)
+            .otherwise(F.lower(text))
+        )
+
+    return F.transform(all_matches(sql, piece, 1), normalise)
 
 
 def tokens(sql: Column) -> Column:
@@ -31,17 +47,12 @@ def tokens(sql: Column) -> Column:
 
     White space, comments and a leading ``explain`` are left out.
     """
-
-    def normalise(token: Column) -> Column:
-        keeps_case = token.startswith('"') | (token >= "\x80")
-        return F.when(token == "", "?").when(keeps_case, token).otherwise(F.lower(token))
-
-    return F.transform(all_matches(sql, _TOKEN, 1), normalise)
+    return _scan(sql, _COMMON_TOKEN)
 
 
 def template(sql: Column) -> Column:
     """The tokens joined by spaces: equal for runs of one query with different values."""
-    return F.array_join(tokens(sql), " ")
+    return F.array_join(_scan(sql, _COMMON_TOKENS), " ")
 
 
 def skeleton(sql: Column) -> Column:
@@ -49,10 +60,8 @@ def skeleton(sql: Column) -> Column:
 
     No token of a skeleton holds a space, so a regular expression can match runs of tokens.
     """
-    masked = F.transform(
-        tokens(sql), lambda token: F.when(token.startswith('"'), '"').otherwise(token)
-    )
-    return F.concat(F.lit(" "), F.array_join(masked, " "), F.lit(" "))
+    pieces = _scan(sql, _COMMON_TOKENS, empty_names=True)
+    return F.concat(F.lit(" "), F.array_join(pieces, " "), F.lit(" "))
 
 
 def leading_word(sql: Column, *after: str) -> Column:
@@ -87,8 +96,9 @@ def named_tables(sql: Column) -> Column:
         not_tables = F.array_append(all_matches(text, rf" (?:with|,) ({WORD}) as \(", 1), "if")
 
         def words_after(keywords: str) -> Column:
-            words = F.array_except(all_matches(text, f" (?:{keywords})(?= ({WORD}))", 1), not_tables)
-            return F.when(text.startswith(" revoke "), F.array()).otherwise(words)
+            words = all_matches(text, f" (?:{keywords})(?= ({WORD}))", 1)
+            tables = F.array_except(words, not_tables)
+            return F.when(text.startswith(" revoke "), F.array()).otherwise(tables)
 
         return F.struct(
             words_after("join|(?<! delete )from").alias("reads"),

@@ -15,6 +15,8 @@ from rehearsal.sources.table_store import TableStore
 _TEMPLATE = ["database_name", "template"]
 _SCHEMA = "database_name string, template string, outline string, median_us double, level string"
 _CLAUSES = (" select ", " where ", " group by ", " order by ")
+# A median's rank is off by at most one part in this many.
+_MEDIAN_ACCURACY = 200
 
 
 def _outline(template: Column) -> Column:
@@ -38,10 +40,11 @@ def train(commands: DataFrame, path: str) -> None:
         .when(F.grouping("outline") == 0, "outline")
         .otherwise("all")
     )
+    median = F.percentile_approx("duration_us", 0.5, _MEDIAN_ACCURACY).cast("double")
     medians = (
         _described(commands.where(F.isnotnull("duration_us")))
         .groupingSets([_TEMPLATE, ["outline"], []], *_TEMPLATE, "outline")
-        .agg(F.percentile_approx("duration_us", 0.5, 200).cast("double").alias("median_us"), level.alias("level"))
+        .agg(median.alias("median_us"), level.alias("level"))
     )
     with TableStore(commands.sparkSession, path).commit() as commit:
         commit.replace("medians", medians, partition_by=["level"])
@@ -55,10 +58,11 @@ def predict(commands: DataFrame, path: str) -> DataFrame:
     model = store.read("medians", _SCHEMA)
 
     def medians(level: str, keys: list[str]) -> DataFrame:
-        return model.where(F.col("level") == level).select(*keys, F.col("median_us").alias(f"by_{level}"))
+        rows = model.where(F.col("level") == level)
+        return rows.select(*keys, F.col("median_us").alias(f"by_{level}"))
 
     overall = medians("all", []).first()
     known = null_safe_join(_described(commands), medians("template", _TEMPLATE), _TEMPLATE, "left")
     known = known.join(medians("outline", ["outline"]), "outline", "left")
-    predicted = F.coalesce("by_template", "by_outline", F.lit(overall[0] if overall else 0.0))
+    predicted = F.coalesce("by_template", "by_outline", F.lit(overall.by_all if overall else 0.0))
     return known.select(*commands.columns, predicted.alias("predicted_us"))

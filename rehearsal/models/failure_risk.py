@@ -13,29 +13,22 @@ from pyspark.sql import functions as F
 from rehearsal.functions.expressions import let
 from rehearsal.functions.sql_tokens import template
 from rehearsal.operators.outcomes import is_failure, is_success
-from rehearsal.operators.relational import broadcast_if_small
-from rehearsal.sources.folders import Folder, materialize_counted
+from rehearsal.sources.folders import Folder, materialize
 
 _FEATURES = 1 << 15
+_NOTHING_LEARNT = "_NOTHING_LEARNT"
 
 
 def split_by_latest_day(results: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows with a verdict in ``failed``: those before their database's last run day, and those on it."""
+    """The rows before their database's last day of runs and those on it, marked if ``failed``."""
+    day = F.col("run_timestamp").cast("date").alias("day")
     labelled = (
         results.where(is_success() | is_failure())
-        .dropna(subset=["database_name", "run_timestamp", "statement"])
-        .select(
-            "sequence",
-            "database_name",
-            "statement",
-            is_failure().alias("failed"),
-            F.col("run_timestamp").cast("date").alias("day"),
-        )
+        .select("sequence", "database_name", "statement", is_failure().alias("failed"), day)
+        .dropna()
     )
-    last_days, databases = materialize_counted(
-        labelled.groupBy("database_name").agg(F.max("day").alias("last_day"))
-    )
-    dated = labelled.join(broadcast_if_small(last_days, databases), "database_name")
+    last_days = materialize(labelled.groupBy("database_name").agg(F.max("day").alias("last_day")))
+    dated = labelled.join(last_days, "database_name")
     return dated.where("day < last_day"), dated.where("day = last_day")
 
 
@@ -56,21 +49,22 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def train(rows: DataFrame, path: str) -> None:
-    """Learn from rows with ``database_name``, ``statement`` and ``failed``; save in a new folder."""
-    examples = rows.groupBy("database_name", "statement", F.col("failed").cast("double").alias("label")).count()
-    examples, count = materialize_counted(_with_features(examples).select("features", "label", "count"))
-    Folder(rows.sparkSession, path).add_marker("_TRAINED")
-    if count:
-        learner = LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, maxIter=30)
-        learner.fit(examples).save(f"{path}/regression")
+    """Learn ``failed`` from ``database_name`` and ``statement``, and save to a new folder."""
+    label = F.col("failed").cast("double").alias("label")
+    texts = rows.groupBy("database_name", "statement", label).count()
+    examples = materialize(_with_features(texts).select("features", "label", "count"))
+    if examples.isEmpty():
+        Folder(rows.sparkSession, path).add_marker(_NOTHING_LEARNT)
+        return
+    learner = LogisticRegression(
+        weightCol="count", regParam=1e-4, standardization=False, maxIter=30
+    )
+    learner.fit(examples).save(path)
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:
-    """Add the ``risk`` of failure by the model saved at ``path``; 0.5 if it had nothing to learn from."""
-    saved = Folder(rows.sparkSession, path).names()
-    if not saved:
-        raise FileNotFoundError(f"there is no model in {path}")
-    if "regression" not in saved:
+    """Add the ``risk`` of failure by the model at ``path``; 0.5 if it had nothing to learn from."""
+    if _NOTHING_LEARNT in Folder(rows.sparkSession, path).names():
         return rows.withColumn("risk", F.lit(0.5))
-    scored = LogisticRegressionModel.load(f"{path}/regression").transform(_with_features(rows))
+    scored = LogisticRegressionModel.load(path).transform(_with_features(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("risk"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rehearsal.functions.sql_tokens import statement_kind
 from rehearsal.operators.relational import broadcast_if_small
 from rehearsal.schemas import SESSION
-from rehearsal.sources.folders import materialize, materialize_counted
+from rehearsal.sources.folders import materialize
 from rehearsal.sources.table_store import TableStore
 
 # The statement types that count towards each share. All others make up ``other_share``.
@@ -35,29 +35,35 @@ def session_shares(commands: DataFrame) -> DataFrame:
     )
 
 
-def cluster_sessions(shares: DataFrame, clusters: int, path: str) -> DataFrame:
-    """Add each session's ``cluster`` and its ``distance`` to the centre; store centres at ``path``.
+def _with_features(shares: DataFrame) -> DataFrame:
+    return shares.withColumn("features", array_to_vector(F.array(*SHARES)))
+
 
-    K-means runs on the distinct mixes, weighted by their sessions. They are laid out in an order
-    that depends only on the data, so the same sessions always give the same clusters.
+def _with_clusters(shares: DataFrame, clusters: int) -> DataFrame:
+    """Run k-means on the distinct mixes, weighted by their sessions.
+
+    The mixes are laid out in a way that depends only on the data, so the same sessions always give
+    the same clusters.
     """
-    shares = materialize(shares)
-    mixes, count = materialize_counted(shares.groupBy(*SHARES).agg(F.count("*").alias("sessions")))
-    features = array_to_vector(F.array(*SHARES))
-    if count > 1:
-        laid_out = mixes.repartition(ceil(count / _MIXES_PER_TASK), *SHARES).sortWithinPartitions(*SHARES)
-        model = KMeans(k=clusters, seed=1, weightCol="sessions", predictionCol="cluster").fit(
-            laid_out.withColumn("features", features)
-        )
-        shares, mixes = [model.transform(rows.withColumn("features", features)) for rows in (shares, mixes)]
-    else:
-        shares, mixes = [rows.withColumn("cluster", F.lit(0)) for rows in (shares, mixes)]
-
-    means = [F.sum(F.col(name) * F.col("sessions")) / F.sum("sessions") for name in SHARES]
-    centres = mixes.groupBy("cluster").agg(F.sum("sessions").alias("sessions"), F.array(*means).alias("centre"))
+    mixes = materialize(shares.groupBy(*SHARES).count())
+    distinct_mixes = mixes.count()
+    if distinct_mixes < 2:
+        return shares.withColumn("cluster", F.lit(0))
+    tasks = ceil(distinct_mixes / _MIXES_PER_TASK)
+    laid_out = mixes.repartition(tasks, *SHARES).sortWithinPartitions(*SHARES)
+    learner = KMeans(k=clusters, seed=1, weightCol="count", predictionCol="cluster")
+    return learner.fit(_with_features(laid_out)).transform(_with_features(shares))
+
+
+def cluster_sessions(shares: DataFrame, clusters: int, path: str) -> DataFrame:
+    """Add each session's ``cluster`` and ``distance`` to its centre; store centres at ``path``."""
+    clustered = _with_clusters(materialize(shares), clusters)
+    centres = clustered.groupBy("cluster").agg(
+        F.count("*").alias("sessions"), F.array(*map(F.avg, SHARES)).alias("centre")
+    )
     with TableStore(shares.sparkSession, path).commit() as commit:
         centres = commit.replace("centres", centres)
     squares = [(F.col(name) - F.col("centre")[index]) ** 2 for index, name in enumerate(SHARES)]
-    return shares.join(broadcast_if_small(centres, clusters), "cluster").select(
+    return clustered.join(broadcast_if_small(centres, clusters), "cluster").select(
         *SESSION, *SHARES, "cluster", F.sqrt(sum(squares)).alias("distance")
     )

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehearsal.functions.expressions import all_matches, computed_once
-from rehearsal.functions.sql_tokens import WORD, skeleton
+from rehearsal.functions.sql_tokens import skeleton
+from rehearsal.operators.relational import null_safe_join
 from rehearsal.sources.folders import materialize
 
 # Words of SQL itself, which are neither columns nor aliases.
@@ -25,69 +26,79 @@ KEYWORDS = """
     when where window with within without
 """.split()
 
-_NAME = rf"(?!(?:{'|'.join(KEYWORDS)}) ){WORD}"
-_RELATION = rf"{_NAME}(?: (?:as )?{_NAME})?+"
-_RELATION_LIST = (
-    rf" (?:(?:from|using)(?: only)? ({_RELATION}(?: , {_RELATION})*+)"
-    rf"|(?:join|update|into)(?: only)? ({_RELATION}))"
-)
-_USES_COLUMNS = r"\A(?: \()*+ (?:select|with|insert|update|delete|create .* as(?: \()* (?:select|with)) "
+# These match a skeleton whose keywords are in upper case, so every other word is a name.
+_NAME = r"[a-z_][\w.]*+"
+_USES_COLUMNS = r"\A[ (]*+(?:CREATE .*? AS [ (]*+)?(?:SELECT|WITH|INSERT|UPDATE|DELETE) "
 # After a string or comment that is never closed, the words are not SQL.
 _UNCLOSED = r" ' | / \* "
-# Here ``from`` and the word before it belong to an expression, and name no table or column.
-_NOT_A_SOURCE = rf" (?:extract \( {WORD}|distinct) from(?= )| at time zone(?= )"
-_INSERT_LIST = rf" into ({WORD}) \( ({_NAME}(?: , {_NAME})*+) \)"
+# Here ``from`` and the words around it belong to an expression, and name no table or column.
+_NOT_A_SOURCE = rf" (?:extract \( {_NAME} FROM|DISTINCT FROM|at time zone)(?= )"
+_INSERT_LIST = rf" INTO ({_NAME}) \( ({_NAME}(?: , {_NAME})*+) \)"
+_RELATION = rf"{_NAME}(?: (?:AS )?{_NAME})?+"
+_RELATIONS = rf" (?:FROM|USING|JOIN|UPDATE|INTO)(?: ONLY)? ({_RELATION}(?: , {_RELATION})*+)"
+_NAMED_QUERY = rf" (?:WITH|RECURSIVE|WINDOW|,) ({_NAME}) (?:\( [^()]*+\) )?AS (?:MATERIALIZED )?\("
+# A subquery or function whose columns are named in a list could provide any column.
+_OPAQUE_SOURCE = rf" \) (?:AS \(|(?:AS )?{_NAME} \()"
 # A name directly after ``as``, a value or another name is being defined, not used.
-_DEFINED = rf" (?:as|table|view|exists|end|\?|\)|\"|{_NAME})(?= ({_NAME}))"
-# As in ``max(tax) as tax``: the name is used before it is defined.
-_RENAMED_TO_ITSELF = rf" ({_NAME})(?=[^,]*? as \1 )"
-_NAMED_QUERY = rf" (?:with|recursive|window|,) ({_NAME}) (?:\( [^()]*+\) )?as (?:materialized )?\("
-# Subqueries and functions whose columns are named in a list could provide any column.
-_OPAQUE_SOURCE = rf" (?:with|recursive|,) {_NAME} \( [^()]*+\) as \(| \) (?:as )?{_NAME} \("
-_COLUMN = rf"(?<! : :)(?<! over)(?<! collate)(?<! \.) ({_NAME})(?<!\.)(?! [(?])"
+_DEFINED = rf' (?:AS|TABLE|VIEW|EXISTS|END|[?)"]|{_NAME})(?= ({_NAME}))'
+# Unless it is used just before, as in ``max(tax) as tax``.
+_RENAMED_TO_ITSELF = rf" ({_NAME})(?= [^,A-Z]*+AS \1 )"
+_COLUMN = rf" (?<! : : | \. | OVER | COLLATE )({_NAME})(?<!\.)(?! [(?])"
+
+
+def _with_upper_keywords(text: Column) -> Column:
+    def mark(word: Column) -> Column:
+        return F.when(word.isin(KEYWORDS), F.upper(word)).otherwise(word)
+
+    return F.array_join(F.transform(F.split(text, " "), mark), " ")
 
 
 def _relations(text: Column) -> Column:
     """Each table that the statement names, as its words: the name first and any alias last."""
-    lists = F.concat(all_matches(text, _RELATION_LIST, 1), all_matches(text, _RELATION_LIST, 2))
-    entries = F.flatten(F.transform(F.array_remove(lists, ""), lambda each: F.split(each, " , ")))
+    entries = F.split(F.array_join(all_matches(text, _RELATIONS, 1), " , "), " , ")
     return F.transform(entries, lambda entry: F.split(entry, " "))
 
 
+def _names(relations: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.transform(relations, lambda words: words[0])))
+
+
 def _use(column: Column, tables: Column) -> Column:
-    return F.struct(column.alias("column_name"), F.sort_array(F.array_distinct(tables)).alias("tables"))
+    return F.struct(column.alias("column_name"), tables.alias("tables"))
 
 
-def _column_uses(shapes: DataFrame) -> DataFrame:
-    """One row per ``skeleton`` and ``column_name``, with the ``tables`` that it could belong to."""
-    text, relations = F.col("text"), F.col("relations")
+def _resolved(word: Column) -> Column:
+    qualifier = F.regexp_replace(word, r"\.[^.]*+\z", "")
+    named = F.filter("relations", lambda words: F.element_at(words, -1) == qualifier)
+    tables = F.when(word.contains("."), _names(named)).otherwise(F.col("in_scope"))
+    return _use(F.substring_index(word, ".", -1), tables)
+
+
+def _inserted(table: Column, listed: Column) -> Column:
+    return F.transform(F.split(listed, " , "), lambda column: _use(column, F.array(table)))
 
-    def names(of: Column) -> Column:
-        return F.transform(of, lambda words: words[0])
 
-    def resolve(word: Column) -> Column:
-        qualifier = F.regexp_replace(word, r"\.[^.]*\z", "")
-        named = F.filter(relations, lambda words: F.element_at(words, -1) == qualifier)
-        tables = F.when(word.contains("."), names(named)).otherwise(F.col("in_scope"))
-        return _use(F.substring_index(word, ".", -1), tables)
+def _column_uses(shapes: DataFrame) -> DataFrame:
+    """One row per ``skeleton`` and ``column_name``, with the ``tables`` that it could belong to."""
+    whole, text, relations = F.col("whole"), F.col("text"), F.col("relations")
 
-    def inserted(table: Column, listed: Column) -> Column:
-        return F.transform(F.split(listed, " , "), lambda column: _use(column, F.array(table)))
+    def found(regex: str) -> Column:
+        return all_matches(text, regex, 1)
 
-    insert_lists = [all_matches(F.col("skeleton"), _INSERT_LIST, group) for group in (1, 2)]
-    named_queries = all_matches(text, _NAMED_QUERY, 1)
-    defined = F.array_except(all_matches(text, _DEFINED, 1), all_matches(text, _RENAMED_TO_ITSELF, 1))
-    not_columns = F.concat(F.flatten(relations), defined, named_queries)
+    tables = F.array_except(_names(relations), found(_NAMED_QUERY))
+    defined = F.array_except(found(_DEFINED), found(_RENAMED_TO_ITSELF))
+    not_columns = F.concat(F.flatten(relations), defined, found(_NAMED_QUERY))
+    insert_lists = [all_matches(whole, _INSERT_LIST, group) for group in (1, 2)]
     uses = F.array_union(
-        F.transform(F.array_except(all_matches(text, _COLUMN, 1), not_columns), resolve),
-        F.flatten(F.zip_with(*insert_lists, inserted)),
+        F.transform(F.array_except(found(_COLUMN), not_columns), _resolved),
+        F.flatten(F.zip_with(*insert_lists, _inserted)),
     )
-    in_scope = F.when(~text.rlike(_OPAQUE_SOURCE), F.array_except(names(relations), named_queries))
     return (
-        shapes.where(F.col("skeleton").rlike(_USES_COLUMNS) & ~F.col("skeleton").rlike(_UNCLOSED))
-        .withColumn("text", F.regexp_replace("skeleton", f"{_NOT_A_SOURCE}|{_INSERT_LIST}", " ("))
+        shapes.withColumn("whole", computed_once(_with_upper_keywords(F.col("skeleton"))))
+        .where(whole.rlike(_USES_COLUMNS) & ~whole.rlike(_UNCLOSED))
+        .withColumn("text", F.regexp_replace(whole, f"{_NOT_A_SOURCE}|{_INSERT_LIST}", " ("))
         .withColumn("relations", computed_once(_relations(text)))
-        .withColumn("in_scope", computed_once(in_scope))
+        .withColumn("in_scope", computed_once(F.when(~text.rlike(_OPAQUE_SOURCE), tables)))
         .select(*shapes.columns, F.inline(uses))
     )
 
@@ -97,6 +108,7 @@ def column_impact(commands: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``table_name`` is null if the column is unqualified and ``tables`` lists several candidates. A
     statement whose ``source_failed`` equals its ``commands`` was already broken at the source.
+    Names are resolved once per template, not once per statement.
     """
     statements = materialize(
         commands.where(F.isnotnull("database_name"))
@@ -104,15 +116,17 @@ def column_impact(commands: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("commands"), F.count_if("failed").alias("source_failed"))
         .withColumn("skeleton", skeleton(F.col("sql")))
     )
-    shape = ["database_name", "skeleton"]
-    columns_by_table = catalog.groupBy("database_name", F.lower("table_name").alias("table_name")).agg(
-        F.collect_set(F.lower("column_name")).alias("columns")
+    shape, table = ["database_name", "skeleton"], ["database_name", "table_name"]
+    columns_by_table = (
+        catalog.withColumn("table_name", F.lower("table_name"))
+        .groupBy(*table)
+        .agg(F.collect_set(F.lower("column_name")).alias("columns"))
     )
     lacks_it = F.coalesce(~F.array_contains("columns", F.col("column_name")), F.lit(False))
+    uses = _column_uses(statements.select(*shape).distinct())
+    candidates = uses.withColumn("table_name", F.explode("tables"))
     missing = (
-        _column_uses(statements.select(*shape).distinct())
-        .withColumn("table_name", F.explode("tables"))
-        .join(columns_by_table, ["database_name", "table_name"], "left")
+        null_safe_join(candidates, columns_by_table, table, "left")
         .groupBy(*shape, "column_name", "tables")
         .agg(F.min(lacks_it).alias("missing"))
         .where("missing")

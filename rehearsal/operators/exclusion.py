@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehearsal.functions import patterns as similar_to
+from rehearsal.functions.expressions import computed_once
+from rehearsal.operators.relational import null_safe_join
 from rehearsal.sources.folders import materialize
 
 # A list within these bounds becomes part of the query plan; any other is joined.
@@ -42,10 +44,11 @@ class ExclusionList:
     """
 
     def __init__(self, patterns: DataFrame, inline_limit: int = INLINE_PATTERNS):
-        self.patterns = patterns.select("query_pattern").dropna().distinct()
+        listed = patterns.select("query_pattern").dropna()
+        self.patterns = listed.distinct()
         pattern = F.col("query_pattern")
         if_short = F.when(F.length(pattern) <= INLINE_PATTERN_LENGTH, pattern)
-        head = [row[0] for row in self.patterns.select(if_short).take(inline_limit + 1)]
+        head = [row[0] for row in listed.select(if_short).take(inline_limit + 1)]
         self._inline: dict[str, similar_to.Translation] | None = None
         if len(head) <= inline_limit and None not in head:
             translations = {text: similar_to.translate(text) for text in sorted(head)}
@@ -63,6 +66,10 @@ class ExclusionList:
         """The rows whose column ``text`` no pattern matches."""
         return self.flag(rows, text).where(~F.col("excluded")).drop("excluded")
 
+    def remove_groups(self, groups: DataFrame, text: str) -> DataFrame:
+        """``remove`` for rows grouped by their text, matching each group and not each member."""
+        return self._flag_groups(groups, text).where(~F.col("excluded")).drop("excluded")
+
     def matching(self, rows: DataFrame, text: str) -> DataFrame:
         """The rows that some pattern matches, with those patterns in the array ``matches``."""
         if self._inline is None:
@@ -73,9 +80,12 @@ class ExclusionList:
             for pattern, translation in self._inline.items()
         ]
         matches = F.array_compact(F.array(*hits).cast("array<string>"))
-        excluded = self.flag(rows, text).where("excluded").drop("excluded")
+        excluded = self._flag_groups(rows, text).where("excluded").drop("excluded")
         return excluded.withColumn("matches", matches)
 
+    def _flag_groups(self, groups: DataFrame, text: str) -> DataFrame:
+        return self.flag(groups, text).withColumn("excluded", computed_once(F.col("excluded")))
+
     def _join_matches(self, rows: DataFrame, text: str) -> DataFrame:
         lowered = F.lower("_text")
         leads = F.array_distinct(F.array(*[F.substring(lowered, 1, n) for n in _LEAD_LENGTHS]))
@@ -88,7 +98,7 @@ class ExclusionList:
             .groupBy("_text")
             .agg(F.sort_array(F.collect_list("query_pattern")).alias("matches"))
         )
-        return rows.join(matches, F.col(text) == F.col("_text"), "left").drop("_text")
+        return null_safe_join(rows, matches.withColumnRenamed("_text", text), [text], "left")
 
 
 def _are_usable(patterns: pd.Series) -> pd.Series:

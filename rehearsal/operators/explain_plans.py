@@ -66,11 +66,12 @@ def step_usage(results: DataFrame) -> DataFrame:
 def optimizer_fallbacks(results: DataFrame, configs: DataFrame) -> DataFrame:
     """The templates that the classic planner answered although the run had the optimizer on."""
     optimized = validate_configs(configs, keep=["run_timestamp"]).where("optimizer_on")
+    is_classic = F.col("planner") == "classic"
     texts = (
         _plans(results.dropna(subset="statement"))
         .join(optimized, "run_timestamp", "left_semi")
         .groupBy("database_name", "statement")
-        .agg(F.count("*").alias("plans"), F.count_if(F.col("planner") == "classic").alias("classic"))
+        .agg(F.count("*").alias("plans"), F.count_if(is_classic).alias("classic"))
     )
     return (
         with_template(texts, "statement")

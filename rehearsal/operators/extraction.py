@@ -16,7 +16,7 @@ from rehearsal.functions.expressions import nulls_last, quotient
 from rehearsal.functions.log_fields import id_number, parameter_detail
 from rehearsal.operators.exclusion import ExclusionList
 from rehearsal.operators.ordering import number_rows
-from rehearsal.operators.relational import aggregate_by_hash, null_safe_join
+from rehearsal.operators.relational import aggregate_by_hash, with_group_aggregates
 from rehearsal.schemas import COMMAND
 
 STATEMENT = ("user_name", "database_name", "sql")
@@ -26,8 +26,13 @@ WORKLOAD_SESSION = ("session_start_time", "session_no", "process_id")
 _FIRST_RECORD = ("event_time", "debug_query_string", "user_name", "database_name")
 
 
-def _greatest_parameters() -> Column:
-    return F.max(parameter_detail()).alias("event_detail")
+def _greatest_parameters(name: str = "event_detail") -> Column:
+    return F.max(parameter_detail()).alias(name)
+
+
+def _with_command_parameters(records: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    extended = with_group_aggregates(records, keys, _greatest_parameters("parameters"), *others)
+    return extended.withColumn("event_detail", F.col("parameters")).drop("parameters")
 
 
 def decode_ids(records: DataFrame) -> DataFrame:
@@ -43,18 +48,14 @@ def decode_ids(records: DataFrame) -> DataFrame:
 
 def propagate_parameters(records: DataFrame) -> DataFrame:
     """Give every record its command's parameters, which the server logs on only some of them."""
-    parameters = aggregate_by_hash(
-        records.where(parameter_detail().isNotNull()), COMMAND, _greatest_parameters()
-    )
-    return null_safe_join(records.drop("event_detail"), parameters, COMMAND, "left")
+    return _with_command_parameters(records, COMMAND)
 
 
 def first_records(records: DataFrame, strict: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Each command's earliest records, with the command's parameters.
 
-    Records tied for earliest all stay, unless ``strict`` asks for exactly one. Both forms
-    aggregate before they shuffle, so records that lack ids and fall into one huge command are
-    harmless.
+    Records tied for earliest all stay, unless ``strict`` asks for exactly one. Neither form uses
+    a window, because records that lack ids all fall into one huge command.
     """
     command = [*by, *COMMAND]
     kept = [name for name in _FIRST_RECORD if name not in by]
@@ -63,10 +64,9 @@ def first_records(records: DataFrame, strict: bool = False, by: Sequence[str] =
         return aggregate_by_hash(records, command, first, _greatest_parameters()).select(
             *command, *[f"first.{name}" for name in kept], "event_detail"
         )
-    starts = aggregate_by_hash(
-        records, command, F.min("event_time").alias("event_time"), _greatest_parameters()
-    )
-    return null_safe_join(records.select(*command, *kept), starts, [*command, "event_time"])
+    timed = _with_command_parameters(records, command, F.min("event_time").alias("earliest"))
+    earliest = timed.where(F.equal_null("event_time", "earliest"))
+    return earliest.select(*command, *kept, "event_detail")
 
 
 def session_statements(
@@ -90,7 +90,7 @@ def distinct_statements(
         records.withColumnRenamed("debug_query_string", "sql"), keys, _greatest_parameters()
     )
     if exclusions:
-        statements = exclusions.remove(statements, "sql")
+        statements = exclusions.remove_groups(statements, "sql")
     return statements.withColumns(
         {
             "session_no": F.lit(None).cast("int"),

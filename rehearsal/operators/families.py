@@ -9,7 +9,9 @@ from rehearsal.functions.expressions import all_matches, computed_once
 from rehearsal.functions.sql_tokens import tokens
 from rehearsal.operators.graphs import with_component
 from rehearsal.operators.outcomes import error_summary
+from rehearsal.operators.relational import null_safe_join
 from rehearsal.operators.similarity import SimilarityIndex
+from rehearsal.operators.templates import with_template
 from rehearsal.sources.folders import materialize
 
 
@@ -31,7 +33,7 @@ def error_families(results: DataFrame, threshold: Fraction = Fraction(3, 5)) ->
     )
     members = with_component(wordings, SimilarityIndex(wordings, threshold).families(), "id")
     totals = members.groupBy("component").agg(F.sum("failures").alias("family_failures"))
-    families = members.select("items", "component").join(totals, "component")
+    families = null_safe_join(members.select("items", "component"), totals, ["component"])
     return signatures.join(families, "items", "left").select(
         "signature",
         "failures",
@@ -47,14 +49,14 @@ def similar_templates(log: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
         F.sequence(F.lit(1), F.array_size("tokens") - 2),
         lambda start: F.xxhash64("database_name", F.slice("tokens", start, 3)),
     )
+    texts = log.select("database_name", F.col("debug_query_string").alias("sql")).dropna()
     templates = materialize(
-        log.select("database_name", "debug_query_string")
-        .dropna()
-        .distinct()
-        .select("database_name", computed_once(tokens(F.col("debug_query_string"))).alias("tokens"))
+        with_template(texts.distinct())
+        .groupBy("database_name", "template")
+        .agg(F.min("sql").alias("sql"))
+        .withColumn("tokens", computed_once(tokens(F.col("sql"))))
         .where(F.array_size("tokens") >= 3)
-        .distinct()
-        .select("database_name", F.array_join("tokens", " ").alias("template"), F.array_distinct(triples).alias("items"))
+        .select("database_name", "template", F.array_distinct(triples).alias("items"))
         .withColumn("id", F.md5(F.concat(F.md5("database_name"), "template")))
     )
     partners = templates.select(F.col("id").alias("other"), F.col("template").alias("partner"))

@@ -62,7 +62,7 @@ def near_misses(log: DataFrame, exclusions: ExclusionList) -> DataFrame:
     """Texts that escape the list only through leading white space or comments."""
     padded = log.where(F.col("debug_query_string").rlike(r"\A(?:\s|/\*|--)"))
     escaped = (
-        exclusions.remove(statement_counts(padded), "sql")
+        exclusions.remove_groups(statement_counts(padded), "sql")
         .withColumn("remainder", F.regexp_replace("sql", rf"\A{GAP}", ""))
         .where(F.col("remainder") != "")
     )
@@ -71,11 +71,13 @@ def near_misses(log: DataFrame, exclusions: ExclusionList) -> DataFrame:
     )
 
 
-def pattern_proposals(records: DataFrame, exclusions: ExclusionList, one_in: int = 1000) -> DataFrame:
-    """Patterns for texts that differ only in numbers and make up one in ``one_in`` records or more."""
+def pattern_proposals(
+    records: DataFrame, exclusions: ExclusionList, one_in: int = 1000
+) -> DataFrame:
+    """Patterns for texts that differ only in numbers and are on one in ``one_in`` records."""
     pattern = F.regexp_replace(escape_pattern(F.lower("sql")), "[0-9]+", r"(\\d)*")
     uses = records.groupBy(F.col("debug_query_string").alias("sql"), "user_name").count()
-    uses = materialize(exclusions.remove(uses, "sql").withColumn("query_pattern", pattern))
+    uses = materialize(exclusions.remove_groups(uses, "sql").withColumn("query_pattern", pattern))
     total = uses.agg(F.sum("count")).first()[0] or 0
     # There can be no more than ``one_in`` of these.
     frequent = (
@@ -86,20 +88,21 @@ def pattern_proposals(records: DataFrame, exclusions: ExclusionList, one_in: int
     return (
         uses.join(broadcast_if_small(frequent, one_in), "query_pattern")
         .groupBy("query_pattern", "records")
-        .agg(F.count_distinct("sql").alias("statements"), F.count_distinct("user_name").alias("users"))
+        .agg(
+            F.count_distinct("sql").alias("statements"),
+            F.count_distinct("user_name").alias("users"),
+        )
         .where(F.col("statements") >= 2)
     )
 
 
 def keyword_losses(commands: DataFrame) -> DataFrame:
-    """Texts on which the two transaction rules disagree: ``lost`` by the simple one, or ``leaked``."""
+    """Texts that the simple transaction rule has ``lost`` or ``leaked``, by the strict one."""
     sql = F.col("sql")
     simple, strict = filters.mentions_transaction(sql), filters.is_transaction_control(sql)
+    kind = F.when(simple, "lost").otherwise("leaked").alias("kind")
     return (
         commands.where(simple != strict)
-        .groupBy("database_name", "sql")
+        .groupBy("database_name", "sql", kind)
         .agg(F.count("*").alias("commands"))
-        .select(
-            "database_name", "sql", F.when(simple, "lost").otherwise("leaked").alias("kind"), "commands"
-        )
     )

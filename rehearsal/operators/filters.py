@@ -24,12 +24,13 @@ def is_duration() -> Column:
 
 def is_prepared_insert() -> Column:
     """Whether the record executes a prepared ``INSERT ... VALUES``, as bulk loaders do."""
-    return F.col("event_message").rlike(_PREPARED_INSERT)
+    message = F.col("event_message")
+    return (message.startswith("e") | message.startswith("E")) & message.rlike(_PREPARED_INSERT)
 
 
 def mentions_transaction(sql: Column) -> Column:
     """The simple rule: ``begin`` or ``commit`` occurs anywhere, even in ``begin_date``."""
-    return sql.rlike("(?i)begin|commit")
+    return F.lower(sql).contains("begin") | F.lower(sql).contains("commit")
 
 
 def is_transaction_control(sql: Column) -> Column:

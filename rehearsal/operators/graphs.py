@@ -2,19 +2,20 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rehearsal.operators.relational import broadcast_if_small
-from rehearsal.sources.folders import materialize, materialize_counted
+from rehearsal.operators.relational import BROADCAST_ROWS, broadcast_if_small, null_safe_join
+from rehearsal.sources.folders import materialize
 
 _NODES_PER_CHUNK = 500_000
-_HOPS_PER_PASS = 4
+_HOPS_PER_PASS = 6
 
 
-def _contract(batches: Iterator[pa.RecordBatch], chunk: int) -> Iterator[pa.RecordBatch]:
+def _shorten_links(batches: Iterator[pa.RecordBatch], chunk: int) -> Iterator[pa.RecordBatch]:
     """Replace each chunk of links by links to the least node that the chunk connects them to."""
     parents: dict[str, str] = {}
 
@@ -45,70 +46,82 @@ def _large_then_small_star(links: DataFrame) -> DataFrame:
 
     grandparents = least_parents(links).withColumnRenamed("node", "parent")
     raised = (
-        links.join(grandparents, "parent", "left")
+        null_safe_join(links, grandparents, ["parent"], "left")
         .select("node", F.coalesce("least", "parent").alias("parent"))
         .distinct()
     )
     least = least_parents(raised)
-    other_parents = raised.join(least, "node").where("parent != least").select("parent", "least")
+    other_parents = null_safe_join(raised, least, ["node"]).where("parent != least").drop("node")
     return least.union(other_parents).toDF("node", "parent")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has two parents, and no parent has a parent of its own."""
+    ends = links.select(F.explode(F.array("node", "parent")).alias("end"), "parent")
+    torn = (F.min("parent") != F.max("parent")).alias("torn")
+    return ends.groupBy("end").agg(torn).where("torn").isEmpty()
+
+
 def connected_components(edges: DataFrame, chunk: int = _NODES_PER_CHUNK) -> DataFrame:
     """For edges in two text columns: each ``node`` with the least node of its ``component``.
 
     Least nodes themselves have no row. Large-star and small-star steps (Kiveris et al., "Connected
     Components in MapReduce and Beyond") need few passes even on long chains, and tasks shorten the
-    way by contracting the links that they happen to hold.
+    way by joining up the links that they happen to hold.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    shorten = partial(_shorten_links, chunk=chunk)
     while True:
-        links = materialize(
-            links.distinct().mapInArrow(partial(_contract, chunk=chunk), "node string, parent string")
-        )
-        roles = links.select(F.stack(F.lit(2), "node", "parent", "parent", "parent").alias("node", "root"))
-        torn = roles.groupBy("node").agg((F.min("root") != F.max("root")).alias("torn"))
-        if torn.where("torn").isEmpty():
+        links = materialize(links.distinct().mapInArrow(shorten, "node string, parent string"))
+        if _are_stars(links):
             return links.distinct().withColumnRenamed("parent", "component")
         links = _large_then_small_star(links)
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
     """Add the ``component`` of the column ``node``."""
-    labelled = rows.join(components.withColumnRenamed("node", node), node, "left")
+    labelled = null_safe_join(rows, components.withColumnRenamed("node", node), [node], "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
+def _spread(frontier: DataFrame, edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The frontier, and every node within one pass of it. Each hop goes on only from new nodes."""
+    hops = F.col("hops")
+    ends = F.array(
+        F.struct("node", hops, F.lit(False).alias("new")),
+        F.struct(F.col("next").alias("node"), (hops + 1).alias("hops"), F.lit(True).alias("new")),
+    )
+    reached, edges = [rows.withColumn("new", F.lit(True)) for rows in (frontier, edges)]
+    for _ in range(_HOPS_PER_PASS):
+        reached = (
+            reached.join(edges, [*by, "node", "new"], "left")
+            .select(*by, "origin", F.inline(ends))
+            .where(F.isnotnull("node"))
+            .groupBy(*by, "origin", "node")
+            .agg(F.min(hops).alias("hops"), F.min("new").alias("new"))
+        )
+    return reached.drop("new")
+
+
 def shortest_hops(edges: DataFrame, origins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each ``node`` that an ``origin`` leads to, with the least number of ``hops``.
 
     ``edges`` lead from ``node`` to ``next`` within each group of ``by``. The search is breadth
     first from all origins at once, several hops to a pass.
     """
-    edges, edge_count = materialize_counted(edges.select(*by, "node", "next").distinct())
-    edges = broadcast_if_small(edges, edge_count)
+    edges = materialize(edges.select(*by, "node", "next").distinct())
+    edge_count = edges.count()
     pair, hops = [*by, "origin", "node"], F.col("hops")
-    reached = frontier = origins.select(
-        *by, "origin", F.col("origin").alias("node"), F.lit(0).alias("hops")
+    reached = frontier = materialize(
+        origins.select(*by, "origin", F.col("origin").alias("node"), F.lit(0).alias("hops"))
     )
-    depth = 0
-    while True:
-        for depth in range(depth, depth + _HOPS_PER_PASS):
-            ends = F.array(
-                F.struct(F.col("_at").alias("node"), hops),
-                F.struct(F.col("next").alias("node"), (hops + 1).alias("hops")),
-            )
-            frontier = (
-                frontier.withColumns({"_at": F.col("node"), "node": F.when(hops == depth, F.col("node"))})
-                .join(edges, [*by, "node"], "left")
-                .select(*by, "origin", F.inline(ends))
-                .where(F.isnotnull("node"))
-                .groupBy(*pair)
-                .agg(F.min(hops).alias("hops"))
-            )
-        depth += 1
-        reached = materialize(reached.union(frontier).groupBy(*pair).agg(F.min(hops).alias("hops")))
+    for depth in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
+        if edge_count <= BROADCAST_ROWS:
+            # No origin reaches more nodes than there are edges, so it can stay in one task.
+            frontier = frontier.repartition(*by, "origin")
+        found = _spread(frontier, broadcast_if_small(edges, edge_count), by)
+        reached = materialize(reached.union(found).groupBy(*pair).agg(F.min(hops).alias("hops")))
         frontier = reached.where(hops == depth)
         if frontier.isEmpty():
             return reached.where(hops > 0)
@@ -121,9 +134,7 @@ def tree_roots(links: DataFrame) -> DataFrame:
     """
 
     def jump(rows: DataFrame, known: DataFrame) -> DataFrame:
-        above = known.select(
-            F.col("node").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("climb")
-        )
+        above = known.select("node", "root", "depth").toDF("root", "higher", "climb")
         return rows.join(above, "root", "left").select(
             "node",
             "parent",

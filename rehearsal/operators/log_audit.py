@@ -21,7 +21,9 @@ def provenance(log: DataFrame, configs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("configs"))
     )
     status = (
-        F.when(F.isnull("records"), "missing").when(F.isnull("configs"), "unexpected").otherwise("ok")
+        F.when(F.isnull("records"), "missing")
+        .when(F.isnull("configs"), "unexpected")
+        .otherwise("ok")
     )
     return loaded.join(named, "log_file", "full").withColumn("status", status).fillna(0)
 

@@ -112,6 +112,7 @@ def latency(results: DataFrame, timeout_seconds: int) -> DataFrame:
     reaches_p95 = F.sum("rows").over(run.orderBy(seconds)) >= quantile_position(
         F.sum("rows").over(run), 95
     )
+    timed_out = F.when(seconds >= timeout_seconds, F.col("rows")).otherwise(0)
     elapsed = micros_between(F.min("start"), F.max("end")) / SECOND_US
     return (
         histogram.withColumn("reaches_p95", reaches_p95)
@@ -121,7 +122,7 @@ def latency(results: DataFrame, timeout_seconds: int) -> DataFrame:
             F.sum(F.col("rows") * seconds).alias("total_seconds"),
             F.min(F.when(F.col("reaches_p95"), seconds)).alias("p95_seconds"),
             F.max(seconds).alias("max_seconds"),
-            F.sum(F.when(seconds >= timeout_seconds, F.col("rows")).otherwise(0)).alias("at_timeout"),
+            F.sum(timed_out).alias("at_timeout"),
             F.try_divide(F.sum("rows"), elapsed).alias("per_second"),
         )
     )
@@ -143,7 +144,8 @@ def missing_objects(results: DataFrame, catalog: DataFrame) -> DataFrame:
         .dropna(how="all", subset=["table_name", "column_name"])
     )
     column_or_table = F.explode(F.array("column_name", F.lit(None))).alias("column_name")
-    present = catalog.select("database_name", "table_name", column_or_table).distinct()
-    found = null_safe_join(reported, present.withColumn("found", F.lit(True)), present.columns, "left")
+    objects = catalog.select("database_name", "table_name", column_or_table).distinct()
+    present = objects.withColumn("found", F.lit(True))
+    found = null_safe_join(reported, present, objects.columns, "left")
     in_target = F.when(F.isnotnull("table_name"), F.isnotnull("found"))
     return found.withColumn("in_target", in_target).drop("found")

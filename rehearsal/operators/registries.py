@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rehearsal.functions.log_fields import parameter_detail
 from rehearsal.operators.filters import replayable
 from rehearsal.operators.relational import aggregate_by_hash, broadcast_if_small
-from rehearsal.sources.folders import materialize_counted
+from rehearsal.sources.folders import materialize
 from rehearsal.sources.merged_table import MergedTable
 
 _STATEMENT = ("database_name", "user_name", "sql")
@@ -49,8 +49,8 @@ class StatementRegistry:
     def merge(self, log: DataFrame) -> None:
         """Merge the whole log files in ``log``, skipping those that were merged before."""
         offered = log.select("log_file").distinct()
-        files, count = materialize_counted(offered.join(self.files(), "log_file", "left_anti"))
-        if count:
+        files = materialize(offered.join(self.files(), "log_file", "left_anti"))
+        if count := files.count():
             new = log.join(broadcast_if_small(files, count), "log_file", "left_semi")
             with self._table.store.commit() as commit:
                 commit.append("files", files)

@@ -1,18 +1,30 @@
-"""Joins and groupings in which null keys are equal."""
+"""Joins and groupings in which null keys are equal, and no hot key is left to one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rehearsal.session import task_count
+from rehearsal.sources.folders import materialize
+
 # A side is broadcast on request only if it is known to have at most this many narrow rows.
 BROADCAST_ROWS = 200_000
+HOT_GROUP_ROWS = 100_000
+
+# Beyond the largest this many, no group has more than a small share of the rows.
+_SALTED_GROUPS = 1000
 
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on equal keys, null matching null. The result keeps the left side's keys."""
+    """Join on equal keys, null matching null. The result keeps the left side's keys.
+
+    It also suits a right side that was just aggregated on ``keys``. A plain join would run inside
+    that aggregate's partitions, where adaptive execution cannot split a hot key. This one shuffles
+    both sides, so it can.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
@@ -30,3 +42,23 @@ def aggregate_by_hash(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     front settles nearly every comparison in the sorter's first eight bytes.
     """
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
+def with_group_aggregates(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, hot_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """Add each group's ``aggregates`` to its rows, as a window would, for groups of any size.
+
+    Groups of more than ``hot_rows`` are salted. Adaptive execution alone could overlook them,
+    because it goes by bytes and copies of one row compress to almost none.
+    """
+    groups = materialize(aggregate_by_hash(rows, keys, *aggregates, F.count("*").alias("_rows")))
+    key_hash = F.xxhash64(*keys)
+    largest = groups.where(F.col("_rows") > hot_rows).orderBy(F.desc("_rows")).select(key_hash)
+    hot = [row[0] for row in largest.take(_SALTED_GROUPS)]
+    if not hot:
+        return null_safe_join(rows, groups.drop("_rows"), keys)
+    salts = F.when(key_hash.isin(hot), 4 * task_count(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    replicated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(salted, replicated, [*keys, "_salt"]).drop("_rows", "_salt")

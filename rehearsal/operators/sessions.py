@@ -7,7 +7,7 @@ commands; each works on bounded stretches of time or of command numbers.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rehearsal.functions.expressions import computed_once, quotient
+from rehearsal.functions.expressions import let, quotient
 from rehearsal.functions.log_fields import event_instant
 from rehearsal.functions.sql_tokens import leading_word, tokens
 from rehearsal.functions.times import MINUTE_US, hour_start, micros, micros_between
@@ -16,11 +16,12 @@ from rehearsal.operators.relational import null_safe_join
 from rehearsal.schemas import COMMAND, SESSION
 from rehearsal.sources.folders import materialize
 
-COMMANDS_PER_BLOCK = 16_384
+_COMMANDS_PER_BLOCK = 16_384
+_TEMP_TABLE = (*SESSION, "table_name")
 
 
 def _command_block() -> Column:
-    return quotient(F.col("command_no"), COMMANDS_PER_BLOCK)
+    return quotient(F.col("command_no"), _COMMANDS_PER_BLOCK)
 
 
 def _join_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
@@ -100,56 +101,74 @@ def concurrency(log: DataFrame) -> DataFrame:
     )
 
 
+def _temp_table_mentions(commands: DataFrame, creations: DataFrame) -> DataFrame:
+    """Each command's mentions of its session's temporary tables, and whether it ``drops`` one.
+
+    Only sessions that create such a table have their statements split into tokens.
+    """
+    sql = F.col("sql")
+    words = F.array_distinct(tokens(sql))
+    creators = creations.select(*SESSION).distinct()
+    mentions = (
+        null_safe_join(commands, creators, SESSION, "left_semi")
+        .withColumn("drops", leading_word(sql, "drop").eqNullSafe("table"))
+        .select(*SESSION, "command_no", "drops", F.explode(words).alias("table_name"))
+    )
+    tables = creations.select(*_TEMP_TABLE).distinct()
+    return null_safe_join(mentions, tables, _TEMP_TABLE, "left_semi")
+
+
 def temp_table_uses(commands: DataFrame) -> DataFrame:
     """Each creation of a temporary table, with the later commands of its session that name it.
 
-    A use belongs to the latest creation of that name before it. Only sessions that create a
-    temporary table have their statements split into tokens.
+    A use belongs to the latest creation of that name before it.
     """
-    sql, number = F.col("sql"), F.col("command_no")
-    table = [*SESSION, "table_name"]
-    created = leading_word(sql, "create", "temp|temporary", "table").alias("table_name")
-    numbered = materialize(commands.where(number.isNotNull()).select(*COMMAND, number, sql, created))
+    number = F.col("command_no")
+    created = leading_word(F.col("sql"), "create", "temp|temporary", "table").alias("table_name")
+    numbered = commands.where(number.isNotNull()).select(*COMMAND, number, "sql", created)
+    numbered = materialize(numbered)
     creations = numbered.where(F.isnotnull("table_name")).drop("sql")
-
-    words = null_safe_join(numbered, creations.select(*SESSION).distinct(), SESSION, "left_semi").select(
-        *SESSION,
-        number,
-        leading_word(sql, "drop").eqNullSafe("table").alias("drops"),
-        F.explode(F.array_distinct(tokens(sql))).alias("table_name"),
+    events = _temp_table_mentions(numbered, creations).unionByName(
+        creations.select(*_TEMP_TABLE, number), allowMissingColumns=True
     )
-    mentions = null_safe_join(words, creations.select(*table).distinct(), table, "left_semi")
     # A creation has no ``drops``, and sorts before a mention with its own number.
     is_creation = F.isnull("drops")
     traced = running(
-        mentions.unionByName(creations.select(*table, number), allowMissingColumns=True),
-        by=table,
+        events,
+        by=_TEMP_TABLE,
         order=["command_no", is_creation.desc()],
         block=_command_block(),
         maxima={"created_no": F.when(is_creation, number)},
     )
     uses = (
         traced.where(F.col("created_no") < number)
-        .groupBy(*table, "created_no")
-        .agg(F.count("*").alias("uses"), F.max(number).alias("last_use"), F.max("drops").alias("dropped"))
+        .groupBy(*_TEMP_TABLE, "created_no")
+        .agg(
+            F.count("*").alias("uses"),
+            F.max(number).alias("last_use"),
+            F.max("drops").alias("dropped"),
+        )
         .withColumnRenamed("created_no", "command_no")
     )
     return (
-        null_safe_join(creations, uses, [*table, "command_no"], "left")
+        null_safe_join(creations, uses, [*_TEMP_TABLE, "command_no"], "left")
         .fillna({"uses": 0, "dropped": False})
         .drop("command_no")
     )
 
 
 def _transaction_role(sql: Column) -> Column:
-    first = leading_word(sql)
-    return (
-        F.when((first == "begin") | (leading_word(sql, "start") == "transaction"), "opens")
-        .when(first.isin("commit", "end"), "commits")
-        .when(first == "abort", "rolls_back")
-        .when((first == "rollback") & ~F.array_contains(tokens(sql), "to"), "rolls_back")
-        .otherwise("works")
-    )
+    def role(first: Column) -> Column:
+        return (
+            F.when(first == "begin", "opens")
+            .when((first == "start") & (leading_word(sql, "start") == "transaction"), "opens")
+            .when(first.isin("commit", "end"), "commits")
+            .when(first == "abort", "rolls_back")
+            .when((first == "rollback") & ~F.array_contains(tokens(sql), "to"), "rolls_back")
+            .otherwise("works")
+        )
+
+    return let(leading_word(sql), role)
 
 
 def transaction_blocks(commands: DataFrame) -> DataFrame:
@@ -161,7 +180,7 @@ def transaction_blocks(commands: DataFrame) -> DataFrame:
     role = F.col("role")
     closes = role.isin("commits", "rolls_back")
     roles = commands.where(F.isnotnull("command_no")).select(
-        *COMMAND, "command_no", "failed", computed_once(_transaction_role(F.col("sql"))).alias("role")
+        *COMMAND, "command_no", "failed", _transaction_role(F.col("sql")).alias("role")
     )
     counted = running(
         roles,
@@ -174,8 +193,9 @@ def transaction_blocks(commands: DataFrame) -> DataFrame:
             "failures": (~closes & F.col("failed")).cast("int"),
         },
     )
+    opener = F.when(role == "opens", F.struct("others", "failures", "gp_command_count"))
     stretches = counted.groupBy(*SESSION, F.col("closers") - closes.cast("int")).agg(
-        F.min(F.when(role == "opens", F.struct("others", "failures", "gp_command_count"))).alias("opener"),
+        F.min(opener).alias("opener"),
         F.max(F.when(closes, F.col("command_no"))).alias("closer_no"),
         F.max(role == "rolls_back").alias("rolls_back"),
         F.max("others").alias("others"),

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from rehearsal.functions.expressions import computed_once, quotient
 from rehearsal.operators.graphs import connected_components, with_component
-from rehearsal.sources.folders import materialize, materialize_counted
+from rehearsal.operators.relational import null_safe_join
+from rehearsal.sources.folders import materialize
 
 PIVOTS_PER_BUCKET = 16
 _MEMBERS_PER_SHARD = 4096
@@ -26,46 +27,83 @@ def _rounded_up(number: Column, factor: Fraction) -> Column:
     return quotient(number * factor.numerator + factor.denominator - 1, factor.denominator)
 
 
+def _with_item_counts(rows: DataFrame) -> DataFrame:
+    return null_safe_join(rows, rows.groupBy("item").count(), ["item"])
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    closest = F.max(F.struct("similarity", "other")).alias("closest")
+    return pairs.groupBy("id").agg(closest).select("id", "closest.*")
+
+
 class SimilarityIndex:
     """Finds sets whose similarity is at least ``threshold``."""
 
     def __init__(self, sets: DataFrame, threshold: Fraction, pivots: int = PIVOTS_PER_BUCKET):
         self._sets = sets.select("id", "items")
-        # The share of two sizes together that similar sets have in common.
+        # Similar sets have at least this share of their two sizes together in common.
         self._overlap = threshold / (1 + threshold)
-        self._postings = materialize(self._index(threshold, pivots))
-
-    def _index(self, threshold: Fraction, pivots: int) -> DataFrame:
-        members = self._sets.select("id", F.explode("items").alias("item"))
-        size, members_here = F.array_size("rarest_first"), F.col("count")
-        searched = size - _rounded_up(size, threshold).cast("int") + 1
-        postings = materialize(
-            members.join(members.groupBy("item").count(), "item")
-            .groupBy("id")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("rarest_first"))
-            .select("id", size.alias("size"), F.posexplode(F.slice("rarest_first", 1, searched)))
-            .where(F.col("col.count") > 1)
-            .select("id", "size", "col.item", (F.col("size") - F.col("pos")).alias("remaining"))
-        )
+        postings = _with_item_counts(materialize(self._rarest_items(threshold)))
         # The smaller of two similar sets has their first shared item among its early ones.
-        postings = postings.withColumn(
-            "early", F.col("remaining") >= _rounded_up(2 * F.col("size"), self._overlap)
-        )
-        draw = F.xxhash64("item", "id")
-        return postings.join(postings.groupBy("item").count(), "item").withColumns(
-            {
-                "pivot": F.pmod(draw, members_here) < pivots,
-                "shards": _rounded_up(members_here, Fraction(1, _MEMBERS_PER_SHARD)),
-            }
+        early = F.col("remaining") >= _rounded_up(2 * F.col("size"), self._overlap)
+        roles = {
+            "early": early,
+            "pivot": F.pmod(F.xxhash64("item", "id"), "count") < pivots,
+            "shards": _rounded_up(F.col("count"), Fraction(1, _MEMBERS_PER_SHARD)),
+        }
+        self._postings = materialize(postings.withColumns(roles).drop("count"))
+        self._rest = self._postings.where(~F.col("pivot"))
+
+    def partners(self) -> DataFrame:
+        """For every set that has a similar one: one such ``other``, and their ``similarity``."""
+        both_ways = F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other")
+        settled = materialize(_closest(self._pivot_pairs().select(both_ways, "similarity")))
+        unsettled = self._rest.join(settled, "id", "left_anti")
+        return settled.union(_closest(self._similar(unsettled, self._rest)))
+
+    def families(self) -> DataFrame:
+        """The ``connected_components`` of the graph in which similar sets are linked."""
+        known = connected_components(self._pivot_pairs().drop("similarity"))
+        if self._rest.isEmpty():
+            return known
+        rest = with_component(self._rest, known, "id")
+        # A pair inside one family adds nothing, so a bucket's largest family need not search it.
+        largest = (
+            rest.groupBy("item", "component")
+            .count()
+            .groupBy("item")
+            .agg(F.max(F.struct("count", "component"))["component"].alias("component"))
         )
+        outsiders = rest.join(largest, ["item", "component"], "left_anti")
+        further = self._similar(outsiders, self._rest).drop("similarity")
+        return connected_components(known.union(further))
 
-    def _similar(self, probes: DataFrame, others: DataFrame) -> DataFrame:
-        """The similar pairs of ``id`` and ``other`` that meet in a bucket."""
-        lookups = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        lookups = lookups.withColumn(
-            "early", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("early"))))
+    def _rarest_items(self, threshold: Fraction) -> DataFrame:
+        """Each set's rarest items that others have too, with the items ``remaining`` from there."""
+        size = F.array_size("rarest_first")
+        searched = F.slice("rarest_first", 1, size - _rounded_up(size, threshold).cast("int") + 1)
+        return (
+            _with_item_counts(self._sets.select("id", F.explode("items").alias("item")))
+            .groupBy("id")
+            .agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("rarest_first"))
+            .select("id", size.alias("size"), F.posexplode(searched).alias("place", "entry"))
+            .where(F.col("entry.count") > 1)
+            .select("id", "size", "entry.item", (F.col("size") - F.col("place")).alias("remaining"))
         )
-        others = others.select(
+
+    def _pivot_pairs(self) -> DataFrame:
+        return self._similar(self._postings.where("pivot"), self._postings)
+
+    def _similar(self, probes: DataFrame, members: DataFrame) -> DataFrame:
+        """The similar pairs of ``id`` and ``other`` that meet in a bucket.
+
+        A large bucket's members are dealt into shards, and each probe visits all of them.
+        """
+        shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        # An early probe meets all members, and a late one only the early ones.
+        meets_early = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("early"))))
+        visits = probes.withColumn("shard", shard).withColumn("early", meets_early)
+        others = members.select(
             "item",
             "early",
             F.pmod(F.xxhash64("id"), "shards").alias("shard"),
@@ -73,49 +111,20 @@ class SimilarityIndex:
             F.col("size").alias("other_size"),
             F.col("remaining").alias("other_remaining"),
         )
-        sizes = F.col("size") + F.col("other_size")
+        sizes, shared = F.col("size") + F.col("other_size"), F.col("shared")
         needed = _rounded_up(sizes, self._overlap)
         candidates = (
-            lookups.join(others, ["item", "early", "shard"])
-            .where((F.col("id") != F.col("other")) & (F.least("remaining", "other_remaining") >= needed))
+            visits.join(others, ["item", "early", "shard"])
+            .where("id != other")
+            .where(F.least("remaining", "other_remaining") >= needed)
             .select("id", "other", "size", "other_size")
             .distinct()
         )
-        shared = F.array_size(F.array_intersect("items", "other_items"))
+        in_both = F.array_size(F.array_intersect("items", "other_items"))
         return (
             candidates.join(self._sets, "id")
             .join(self._sets.toDF("other", "other_items"), "other")
-            .withColumn("shared", computed_once(shared))
-            .where(F.col("shared") >= needed)
-            .select("id", "other", (F.col("shared") / (sizes - F.col("shared"))).alias("similarity"))
+            .withColumn("shared", computed_once(in_both))
+            .where(shared >= needed)
+            .select("id", "other", (shared / (sizes - shared)).alias("similarity"))
         )
-
-    def _pivot_pairs(self) -> DataFrame:
-        return self._similar(self._postings.where("pivot"), self._postings)
-
-    def partners(self) -> DataFrame:
-        """For every set that has a similar one: one such ``other``, and their ``similarity``."""
-
-        def best(pairs: DataFrame) -> DataFrame:
-            closest = F.max(F.struct("similarity", "other")).alias("closest")
-            return pairs.groupBy("id").agg(closest).select("id", "closest.*")
-
-        both_ways = F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other")
-        settled = materialize(best(self._pivot_pairs().select(both_ways, "similarity")))
-        rest = self._postings.where(~F.col("pivot"))
-        return settled.union(best(self._similar(rest.join(settled, "id", "left_anti"), rest)))
-
-    def families(self) -> DataFrame:
-        """The ``connected_components`` of the graph in which similar sets are linked."""
-        known = connected_components(self._pivot_pairs().select("id", "other"))
-        rest = with_component(self._postings.where(~F.col("pivot")), known, "id")
-        # A pair inside one family adds nothing, so a bucket's largest family need not search it.
-        largest = (
-            rest.groupBy("item", "component")
-            .count()
-            .groupBy("item")
-            .agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-        )
-        outsiders = rest.join(largest, ["item", "component"], "left_anti")
-        further, count = materialize_counted(self._similar(outsiders, rest).select("id", "other"))
-        return connected_components(known.union(further)) if count else known

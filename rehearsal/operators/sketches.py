@@ -27,7 +27,7 @@ def statement_sketches(records: DataFrame) -> DataFrame:
 
 
 def workload_sizes(sketches: DataFrame) -> DataFrame:
-    """The estimated distinct ``statements`` per file and, with a null ``log_file``, per database."""
+    """Estimated distinct ``statements`` per file and, with a null ``log_file``, per database."""
     keys = ["database_name", "log_file"]
     return sketches.groupingSets([keys, keys[:1]], *keys).agg(
         F.sum("records").alias("records"),

@@ -1,6 +1,6 @@
 """The workload by kind of statement and by template, and what that says about replay failures."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rehearsal.functions.expressions import computed_once, quantile_position, quotient
@@ -59,17 +59,17 @@ def costliest(commands: DataFrame, top: int) -> DataFrame:
     cumulative = running(
         histogram, leader, ["duration_us"], quotient(duration, SECOND_US), sums={"through": count}
     )
+
+    def percentile(percent: int) -> Column:
+        reached = F.col("through") >= quantile_position(F.col("commands"), percent)
+        return F.min(F.when(reached, duration))
+
     quantiles = cumulative.groupBy(*leader).agg(
-        *[
-            F.min(
-                F.when(F.col("through") >= quantile_position(F.col("commands"), percent), duration)
-            ).alias(name)
-            for name, percent in (("median_us", 50), ("p95_us", 95))
-        ]
+        percentile(50).alias("median_us"), percentile(95).alias("p95_us")
     )
     overall = durations.groupBy("database_name").agg(F.sum(duration).alias("overall_us"))
-    described = null_safe_join(null_safe_join(leaders, quantiles, leader), overall, ["database_name"])
-    return described.select(
+    described = null_safe_join(leaders, quantiles, leader)
+    return null_safe_join(described, overall, ["database_name"]).select(
         *_TEMPLATE,
         "position",
         "commands",
@@ -113,7 +113,7 @@ def coverage_curve(commands: DataFrame) -> DataFrame:
 
 
 def regressions(results: DataFrame, commands: DataFrame) -> DataFrame:
-    """The templates that fail in each database's latest run, set against their record at the source.
+    """The templates that fail in each database's latest run, with their record at the source.
 
     The ``verdict`` is ``not_logged``, ``failed_at_source`` or ``regression``.
     """
@@ -124,16 +124,22 @@ def regressions(results: DataFrame, commands: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("failures"), F.min("signature").alias("signature"))
         .join(latest, latest.columns, "left_semi")
     )
-    failing = with_template(failed_texts, "statement").groupBy(*_TEMPLATE).agg(
-        F.sum("failures").alias("failures"), F.min("signature").alias("signature")
+    failing = (
+        with_template(failed_texts, "statement")
+        .groupBy(*_TEMPLATE)
+        .agg(F.sum("failures").alias("failures"), F.min("signature").alias("signature"))
     )
     uses = commands.groupBy("database_name", "sql", "user_name").agg(
         F.count("*").alias("commands"), F.count_if("failed").alias("failed")
     )
-    at_source = with_template(uses).groupBy(*_TEMPLATE).agg(
-        F.sum("commands").alias("source_commands"),
-        F.sum("failed").alias("source_failed"),
-        F.count_distinct("user_name").alias("source_users"),
+    at_source = (
+        with_template(uses)
+        .groupBy(*_TEMPLATE)
+        .agg(
+            F.sum("commands").alias("source_commands"),
+            F.sum("failed").alias("source_failed"),
+            F.count_distinct("user_name").alias("source_users"),
+        )
     )
     verdict = (
         F.when(F.col("source_commands") == 0, "not_logged")

@@ -103,11 +103,11 @@ def session_rows(strict: bool = False) -> str:
 
 
 def simply_rewritten(rows: str) -> str:
-    """The subquery ``rows`` with ``body``, ``statement_type`` and ``statement`` by the simple rules."""
+    """The subquery ``rows`` with ``statement_type``, ``statement`` and its unprefixed ``body``."""
     return rf"""(
         WITH bound AS (
             SELECT *, list_reduce(
-                [sql] || regexp_extract_all(coalesce(event_detail, ''), '= (\x27[^\x27\n]*\x27)', 1),
+                [sql] || regexp_extract_all(concat(event_detail), '= (\x27[^\x27\n]*\x27)', 1),
                 lambda text, value, i: replace(text, '$' || (i - 1), value)) AS filled
             FROM {rows}),
         cut AS (

@@ -58,7 +58,8 @@ links AS (
 reached AS (
     SELECT database_name, {SESSION}, table_name FROM touches
     UNION
-    SELECT database_name, {SESSION}, other FROM reached JOIN links USING (database_name, table_name))
+    SELECT database_name, {SESSION}, other
+    FROM reached JOIN links USING (database_name, table_name))
 SELECT database_name, {SESSION}, min(table_name) AS group_table,
        count(*) OVER (PARTITION BY database_name, min(table_name)) AS group_sessions
 FROM reached GROUP BY database_name, {SESSION}

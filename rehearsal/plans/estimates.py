@@ -15,8 +15,10 @@ from rehearsal.sources.table_store import TableStore
 from rehearsal.sources.tables import read_table
 
 
-def approx_workload_size(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch per database and log file, and size the distinct workloads from those alone."""
+def approx_workload_size(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store a sketch per database and log file, and size the distinct workloads from those."""
     summaries = sketches.statement_sketches(read_replayable(spark, data_dir, None))
     with TableStore(spark, output or new_folder(spark, "sketches")).commit() as commit:
         return sketches.workload_sizes(commit.replace("sketches", summaries))
@@ -39,7 +41,8 @@ def approx_frequent_statements(
 def failure_prediction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn from earlier runs, save the model, and score each database's latest day of runs."""
     output = output or new_folder(spark, "failure-model")
-    earlier, latest = failure_risk.split_by_latest_day(read_table(spark, data_dir, "replay_results"))
+    results = read_table(spark, data_dir, "replay_results")
+    earlier, latest = failure_risk.split_by_latest_day(results)
     failure_risk.train(earlier, output)
     return failure_risk.score(latest, output).select("sequence", "failed", "risk")
 

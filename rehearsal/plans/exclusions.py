@@ -10,7 +10,9 @@ from rehearsal.sources.folders import materialize, new_folder
 from rehearsal.sources.tables import read_table
 
 
-def exclusion_list_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def exclusion_list_reload(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A reload drill: export the list, load it twice, and flag the patterns that are unusable."""
     pattern_file = new_folder(spark, "pattern-file")
     write_pattern_file(read_table(spark, data_dir, "exclusion_patterns"), pattern_file)
@@ -49,7 +51,8 @@ def exclusion_pattern_proposals(
 ) -> DataFrame:
     """Patterns for frequent machine-made statements, also written as a new, loadable list."""
     records = read_replayable(spark, data_dir, database)
-    proposals = materialize(filter_audit.pattern_proposals(records, read_exclusions(spark, data_dir)))
+    exclusions = read_exclusions(spark, data_dir)
+    proposals = materialize(filter_audit.pattern_proposals(records, exclusions))
     write_pattern_file(proposals, output or new_folder(spark, "proposals"))
     return proposals
 

@@ -73,8 +73,8 @@ SELECT config_name,
        {switch("optimizer")} AS optimizer_on,
        {switch("standard_conforming_strings")} AS standard_strings_on,
        {switch("replay_run_explain")} AS explain_on,
-       nullif(try_cast(regexp_extract({_trimmed("replay_num_threads")}, '^\d{{1,9}}$') AS INTEGER), 0)
-           AS lanes,
+       nullif(try_cast(regexp_extract({_trimmed("replay_num_threads")}, '^\d{{1,9}}$')
+                       AS INTEGER), 0) AS lanes,
        try_cast(regexp_extract(timeout, '^\d{{1,9}}') AS BIGINT)
            * CASE regexp_replace(timeout, '^\d{{1,9}}', '')
                  WHEN '' THEN 1 WHEN 'ms' THEN 1 WHEN 's' THEN 1000

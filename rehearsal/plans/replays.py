@@ -1,9 +1,15 @@
 """Jobs that send statements to a target. Each returns stored rows, so reading sends nothing."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehearsal.operators import outcomes
+from rehearsal.operators import extraction, outcomes
+from rehearsal.operators.commands import command_history
+from rehearsal.operators.filters import of_database, replayable
+from rehearsal.operators.lineage import dependency_groups
+from rehearsal.operators.workload_sizing import lanes_by_dependency
 from rehearsal.plans.defaults import (
     DATABASE,
     DISTINCT_LANES,
@@ -15,7 +21,9 @@ from rehearsal.plans.defaults import (
 )
 from rehearsal.replay import staged
 from rehearsal.replay.configured import replay_configs
+from rehearsal.replay.execution import Lanes
 from rehearsal.replay.targets import DuckDBTarget, Settings, Target
+from rehearsal.sources.folders import new_folder
 from rehearsal.sources.tables import read_table
 
 
@@ -86,6 +94,32 @@ def replay_isolated_sessions(
     )
 
 
+def replay_grouped_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    database: str = DATABASE,
+    lanes: int = SESSION_LANES,
+    target: Target = TARGET,
+) -> DataFrame:
+    """The isolated replay in balanced lanes that keep dependent sessions together.
+
+    This spares the report the false failures of tables that another lane has yet to create.
+    """
+    log = of_database(read_table(spark, data_dir, "server_log"), database)
+    statements = extraction.session_statements(
+        replayable(log, strict=True), read_exclusions(spark, data_dir), strict=True
+    )
+    in_lanes = lanes_by_dependency(statements, dependency_groups(command_history(log)), lanes)
+    replayer = open_replayer(spark, data_dir, output, target)
+    workload = replayer.stage(extraction.order_lanes(in_lanes, strict=True, max_lanes=lanes))
+    layout = Lanes(lanes, session=extraction.WORKLOAD_SESSION)
+    results = replayer.run_workload(workload, layout, strict=True, database_name=database)
+    return _with_verdict(
+        results, "lane", "position", "session_no", "command_no", "statement", "success", "output"
+    )
+
+
 def replay_and_rank_errors(
     spark: SparkSession,
     data_dir: str,
@@ -94,7 +128,7 @@ def replay_and_rank_errors(
     lanes: int = DISTINCT_LANES,
     target: Target = TARGET,
 ) -> DataFrame:
-    """The quick answer to "what breaks?": a strict distinct replay's errors, most frequent first."""
+    """The quick answer to "what breaks?": the ranked errors of a strict distinct replay."""
     run = {"database": database, "mode": "distinct", "lanes": lanes, "strict": True}
     results = _replay_log(spark, data_dir, output, target, False, **run)
     return outcomes.rank_errors(outcomes.error_summary(results, run=()), run=())
@@ -143,7 +177,7 @@ def staged_answer_mix(
 def replay_with_own_settings(
     spark: SparkSession, data_dir: str, output: str | None = None, target: Target = TARGET
 ) -> DataFrame:
-    """Explain each stopped run's queue under its own configuration's settings, and count outcomes."""
+    """Explain each stopped run's queue under the run's own settings, and count the outcomes."""
     configs = read_table(spark, data_dir, "run_configs")
     entries = staged.with_run_settings(read_entries(spark, data_dir), configs)
     replayer = open_replayer(spark, data_dir, output, target)
@@ -154,22 +188,19 @@ def replay_with_own_settings(
 
 
 def replay_resume(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    waves: int = 2,
-    target: Target = TARGET,
+    spark: SparkSession, data_dir: str, output: str | None = None, target: Target = TARGET
 ) -> DataFrame:
-    """A restart drill: explain the queued statements, stop after one wave, and start again."""
-    folder = open_replayer(spark, data_dir, output, target).folder
+    """A restart drill: explain the queued statements, stop after half the lanes, start again."""
+    output = output or new_folder(spark, "replay")
+    entries = read_entries(spark, data_dir)
+    half = max(1, (staged.count_lanes(entries) + 1) // 2)
 
-    def start():
-        replayer = open_replayer(spark, data_dir, folder, target)
-        return staged.resume_entries(replayer, read_entries(spark, data_dir), waves)
+    def start() -> Iterator[DataFrame]:
+        return staged.resume_entries(open_replayer(spark, data_dir, output, target), entries, half)
 
     next(start(), None)
     list(start())
-    results = staged.stored_entries(open_replayer(spark, data_dir, folder, target))
+    results = staged.stored_entries(open_replayer(spark, data_dir, output, target))
     return _with_verdict(results, "entry_id", "statement", "success", "attempt")
 
 

@@ -35,7 +35,9 @@ def error_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.rank_errors(outcomes.error_summary(_results(spark, data_dir), run=()), run=())
 
 
-def error_summary_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def error_summary_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rank each run's error signatures, and export one CSV file per run."""
     ranked = outcomes.rank_errors(outcomes.error_summary(_results(spark, data_dir)))
     by_run = ranked.withColumn("run_id", run_label(F.col("run_timestamp")))
@@ -70,7 +72,7 @@ def replay_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables and columns that errors name as missing, and whether the target has them by now."""
+    """The tables and columns that errors name as missing, and whether the target has them now."""
     catalog = read_table(spark, data_dir, "target_catalog")
     return outcomes.missing_objects(_results(spark, data_dir), catalog)
 

@@ -10,12 +10,14 @@ _VERDICTS = """(
     WHERE run_timestamp IS NOT NULL AND statement IS NOT NULL AND success IN ('True', 'False')
     GROUP BY ALL)"""
 
+_OBJECT = '(?:relation "([^"]+)"|column "([^"]+)"(?: of relation "([^"]+)")?)'
 _STEP_END = r"  \(cost=\d+(?:\.\d+)?\.\.(\d+(?:\.\d+)?) rows=\d+ width=\d+\)$"
 _PLANS = f"""(
     SELECT *, string_split(output, chr(10))[-1][10:] AS planner,
            [{{'step': regexp_replace(regexp_replace(line, '{_STEP_END}', ''), '^ *(-> *)?', ''),
               'cost': try_cast(regexp_extract(line, '{_STEP_END}', 1) AS DOUBLE)}}
-            FOR line IN string_split(output, chr(10)) IF regexp_matches(line, '{_STEP_END}')] AS steps
+            FOR line IN string_split(output, chr(10))
+            IF regexp_matches(line, '{_STEP_END}')] AS steps
     FROM replay_results
     WHERE success = 'True'
       AND string_split(output, chr(10))[-1] IN ('Planner: advanced', 'Planner: classic'))"""
@@ -123,10 +125,8 @@ GROUP BY database_name, template, failures, signature
 
 MISSING_OBJECTS = f"""
 WITH named AS (
-    SELECT *, regexp_extract(
-        split_part(output, chr(10), 1),
-        '^ERROR:  (?:relation "([^"]+)"|column "([^"]+)"(?: of relation "([^"]+)")?) does not exist$',
-        ['alone', 'member', 'owner']) AS names
+    SELECT *, regexp_extract(split_part(output, chr(10), 1), '^ERROR:  {_OBJECT} does not exist$',
+                             ['alone', 'member', 'owner']) AS names
     FROM {FAILURES}),
 objects AS (
     SELECT database_name, nullif(names.alone || names.owner, '') AS table_name,

@@ -30,8 +30,8 @@ def bound(rows: str) -> str:
             FROM {rows}),
         looked_up AS (
             SELECT *, [CASE WHEN {_IS_PLACEHOLDER}
-                            THEN literals[list_position(numbers, try_cast(piece[2:] AS INTEGER))] END
-                       FOR piece IN pieces] AS fillings
+                            THEN literals[list_position(numbers, try_cast(piece[2:] AS INTEGER))]
+                       END FOR piece IN pieces] AS fillings
             FROM split)
         SELECT *, {_joined(filled)} AS statement, list_count(fillings)::INTEGER AS bound,
                (len([piece FOR piece IN pieces IF {_IS_PLACEHOLDER}]) - bound)::INTEGER AS unbound
@@ -45,9 +45,10 @@ def strictly_rewritten(rows: str) -> str:
             SELECT * EXCLUDE (statement), {_without_comments("statement")} AS body
             FROM {bound(rows)})
         SELECT *,
-               nullif(lower(regexp_extract(body, '^[ \t-\r(]*([A-Za-z]+)', 1)), '') AS statement_type,
-               coalesce(statement_type IN ('select', 'insert', 'update', 'delete', 'with', 'values'),
-                        false) AS wrapped,
+               nullif(lower(regexp_extract(body, '^[ \t-\r(]*([A-Za-z]+)', 1)), '')
+                   AS statement_type,
+               concat(statement_type) IN ('select', 'insert', 'update', 'delete', 'with', 'values')
+                   AS wrapped,
                if(wrapped, 'EXPLAIN ' || body, body) AS statement
         FROM stripped)"""
 

@@ -26,7 +26,9 @@ def result_spool_load(spark: SparkSession, data_dir: str, output: str | None = N
     return loaded.select("spool_file", "record_no", "sequence", *RESULT_FIELDS)
 
 
-def result_spool_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def result_spool_rejects(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Quarantine the spool records that a load would reject, with the reason for each."""
     rejects = spool.rejected_records(spool.parse_spool(read_table(spark, data_dir, "result_spool")))
     with TableStore(spark, output or new_folder(spark, "quarantine")).commit() as commit:
@@ -49,9 +51,9 @@ def result_spool_write(spark: SparkSession, data_dir: str, output: str | None =
     results = read_table(spark, data_dir, "replay_results")
     output = output or new_folder(spark, "spool")
     spool.write_spool_files(results, output)
-    reject = spool.rejected_records(spool.parse_spool(spool.read_spool_files(spark, [output]))).first()
-    if reject:
-        raise ValueError(f"{reject.spool_file} would not load: {reject.reason}")
+    read_back = spool.parse_spool(spool.read_spool_files(spark, [output]))
+    if rejects := spool.rejected_records(read_back).count():
+        raise ValueError(f"{rejects} records in {output} would not load")
     return results.select("sequence", spool.spool_record().alias("record"))
 
 
@@ -69,9 +71,8 @@ def spool_export_sizes(spark: SparkSession, data_dir: str, output: str | None =
 def import_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append earlier runs to a result table; return the stretch of numbers that each was given."""
     results = read_table(spark, data_dir, "replay_results")
-    stored = _result_table(spark, output).append(
-        results.withColumnRenamed("sequence", "source_sequence"), ["run_timestamp", "source_sequence"]
-    )
+    renamed = results.withColumnRenamed("sequence", "source_sequence")
+    stored = _result_table(spark, output).append(renamed, ["run_timestamp", "source_sequence"])
     return stored.groupBy("run_timestamp").agg(
         F.min("sequence").alias("first_sequence"), F.max("sequence").alias("last_sequence")
     )
@@ -80,7 +81,7 @@ def import_results(spark: SparkSession, data_dir: str, output: str | None = None
 def result_table_reset_append(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """A renumbering drill: fill and reset a result table, then append the first run and the rest."""
+    """A renumbering drill: fill and reset a table, then append the first run and the rest."""
     results = read_table(spark, data_dir, "replay_results")
     table = _result_table(spark, output)
     table.create(results)
@@ -105,7 +106,9 @@ def statement_registry_upsert(
     return registry.read()
 
 
-def latest_outcome_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def latest_outcome_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge runs into the table of latest outcomes out of order: newest, older, newest again."""
     results = read_table(spark, data_dir, "replay_results")
     registry = OutcomeRegistry(spark, output or new_folder(spark, "outcomes"))

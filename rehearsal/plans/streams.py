@@ -6,9 +6,16 @@ Each returns the stored table, which the same stream can then keep current from
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rehearsal.functions.log_fields import event_instant, log_file_day
 from rehearsal.operators.commands import describe_commands
 from rehearsal.operators.outcomes import is_success
-from rehearsal.plans.defaults import DATABASE, DISTINCT_LANES, TARGET, open_replayer, read_exclusions
+from rehearsal.plans.defaults import (
+    DATABASE,
+    DISTINCT_LANES,
+    TARGET,
+    open_replayer,
+    read_exclusions,
+)
 from rehearsal.replay.targets import Target
 from rehearsal.schemas import COMMAND
 from rehearsal.sources.folders import new_folder
@@ -19,36 +26,26 @@ from rehearsal.streaming.backfill import backfill
 from rehearsal.streaming.ingest import ingest
 from rehearsal.streaming.replay import replay_new_statements, stored_outcomes
 
-
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log's columns that any stream reads."""
-    return read_table(spark, data_dir, "server_log").select(
-        *COMMAND,
-        "event_time",
-        "user_name",
-        "database_name",
-        "event_severity",
-        "event_message",
-        "event_detail",
-        "debug_query_string",
-    )
+# The columns that tell whether a record is replayable, and what to replay.
+_STATEMENT_FIELDS = ("user_name", "event_message", "event_detail", "debug_query_string")
 
 
-def _scattered_hours() -> Column:
-    """Two shipments of whole hours in no order, so that many records arrive days late."""
-    return F.xxhash64(F.substring_index("event_time", ":", 1)) < 0
+def _log(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    log = read_table(spark, data_dir, "server_log")
+    return log.select("log_file", "event_time", "database_name", *columns)
 
 
-def _later_half(rows: DataFrame, name: str) -> Column:
-    """Two shipments in the order of a serial number."""
-    return F.col(name) > F.lit(rows.agg(F.percentile_approx(name, 0.5)).first()[0])
+def _log_arrival() -> Column:
+    """Records arrive file by file, and within a file hour by hour."""
+    day = F.unix_date(log_file_day().try_cast("date"))
+    return F.zeroifnull(day) * 24 + F.zeroifnull(F.hour(event_instant()))
 
 
 def _summarize(
-    summary: summaries.Summary, rows: DataFrame, shipment: Column, output: str | None
+    summary: summaries.Summary, rows: DataFrame, arrival: Column, output: str | None
 ) -> DataFrame:
     output = output or new_folder(rows.sparkSession, "summary")
-    backfill(rows, shipment, output, lambda stream: summary.writer(stream, output))
+    backfill(rows, arrival, output, lambda stream: summary.writer(stream, output))
     return summary.read(rows, output)
 
 
@@ -59,8 +56,7 @@ def log_ingest_incremental(
     deliveries = read_table(spark, data_dir, "log_deliveries")
     output = output or new_folder(spark, "log")
     table = LogTable(spark, output)
-    shipment = _later_half(deliveries, "delivery_id")
-    backfill(deliveries, shipment, output, lambda stream: ingest(stream, table))
+    backfill(deliveries, F.col("delivery_id"), output, lambda stream: ingest(stream, table))
     return (
         table.records()
         .groupBy("source_file", "database_name", "delivery_id")
@@ -77,34 +73,41 @@ def stream_distinct_workload(
 ) -> DataFrame:
     """Every database's distinct workload, kept current batch by batch."""
     summary = summaries.distinct_workload(read_exclusions(spark, data_dir))
-    return _summarize(summary, _log(spark, data_dir), _scattered_hours(), output)
+    return _summarize(summary, _log(spark, data_dir, *_STATEMENT_FIELDS), _log_arrival(), output)
 
 
 def stream_command_assembly(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Statements matched with their durations and errors, whichever batch brings those."""
-    folded = _summarize(summaries.command_table(), _log(spark, data_dir), _scattered_hours(), output)
+    fields = ("user_name", "event_severity", "event_message", "debug_query_string")
+    log = _log(spark, data_dir, *COMMAND, *fields)
+    folded = _summarize(summaries.command_table(), log, _log_arrival(), output)
     return describe_commands(folded).select(*COMMAND, "sql", "started_at", "duration_us", "failed")
 
 
-def stream_error_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_error_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Failures by run and signature, kept current while outcomes arrive."""
-    results = read_table(spark, data_dir, "replay_results").drop("statement")
-    return _summarize(summaries.error_summary(), results, _later_half(results, "sequence"), output)
+    results = read_table(spark, data_dir, "replay_results").select(
+        "sequence", "run_timestamp", "success", "output", "timestamp_start"
+    )
+    return _summarize(summaries.error_summary(), results, F.col("sequence"), output)
 
 
 def stream_log_volume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hourly growth of the log and its errors, to watch once full logging is switched on."""
-    return _summarize(summaries.hourly_volume(), _log(spark, data_dir), _scattered_hours(), output)
+    log = _log(spark, data_dir, "event_severity", *_STATEMENT_FIELDS)
+    return _summarize(summaries.hourly_volume(), log, _log_arrival(), output)
 
 
 def stream_activity_bursts(
     spark: SparkSession, data_dir: str, output: str | None = None, idle_minutes: int = 30
 ) -> DataFrame:
     """Each user's bursts of activity, to pick busy periods worth replaying."""
-    summary = summaries.activity_bursts(idle_minutes)
-    return _summarize(summary, _log(spark, data_dir), _scattered_hours(), output)
+    log = _log(spark, data_dir, "user_name", "debug_query_string")
+    return _summarize(summaries.activity_bursts(idle_minutes), log, _log_arrival(), output)
 
 
 def stream_replay_new_statements(
@@ -119,8 +122,8 @@ def stream_replay_new_statements(
     replayer = open_replayer(spark, data_dir, output, target)
     exclusions = read_exclusions(spark, data_dir)
     backfill(
-        _log(spark, data_dir),
-        _scattered_hours(),
+        _log(spark, data_dir, *_STATEMENT_FIELDS),
+        _log_arrival(),
         replayer.folder,
         lambda stream: replay_new_statements(stream, replayer, exclusions, database, lanes),
     )

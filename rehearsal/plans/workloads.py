@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rehearsal.operators import extraction, workload_sizing
+from rehearsal.operators.filters import of_database
 from rehearsal.operators.rewriting import bind_parameters
 from rehearsal.plans.defaults import (
     DATABASE,
@@ -108,7 +108,7 @@ def unreplayed_statements(
     lanes: int = DISTINCT_LANES,
 ) -> DataFrame:
     """Stage the log's statements that no stored run has tried yet."""
-    results = read_table(spark, data_dir, "replay_results").where(F.col("database_name") == database)
+    results = of_database(read_table(spark, data_dir, "replay_results"), database)
     statements = _distinct_statements(spark, data_dir, database)
     untried = workload_sizing.untried_statements(statements, results)
     staged = _stage(extraction.lanes_by_hash(untried, lanes), output)

@@ -9,11 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rehearsal.functions.times import SECOND_US
 from rehearsal.operators import extraction
 from rehearsal.operators.configs import validate_configs
 from rehearsal.operators.exclusion import ExclusionList
 from rehearsal.operators.filters import replayable
-from rehearsal.operators.ordering import number_rows
 from rehearsal.operators.rewriting import rewrite
 from rehearsal.replay.execution import Lanes
 from rehearsal.replay.runs import Replayer, configured_settings, now, run_columns
@@ -31,13 +31,11 @@ def judge_configs(configs: DataFrame, log: DataFrame) -> DataFrame:
     logged = log.select("log_file").distinct().withColumn("logged", F.lit(True))
     judged = validate_configs(configs).join(logged, "log_file", "left")
     refusal = F.when(F.array_size("faults") > 0, "invalid").when(F.isnull("logged"), "missing_log")
-    # Reports tell runs apart by their start, so runs that start together are a microsecond apart.
-    started = now() + F.col("position") * F.expr("INTERVAL '0.000001' SECOND")
-    return (
-        number_rows(judged.withColumn("refusal", refusal), ["config_name"])
-        .withColumns(run_columns(configured_settings(), started))
-        .drop("logged", "position", "group_size")
-    )
+    # Reports tell runs apart by their start, so each configuration gets its own microsecond.
+    offset = F.pmod(F.hash("config_name"), F.lit(SECOND_US)) * F.expr("INTERVAL '0.000001' SECOND")
+    run = run_columns(configured_settings(), now() + offset)
+    run["run_id"] = F.concat_ws("-", run["run_id"], "config_name")
+    return judged.withColumns({"refusal": refusal, **run}).drop("logged")
 
 
 def _extract(
@@ -67,9 +65,8 @@ def replay_configs(
     if lanes_by_mode:
         workloads = [_extract(log, exclusions, runs, *each) for each in lanes_by_mode.items()]
         workload = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), workloads)
-        queued = replayer.stage(workload).join(
-            runs.select("run_id", "config_name", "run_timestamp", "settings", "explain_on"), "run_id"
-        )
+        per_run = runs.select("run_id", "config_name", "run_timestamp", "settings", "explain_on")
+        queued = replayer.stage(workload).join(per_run, "run_id")
         statements = rewrite(queued, F.col("explain_on")).drop("event_detail")
         results = replayer.replay(statements, Lanes(sum(lanes_by_mode.values()), by=["run_id"]))
         statistics = replayer.report(results, runs)

@@ -1,10 +1,12 @@
 """Replaying statements that are already stored: queued entries and earlier failures."""
 
 from collections.abc import Iterator
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rehearsal.functions.expressions import quotient
 from rehearsal.functions.times import run_label
 from rehearsal.operators.configs import validate_configs
 from rehearsal.operators.ordering import number_rows
@@ -15,11 +17,16 @@ from rehearsal.operators.rewriting import rewrite
 from rehearsal.replay.execution import Lanes
 from rehearsal.replay.runs import Replayer, configured_settings, run_columns, settings_column
 from rehearsal.replay.targets import Settings
-from rehearsal.sources.folders import materialize_counted
+from rehearsal.sources.folders import materialize
 
 _LANE = ("run_timestamp", "database_name", "lane")
 
 
+def count_lanes(entries: DataFrame) -> int:
+    """How many connections the entries need: one for each run, database and lane."""
+    return entries.select(*_LANE).distinct().count()
+
+
 def with_run_settings(entries: DataFrame, configs: DataFrame) -> DataFrame:
     """Add the ``settings`` of the sound configuration that started each entry's run, if any."""
     sound = validate_configs(configs, ["config_name", "run_timestamp"]).where("size(faults) = 0")
@@ -45,7 +52,7 @@ def replay_entries(replayer: Replayer, entries: DataFrame, explain: bool = False
 
     Entries without a ``settings`` column run under the default settings.
     """
-    return _send_entries(replayer, entries, entries.select(*_LANE).distinct().count(), explain)
+    return _send_entries(replayer, entries, count_lanes(entries), explain)
 
 
 def stored_entries(replayer: Replayer) -> DataFrame:
@@ -54,32 +61,30 @@ def stored_entries(replayer: Replayer) -> DataFrame:
 
 
 def resume_entries(
-    replayer: Replayer, entries: DataFrame, waves: int, explain: bool = True
+    replayer: Replayer, entries: DataFrame, lanes_per_wave: int, explain: bool = True
 ) -> Iterator[DataFrame]:
     """Replay the entries that have no stored outcome, yielding each wave once it is stored.
 
-    Lanes are dealt into ``waves``, and a wave is stored completely or not at all. The work may
+    A wave is a number of whole lanes, and is stored completely or not at all. The work may
     therefore stop at any moment and loses at most one wave. Lanes are never split between starts,
     because a session's temporary tables do not survive a stop.
     """
     stored = stored_entries(replayer)
     attempt = (stored.agg(F.max("attempt")).first()[0] or 0) + 1
-    lanes = number_rows(entries.select(*_LANE).distinct(), _LANE)
-    wave = F.floor((F.col("position") - 1) * waves / F.col("group_size")).alias("wave")
-    schedule, lane_count = materialize_counted(lanes.select(*_LANE, wave))
-    pending = null_safe_join(
-        entries.join(stored, "entry_id", "left_anti"), broadcast_if_small(schedule, lane_count), _LANE
-    )
-    lanes_by_wave = pending.groupBy("wave").agg(F.count_distinct(F.struct(*_LANE))).collect()
-    for number, size in sorted(lanes_by_wave):
-        due = pending.where(F.col("wave") == number).withColumn("attempt", F.lit(attempt))
-        yield _send_entries(replayer, due, size, explain)
+    pending = entries.join(stored, "entry_id", "left_anti").withColumn("attempt", F.lit(attempt))
+    lanes = number_rows(pending.select(*_LANE).distinct(), _LANE)
+    wave = quotient(F.col("position") - 1, lanes_per_wave).alias("wave")
+    schedule = materialize(lanes.select(*_LANE, wave))
+    for number in range(ceil(schedule.count() / lanes_per_wave)):
+        due = broadcast_if_small(schedule.where(F.col("wave") == number), lanes_per_wave)
+        queued = null_safe_join(pending, due, _LANE, "left_semi")
+        yield _send_entries(replayer, queued, lanes_per_wave, explain)
 
 
 def replay_failures(
     replayer: Replayer, results: DataFrame, lanes: int, settings: Settings = Settings()
 ) -> DataFrame:
-    """Send again, as a new run, every statement whose latest outcome in ``results`` is a failure."""
+    """Send again, as a new run, the statements whose latest outcome in ``results`` failed."""
     failures = latest_outcomes(results).where(is_failure())
     statements = failures.select(
         "database_name",

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line of every expression costs several calls to the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,6 +34,10 @@ class Folder:
         """Make an empty file inside; fails if it exists."""
         self._files.create(self._new_path(self._path, name), False).close()
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._path)
+
     def move_to(self, path: str) -> None:
         """Give the folder a path that is not yet taken."""
         destination = self._new_path(path)
@@ -66,16 +69,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there.
 
-    The copy survives lost executors. Being Parquet, it also lets later steps read only some
-    columns, and tells the optimizer its true size.
+    The copy survives lost executors and lasts until the application ends. Being Parquet, it also
+    lets later steps read only some columns, and tells the optimizer its true size.
     """
     path = new_folder(rows.sparkSession, "scratch/rows")
     rows.write.parquet(path)
+    Folder(rows.sparkSession, path).remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, counting the rows in the same pass."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get.get("rows", 0)

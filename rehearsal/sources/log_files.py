@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehearsal.functions import delimited
+from rehearsal.functions.expressions import computed_once
 from rehearsal.functions.log_fields import log_file_day
+from rehearsal.operators.relational import null_safe_join
 from rehearsal.schemas import LOG_FIELDS, LOG_SCHEMA
 from rehearsal.sources.folders import materialize
 from rehearsal.sources.shipped_files import check_files, file_name_of, raw_records, unpack
@@ -57,14 +59,11 @@ def named_with(endings: Sequence[str]) -> Column:
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    """Add a raw record's written ``fields``, and whether it is ``good``."""
+    """Add a raw record's ``fields``, and whether it is ``good``; null for a closing row."""
     record = F.col("raw_record")
-    good = (
-        ~F.col("fragment")
-        & (F.array_size("fields") == len(LOG_FIELDS))
-        & delimited.quotes_are_closed(record)
-    )
-    return records.withColumn("fields", delimited.split_fields(record, ",")).withColumn("good", good)
+    fields = computed_once(delimited.parse_fields(record, LOG_FIELDS, ","))
+    good = ~F.col("fragment") & F.isnull("fields.miscounted") & delimited.quotes_are_closed(record)
+    return records.withColumn("fields", fields).withColumn("good", good)
 
 
 def _with_status(checked: DataFrame, otherwise: Column) -> DataFrame:
@@ -77,7 +76,7 @@ def _with_status(checked: DataFrame, otherwise: Column) -> DataFrame:
     )
     repeated = F.col("delivery_id") > F.col("first_readable")
     status = F.when(~readable, "unreadable").when(repeated, "repeated").otherwise(otherwise)
-    return checked.join(firsts, "file_name").withColumn("status", status).drop("first_readable")
+    return null_safe_join(checked, firsts, ["file_name"]).withColumn("status", status)
 
 
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def audit_deliveries(deliveries: DataFrame) -> DataFrame:
         .groupBy("delivery_id", "file_name")
         .agg(
             F.count_if("good").alias("good"),
-            F.count_if(F.isnotnull("raw_record") & ~F.col("good")).alias("bad"),
+            F.count_if(~F.col("good")).alias("bad"),
             F.max("bytes").alias("bytes"),
             F.max("error").alias("error"),
         )
@@ -134,12 +133,11 @@ class LogTable:
     def _parsed(deliveries: DataFrame) -> DataFrame:
         good = F.col("good")
         records = _with_fields(raw_records(unpack(deliveries)).where(F.isnotnull("raw_record")))
-        values = F.when(good, F.transform("fields", delimited.field_value))
-        return records.withColumn("values", values).select(
+        return records.select(
             "delivery_id",
             F.col("file_name").alias("source_file"),
             "member",
-            *[F.col("values")[index].alias(name) for index, name in enumerate(LOG_FIELDS)],
+            *[f"fields.{name}" for name in LOG_FIELDS],
             F.when(~good, F.col("raw_record")).alias("raw_record"),
             F.when(good, "log").otherwise("quarantine").alias("section"),
         )

@@ -163,7 +163,7 @@ def check_files(deliveries: DataFrame) -> DataFrame:
 def unpack(
     deliveries: DataFrame, block_bytes: int = BLOCK_BYTES, max_record: int = MAX_RECORD_BYTES
 ) -> DataFrame:
-    """Each delivery's blocks of ``text``, then a closing row with its ``bytes`` and any ``error``."""
+    """Each delivery's blocks of ``text``, then a closing row with ``bytes`` and ``error``."""
     return _read(deliveries, partial(_blocks, size=block_bytes, max_record=max_record))
 
 

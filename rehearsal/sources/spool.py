@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehearsal.functions import delimited
-from rehearsal.functions.expressions import computed_once, parse_integer
+from rehearsal.functions.expressions import computed_once, parse_integer, replace_all
 from rehearsal.functions.times import run_label
 from rehearsal.schemas import RESULT_FIELDS
 from rehearsal.sources.folders import materialize
@@ -30,7 +30,8 @@ _RECORD_SCHEMA = "spool_file string, record_no bigint"
 def _written(name: str) -> Column:
     text = F.col(name).cast("string")
     if name in _TIME_GAPS:
-        return F.regexp_replace(text, r"(\d+)-(\d+)-(\d+) ([\d:]+).*", f"$1$2$3{_TIME_GAPS[name]}$4")
+        whole_seconds = replace_all(F.substring_index(text, ".", 1), "-", "")
+        return replace_all(whole_seconds, " ", _TIME_GAPS[name])
     return delimited.quoted(text) if RESULT_FIELDS[name] == "string" else text
 
 
@@ -74,23 +75,23 @@ def parse_spool(spool: DataFrame) -> DataFrame:
     The reason is the first of ``quoting``, ``field_count``, ``bad_time`` and ``bad_length``.
     """
     record = F.col("raw_record")
-    values = F.transform(delimited.split_fields(record, SEPARATOR), delimited.field_value)
-    texts = {name: F.get("values", index) for index, name in enumerate(RESULT_FIELDS)}
+    fields = delimited.parse_fields(record, RESULT_FIELDS, SEPARATOR)
+    texts = {name: F.col(f"fields.{name}") for name in RESULT_FIELDS}
 
     def unreadable(name: str) -> Column:
         return texts[name].isNotNull() & F.isnull(name)
 
     reason = (
         F.when(~delimited.fields_are_wholly_quoted(record, SEPARATOR), "quoting")
-        .when(F.array_size("values") != len(RESULT_FIELDS), "field_count")
+        .when(F.isnotnull("fields.miscounted") | (record == ""), "field_count")
         .when(reduce(or_, map(unreadable, _TIME_GAPS)), "bad_time")
         .when(unreadable("query_length"), "bad_length")
     )
     return (
-        spool.select(*_RECORD, "raw_record", computed_once(values).alias("values"))
+        spool.select(*_RECORD, "raw_record", computed_once(fields).alias("fields"))
         .withColumns({name: _typed(name, text) for name, text in texts.items()})
         .withColumn("reason", reason)
-        .drop("values")
+        .drop("fields")
     )
 
 

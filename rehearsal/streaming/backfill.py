@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rehearsal.sources.folders import Folder
@@ -11,16 +12,23 @@ from rehearsal.streaming.batches import catch_up
 
 
 def backfill(
-    rows: DataFrame, shipment: Column, folder: str, job: Callable[[DataFrame], DataStreamWriter]
+    rows: DataFrame,
+    arrival: Column,
+    folder: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    shipments: int = 2,
 ) -> None:
-    """Feed all ``rows`` to ``job`` through ``<folder>/inbox``, in order of ``shipment`` number.
+    """Feed all ``rows`` to ``job`` through ``<folder>/inbox``, in order of the number ``arrival``.
 
-    The job is stopped after each shipment and restarted from its checkpoint for the next, just as
-    a scheduler would run it.
+    Its range is cut into equal ``shipments``. The job is stopped after each and restarted from its
+    checkpoint for the next, just as a scheduler would run it.
     """
     spark, load = rows.sparkSession, uuid.uuid4().hex
     waiting, inbox = f"{folder}/waiting/{load}", f"{folder}/inbox"
-    rows.withColumn("shipment", shipment.cast("int")).write.partitionBy("shipment").parquet(waiting)
+    arrival = arrival.cast("decimal(20,0)")
+    first, last = [value or 0 for value in rows.agg(F.min(arrival), F.max(arrival)).first()]
+    shipment = F.coalesce(F.floor((arrival - first) * shipments / (last - first + 1)), F.lit(0))
+    rows.withColumn("shipment", shipment).write.partitionBy("shipment").parquet(waiting)
     names = Folder(spark, waiting).names()
     numbers = sorted(int(name.partition("=")[2]) for name in names if name.startswith("shipment="))
 

@@ -34,9 +34,10 @@ def replay_new_statements(
 
     def replay_batch(records: DataFrame, label: str) -> None:
         tried = stored_outcomes(replayer).select(*STATEMENT)
-        new = null_safe_join(distinct_statements(records, exclusions), tried, STATEMENT, "left_anti")
-        statements = rewrite(lanes_by_hash(new, lanes)).drop("event_detail")
+        seen = distinct_statements(records, exclusions)
+        new = lanes_by_hash(null_safe_join(seen, tried, STATEMENT, "left_anti"), lanes)
+        statements = rewrite(new).withColumns(run_columns(settings_column(settings)))
         layout = Lanes(lanes, order="sql", commit_each=True)
-        replayer.replay(statements.withColumns(run_columns(settings_column(settings))), layout, label)
+        replayer.replay(statements.drop("event_detail"), layout, label)
 
     return once_per_batch(replayable(log, database), replayer.results.store, replay_batch)

@@ -73,7 +73,7 @@ def distinct_workload(exclusions: ExclusionList) -> Summary:
             F.max("event_detail").alias("event_detail"),
             F.sum("records").alias("records"),
         )
-        return exclusions.remove(statements, "sql")
+        return exclusions.remove_groups(statements, "sql")
 
     return Summary(facts, fold)
 
@@ -134,15 +134,19 @@ def activity_bursts(idle_minutes: int) -> Summary:
 
     def facts(log: DataFrame) -> DataFrame:
         return _timed(log.dropna(subset=[*user, "debug_query_string"])).select(
-            *user, F.col("at").alias("first_at"), F.col("at").alias("last_at"), _one().alias("records")
+            *user,
+            F.col("at").alias("first_at"),
+            F.col("at").alias("last_at"),
+            _one().alias("records"),
         )
 
     def merged(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*user, "burst").agg(
+        bursts = rows.groupBy(*user, "burst").agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("records").alias("records"),
-        ).drop("burst")
+        )
+        return bursts.drop("burst")
 
     def fold(rows: DataFrame) -> DataFrame:
         slots = merged(rows.withColumn("burst", quotient(micros(F.col("first_at")), idle_us)))

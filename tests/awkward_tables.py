@@ -141,7 +141,7 @@ GOOD_SPOOL_FIELDS = [
     "20250309 02:30:00",
     "",
 ]
-SPOOL_FIELDS = ["", '""', '"7"', " 7", "2147483648", "20250230 10:00:00", 'a"b', '"a', '"a"b', "a~b"]
+SPOOL_FIELDS = ['"7"', " 7", "2147483648", "20250230 10:00:00", 'a"b', '"a', '"a"b', "a~b"]
 
 
 def _log_rows(pick):
@@ -247,7 +247,8 @@ def _config_rows(pick):
 
 
 def _pattern_rows(pick):
-    for pattern in ("select [0-9]{2} from\\sticks", "%größe%🚚%жук%", "(a|b)*ort", "[ab", "a\\", None):
+    usable = ["select [0-9]{2} from\\sticks", "%größe%🚚%жук%", "(a|b)*ort"]
+    for pattern in (*usable, "[ab", "a\\", None):
         yield {"query_pattern": pattern}
 
 

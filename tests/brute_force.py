@@ -49,7 +49,8 @@ def _piece_at(text, at):
     if text[at] in string.digits:
         end = _run_end(text, at, string.digits)
         fraction_end = _run_end(text, end + 1, string.digits)
-        return "number", fraction_end if text[end : end + 1] == "." and fraction_end > end + 1 else end
+        has_fraction = text[end : end + 1] == "." and fraction_end > end + 1
+        return "number", fraction_end if has_fraction else end
     return "blank" if text[at] in string.whitespace else "other", at + 1
 
 

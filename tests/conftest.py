@@ -16,7 +16,8 @@ def spark():
         # Its clocks jump on a day that the log covers, and no result may depend on that.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = start_session("local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = start_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

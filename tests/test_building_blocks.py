@@ -27,7 +27,8 @@ def rng():
 
 
 def test_row_numbers_equal_a_window(spark, rng):
-    drawn = [(rng.choice([None, "a", "a", "b"]), rng.choice([None, *range(50)])) for _ in range(900)]
+    keys, values = [None, "a", "a", "b"], [None, *range(50)]
+    drawn = [(rng.choice(keys), rng.choice(values)) for _ in range(900)]
     rows = frame(spark, "key string, value int", drawn)
     group = Window.partitionBy("key")
     expected = rows.select(
@@ -97,7 +98,8 @@ def test_similarity_search_misses_nothing(spark, rng, threshold, pivots):
     sets = {f"s{n}": frozenset(rng.sample(range(22), rng.randint(1, 9))) for n in range(300)}
     sets |= {f"t{n}": sets[f"s{n}"] | {rng.randrange(40)} for n in range(60)}
     rows = frame(spark, "id string, items array<int>", [(k, list(v)) for k, v in sets.items()])
-    index, pairs = SimilarityIndex(rows, threshold, pivots), brute_force.similar_pairs(sets, threshold)
+    index = SimilarityIndex(rows, threshold, pivots)
+    pairs = brute_force.similar_pairs(sets, threshold)
 
     partners = tuples(index.partners(), "id", "other", "similarity")
     assert [name for name, _, _ in partners] == sorted({name for name, _ in pairs})

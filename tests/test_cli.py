@@ -2,14 +2,18 @@
 
 import gzip
 import json
+from pathlib import Path
 
 import pytest
 
 from rehearsal.cli import main
+from rehearsal.operators.configs import validate_configs
+from rehearsal.operators.exclusion import ExclusionList, check_patterns
 from rehearsal.schemas import LOG_FIELDS
 from rehearsal.sources.config_files import ConfigFile
+from rehearsal.sources.exclusion_files import read_pattern_file
 from rehearsal.sources.results import ResultTable
-from tests.support import record, settings
+from tests.support import frame, record, settings, tuples
 
 # The host and the user are made up for the test.
 CONFIG = """
@@ -78,3 +82,13 @@ def test_bad_settings_are_refused_before_any_work(call, tmp_path):
     assert (code, outcome["status"], outcome["faults"]) == (1, "invalid", ["replay_num_threads"])
     assert not (tmp_path / "home").exists()
     assert ConfigFile.read(f"{tmp_path}/run.ini").server == {"host": "db.example", "user": "tester"}
+
+
+def test_the_example_configuration_and_its_patterns_are_usable(spark):
+    config = ConfigFile.read(str(Path(__file__).parents[1] / "examples" / "run.ini"))
+    assert validate_configs(config.to_table(spark)).first().faults == []
+    patterns = read_pattern_file(spark, config.pattern_file)
+    assert all(row.usable for row in check_patterns(patterns).collect())
+    noise = ["VACUUM", "LOCK t", "COPY t TO STDOUT", "SELECT oid\nFROM pg_catalog.pg_class"]
+    texts = frame(spark, "sql string", [(sql,) for sql in [*noise, "SELECT 1 FROM t"]])
+    assert tuples(ExclusionList(patterns).remove(texts, "sql")) == [("SELECT 1 FROM t",)]

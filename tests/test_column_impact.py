@@ -56,7 +56,8 @@ def _verdicts(data_dir):
         with closing(sqlite3.connect(":memory:")) as connection:
             for table, columns in definitions.items():
                 connection.execute(f"CREATE TABLE {table} ({', '.join(columns)})")
-            for sql in {r["debug_query_string"] or "" for r in log if r["database_name"] == database}:
+            texts = {row["debug_query_string"] for row in log if row["database_name"] == database}
+            for sql in texts - {None}:
                 pieces = brute_force.pieces(sql)
                 bound = "".join("1" if kind == "placeholder" else text for kind, text in pieces)
                 try:

@@ -40,14 +40,16 @@ def test_duration_quantiles_stand_near_their_ranks(spark, awkward_dir):
         FROM (SELECT database_name, ({common_sql.EVENT_INSTANT})::DATE AS day,
                      {common_sql.DURATION_US} / 1000 AS ms FROM server_log)
         WHERE day IS NOT NULL AND ms IS NOT NULL GROUP BY ALL"""
-    exact = {(r["database_name"], r["day"]): r["sorted"] for r in run_sql(awkward_dir, sql).to_pylist()}
+    days = run_sql(awkward_dir, sql).to_pylist()
+    exact = {(row["database_name"], row["day"]): row["sorted"] for row in days}
     for row in dicts(estimates.approx_duration_quantiles(spark, awkward_dir)):
         values = exact.pop((row["database_name"], row["day"]))
         assert row["durations"] == len(values)
         assert row["over_timeout"] == sum(value > 15_000 for value in values)
         for percent in (50, 95, 99):
             ranks = [n for n, value in enumerate(values, 1) if value == row[f"p{percent}_ms"]]
-            assert min(abs(n - percent / 100 * len(values)) for n in ranks) <= 0.005 * len(values) + 1
+            error = min(abs(n - percent / 100 * len(values)) for n in ranks)
+            assert error <= 0.005 * len(values) + 1
     assert not exact
 
 
@@ -69,8 +71,8 @@ def test_a_barely_frequent_text_survives_a_flood_of_unique_ones(spark):
 
 def test_every_template_with_a_partner_is_reported(spark, medium_dir):
     triples = defaultdict(dict)
-    texts = {(r["database_name"], r["debug_query_string"]) for r in stored(medium_dir, "server_log")}
-    for database, sql in texts:
+    log = stored(medium_dir, "server_log")
+    for database, sql in {(row["database_name"], row["debug_query_string"]) for row in log}:
         if database is not None and sql is not None:
             found = brute_force.tokens(sql)
             triples[database][" ".join(found)] = set(zip(found, found[1:], found[2:]))
@@ -122,7 +124,8 @@ def test_failures_of_later_runs_get_higher_risks(spark, medium_dir):
     assert_matches_sql(scored, medium_dir, sql, only_its_columns=True)
     rows = tuples(scored, "risk", "failed")
     passed = [risk for risk, failed in rows if not failed]
-    beaten = [bisect_left(passed, risk) + bisect_right(passed, risk) for risk, failed in rows if failed]
+    failing = [risk for risk, failed in rows if failed]
+    beaten = [bisect_left(passed, risk) + bisect_right(passed, risk) for risk in failing]
     assert fmean(beaten) / 2 / len(passed) >= 0.7
     assert 0 <= rows[0][0] <= rows[-1][0] <= 1
 
@@ -137,9 +140,10 @@ def test_risks_with_little_to_learn_from(spark, tmp_path, verdicts, risk):
 
 def test_predicted_durations_halve_the_error_of_the_median(spark, medium_dir):
     predicted = estimates.duration_prediction(spark, medium_dir)
-    commands = f"SELECT {common_sql.COMMAND}, duration_us FROM {common_sql.COMMANDS} WHERE started_at"
-    assert_matches_sql(predicted, medium_dir, f"{commands} >= '2025-03-13'", only_its_columns=True)
-    known = run_sql(medium_dir, f"{commands} < '2025-03-13'")["duration_us"].drop_null()
+    commands = f"SELECT {common_sql.COMMAND}, duration_us FROM {common_sql.COMMANDS}"
+    earlier, later = [f"{commands} WHERE started_at {side} '2025-03-13'" for side in ("<", ">=")]
+    assert_matches_sql(predicted, medium_dir, later, only_its_columns=True)
+    known = run_sql(medium_dir, earlier)["duration_us"].drop_null()
     baseline = median(known.to_pylist())
     rows = tuples(predicted.where("duration_us IS NOT NULL"), "predicted_us", "duration_us")
 
@@ -151,7 +155,8 @@ def test_predicted_durations_halve_the_error_of_the_median(spark, medium_dir):
 
 def test_durations_fall_back_from_template_to_outline_to_all(spark, tmp_path):
     schema = "database_name string, sql string, duration_us bigint"
-    seen = [(None, "select 1 from a", 10), *[("d", "select 1 from b", 30)] * 2, *[("d", "end", 1)] * 4]
+    seen = [(None, "select 1 from a", 10), *[("d", "select 1 from b", 30)] * 2]
+    seen += [("d", "end", 1)] * 4
     asked = [(None, "SELECT 2 FROM a", 99), ("d", "select 1 from c", None), ("d", "vacuum", None)]
     for rows, expected in (([], [0, 0, 0]), (seen, [10, 30, 1])):
         durations.train(frame(spark, schema, rows), str(tmp_path))

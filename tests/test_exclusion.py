@@ -32,12 +32,13 @@ CASES = {
     r"in \((\d+, )*\)": (["in (1, 22, )", "in (" + "1, " * 100_000 + ")"], ["in (1, x)"]),
     "": ([""], [" "]),
 }
-MALFORMED = ["(a", "a)", "a)(b", "[a", "[]", "a\\", "*a", "a**", "a*+", "(?i)a", "[z-a]", "a{3,1}", r"\q"]
+MALFORMED = r"(a a) a)(b [a [] a\ *a a** a*+ (?i)a [z-a] a{3,1} \q".split()
 
 
 @pytest.mark.parametrize("inline_limit", [500, 0], ids=["inline", "joined"])
 def test_whole_texts_are_matched_ignoring_case(spark, inline_limit):
-    listed = exclusion_list(spark, *CASES, *MALFORMED, None, "checkpoint", inline_limit=inline_limit)
+    every_kind = [*CASES, *MALFORMED, None, "checkpoint"]
+    listed = exclusion_list(spark, *every_kind, inline_limit=inline_limit)
     hits = {text: [pattern] for pattern, (matched, _) in CASES.items() for text in matched}
     misses = [text for _, unmatched in CASES.values() for text in unmatched]
     texts = frame(spark, "sql string", [(text,) for text in [*hits, *misses, *misses, None]])

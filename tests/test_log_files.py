@@ -3,18 +3,20 @@
 import bz2
 import gzip
 import io
+import random
 import tarfile
 from collections import Counter
 
 import pytest
 
+from rehearsal.functions.delimited import parse_fields
 from rehearsal.plans import logs, streams
 from rehearsal.schemas import LOG_FIELDS
 from rehearsal.sources import log_files, shipped_files
 from rehearsal.streaming.batches import catch_up
 from rehearsal.streaming.ingest import ingest, watch_folder
 from tests import brute_force
-from tests.support import dicts, frame, record, stored, tuples
+from tests.support import dicts, evaluate, frame, record, stored, tuples
 
 
 def line(*fields, width=30):
@@ -122,6 +124,19 @@ def test_blocks_end_only_between_records(spark, block_bytes):
     ]
 
 
+def test_parsed_fields_match_a_plain_reading(spark):
+    rng = random.Random(5)
+    inside = brute_force.random_texts('",\n\r\\ #a\x00\ufeff\uffff🚚', 300, longest=5)
+    written = ['"' + text.replace('"', '""') + '"' for text in inside]
+    written += brute_force.random_texts("\r\\ #a\x00\ufeff🚚", 300, longest=4)
+    records = [",".join(rng.choices(written, k=rng.choice([2, 3, 3, 4]))) for _ in range(2000)]
+    parsed = evaluate(spark, lambda text: parse_fields(text, "abc", ","), records)
+    for text, fields in zip(records, parsed):
+        (expected,) = brute_force.csv_records(text)
+        assert (fields.pop("miscounted") is None) == (len(expected) == 3)
+        assert len(expected) != 3 or list(fields.values()) == expected
+
+
 def test_a_runaway_record_is_passed_on_in_fragments(spark):
     content = b'a\n"' + b"b\n" * 100
     files = frame(spark, "log_deliveries", [(1, "f.csv", None, content)])

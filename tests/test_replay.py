@@ -124,12 +124,13 @@ def test_bad_settings_fail_the_job_and_store_nothing(spark, tmp_path):
 
 
 def test_a_restart_sends_only_what_is_not_stored(spark, tmp_path):
-    rows = [(n, datetime(2025, 2, 1), None, "retail", f"q{n}", None, n % 3 or None) for n in range(9)]
+    run = datetime(2025, 2, 1)
+    rows = [(n, run, None, "retail", f"q{n}", None, n % 3 or None) for n in range(9)]
     entries = frame(spark, "staged_workload", rows).withColumnRenamed("debug_query_string", "sql")
 
     def start():
         replayer = Replayer(spark, str(tmp_path), noting_target(tmp_path))
-        return staged.resume_entries(replayer, entries, waves=3)
+        return staged.resume_entries(replayer, entries, lanes_per_wave=1)
 
     next(start())
     assert len(list(start())) == 2
@@ -167,8 +168,24 @@ def test_a_job_sends_its_whole_workload_and_gets_real_answers(spark, awkward_dir
     assert verdicts["create table m1 as select * from gone"] == {False}
 
 
+def test_grouped_lanes_send_the_same_statements_but_find_handed_tables(spark, medium_dir):
+    def missed_tables(results):
+        return results.where("output LIKE 'no such table: work%'").count()
+
+    def longest_lane(results):
+        return max(Counter(tuples(results, "lane")).values())
+
+    by_number = replays.replay_isolated_sessions(spark, medium_dir)
+    grouped = replays.replay_grouped_sessions(spark, medium_dir)
+    sent = ("session_no", "command_no", "statement")
+    assert tuples(grouped, *sent) == tuples(by_number, *sent)
+    assert missed_tables(grouped) < missed_tables(by_number)
+    assert longest_lane(grouped) < longest_lane(by_number)
+
+
 def test_a_lane_never_overlaps_itself_in_time(spark, awkward_dir):
-    results = {row["entry_id"]: row for row in dicts(replays.replay_staged_workload(spark, awkward_dir))}
+    replayed = dicts(replays.replay_staged_workload(spark, awkward_dir))
+    results = {row["entry_id"]: row for row in replayed}
     times = defaultdict(list)
     for entry in sorted(stored(awkward_dir, "staged_workload"), key=lambda row: row["entry_id"]):
         result = results[entry["entry_id"]]
@@ -181,7 +198,7 @@ def test_a_lane_never_overlaps_itself_in_time(spark, awkward_dir):
         mix[row["answer"]] += row["statements"]
     kinds = {"No error": "no_result_set", "": "empty"}
     assert mix == Counter(
-        kinds.get(row["output"], "values") if row["success"] else "error" for row in results.values()
+        kinds.get(row["output"], "values") if row["success"] else "error" for row in replayed
     )
 
 
@@ -194,7 +211,8 @@ def test_each_stopped_run_is_replayed_under_its_own_settings(spark, small_dir):
 
 
 def test_the_ranked_errors_add_up_to_the_runs_failures(spark, small_dir, tmp_path):
-    ranked = tuples(replays.replay_and_rank_errors(spark, small_dir, str(tmp_path)), "position", "failures")
+    errors = replays.replay_and_rank_errors(spark, small_dir, str(tmp_path))
+    ranked = tuples(errors, "position", "failures")
     (record,) = [json.loads(file.read_text()) for file in tmp_path.glob("reports/runs/*/*.json")]
     assert sum(failures for _, failures in ranked) == record["failed"] > 0
     assert all(a[1] >= b[1] for a, b in pairwise(ranked))
@@ -229,7 +247,9 @@ def test_planned_configurations_replay_their_own_file_or_are_refused(spark, awkw
     assert all(len(set(column)) == len(runs) for column in zip(*runs))
 
 
-@pytest.mark.parametrize("job", [workloads.workload_stratified_sample, workloads.unreplayed_statements])
+@pytest.mark.parametrize(
+    "job", [workloads.workload_stratified_sample, workloads.unreplayed_statements]
+)
 def test_a_staged_selection_can_be_replayed(spark, small_dir, tmp_path, job):
     selected = job(spark, small_dir, f"{tmp_path}/staged")
     replayer = open_replayer(spark, small_dir, f"{tmp_path}/run")

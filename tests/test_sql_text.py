@@ -22,8 +22,11 @@ def workload(spark, pairs):
     return frame(spark, "sql string, event_detail string", pairs)
 
 
-def test_tokens_match_a_scan(spark):
-    assert evaluate(spark, sql_tokens.tokens, TEXTS) == [brute_force.tokens(t) for t in TEXTS]
+def test_tokens_and_templates_match_a_scan(spark):
+    texts = TEXTS + brute_force.random_texts([" ", " aB", " ,", " 1", " <", ">", ' "C"'], 500)
+    scanned = [brute_force.tokens(each) for each in texts]
+    assert evaluate(spark, sql_tokens.tokens, texts) == scanned
+    assert evaluate(spark, sql_tokens.template, texts) == [" ".join(found) for found in scanned]
 
 
 def test_leading_words_agree_with_tokens(spark):

@@ -7,14 +7,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rehearsal.operators.commands import describe_commands
-from rehearsal.plans import streams
+from rehearsal.plans import streams, streams_sql
 from rehearsal.replay.runs import Replayer
 from rehearsal.sources.table_store import TableStore
+from rehearsal.sources.tables import read_table
 from rehearsal.streaming import summaries
 from rehearsal.streaming.backfill import backfill
 from rehearsal.streaming.batches import catch_up, once_per_batch
 from rehearsal.streaming.replay import replay_new_statements
-from tests.support import exclusion_list, frame, record, tuples
+from tests.support import assert_matches_sql, exclusion_list, frame, record, tuples
 
 
 def at(time, **fields):
@@ -57,6 +58,21 @@ def test_a_late_record_corrects_its_command(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("summary", "sql"),
+    [
+        (summaries.activity_bursts(30), streams_sql.STREAM_ACTIVITY_BURSTS),
+        (summaries.hourly_volume(), streams_sql.STREAM_LOG_VOLUME),
+    ],
+    ids=["bursts", "volume"],
+)
+def test_the_order_of_arrival_does_not_matter(spark, awkward_dir, tmp_path, summary, sql):
+    log, folder = read_table(spark, awkward_dir, "server_log"), str(tmp_path)
+    scrambled = F.xxhash64("event_time", "event_message")
+    backfill(log, scrambled, folder, lambda stream: summary.writer(stream, folder), shipments=3)
+    assert_matches_sql(summary.read(log, folder), awkward_dir, sql)
+
+
 @pytest.mark.parametrize("crash_after_commit", [False, True])
 def test_a_batch_counts_once_wherever_the_job_crashes(spark, tmp_path, crash_after_commit):
     spark.range(3).write.parquet(f"{tmp_path}/inbox")
