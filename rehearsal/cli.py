@@ -1,67 +1,18 @@
-"""The entry point for one configuration file. It asks nothing, so it can run unattended."""
+"""The command line: carry out one configuration file. It asks nothing, so it can run unattended."""
 
 import argparse
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from rehearsal.operators.configs import validate_configs
-from rehearsal.operators.exclusion import ExclusionList
-from rehearsal.replay.configured import replay_configs
+from rehearsal.replay.configured import Steps, carry_out
 from rehearsal.replay.runs import Replayer
-from rehearsal.replay.targets import DuckDBTarget, ServerTarget, SQLiteTarget, Target
+from rehearsal.replay.targets import DuckDBTarget, ServerTarget, SQLiteTarget
 from rehearsal.session import start_session
 from rehearsal.sources.config_files import ConfigFile
-from rehearsal.sources.exclusion_files import PatternTable
-from rehearsal.sources.log_files import LogTable
-from rehearsal.sources.shipped_files import list_files
 
 _EMBEDDED_TARGETS = {"sqlite": SQLiteTarget(), "duckdb": DuckDBTarget()}
 
 
-def carry_out(
-    spark: SparkSession,
-    config: ConfigFile,
-    home: str,
-    target: Target,
-    catalog: DataFrame | None = None,
-    *,
-    reset_results: bool = False,
-    declare_log: bool = False,
-    reload_patterns: bool = False,
-    replay: bool = False,
-) -> dict:
-    """Do the steps that are switched on, keeping all tables and reports under ``home``.
-
-    Returns a ``status``: ``invalid`` with the faults, before any work is done; ``missing_log`` if
-    the log table does not hold the configured file; ``ready``; or ``done`` with the run's counts.
-    """
-    configs = config.to_table(spark)
-    settings = validate_configs(configs).first()
-    faults = settings.faults + ["pattern_file"] * (reload_patterns and not config.pattern_file)
-    if faults:
-        return {"config_name": config.name, "status": "invalid", "faults": faults}
-
-    replayer = Replayer(spark, f"{home}/runs/{config.result_table}", target, catalog)
-    log_table = LogTable(spark, f"{home}/log")
-    pattern_table = PatternTable(spark, f"{home}/exclusions")
-    if reset_results:
-        replayer.results.reset()
-    if declare_log:
-        log_table.load(list_files(spark, [config.log_path]), replace=True)
-    if reload_patterns:
-        pattern_table.reload(config.pattern_file)
-
-    log = log_table.records().withColumnRenamed("source_file", "log_file")
-    if replay:
-        exclusions = ExclusionList(pattern_table.read())
-        return replay_configs(replayer, configs, log, exclusions).first().asDict()
-    missing = log.where(F.col("log_file") == settings.log_file).isEmpty()
-    return {"config_name": config.name, "status": "missing_log" if missing else "ready"}
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rehearsal", description="Replay logged SQL on a target.")
     parser.add_argument("config", help="the run's INI file")
@@ -69,28 +20,34 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--target", choices=["server", *_EMBEDDED_TARGETS], default="server")
     parser.add_argument("--catalog", help="Parquet table of the columns to create in the target")
     steps = parser.add_argument_group("steps")
-    steps.add_argument("--reset-results", action="store_true", help="empty the result table")
     steps.add_argument("--declare-log", action="store_true", help="load the configured log file")
     steps.add_argument("--reload-patterns", action="store_true", help="load the exclusion list")
+    steps.add_argument("--reset-results", action="store_true", help="empty the result table")
     steps.add_argument("--replay", action="store_true", help="replay the log and write reports")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Print the outcome as JSON. The exit code is 1 if the configuration was refused."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     config = ConfigFile.read(options.config)
+    if options.reload_patterns and not config.pattern_file:
+        parser.error(f"{options.config} names no pattern file")
+    steps = Steps(
+        reset_results=options.reset_results,
+        declare_log=config.log_path if options.declare_log else None,
+        reload_patterns=config.pattern_file if options.reload_patterns else None,
+        replay=options.replay,
+    )
+
     spark = start_session()
-    outcome = carry_out(
+    replayer = Replayer(
         spark,
-        config,
-        options.home,
+        f"{options.home}/runs/{config.result_table}",
         _EMBEDDED_TARGETS.get(options.target) or ServerTarget(config.server),
         spark.read.parquet(options.catalog) if options.catalog else None,
-        reset_results=options.reset_results,
-        declare_log=options.declare_log,
-        reload_patterns=options.reload_patterns,
-        replay=options.replay,
     )
-    print(json.dumps(outcome))
-    return 0 if outcome["status"] in ("ready", "done") else 1
+    outcome = carry_out(config.to_table(spark), steps, options.home, replayer).first()
+    print(json.dumps(outcome.asDict()))
+    return 0 if outcome.status in ("ready", "done") else 1

@@ -82,10 +82,15 @@ def bind(sql: Column, detail: Column) -> Column:
     return let(let(parameters(detail), fill), assemble)
 
 
+def simple_parameters(detail: Column) -> Column:
+    """The quoted values after each ``= ``, in order, and each only up to the next quote."""
+    return all_matches(F.coalesce(detail, F.lit("")), r"= ('[^'\n]*+')", 1)
+
+
 def simple_bind(sql: Column, detail: Column) -> Column:
     """Replace ``$1``, ``$2`` and so on in turn, anywhere, by the detail's quoted values."""
     replacements = F.transform(
-        all_matches(F.coalesce(detail, F.lit("")), r"= ('[^'\n]*+')", 1),
+        simple_parameters(detail),
         lambda value, i: F.struct(
             F.concat(F.lit("$"), (i + 1).cast("string")).alias("mark"), value.alias("value")
         ),

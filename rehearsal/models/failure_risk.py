@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rehearsal.functions.expressions import let
 from rehearsal.functions.sql_tokens import template
 from rehearsal.operators.outcomes import is_failure, is_success
+from rehearsal.operators.relational import spread
 from rehearsal.sources.folders import Folder, materialize
 
 _FEATURES = 1 << 15
@@ -45,7 +46,7 @@ def _terms() -> Column:
 
 def _with_features(rows: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(rows.withColumn("terms", _terms()))
+    return hashing.transform(spread(rows).withColumn("terms", _terms()))
 
 
 def train(rows: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rehearsal.functions.expressions import all_matches, computed_once
 from rehearsal.functions.sql_tokens import skeleton
-from rehearsal.operators.relational import null_safe_join
+from rehearsal.operators.relational import null_safe_join, spread
 from rehearsal.sources.folders import materialize
 
 # Words of SQL itself, which are neither columns nor aliases.
@@ -123,7 +123,7 @@ def column_impact(commands: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.lower("column_name")).alias("columns"))
     )
     lacks_it = F.coalesce(~F.array_contains("columns", F.col("column_name")), F.lit(False))
-    uses = _column_uses(statements.select(*shape).distinct())
+    uses = _column_uses(spread(statements.select(*shape).distinct()))
     candidates = uses.withColumn("table_name", F.explode("tables"))
     missing = (
         null_safe_join(candidates, columns_by_table, table, "left")

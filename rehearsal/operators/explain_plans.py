@@ -7,7 +7,7 @@ from rehearsal.functions import outputs
 from rehearsal.functions.expressions import computed_once
 from rehearsal.operators.configs import validate_configs
 from rehearsal.operators.outcomes import is_success
-from rehearsal.operators.relational import aggregate_by_hash
+from rehearsal.operators.relational import aggregate_by_hash, spread
 from rehearsal.operators.templates import with_template
 
 
@@ -20,7 +20,7 @@ def plan_changes(results: DataFrame) -> DataFrame:
     """For statements that both planners explained: their latest costs, and if the steps agree."""
     output = F.col("output")
     plans = (
-        _plans(results.dropna(subset="statement"))
+        spread(_plans(results.dropna(subset="statement")))
         .withColumn("cost", computed_once(outputs.first_cost(output)))
         .where(F.isnotnull("cost"))
         .withColumn("plan", F.struct("sequence", "cost", outputs.plan_steps(output).alias("steps")))
@@ -50,7 +50,7 @@ def step_usage(results: DataFrame) -> DataFrame:
     # Marking each kind's first step in its plan counts plans without a distinct count.
     is_first = F.array_position("kinds", F.col("step_kind")) == F.col("index") + 1
     return (
-        _plans(results)
+        spread(_plans(results))
         .withColumns({"kinds": kinds, "costs": outputs.plan_costs(output)})
         .select("*", F.posexplode_outer("kinds").alias("index", "step_kind"))
         .where(F.isnotnull("index"))

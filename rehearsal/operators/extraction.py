@@ -4,7 +4,8 @@ A lane is one connection to the target. Session mode keeps every command in its
 as temporary tables require. Distinct mode keeps each user's distinct statements and no order.
 
 ``by`` names columns that tell several workloads apart, such as a configuration's name, so that one
-pass over the log extracts them all. ``lanes`` may then be a column.
+pass over the log extracts them all. ``lanes`` may then be a column. ``max_lanes`` is the number of
+lanes in all of them together, if it is known.
 """
 
 from collections.abc import Sequence
@@ -16,8 +17,14 @@ from rehearsal.functions.expressions import nulls_last, quotient
 from rehearsal.functions.log_fields import id_number, parameter_detail
 from rehearsal.operators.exclusion import ExclusionList
 from rehearsal.operators.ordering import number_rows
-from rehearsal.operators.relational import aggregate_by_hash, with_group_aggregates
+from rehearsal.operators.relational import (
+    aggregate_by_hash,
+    broadcast_if_small,
+    null_safe_join,
+    with_group_aggregates,
+)
 from rehearsal.schemas import COMMAND
+from rehearsal.sources.folders import materialize
 
 STATEMENT = ("user_name", "database_name", "sql")
 # A session, once its id has been read as a number.
@@ -151,6 +158,13 @@ def order_lanes(
     return numbered.withColumnRenamed("group_size", "lane_size")
 
 
+def with_lane_size(workload: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``lane_size`` to rows that have their lanes already, and need no positions."""
+    lane = [*by, "lane"]
+    sizes = materialize(workload.groupBy(*lane).agg(F.count("*").alias("lane_size")))
+    return null_safe_join(workload, broadcast_if_small(sizes, sizes.count()), lane)
+
+
 def session_workload(
     records: DataFrame, exclusions: ExclusionList, lanes: int, strict: bool = False
 ) -> DataFrame:

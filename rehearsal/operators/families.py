@@ -9,7 +9,7 @@ from rehearsal.functions.expressions import all_matches, computed_once
 from rehearsal.functions.sql_tokens import tokens
 from rehearsal.operators.graphs import with_component
 from rehearsal.operators.outcomes import error_summary
-from rehearsal.operators.relational import null_safe_join
+from rehearsal.operators.relational import null_safe_join, spread
 from rehearsal.operators.similarity import SimilarityIndex
 from rehearsal.operators.templates import with_template
 from rehearsal.sources.folders import materialize
@@ -54,6 +54,7 @@ def similar_templates(log: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
         with_template(texts.distinct())
         .groupBy("database_name", "template")
         .agg(F.min("sql").alias("sql"))
+        .transform(spread)
         .withColumn("tokens", computed_once(tokens(F.col("sql"))))
         .where(F.array_size("tokens") >= 3)
         .select("database_name", "template", F.array_distinct(triples).alias("items"))

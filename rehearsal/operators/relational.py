@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehearsal.session import task_count
-from rehearsal.sources.folders import materialize
+from rehearsal.sources.folders import count_input_files, materialize
 
 # A side is broadcast on request only if it is known to have at most this many narrow rows.
 BROADCAST_ROWS = 200_000
@@ -35,6 +35,16 @@ def broadcast_if_small(rows: DataFrame, at_most: int | None) -> DataFrame:
     return F.broadcast(rows) if at_most is not None and at_most <= BROADCAST_ROWS else rows
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Put every core to work on the costly text processing that follows.
+
+    SQL text compresses so well that Spark gives a modest input to one or two tasks. An input with
+    at least a file for each core is left alone.
+    """
+    tasks = task_count(rows.sparkSession)
+    return rows.repartition(tasks) if count_input_files(rows) < tasks else rows
+
+
 def aggregate_by_hash(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(aggregates)`` for aggregates over text, which Spark computes by sorting.
 

@@ -8,7 +8,7 @@ from rehearsal.functions.sql_tokens import statement_kind, template
 from rehearsal.functions.times import SECOND_US
 from rehearsal.operators.ordering import running
 from rehearsal.operators.outcomes import signed_failures
-from rehearsal.operators.relational import null_safe_join
+from rehearsal.operators.relational import null_safe_join, spread
 from rehearsal.sources.folders import materialize
 
 _TEMPLATE = ["database_name", "template"]
@@ -16,7 +16,7 @@ _TEMPLATE = ["database_name", "template"]
 
 def with_template(rows: DataFrame, text: str = "sql") -> DataFrame:
     """Add the ``template`` of the column ``text``. This is costly, so group by the text first."""
-    return rows.withColumn("template", computed_once(template(F.col(text))))
+    return spread(rows).withColumn("template", computed_once(template(F.col(text))))
 
 
 def type_mix(commands: DataFrame) -> DataFrame:

@@ -20,11 +20,11 @@ from rehearsal.plans.defaults import (
     read_exclusions,
 )
 from rehearsal.replay import staged
-from rehearsal.replay.configured import replay_configs
+from rehearsal.replay.configured import Steps, carry_out
 from rehearsal.replay.execution import Lanes
 from rehearsal.replay.targets import DuckDBTarget, Settings, Target
 from rehearsal.sources.folders import new_folder
-from rehearsal.sources.tables import read_table
+from rehearsal.sources.tables import read_table, table_path
 
 
 def _with_verdict(results: DataFrame, *columns: str) -> DataFrame:
@@ -135,15 +135,25 @@ def replay_and_rank_errors(
 
 
 def replay_from_configs(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: Target = TARGET
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    target: Target = TARGET,
+    declare_log: bool = True,
+    reload_patterns: bool = True,
+    reset_results: bool = False,
+    replay: bool = True,
 ) -> DataFrame:
     """Carry out every planned configuration, refusing those with bad settings or a missing log."""
-    return replay_configs(
-        open_replayer(spark, data_dir, output, target),
-        read_table(spark, data_dir, "run_configs").where(F.isnull("run_timestamp")),
-        read_table(spark, data_dir, "server_log"),
-        read_exclusions(spark, data_dir),
+    steps = Steps(
+        reset_results=reset_results,
+        declare_log=table_path(data_dir, "server_log") if declare_log else None,
+        reload_patterns=table_path(data_dir, "exclusion_patterns") if reload_patterns else None,
+        replay=replay,
     )
+    planned = read_table(spark, data_dir, "run_configs").where(F.isnull("run_timestamp"))
+    replayer = open_replayer(spark, data_dir, output, target)
+    return carry_out(planned, steps, replayer.folder, replayer).drop("faults")
 
 
 def replay_staged_workload(

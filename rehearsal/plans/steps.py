@@ -84,13 +84,10 @@ def lane_round_robin(spark: SparkSession, data_dir: str, lanes: int = DISTINCT_L
     return dealt.select(*extraction.STATEMENT, "lane", "position", "lane_size")
 
 
-def lane_size(spark: SparkSession, data_dir: str, lanes: int = SESSION_LANES) -> DataFrame:
-    """How many statements each lane of each database's session workload holds."""
-    by = ["database_name"]
-    records = read_replayable(spark, data_dir, None)
-    statements = extraction.session_statements(records, read_exclusions(spark, data_dir), by=by)
-    sizes = extraction.lanes_by_session(statements, lanes).groupBy(*by, "lane").count()
-    return sizes.withColumnRenamed("count", "lane_size")
+def lane_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every queued entry with the number of entries in its lane."""
+    sized = extraction.with_lane_size(read_entries(spark, data_dir), ["run_timestamp"])
+    return sized.select("entry_id", "run_timestamp", "lane", "lane_size")
 
 
 def replay_order(spark: SparkSession, data_dir: str, lanes: int = SESSION_LANES) -> DataFrame:

@@ -9,7 +9,6 @@ from rehearsal.plans.common_sql import (
     integer,
     is_transaction_control,
     replayable,
-    session_rows,
 )
 from rehearsal.plans.workloads_sql import DEALT_DISTINCT_ROWS, ordered_session_rows
 
@@ -55,8 +54,9 @@ WITH {MATCHES}
 SELECT user_name, database_name, sql, lane, position, lane_size FROM {DEALT_DISTINCT_ROWS}
 """
 
-LANE_SIZE = f"""
-WITH {MATCHES} SELECT database_name, lane, count(*) AS lane_size FROM {session_rows()} GROUP BY ALL
+LANE_SIZE = """
+SELECT entry_id, run_timestamp, lane, count(*) OVER (PARTITION BY run_timestamp, lane) AS lane_size
+FROM staged_workload
 """
 
 REPLAY_ORDER = f"""

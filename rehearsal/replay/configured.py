@@ -4,9 +4,10 @@ All sound configurations are replayed together: the log is joined to them, and e
 run's lane count and settings. The log is therefore not read again for each further configuration.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehearsal.functions.times import SECOND_US
@@ -16,26 +17,63 @@ from rehearsal.operators.exclusion import ExclusionList
 from rehearsal.operators.filters import replayable
 from rehearsal.operators.rewriting import rewrite
 from rehearsal.replay.execution import Lanes
-from rehearsal.replay.runs import Replayer, configured_settings, now, run_columns
+from rehearsal.replay.runs import COUNTS, Replayer, configured_settings, now, run_columns
+from rehearsal.sources.exclusion_files import PatternTable
 from rehearsal.sources.folders import materialize
+from rehearsal.sources.log_files import DeclaredLog
 
 # The lane count depends on the run, so grouping by it too costs nothing and keeps it at hand.
 _RUN = ("run_id", "lanes")
 
 
-def judge_configs(configs: DataFrame, log: DataFrame) -> DataFrame:
-    """Each configuration's typed settings, its run's identity, and a ``refusal`` if there is one.
+@dataclass(frozen=True)
+class Steps:
+    """What to do. A log that was declared and patterns that were loaded stay for later calls."""
 
-    It is ``invalid`` for faulty settings, and ``missing_log`` if ``log`` lacks the configured file.
+    reset_results: bool = False
+    declare_log: str | None = None  # The path of log files, or of a Parquet table of records.
+    reload_patterns: str | None = None  # The path of a CSV file, or of a Parquet table.
+    replay: bool = False
+
+
+def carry_out(configs: DataFrame, steps: Steps, home: str, replayer: Replayer) -> DataFrame:
+    """Take the ``steps`` for all ``configs``, keeping the log and the patterns under ``home``.
+
+    Returns each configuration's ``status``. It is ``invalid`` if its settings have ``faults``, and
+    ``missing_log`` if the declared log lacks its file; neither stops the others. Otherwise it is
+    ``ready``, or after a replay ``done`` with its counts. If all are invalid, no step is taken.
     """
-    logged = log.select("log_file").distinct().withColumn("logged", F.lit(True))
-    judged = validate_configs(configs).join(logged, "log_file", "left")
-    refusal = F.when(F.array_size("faults") > 0, "invalid").when(F.isnull("logged"), "missing_log")
-    # Reports tell runs apart by their start, so each configuration gets its own microsecond.
+    checked = materialize(validate_configs(configs).withColumns(_new_runs()))
+    is_sound = F.array_size("faults") == 0
+    if checked.where(is_sound).isEmpty():
+        return _outcomes(checked.withColumn("status", F.lit("invalid")))
+
+    declared = DeclaredLog(configs.sparkSession, f"{home}/log")
+    patterns = PatternTable(configs.sparkSession, f"{home}/exclusions")
+    if steps.declare_log:
+        declared.declare(steps.declare_log)
+    if steps.reload_patterns:
+        patterns.reload(steps.reload_patterns)
+    if steps.reset_results:
+        replayer.results.reset()
+
+    log = declared.read()
+    logged = log.select("log_file").distinct().withColumn("status", F.lit("ready"))
+    status = F.when(~is_sound, "invalid").otherwise(F.coalesce("status", F.lit("missing_log")))
+    judged = materialize(checked.join(logged, "log_file", "left").withColumn("status", status))
+    runs = judged.where("status = 'ready'").drop("status", "faults")
+    lanes_by_mode = dict(runs.groupBy("mode").sum("lanes").collect())
+    if not (steps.replay and lanes_by_mode):
+        return _outcomes(judged)
+    exclusions = ExclusionList(patterns.read())
+    return _outcomes(judged, _replay(replayer, runs, lanes_by_mode, log, exclusions))
+
+
+def _new_runs() -> dict[str, Column]:
+    # Reports tell runs apart by their start, so starts are scattered over the second.
     offset = F.pmod(F.hash("config_name"), F.lit(SECOND_US)) * F.expr("INTERVAL '0.000001' SECOND")
     run = run_columns(configured_settings(), now() + offset)
-    run["run_id"] = F.concat_ws("-", run["run_id"], "config_name")
-    return judged.withColumns({"refusal": refusal, **run}).drop("logged")
+    return run | {"run_id": F.concat_ws("-", run["run_id"], "config_name")}
 
 
 def _extract(
@@ -51,27 +89,25 @@ def _extract(
     return extraction.order_lanes(in_lanes, by=_RUN, max_lanes=total_lanes)
 
 
-def replay_configs(
-    replayer: Replayer, configs: DataFrame, log: DataFrame, exclusions: ExclusionList
+def _replay(
+    replayer: Replayer,
+    runs: DataFrame,
+    lanes_by_mode: dict[str, int],
+    log: DataFrame,
+    exclusions: ExclusionList,
 ) -> DataFrame:
-    """Replay each sound configuration's log file as a run of its own, and refuse the others.
+    workloads = [_extract(log, exclusions, runs, *each) for each in lanes_by_mode.items()]
+    workload = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), workloads)
+    per_run = runs.select("run_id", "config_name", "run_timestamp", "settings", "explain_on")
+    statements = rewrite(replayer.stage(workload).join(per_run, "run_id"), F.col("explain_on"))
+    layout = Lanes(sum(lanes_by_mode.values()), by=["run_id"])
+    return replayer.report(replayer.replay(statements.drop("event_detail"), layout), runs)
 
-    Returns each configuration's ``mode``, its ``status`` and, if it is ``done``, its counts.
-    """
-    judged = materialize(judge_configs(configs, log))
-    runs = judged.where(F.isnull("refusal")).drop("refusal", "faults")
-    lanes_by_mode = dict(runs.groupBy("mode").sum("lanes").collect())
-    counts = ("executed", "succeeded", "failed")
-    if lanes_by_mode:
-        workloads = [_extract(log, exclusions, runs, *each) for each in lanes_by_mode.items()]
-        workload = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), workloads)
-        per_run = runs.select("run_id", "config_name", "run_timestamp", "settings", "explain_on")
-        queued = replayer.stage(workload).join(per_run, "run_id")
-        statements = rewrite(queued, F.col("explain_on")).drop("event_detail")
-        results = replayer.replay(statements, Lanes(sum(lanes_by_mode.values()), by=["run_id"]))
-        statistics = replayer.report(results, runs)
-        judged = judged.join(statistics.select("run_id", *counts), "run_id", "left")
+
+def _outcomes(judged: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
+    if statistics is None:
+        counted = judged.withColumns(dict.fromkeys(COUNTS, F.lit(None).cast("bigint")))
     else:
-        judged = judged.withColumns(dict.fromkeys(counts, F.lit(None).cast("bigint")))
-    status = F.coalesce("refusal", F.lit("done")).alias("status")
-    return judged.select("config_name", "mode", status, *counts)
+        counted = judged.join(statistics.select("run_id", *COUNTS), "run_id", "left")
+    status = F.when(F.isnotnull("executed"), "done").otherwise(F.col("status")).alias("status")
+    return counted.select("config_name", "mode", status, *COUNTS, "faults")

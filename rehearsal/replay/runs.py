@@ -16,9 +16,11 @@ from rehearsal.replay.execution import Lanes, execute
 from rehearsal.replay.targets import Settings, SQLiteTarget, Target
 from rehearsal.sources.reports import export_error_summaries, export_run_records
 from rehearsal.sources.results import ResultTable
+from rehearsal.sources.tables import one_row
 from rehearsal.sources.workloads import stage_workload
 
 MODES = ("session", "distinct")
+COUNTS = ("executed", "succeeded", "failed")
 
 
 def now() -> Column:
@@ -87,7 +89,7 @@ class Replayer:
         ``runs`` has one row per ``run_id`` with whatever else its record should say.
         """
         statistics = runs.join(outcomes.run_statistics(results, ["run_id"]), "run_id", "left")
-        statistics = statistics.fillna(0, ["executed", "succeeded", "failed"])
+        statistics = statistics.fillna(0, COUNTS)
         export_run_records(statistics, f"{self.folder}/reports/runs")
         summary = outcomes.error_summary(results, ["run_id"])
         export_error_summaries(summary, f"{self.folder}/reports/errors")
@@ -136,6 +138,5 @@ class Replayer:
         results = self.replay(statements.withColumns(run), lanes)
         described = {**notes, "lanes": lanes.count, "explain_on": explain, "strict": strict}
         columns = run | {name: F.lit(value) for name, value in described.items()}
-        record = workload.sparkSession.range(1, numPartitions=1).withColumns(columns).drop("id")
-        self.report(results, record)
+        self.report(results, one_row(workload.sparkSession, columns))
         return results

@@ -17,7 +17,10 @@ def write_pattern_file(patterns: DataFrame, path: str) -> None:
 
 def read_pattern_file(spark: SparkSession, path: str) -> DataFrame:
     """Read patterns exactly as written: line breaks, quotes and outer blanks all matter."""
-    return spark.read.schema(_SCHEMA).options(**CSV_OPTIONS, mode="FAILFAST").csv(path)
+    reader = spark.read.schema(_SCHEMA)
+    if path.endswith(".parquet"):
+        return reader.parquet(path)
+    return reader.options(**CSV_OPTIONS, mode="FAILFAST").csv(path)
 
 
 class PatternTable:

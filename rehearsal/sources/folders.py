@@ -45,6 +45,11 @@ class Folder:
             raise OSError(f"cannot move {self._path} to {path}")
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """``len(rows.inputFiles())``, without fetching every name from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 

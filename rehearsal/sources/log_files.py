@@ -9,10 +9,17 @@ from rehearsal.functions import delimited
 from rehearsal.functions.expressions import computed_once
 from rehearsal.functions.log_fields import log_file_day
 from rehearsal.operators.relational import null_safe_join
-from rehearsal.schemas import LOG_FIELDS, LOG_SCHEMA
+from rehearsal.schemas import LOG_FIELDS, LOG_SCHEMA, TABLE_SCHEMAS
 from rehearsal.sources.folders import materialize
-from rehearsal.sources.shipped_files import check_files, file_name_of, raw_records, unpack
-from rehearsal.sources.table_store import TableStore
+from rehearsal.sources.shipped_files import (
+    check_files,
+    file_name_of,
+    list_files,
+    raw_records,
+    unpack,
+)
+from rehearsal.sources.table_store import RESET, TableStore
+from rehearsal.sources.tables import one_row
 
 FILE_ENDINGS = (".csv", ".csv.gz")
 ARCHIVE_ENDINGS = (".tbz2",)
@@ -115,19 +122,18 @@ class LogTable:
     def __init__(self, spark: SparkSession, path: str):
         self.store = TableStore(spark, path)
 
-    def load(self, deliveries: DataFrame, label: str = "load", replace: bool = False) -> None:
-        """Add the deliveries' records, or with ``replace`` start afresh from them."""
+    def load(self, deliveries: DataFrame, label: str = "load") -> None:
+        """Add the deliveries' records, or with the label ``RESET`` start afresh from them."""
         checked = materialize(check_files(deliveries))
-        loaded = self.files().where((F.col("status") == "loaded") & F.lit(not replace))
+        loaded = self.files().where((F.col("status") == "loaded") & F.lit(label != RESET))
         checked = checked.join(
             loaded.select("file_name", F.lit("repeated").alias("seen")), "file_name", "left"
         )
         files = _with_status(checked, F.coalesce("seen", F.lit("loaded")))
         with self.store.commit(label) as commit:
-            write = commit.replace if replace else commit.append
-            files = write("files", files.select("delivery_id", "file_name", "status", "error"))
+            files = commit.append("files", files.select(loaded.columns))
             chosen = deliveries.join(files.where("status = 'loaded'"), "delivery_id", "left_semi")
-            write("records", self._parsed(chosen), partition_by=["section"])
+            commit.append("records", self._parsed(chosen), partition_by=["section"])
 
     @staticmethod
     def _parsed(deliveries: DataFrame) -> DataFrame:
@@ -158,3 +164,25 @@ class LogTable:
     def files(self) -> DataFrame:
         """Every delivery seen: ``loaded``, ``repeated``, or ``unreadable`` with its ``error``."""
         return self.store.read("files", _FILES_SCHEMA)
+
+
+class DeclaredLog:
+    """The log that configured runs read, until another is declared."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._loaded = LogTable(spark, path)
+
+    def declare(self, source: str) -> None:
+        """Load the log files at ``source``. A Parquet table of records is read where it lies."""
+        if source.endswith(".parquet"):
+            with self._loaded.store.commit(RESET) as commit:
+                commit.replace("link", one_row(self._spark, {"path": F.lit(source)}))
+        else:
+            self._loaded.load(list_files(self._spark, [source]), RESET)
+
+    def read(self) -> DataFrame:
+        """The records with their ``log_file``; none before the first declaration."""
+        if link := self._loaded.store.read("link", "path string").first():
+            return self._spark.read.schema(TABLE_SCHEMAS["server_log"]).parquet(link.path)
+        return self._loaded.records().withColumnRenamed("source_file", "log_file")

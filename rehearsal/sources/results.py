@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rehearsal.functions.times import run_label
 from rehearsal.operators.ordering import number_rows
 from rehearsal.schemas import RESULT_FIELDS, TABLE_SCHEMAS
-from rehearsal.sources.table_store import RESET, Commit, TableStore, empty_table
+from rehearsal.sources.table_store import RESET, Commit, TableStore
+from rehearsal.sources.tables import empty_table
 
 _SCHEMA = f"{TABLE_SCHEMAS['replay_results']}, run_id string"
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rehearsal.sources.folders import Folder
+from rehearsal.sources.tables import empty_table
 
 RESET = "reset"
 
@@ -79,7 +80,7 @@ class TableStore:
         """The table's last replacement and the appends since, oldest first."""
         committed = self._labels()
         live = []
-        for name in Folder(self.spark, f"{self.path}/{table}").names():
+        for name in self._writes(table):
             commit_id, _, kind = name.removeprefix("commit=").partition(".")
             if commit_id in committed:
                 if kind == "replace":
@@ -87,6 +88,14 @@ class TableStore:
                 live.append(f"{self.path}/{table}/{name}")
         return live
 
+    def retired_folders(self, table: str) -> list[str]:
+        """Replaced and abandoned writes, which an operator may delete while no job is running."""
+        folders = [f"{self.path}/{table}/{name}" for name in self._writes(table)]
+        return sorted(set(folders) - set(self.live_folders(table)))
+
+    def _writes(self, table: str) -> list[str]:
+        return Folder(self.spark, f"{self.path}/{table}").names()
+
     def read(
         self, table: str, schema: StructType | str | None = None, folders: list[str] | None = None
     ) -> DataFrame:
@@ -103,8 +112,3 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(*folders).drop("commit")
-
-
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table that the optimizer knows to be empty, so that joins and unions with it vanish."""
-    return spark.createDataFrame([], schema).where("false")

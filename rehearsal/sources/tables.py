@@ -1,10 +1,27 @@
-"""The input tables, read from a folder that holds one Parquet file or folder for each."""
+"""The input tables, one Parquet file or folder for each, and tables that need no input."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rehearsal.schemas import TABLE_SCHEMAS
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it vanish."""
+    return spark.createDataFrame([], schema).where("false")
+
+
+def one_row(spark: SparkSession, columns: dict[str, Column]) -> DataFrame:
+    """A single row of constant expressions."""
+    row = [value.alias(name) for name, value in columns.items()]
+    return spark.range(1, numPartitions=1).select(row)

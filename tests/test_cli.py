@@ -61,7 +61,8 @@ def call(spark, tmp_path, capsys):
 
 def test_the_steps_are_separate_switches(spark, call, tmp_path):
     results = ResultTable(spark, f"{tmp_path}/home/runs/trial/outcomes")
-    assert call("--declare-log") == (0, {"config_name": "run.ini", "status": "ready"})
+    code, outcome = call("--declare-log")
+    assert (code, outcome["status"], outcome["executed"]) == (0, "ready", None)
     assert not results.exists()
 
     code, outcome = call("--replay")

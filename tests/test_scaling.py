@@ -16,6 +16,8 @@ from rehearsal.operators.relational import null_safe_join, with_group_aggregates
 from rehearsal.plans import activity, exclusions, logs, reports, statements, workloads
 from rehearsal.replay.runs import Replayer
 from rehearsal.replay.targets import SQLiteTarget
+from rehearsal.session import task_count
+from rehearsal.sources.tables import read_table
 from tests.support import as_if_large, exclusion_list, frame, session_log, settings, tuples
 
 
@@ -28,6 +30,20 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture(scope="module")
+def split_dir(spark, small_dir, tmp_path_factory):
+    """The small tables in many files, as large tables are."""
+    folder = tmp_path_factory.mktemp("split")
+    for name in ("server_log", "staged_workload", "replay_results", "exclusion_patterns"):
+        rows = read_table(spark, small_dir, name).repartition(task_count(spark))
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_text_work_on_a_single_file_is_spread(spark, small_dir, plan_of):
+    assert "RoundRobinPartitioning" in plan_of(activity.statement_templates(spark, small_dir))
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
     plan = plan_of(workloads.replayable_records(spark, small_dir))
     assert "EqualTo(database_name,retail)" in plan
@@ -51,8 +67,8 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
         (activity.session_summary, 3),
     ],
 )
-def test_text_work_stays_in_the_jvm_and_shuffles_little(spark, small_dir, plan_of, job, shuffles):
-    plan = plan_of(job(spark, small_dir))
+def test_text_work_stays_in_the_jvm_and_shuffles_little(spark, split_dir, plan_of, job, shuffles):
+    plan = plan_of(job(spark, split_dir))
     assert len(re.findall(r"(?m)^\(\d+\) Exchange", plan)) == shuffles
     assert not re.search("Python|InArrow|InPandas|SinglePartition|NestedLoop|Cartesian", plan)
 

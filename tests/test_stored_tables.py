@@ -39,6 +39,7 @@ def test_writes_show_only_once_their_commit_ends(spark, tmp_path):
         commit.append("a", spark.range(1, 2))
 
     assert tuples(store.read("a")) == [(0,), (1,)]
+    assert [folder.rpartition(".")[2] for folder in store.retired_folders("a")] == ["replace"]
     assert store.has_commit("first") and not store.has_commit("stopped")
     with pytest.raises(FileNotFoundError):
         store.read("b")
