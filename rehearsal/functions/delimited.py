@@ -4,7 +4,7 @@ Quotes hide separators and line breaks, a doubled quote is a quote, backslashes
 unquoted empty field is null and a quoted one is empty text. Nothing is trimmed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_PARSER_MAX_FIELDS = 20_000
+
 
 def quoted(text: Column) -> Column:
     """A text as a field; null stays null."""
@@ -44,11 +46,20 @@ def split_records(text: Column) -> Column:
     return all_matches(text, r'(?:[^"\n]++|"[^"]*+"?+)++')
 
 
-def parse_fields(record: Column, names: Iterable[str], separator: str) -> Column:
-    """A non-empty record's fields as a struct. ``miscounted`` is null if their number is right."""
+def _field(separator: str) -> str:
+    return f'(?>(?:"[^"]*+")++|[^"{separator}]*+)'
+
+
+def parse_fields(record: Column, names: Collection[str], separator: str) -> Column:
+    """A record's fields as a struct of texts. ``miscounted`` is null if their number is right."""
+    field, size = _field(separator), F.octet_length(record)
+    has_all_fields = record.rlike(rf"\A{field}(?:[{separator}]{field}){{{len(names) - 1}}}\z")
+    # Spark's parser accepts an empty record, and fails the job on one with a great many fields.
+    unsafe = (size == 0) | ((size > _PARSER_MAX_FIELDS) & ~has_all_fields)
+    one_too_many = separator * len(names)
     schema = ", ".join(f"{name} string" for name in (*names, "miscounted"))
     options = {**CSV_OPTIONS, "sep": separator, "columnNameOfCorruptRecord": "miscounted"}
-    return F.from_csv(record, schema, options)
+    return F.from_csv(F.when(unsafe, one_too_many).otherwise(record), schema, options)
 
 
 def quotes_are_closed(record: Column) -> Column:
@@ -59,5 +70,5 @@ def quotes_are_closed(record: Column) -> Column:
 
 def fields_are_wholly_quoted(record: Column, separator: str) -> Column:
     """Whether every field is either free of quotes or quoted from end to end."""
-    field = f'(?>(?:"[^"]*+")++|[^"{separator}]*+)'
+    field = _field(separator)
     return record.rlike(rf"\A{field}(?:[{separator}]{field})*+\z")

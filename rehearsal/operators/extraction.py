@@ -33,13 +33,8 @@ WORKLOAD_SESSION = ("session_start_time", "session_no", "process_id")
 _FIRST_RECORD = ("event_time", "debug_query_string", "user_name", "database_name")
 
 
-def _greatest_parameters(name: str = "event_detail") -> Column:
-    return F.max(parameter_detail()).alias(name)
-
-
-def _with_command_parameters(records: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
-    extended = with_group_aggregates(records, keys, _greatest_parameters("parameters"), *others)
-    return extended.withColumn("event_detail", F.col("parameters")).drop("parameters")
+def _greatest_parameters() -> Column:
+    return F.max(parameter_detail())
 
 
 def decode_ids(records: DataFrame) -> DataFrame:
@@ -55,25 +50,26 @@ def decode_ids(records: DataFrame) -> DataFrame:
 
 def propagate_parameters(records: DataFrame) -> DataFrame:
     """Give every record its command's parameters, which the server logs on only some of them."""
-    return _with_command_parameters(records, COMMAND)
+    return with_group_aggregates(records, COMMAND, {"event_detail": _greatest_parameters()})
 
 
 def first_records(records: DataFrame, strict: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Each command's earliest records, with the command's parameters.
 
-    Records tied for earliest all stay, unless ``strict`` asks for exactly one. Neither form uses
-    a window, because records that lack ids all fall into one huge command.
+    Records tied for earliest all stay, unless ``strict`` asks for exactly one. Records that lack
+    ids all fall into one command, so both forms allow for a huge one.
     """
     command = [*by, *COMMAND]
     kept = [name for name in _FIRST_RECORD if name not in by]
     if strict:
         first = F.min(nulls_last(*kept)).alias("first")
-        return aggregate_by_hash(records, command, first, _greatest_parameters()).select(
-            *command, *[f"first.{name}" for name in kept], "event_detail"
-        )
-    timed = _with_command_parameters(records, command, F.min("event_time").alias("earliest"))
-    earliest = timed.where(F.equal_null("event_time", "earliest"))
-    return earliest.select(*command, *kept, "event_detail")
+        parameters = _greatest_parameters().alias("event_detail")
+        commands = aggregate_by_hash(records, command, first, parameters)
+        return commands.select(*command, *[f"first.{name}" for name in kept], "event_detail")
+    per_command = {"event_detail": _greatest_parameters(), "earliest": F.min("event_time")}
+    narrowed = records.select(*command, *kept, "event_detail")
+    timed = with_group_aggregates(narrowed, command, per_command)
+    return timed.where(F.equal_null("event_time", "earliest")).drop("earliest")
 
 
 def session_statements(
@@ -93,9 +89,8 @@ def distinct_statements(
 ) -> DataFrame:
     """The rows of a distinct workload, before lanes: one binding per user, database and text."""
     keys = [*by, *(name for name in STATEMENT if name not in by)]
-    statements = aggregate_by_hash(
-        records.withColumnRenamed("debug_query_string", "sql"), keys, _greatest_parameters()
-    )
+    texts = records.withColumnRenamed("debug_query_string", "sql")
+    statements = aggregate_by_hash(texts, keys, _greatest_parameters().alias("event_detail"))
     if exclusions:
         statements = exclusions.remove_groups(statements, "sql")
     return statements.withColumns(
@@ -125,7 +120,7 @@ def lanes_in_turn(
     Lane sizes differ by at most one. Dealing follows a digest of the text, so it is repeatable and
     spreads similar statements.
     """
-    numbered = number_rows(statements, [F.md5("sql"), *STATEMENT], by, max_lanes)
+    numbered = number_rows(statements, [F.md5("sql"), "user_name", "database_name"], by, max_lanes)
     lanes, turn = F.lit(lanes), F.col("position")
     position = quotient(turn - 1, lanes) + 1
     return numbered.withColumns(

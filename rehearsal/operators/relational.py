@@ -1,8 +1,8 @@
 """Joins and groupings in which null keys are equal, and no hot key is left to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rehearsal.session import task_count
@@ -13,7 +13,8 @@ BROADCAST_ROWS = 200_000
 HOT_GROUP_ROWS = 100_000
 
 # Beyond the largest this many, no group has more than a small share of the rows.
-_SALTED_GROUPS = 1000
+_MAX_HOT_GROUPS = 1000
+_SAMPLED_PER_HOT_GROUP = 20
 
 
 def null_safe_join(
@@ -54,21 +55,32 @@ def aggregate_by_hash(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 
+def _hot_hashes(rows: DataFrame, key_hash: Column, hot_rows: int) -> list[int]:
+    """The hashes of the groups in which a sample suggests more than ``hot_rows`` rows."""
+    sample = rows.sample(min(1.0, _SAMPLED_PER_HOT_GROUP / hot_rows), seed=1)
+    sizes = sample.groupBy(key_hash).count().where(F.col("count") >= _SAMPLED_PER_HOT_GROUP)
+    return [row[0] for row in sizes.orderBy(F.desc("count")).take(_MAX_HOT_GROUPS)]
+
+
 def with_group_aggregates(
-    rows: DataFrame, keys: Sequence[str], *aggregates: Column, hot_rows: int = HOT_GROUP_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
-    """Add each group's ``aggregates`` to its rows, as a window would, for groups of any size.
+    """Add each group's ``aggregates`` to all of its rows, for groups of any size.
 
-    Groups of more than ``hot_rows`` are salted. Adaptive execution alone could overlook them,
-    because it goes by bytes and copies of one row compress to almost none.
+    Ordinary groups go through a window. The few hot ones are aggregated and broadcast back, so
+    their rows stay spread over the tasks that read them. The result is the same either way; the
+    sample only picks the way.
     """
-    groups = materialize(aggregate_by_hash(rows, keys, *aggregates, F.count("*").alias("_rows")))
     key_hash = F.xxhash64(*keys)
-    largest = groups.where(F.col("_rows") > hot_rows).orderBy(F.desc("_rows")).select(key_hash)
-    hot = [row[0] for row in largest.take(_SALTED_GROUPS)]
-    if not hot:
-        return null_safe_join(rows, groups.drop("_rows"), keys)
-    salts = F.when(key_hash.isin(hot), 4 * task_count(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    replicated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return null_safe_join(salted, replicated, [*keys, "_salt"]).drop("_rows", "_salt")
+    group = Window.partitionBy(key_hash, *keys)
+    windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+    hashes = _hot_hashes(rows, key_hash, hot_rows)
+    if not hashes:
+        return rows.withColumns(windowed)
+    hot = materialize(rows.where(key_hash.isin(hashes)))
+    totals = hot.groupBy(*keys).agg(*[each.alias(name) for name, each in aggregates.items()])
+    joined = null_safe_join(hot, broadcast_if_small(totals, len(hashes)), keys)
+    return rows.where(~key_hash.isin(hashes)).withColumns(windowed).unionByName(joined)

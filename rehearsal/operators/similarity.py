@@ -1,4 +1,4 @@
-"""Exact Jaccard similarity between sets, without comparing all pairs.
+"""Finding sets of high Jaccard similarity without comparing all pairs.
 
 Two similar sets must share one of the rarest items of each (prefix filtering; Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection"), so only sets in the same bucket of such
@@ -6,11 +6,18 @@ an item are compared. A bucket can still be huge, if it holds a family of near c
 are therefore first compared with a few pivots only, which settles such a family in linear time.
 Just those that remain unsettled are then compared with the rest of their buckets.
 
+That search is exact, but slows down when there are so many sets that even their rarest items are
+common. The approximate search replaces the buckets of common items by MinHash bands, which only
+similar sets are likely to share. Reported similarities are exact in both.
+
 The sets are rows with a unique text ``id`` and an array of distinct ``items``.
 """
 
 from fractions import Fraction
+from math import ceil, log
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +27,34 @@ from rehearsal.operators.relational import null_safe_join
 from rehearsal.sources.folders import materialize
 
 PIVOTS_PER_BUCKET = 16
+
 _MEMBERS_PER_SHARD = 4096
+_HASHES_PER_BAND = 8
+# The chance that the bands miss a pair that is exactly at the threshold.
+_MISS_CHANCE = 0.002
+
+
+def _minhash_bands(items: Column, threshold: Fraction) -> Column:
+    bands = ceil(log(_MISS_CHANCE) / log(1 - min(threshold**_HASHES_PER_BAND, 0.5)))
+    seeds = np.random.default_rng(1).integers(1 << 63, size=bands * _HASHES_PER_BAND, dtype="u8")
+
+    def band_keys(hashes: np.ndarray) -> np.ndarray:
+        least = np.outer(hashes.view("u8"), seeds * 2 + 1).min(axis=0)
+        return least.reshape(bands, _HASHES_PER_BAND).sum(axis=1).view("i8")
+
+    def keys_of_sets(sets: pd.Series) -> pd.Series:
+        return sets.map(band_keys)
+
+    hashed = F.transform(items, lambda item: F.xxhash64(item))
+    return F.pandas_udf(keys_of_sets, "array<bigint>")(hashed)
 
 
 def _rounded_up(number: Column, factor: Fraction) -> Column:
     return quotient(number * factor.numerator + factor.denominator - 1, factor.denominator)
 
 
-def _with_item_counts(rows: DataFrame) -> DataFrame:
-    return null_safe_join(rows, rows.groupBy("item").count(), ["item"])
+def _with_count(rows: DataFrame, key: str) -> DataFrame:
+    return null_safe_join(rows, rows.groupBy(key).count(), [key])
 
 
 def _closest(pairs: DataFrame) -> DataFrame:
@@ -37,21 +63,30 @@ def _closest(pairs: DataFrame) -> DataFrame:
 
 
 class SimilarityIndex:
-    """Finds sets whose similarity is at least ``threshold``."""
-
-    def __init__(self, sets: DataFrame, threshold: Fraction, pivots: int = PIVOTS_PER_BUCKET):
+    """Finds sets whose similarity is at least ``threshold``.
+
+    With ``common_above``, the search is approximate for items that more sets than that have.
+    """
+
+    def __init__(
+        self,
+        sets: DataFrame,
+        threshold: Fraction,
+        pivots: int = PIVOTS_PER_BUCKET,
+        common_above: int | None = None,
+    ):
         self._sets = sets.select("id", "items")
+        self._threshold = threshold
         # Similar sets have at least this share of their two sizes together in common.
         self._overlap = threshold / (1 + threshold)
-        postings = _with_item_counts(materialize(self._rarest_items(threshold)))
-        # The smaller of two similar sets has their first shared item among its early ones.
-        early = F.col("remaining") >= _rounded_up(2 * F.col("size"), self._overlap)
+        postings = _with_count(materialize(self._buckets(common_above)), "bucket")
         roles = {
-            "early": early,
-            "pivot": F.pmod(F.xxhash64("item", "id"), "count") < pivots,
+            # The smaller of two similar sets has their first shared item among its early ones.
+            "early": F.col("remaining") >= _rounded_up(2 * F.col("size"), self._overlap),
+            "pivot": F.pmod(F.xxhash64("bucket", "id"), "count") < pivots,
             "shards": _rounded_up(F.col("count"), Fraction(1, _MEMBERS_PER_SHARD)),
         }
-        self._postings = materialize(postings.withColumns(roles).drop("count"))
+        self._postings = materialize(postings.where("count > 1").withColumns(roles).drop("count"))
         self._rest = self._postings.where(~F.col("pivot"))
 
     def partners(self) -> DataFrame:
@@ -69,28 +104,39 @@ class SimilarityIndex:
         rest = with_component(self._rest, known, "id")
         # A pair inside one family adds nothing, so a bucket's largest family need not search it.
         largest = (
-            rest.groupBy("item", "component")
+            rest.groupBy("bucket", "component")
             .count()
-            .groupBy("item")
+            .groupBy("bucket")
             .agg(F.max(F.struct("count", "component"))["component"].alias("component"))
         )
-        outsiders = rest.join(largest, ["item", "component"], "left_anti")
+        outsiders = rest.join(largest, ["bucket", "component"], "left_anti")
         further = self._similar(outsiders, self._rest).drop("similarity")
         return connected_components(known.union(further))
 
-    def _rarest_items(self, threshold: Fraction) -> DataFrame:
-        """Each set's rarest items that others have too, with the items ``remaining`` from there."""
-        size = F.array_size("rarest_first")
-        searched = F.slice("rarest_first", 1, size - _rounded_up(size, threshold).cast("int") + 1)
-        return (
-            _with_item_counts(self._sets.select("id", F.explode("items").alias("item")))
+    def _buckets(self, common_above: int | None) -> DataFrame:
+        """Each set's buckets, and how many items it can at most share with a set that it meets."""
+        size, entries = F.array_size("entries"), F.col("searched")
+        searched = F.slice("entries", 1, size - _rounded_up(size, self._threshold).cast("int") + 1)
+        ranked = (
+            _with_count(self._sets.select("id", F.explode("items").alias("item")), "item")
             .groupBy("id")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("rarest_first"))
-            .select("id", size.alias("size"), F.posexplode(searched).alias("place", "entry"))
-            .where(F.col("entry.count") > 1)
-            .select("id", "size", "entry.item", (F.col("size") - F.col("place")).alias("remaining"))
+            .agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("entries"))
+            .withColumns({"size": size, "searched": searched})
         )
 
+        def posting(bucket: Column, place: Column) -> Column:
+            return F.struct(bucket.alias("bucket"), (F.col("size") - place).alias("remaining"))
+
+        postings = F.transform(entries, lambda entry, i: posting(F.xxhash64(entry["item"]), i))
+        if common_above is not None:
+            rare = F.array_size(F.filter(entries, lambda entry: entry["count"] <= common_above))
+            bands = _minhash_bands(F.col("entries.item"), self._threshold)
+            ranked = ranked.withColumns({"rare": rare, "bands": bands})
+            by_band = F.transform("bands", lambda band: posting(band, F.col("rare")))
+            mixed = F.concat(F.slice(postings, 1, "rare"), by_band)
+            postings = F.when(F.col("rare") < F.array_size(entries), mixed).otherwise(postings)
+        return ranked.select("id", "size", F.inline(postings))
+
     def _pivot_pairs(self) -> DataFrame:
         return self._similar(self._postings.where("pivot"), self._postings)
 
@@ -104,7 +150,7 @@ class SimilarityIndex:
         meets_early = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("early"))))
         visits = probes.withColumn("shard", shard).withColumn("early", meets_early)
         others = members.select(
-            "item",
+            "bucket",
             "early",
             F.pmod(F.xxhash64("id"), "shards").alias("shard"),
             F.col("id").alias("other"),
@@ -114,7 +160,7 @@ class SimilarityIndex:
         sizes, shared = F.col("size") + F.col("other_size"), F.col("shared")
         needed = _rounded_up(sizes, self._overlap)
         candidates = (
-            visits.join(others, ["item", "early", "shard"])
+            visits.join(others, ["bucket", "early", "shard"])
             .where("id != other")
             .where(F.least("remaining", "other_remaining") >= needed)
             .select("id", "other", "size", "other_size")

@@ -55,7 +55,7 @@ def command_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def propagate_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every replayable record with its command's parameters."""
     records = read_replayable(spark, data_dir, None)
-    return extraction.propagate_parameters(records).select(*_RECORD, "event_detail")
+    return extraction.propagate_parameters(records.select(*_RECORD, "event_detail"))
 
 
 def first_record_per_command(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:

@@ -75,10 +75,11 @@ def resume_entries(
     lanes = number_rows(pending.select(*_LANE).distinct(), _LANE)
     wave = quotient(F.col("position") - 1, lanes_per_wave).alias("wave")
     schedule = materialize(lanes.select(*_LANE, wave))
-    for number in range(ceil(schedule.count() / lanes_per_wave)):
-        due = broadcast_if_small(schedule.where(F.col("wave") == number), lanes_per_wave)
-        queued = null_safe_join(pending, due, _LANE, "left_semi")
-        yield _send_entries(replayer, queued, lanes_per_wave, explain)
+    lane_count = schedule.count()
+    queue = null_safe_join(pending, broadcast_if_small(schedule, lane_count), _LANE)
+    queue = materialize(queue, partition_by="wave")
+    for number in range(ceil(lane_count / lanes_per_wave)):
+        yield _send_entries(replayer, queue.where(F.col("wave") == number), lanes_per_wave, explain)
 
 
 def replay_failures(

@@ -71,13 +71,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/rehearsal/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there.
 
     The copy survives lost executors and lasts until the application ends. Being Parquet, it also
     lets later steps read only some columns, and tells the optimizer its true size.
     """
     path = new_folder(rows.sparkSession, "scratch/rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     Folder(rows.sparkSession, path).remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

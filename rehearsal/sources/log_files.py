@@ -155,6 +155,10 @@ class LogTable:
         """The good records, with the ``delivery_id``, ``source_file`` and archive ``member``."""
         return self._section("log").select("delivery_id", "source_file", "member", *LOG_FIELDS)
 
+    def read(self) -> DataFrame:
+        """The good records as the operators take them: the log's fields and ``log_file``."""
+        return self.records().select(*LOG_FIELDS, F.col("source_file").alias("log_file"))
+
     def quarantine(self) -> DataFrame:
         """The records that have an unclosed quote or the wrong number of fields, as written."""
         return self._section("quarantine").select(
@@ -185,4 +189,4 @@ class DeclaredLog:
         """The records with their ``log_file``; none before the first declaration."""
         if link := self._loaded.store.read("link", "path string").first():
             return self._spark.read.schema(TABLE_SCHEMAS["server_log"]).parquet(link.path)
-        return self._loaded.records().withColumnRenamed("source_file", "log_file")
+        return self._loaded.read()

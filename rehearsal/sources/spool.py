@@ -83,7 +83,7 @@ def parse_spool(spool: DataFrame) -> DataFrame:
 
     reason = (
         F.when(~delimited.fields_are_wholly_quoted(record, SEPARATOR), "quoting")
-        .when(F.isnotnull("fields.miscounted") | (record == ""), "field_count")
+        .when(F.isnotnull("fields.miscounted"), "field_count")
         .when(reduce(or_, map(unreadable, _TIME_GAPS)), "bad_time")
         .when(unreadable("query_length"), "bad_length")
     )

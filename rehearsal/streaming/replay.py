@@ -36,7 +36,8 @@ def replay_new_statements(
         tried = stored_outcomes(replayer).select(*STATEMENT)
         seen = distinct_statements(records, exclusions)
         new = lanes_by_hash(null_safe_join(seen, tried, STATEMENT, "left_anti"), lanes)
-        statements = rewrite(new).withColumns(run_columns(settings_column(settings)))
+        run = run_columns(settings_column(settings))
+        statements = rewrite(replayer.stage(new)).withColumns(run)
         layout = Lanes(lanes, order="sql", commit_each=True)
         replayer.replay(statements.drop("event_detail"), layout, label)
 

@@ -42,6 +42,7 @@ TABLE_WORK = [
     "create table m2 as select * from m1 join lost on true",
     "create table m3 (a int)",
     "create table if not exists m4 as select * from m3",
+    "create table sink as with sink as (select 1) select * from sink",
     "insert into m1 select * from m2",
     "insert into gone select * from m2",
     "insert into sink with w as (select * from m1), v as (select 1) select * from w join v on true",
@@ -219,7 +220,8 @@ def _spool_rows(pick):
         for place in range(9)
         for field in SPOOL_FIELDS + GOOD_SPOOL_FIELDS
     ]
-    for number, raw_record in enumerate(["", "~" * 8, "~" * 8 + "\n", *records], start=1):
+    records += ["", "~" * 8, "~" * 8 + "\n", "~" * 30_000, '~~~"' + "~" * 30_000 + '"~~~~~']
+    for number, raw_record in enumerate(records, start=1):
         yield {
             "spool_file": pick(["odd1.txt", "odd2.txt"]),
             "record_no": number,

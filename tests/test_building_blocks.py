@@ -106,3 +106,14 @@ def test_similarity_search_misses_nothing(spark, rng, threshold, pivots):
     assert all(pairs[name, other] == similarity for name, other, similarity in partners)
     least = brute_force.components(list(pairs))
     assert tuples(index.families()) == sorted(p for p in least.items() if p[0] != p[1])
+
+
+def test_the_approximate_search_finds_nearly_all_pairs_at_the_threshold(spark, rng):
+    sets = {}
+    for pair in range(1000):
+        items = rng.sample(range(200), rng.choice([5, 10, 40]))
+        sets |= {f"{pair}a": items, f"{pair}b": items[: len(items) * 4 // 5]}
+    rows = frame(spark, "id string, items array<int>", sets.items())
+    found = tuples(SimilarityIndex(rows, Fraction(4, 5), common_above=1).partners())
+    assert len(found) >= 0.99 * len(sets)
+    assert all(name[:-1] == other[:-1] and similarity == 0.8 for name, similarity, other in found)

@@ -39,7 +39,7 @@ FILES = [
     ("a.csv.gz", gzip.compress(SOUND)[:-5]),
     ("a.csv.gz", gzip.compress(SOUND) + gzip.compress(line("second stream"))),
     ("a.csv.gz", gzip.compress(line("again"))),
-    ("b.csv", line(width=29) + line(width=31) + line("f") + CUT_IN_LAST_FIELD),
+    ("b.csv", line(width=29) + line(width=31_000) + line("f") + CUT_IN_LAST_FIELD),
     ("c.csv", b""),
     ("d.csv.gz", b""),
     ("e.csv.gz", b"not gzip"),
@@ -212,6 +212,12 @@ def test_a_scan_mixes_codecs(spark, tmp_path):
     assert found == [(name, name, "", None) for name in ("a.csv", "b.csv.gz", "c.csv.bz2")]
 
 
+def test_a_scan_refuses_a_malformed_record(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(line("sound") + line("one field too many", width=31))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        log_files.scan_log(spark, str(tmp_path)).select("event_time").collect()
+
+
 def test_the_archive_loses_nothing_and_replaces_only_the_days_written(spark, tmp_path):
     values = [None, *brute_force.random_texts('",\n\r\\ #a\x00\x01\ufeff🚚', 600, longest=5)]
     old = [dict.fromkeys(LOG_FIELDS, value) | {"log_file": "undated"} for value in values]

@@ -77,7 +77,7 @@ def test_copies_of_one_row_are_joined_by_many_tasks(spark):
     key = F.when(F.pmod("id", F.lit(2)) == 0, F.col("id")).alias("key")
     rows = spark.range(16_000, numPartitions=16).select(key)
     with as_if_large(spark):
-        sized = with_group_aggregates(rows, ["key"], F.count("*").alias("n"), hot_rows=100)
+        sized = with_group_aggregates(rows, ["key"], {"n": F.count("*")}, hot_rows=100)
         found = tuples(sized, "key", "n", F.spark_partition_id())
     expected = rows.withColumn("n", F.count("*").over(Window.partitionBy("key")))
     assert [row[:2] for row in found] == tuples(expected)
