@@ -82,5 +82,5 @@ def with_group_aggregates(
         return rows.withColumns(windowed)
     hot = materialize(rows.where(key_hash.isin(hashes)))
     totals = hot.groupBy(*keys).agg(*[each.alias(name) for name, each in aggregates.items()])
-    joined = null_safe_join(hot, broadcast_if_small(totals, len(hashes)), keys)
+    joined = null_safe_join(hot.drop(*aggregates), broadcast_if_small(totals, len(hashes)), keys)
     return rows.where(~key_hash.isin(hashes)).withColumns(windowed).unionByName(joined)

@@ -1,24 +1,53 @@
 """The shape of plans, and behaviour under hot keys and lost tasks."""
 
 import re
+import shutil
 from collections import Counter
 from contextlib import contextmanager
 from itertools import product
 from string import ascii_lowercase
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rehearsal.operators import graphs, relational
+from rehearsal.operators.exclusion import INLINE_PATTERNS
+from rehearsal.operators.extraction import session_workload
 from rehearsal.operators.families import error_families
 from rehearsal.operators.relational import null_safe_join, with_group_aggregates
-from rehearsal.plans import activity, exclusions, logs, reports, statements, workloads
+from rehearsal.plans import (
+    activity,
+    dependencies,
+    dependencies_sql,
+    exclusions,
+    exclusions_sql,
+    logs,
+    reports,
+    statements,
+    streams,
+    streams_sql,
+    workloads,
+    workloads_sql,
+)
 from rehearsal.replay.runs import Replayer
 from rehearsal.replay.targets import SQLiteTarget
 from rehearsal.session import task_count
 from rehearsal.sources.tables import read_table
-from tests.support import as_if_large, exclusion_list, frame, session_log, settings, tuples
+from tests.support import (
+    as_if_large,
+    assert_matches_sql,
+    exclusion_list,
+    frame,
+    record,
+    session_log,
+    settings,
+    stored,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -84,6 +113,66 @@ def test_copies_of_one_row_are_joined_by_many_tasks(spark):
     assert len({task for key, _, task in found if key is None}) > 2
 
 
+def test_a_workload_keeps_every_copy_of_a_hot_command(spark):
+    detail = "parameters: $1 = 'a'"
+    later = record("hot", 2, event_time=None, event_detail=detail)
+    log = frame(spark, "server_log", [record("first", 1), later, record("last", 3)])
+    fields = {name: F.lit(value) for name, value in record("hot", 2).items()}
+    copies = spark.range(300_000, numPartitions=8).withColumns(fields).drop("id")
+    log = log.unionByName(copies, allowMissingColumns=True)
+    workload = session_workload(log, exclusion_list(spark), lanes=10)
+    positions = workload.groupBy("sql", "event_detail").agg(
+        F.min("position"), F.max("position"), F.count_distinct("position")
+    )
+    assert tuples(positions) == [
+        ("first", None, 1, 1, 1),
+        ("hot", detail, 2, 300_001, 300_000),
+        ("last", None, 300_002, 300_002, 1),
+    ]
+
+
+@pytest.fixture(scope="module")
+def long_list_dir(awkward_dir, tmp_path_factory):
+    """The awkward tables with an exclusion list that is too long to go into a plan."""
+    folder = shutil.copytree(awkward_dir, tmp_path_factory.mktemp("long") / "tables")
+    listed = stored(folder, "exclusion_patterns")
+    listed += [{"query_pattern": f"select {n} from %"} for n in range(2 * INLINE_PATTERNS)]
+    pq.write_table(pa.Table.from_pylist(listed), folder / "exclusion_patterns.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (workloads.replay_mode_savings, workloads_sql.REPLAY_MODE_SAVINGS),
+        (exclusions.filter_funnel, exclusions_sql.FILTER_FUNNEL),
+        (exclusions.exclusion_pattern_hits, exclusions_sql.EXCLUSION_PATTERN_HITS),
+        (exclusions.exclusion_near_misses, exclusions_sql.EXCLUSION_NEAR_MISSES),
+        (streams.stream_distinct_workload, streams_sql.STREAM_DISTINCT_WORKLOAD),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_jobs_work_with_a_list_that_must_be_joined(spark, long_list_dir, job, sql):
+    with as_if_large(spark):
+        assert_matches_sql(job(spark, long_list_dir), long_list_dir, sql)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (workloads.workload_session, workloads_sql.WORKLOAD_SESSION),
+        (dependencies.missing_table_downstream, dependencies_sql.MISSING_TABLE_DOWNSTREAM),
+        (dependencies.session_dependency_groups, dependencies_sql.SESSION_DEPENDENCY_GROUPS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_jobs_work_when_nothing_may_be_broadcast(spark, awkward_dir, monkeypatch, job, sql):
+    for module in (relational, graphs):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", 0)
+    with as_if_large(spark):
+        assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql)
+
+
 def test_a_join_to_an_aggregate_lets_spark_split_a_hot_key(spark, plan_of):
     key = F.when(F.pmod("id", F.lit(2)) == 0, F.col("id")).alias("key")
     rows = spark.range(40_000, numPartitions=8).select(key, F.md5(F.hex("id")).alias("text"))
