@@ -93,7 +93,8 @@ def named_tables(sql: Column) -> Column:
     """
 
     def find(text: Column) -> Column:
-        not_tables = F.array_append(all_matches(text, rf" (?:with|,) ({WORD}) as \(", 1), "if")
+        defining = F.when(text.contains(" as ( "), text).otherwise("")
+        not_tables = F.array_append(all_matches(defining, rf" (?:with|,) ({WORD}) as \(", 1), "if")
 
         def words_after(keywords: str) -> Column:
             words = all_matches(text, f" (?:{keywords})(?= ({WORD}))", 1)

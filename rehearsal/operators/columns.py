@@ -42,7 +42,7 @@ _OPAQUE_SOURCE = rf" \) (?:AS \(|(?:AS )?{_NAME} \()"
 # A name directly after ``as``, a value or another name is being defined, not used.
 _DEFINED = rf' (?:AS|TABLE|VIEW|EXISTS|END|[?)"]|{_NAME})(?= ({_NAME}))'
 # Unless it is used just before, as in ``max(tax) as tax``.
-_RENAMED_TO_ITSELF = rf" ({_NAME})(?= [^,A-Z]*+AS \1 )"
+_RENAMED_TO_ITSELF = rf"[,A-Z](?=[^,A-Z]*+AS ({_NAME}))[^,A-Z]*? \1 "
 _COLUMN = rf" (?<! : : | \. | OVER | COLLATE )({_NAME})(?<!\.)(?! [(?])"
 
 
@@ -89,7 +89,7 @@ def _column_uses(shapes: DataFrame) -> DataFrame:
     defined = F.array_except(found(_DEFINED), found(_RENAMED_TO_ITSELF))
     not_columns = F.concat(F.flatten(relations), defined, found(_NAMED_QUERY))
     insert_lists = [all_matches(whole, _INSERT_LIST, group) for group in (1, 2)]
-    uses = F.array_union(
+    uses = F.concat(
         F.transform(F.array_except(found(_COLUMN), not_columns), _resolved),
         F.flatten(F.zip_with(*insert_lists, _inserted)),
     )

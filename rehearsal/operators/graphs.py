@@ -85,7 +85,7 @@ def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFra
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _spread(frontier: DataFrame, edges: DataFrame, by: Sequence[str]) -> DataFrame:
+def _advance(frontier: DataFrame, edges: DataFrame, by: Sequence[str]) -> DataFrame:
     """The frontier, and every node within one pass of it. Each hop goes on only from new nodes."""
     hops = F.col("hops")
     ends = F.array(
@@ -120,7 +120,7 @@ def shortest_hops(edges: DataFrame, origins: DataFrame, by: Sequence[str] = ())
         if edge_count <= BROADCAST_ROWS:
             # No origin reaches more nodes than there are edges, so it can stay in one task.
             frontier = frontier.repartition(*by, "origin")
-        found = _spread(frontier, broadcast_if_small(edges, edge_count), by)
+        found = _advance(frontier, broadcast_if_small(edges, edge_count), by)
         reached = materialize(reached.union(found).groupBy(*pair).agg(F.min(hops).alias("hops")))
         frontier = reached.where(hops == depth)
         if frontier.isEmpty():

@@ -7,6 +7,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Noting the Python line of every expression costs several calls to the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep compiled code from one batch or pass to the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

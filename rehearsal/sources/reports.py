@@ -24,4 +24,4 @@ def export_error_summaries(summary: DataFrame, folder: str) -> None:
 
 def export_run_records(runs: DataFrame, folder: str) -> None:
     """Write each run's row, with its settings and counts, as JSON."""
-    _per_run(runs).json(folder)
+    _per_run(runs).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(folder)
