@@ -43,22 +43,33 @@ def number_rows(
             F.monotonically_increasing_id().alias("_row"),
         )
     )
-    group = Window.partitionBy(*by)
-    through_slice = F.sum("_rows").over(group.orderBy("_slice"))
-    shifts = (
-        sliced.groupBy(*by, "_slice")
-        .agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
-        .select(
-            *by,
-            "_slice",
-            (through_slice - F.col("_last")).alias("_shift"),
-            F.sum("_rows").over(group).alias("group_size"),
-        )
-    )
-    shifts = broadcast_if_small(shifts, max_groups if by else 1)
-    return null_safe_join(sliced, shifts, [*by, "_slice"]).select(
-        *rows.columns, (F.col("_row") + F.col("_shift")).alias(name), "group_size"
+    slices = sliced.groupBy(*by, "_slice").agg(
+        F.count("*").alias("_rows"), F.max("_row").alias("_last")
     )
+    shifted = _shift_groups(sliced, slices, by, max_groups) if by else _shift_all(sliced, slices)
+    number = (F.col("_row") + F.col("_shift")).alias(name)
+    return shifted.select(*rows.columns, number, "group_size")
+
+
+def _shift_groups(
+    sliced: DataFrame, slices: DataFrame, by: Sequence[str], max_groups: int | None
+) -> DataFrame:
+    """Add the ``_shift`` that turns a row's id in its slice into its number in its group."""
+    group = Window.partitionBy(*by)
+    shift = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last")
+    shifts = slices.withColumns({"_shift": shift, "group_size": F.sum("_rows").over(group)})
+    return null_safe_join(sliced, broadcast_if_small(shifts, max_groups), [*by, "_slice"])
+
+
+def _shift_all(sliced: DataFrame, slices: DataFrame) -> DataFrame:
+    """The same without groups. There is then one shift per partition, which fits into the plan."""
+    total, shifts = 0, {}
+    for number, rows, last in sorted(slices.collect()):
+        total += rows
+        shifts[number] = total - last
+    listed = ",".join(str(shifts.get(number, 0)) for number in range(max(shifts, default=0) + 1))
+    shift = F.split(F.lit(listed), ",").cast("array<bigint>")[F.col("_slice")]
+    return sliced.withColumns({"_shift": shift, "group_size": F.lit(total).cast("bigint")})
 
 
 def running(

@@ -1,4 +1,8 @@
-"""Tables with one row per statement, kept current as log files and runs are merged in."""
+"""Tables with one row per statement, kept current as log files and runs are merged in.
+
+By default every merge rewrites the table. Where loads are small and frequent, a greater
+``max_parts`` lets that many of them pile up first; see ``MergedTable``.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +47,8 @@ def fold_sightings(sightings: DataFrame) -> DataFrame:
 class StatementRegistry:
     """All distinct replayable statements. The order and grouping of loads do not matter."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, fold_sightings, max_parts=1)
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 1):
+        self._table = MergedTable(spark, path, fold_sightings, max_parts)
 
     def merge(self, log: DataFrame) -> None:
         """Merge the whole log files in ``log``, skipping those that were merged before."""
@@ -92,8 +96,8 @@ def _fold_outcomes(outcomes: DataFrame) -> DataFrame:
 class OutcomeRegistry:
     """Each statement's latest outcome. Runs may arrive late, in parts or more than once."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, _fold_outcomes, max_parts=1)
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 1):
+        self._table = MergedTable(spark, path, _fold_outcomes, max_parts)
 
     def merge(self, results: DataFrame) -> None:
         """Insert new statements and update those that have a later outcome."""

@@ -89,7 +89,7 @@ class Replayer:
         ``runs`` has one row per ``run_id`` with whatever else its record should say.
         """
         statistics = runs.join(outcomes.run_statistics(results, ["run_id"]), "run_id", "left")
-        statistics = statistics.fillna(0, COUNTS)
+        statistics = statistics.fillna(0, COUNTS).withColumn("finished_at", now())
         export_run_records(statistics, f"{self.folder}/reports/runs")
         summary = outcomes.error_summary(results, ["run_id"])
         export_error_summaries(summary, f"{self.folder}/reports/errors")

@@ -133,7 +133,9 @@ class LogTable:
         with self.store.commit(label) as commit:
             files = commit.append("files", files.select(loaded.columns))
             chosen = deliveries.join(files.where("status = 'loaded'"), "delivery_id", "left_semi")
-            commit.append("records", self._parsed(chosen), partition_by=["section"])
+            # Sorted by name, so that a reader of one log file can skip the row groups of others.
+            records = self._parsed(chosen).sortWithinPartitions("section", "source_file")
+            commit.append("records", records, partition_by=["section"])
 
     @staticmethod
     def _parsed(deliveries: DataFrame) -> DataFrame:

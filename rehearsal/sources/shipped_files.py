@@ -43,7 +43,7 @@ _BLOCKS = pa.schema(
         "file_name": pa.string(),
         "member": pa.string(),
         "block_no": pa.int64(),
-        "text": pa.string(),
+        "data": pa.binary(),
         "fragment": pa.bool_(),
         "bytes": pa.int64(),
         "error": pa.string(),
@@ -92,12 +92,12 @@ def _is_damage(error: Exception) -> bool:
     return isinstance(error, broken) or str(error) == "Invalid data stream"
 
 
-def _last_record_end(data: bytes, starts_in_quotes: bool) -> int:
+def _last_record_end(data: bytes, ends_in_quotes: bool) -> int:
     """The offset just past the last line feed that stands outside quotes; 0 if there is none."""
-    end, quotes = len(data), data.count(b'"') + starts_in_quotes
+    end, in_quotes = len(data), ends_in_quotes
     while (line_feed := data.rfind(b"\n", 0, end)) >= 0:
-        quotes -= data.count(b'"', line_feed, end)
-        if not quotes & 1:
+        in_quotes ^= data.count(b'"', line_feed, end) & 1
+        if not in_quotes:
             return line_feed + 1
         end = line_feed
     return 0
@@ -107,8 +107,8 @@ def _blocks(stream: BinaryIO, size: int, max_record: int) -> Iterator[tuple[byte
     """Cut a stream at record ends. Each block comes with whether it is only a fragment."""
     pending, in_quotes, lost = bytearray(), False, False
     while chunk := stream.read(size):
-        end = 0 if lost else _last_record_end(chunk, in_quotes)
         in_quotes ^= chunk.count(b'"') & 1
+        end = 0 if lost else _last_record_end(chunk, in_quotes)
         if end:
             yield pending + chunk[:end], False
             pending = bytearray()
@@ -126,8 +126,7 @@ def _parts(delivery: dict, cut: Callable | None) -> Iterator[dict]:
         try:
             for member, stream in _members(delivery["file_name"], raw):
                 for block, fragment in cut(stream) if cut else ():
-                    text = block.decode(errors="replace")
-                    yield {"member": member, "text": text, "fragment": fragment}
+                    yield {"member": member, "data": block, "fragment": fragment}
         except Exception as error:
             if not _is_damage(error):
                 raise
@@ -141,7 +140,7 @@ def _unpack(batches: Iterator[pa.RecordBatch], cut: Callable | None) -> Iterator
         identity = {name: delivery[name] for name in ("delivery_id", "file_name")}
         for block_no, part in enumerate(_parts(delivery, cut)):
             rows.append({**identity, "block_no": block_no, **part})
-            held += len(part.get("text", delivery["file_name"]))
+            held += len(part.get("data", delivery["file_name"]))
             if held >= BLOCK_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
                 rows, held = [], 0
@@ -163,17 +162,21 @@ def check_files(deliveries: DataFrame) -> DataFrame:
 def unpack(
     deliveries: DataFrame, block_bytes: int = BLOCK_BYTES, max_record: int = MAX_RECORD_BYTES
 ) -> DataFrame:
-    """Each delivery's blocks of ``text``, then a closing row with ``bytes`` and ``error``."""
+    """Each delivery's blocks of ``data``, then a closing row with ``bytes`` and ``error``."""
     return _read(deliveries, partial(_blocks, size=block_bytes, max_record=max_record))
 
 
 def raw_records(blocks: DataFrame) -> DataFrame:
-    """One row per ``raw_record``, numbered within its block. Closing rows stay, without one."""
-    records = F.when(F.col("fragment"), F.array("text")).otherwise(split_records(F.col("text")))
+    """One row per ``raw_record``, numbered within its block. Closing rows stay, without one.
+
+    Bytes that are not UTF-8 become replacement characters.
+    """
+    text = F.make_valid_utf8(F.col("data").cast("string"))
+    records = F.when(F.col("fragment"), F.array(text)).otherwise(split_records(text))
     return (
         blocks.repartition("delivery_id", "block_no")
         .select("*", F.posexplode_outer(records).alias("record_in_block", "raw_record"))
-        .drop("text")
+        .drop("data")
     )
 
 

@@ -37,6 +37,11 @@ def test_row_numbers_equal_a_window(spark, rng):
     assert tuples(number_rows(rows, ["value"], ["key"])) == tuples(expected)
 
 
+def test_row_numbers_without_groups_when_some_partitions_are_empty(spark):
+    rows = frame(spark, "value int", [(7,), (None,), (3,)])
+    assert tuples(number_rows(rows, ["value"])) == [(3, 1, 3), (7, 2, 3), (None, 3, 3)]
+
+
 def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
     copies = spark.range(40_000, numPartitions=8).select((F.col("id") * 0).alias("value"))
     numbered = tuples(number_rows(copies, ["value"]), "position", F.spark_partition_id())

@@ -44,7 +44,7 @@ FILES = [
     ("d.csv.gz", b""),
     ("e.csv.gz", b"not gzip"),
     ("f.csv.gz", gzip.compress(b"\n\n")),
-    ("../g #1%41+.csv", line("no final line feed")[:-1]),
+    ("../g #1%41+.csv", b"caf\xe9 " + line("no final line feed")[:-1]),
     ("h.tbz2", archive(one_csv=CUT_IN_LAST_FIELD, notes_txt=line("x"), two_csv=SOUND)),
     ("i.tbz2", archive(one_csv=SOUND)[:-3]),
     ("j.tbz2", bz2.compress(SOUND * 20)),
@@ -140,11 +140,11 @@ def test_parsed_fields_match_a_plain_reading(spark):
 def test_a_runaway_record_is_passed_on_in_fragments(spark):
     content = b'a\n"' + b"b\n" * 100
     files = frame(spark, "log_deliveries", [(1, "f.csv", None, content)])
-    blocks = shipped_files.unpack(files, block_bytes=10, max_record=30).where("text IS NOT NULL")
-    found = tuples(blocks, "block_no", "text", "fragment")
-    assert "".join(text for _, text, _ in found) == content.decode()
-    assert [text for _, text, fragment in found if not fragment] == ["a\n"]
-    assert max(len(text) for _, text, _ in found) <= 40
+    blocks = shipped_files.unpack(files, block_bytes=10, max_record=30).where("data IS NOT NULL")
+    found = tuples(blocks, "block_no", "data", "fragment")
+    assert b"".join(data for _, data, _ in found) == content
+    assert [data for _, data, fragment in found if not fragment] == [b"a\n"]
+    assert max(len(data) for _, data, _ in found) <= 40
 
 
 def test_the_jobs_match_a_plain_reading_of_the_deliveries(spark, medium_dir):

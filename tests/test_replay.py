@@ -88,6 +88,7 @@ def test_a_run_stores_answers_and_writes_its_reports(spark, tmp_path):
     (record,) = [json.loads(file.read_text()) for file in tmp_path.glob("reports/runs/*/*.json")]
     assert (record["executed"], record["succeeded"], record["failed"]) == (6, 3, 3)
     assert record["settings"]["timeout_ms"] == 15_000
+    assert record["run_timestamp"] < record["finished_at"]
 
 
 def test_lanes_keep_order_across_batches_and_nothing_is_sent_twice(spark, tmp_path):
