@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +11,8 @@ from rehearsal.operators.relational import BROADCAST_ROWS, broadcast_if_small, n
 from rehearsal.sources.folders import materialize
 
 _NODES_PER_CHUNK = 500_000
-_HOPS_PER_PASS = 6
+_JUMPS_PER_PASS = 8
+_MAX_DOUBLE_JUMPS = 20_000_000
 
 
 def _shorten_links(batches: Iterator[pa.RecordBatch], chunk: int) -> Iterator[pa.RecordBatch]:
@@ -85,46 +85,66 @@ def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFra
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _advance(frontier: DataFrame, edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The frontier, and every node within one pass of it. Each hop goes on only from new nodes."""
-    hops = F.col("hops")
+def _advance(frontier: DataFrame, jumps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The frontier, and every node within one pass of it. Each jump starts only from new nodes."""
+    jump_count = jumps.count()
+    if jump_count <= BROADCAST_ROWS:
+        # No origin reaches more nodes than there are jumps, so it can stay in one task.
+        frontier = frontier.repartition(*by, "origin")
+    jumps = broadcast_if_small(jumps.withColumn("new", F.lit(True)), jump_count)
+    reached = frontier.withColumn("new", F.lit(True))
+    farther = (F.col("hops") + F.col("length")).alias("hops")
     ends = F.array(
-        F.struct("node", hops, F.lit(False).alias("new")),
-        F.struct(F.col("next").alias("node"), (hops + 1).alias("hops"), F.lit(True).alias("new")),
+        F.struct("node", "hops", F.lit(False).alias("new")),
+        F.struct(F.col("next").alias("node"), farther, F.lit(True).alias("new")),
     )
-    reached, edges = [rows.withColumn("new", F.lit(True)) for rows in (frontier, edges)]
-    for _ in range(_HOPS_PER_PASS):
+    for _ in range(_JUMPS_PER_PASS):
         reached = (
-            reached.join(edges, [*by, "node", "new"], "left")
+            reached.join(jumps, [*by, "node", "new"], "left")
             .select(*by, "origin", F.inline(ends))
             .where(F.isnotnull("node"))
             .groupBy(*by, "origin", "node")
-            .agg(F.min(hops).alias("hops"), F.min("new").alias("new"))
+            .agg(F.min("hops").alias("hops"), F.min("new").alias("new"))
         )
     return reached.drop("new")
 
 
+def _doubled(jumps: DataFrame, by: Sequence[str]) -> DataFrame | None:
+    """The shortest ways of up to two jumps; None if hubs would make them too many."""
+    via = [*by, "via"]
+    first, second = jumps.toDF(*by, "node", "via", "head"), jumps.toDF(*via, "next", "tail")
+    ways_in, ways_out = first.groupBy(*via).count(), second.groupBy(*via).count()
+    ways = ways_in.toDF(*via, "ways_in").join(ways_out, via).agg(F.sum(F.expr("ways_in * count")))
+    if (ways.first()[0] or 0) > _MAX_DOUBLE_JUMPS:
+        return None
+    both = first.join(second, via).select(*by, "node", "next", F.col("head") + F.col("tail"))
+    shortest = jumps.union(both).groupBy(*by, "node", "next").agg(F.min("length").alias("length"))
+    return materialize(shortest)
+
+
 def shortest_hops(edges: DataFrame, origins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each ``node`` that an ``origin`` leads to, with the least number of ``hops``.
 
     ``edges`` lead from ``node`` to ``next`` within each group of ``by``. The search is breadth
-    first from all origins at once, several hops to a pass.
+    first from all origins at once, several jumps to a pass. Jumps are single edges at first. If
+    two passes are not enough, they double their reach after each pass for as long as that is
+    cheap, so long chains take few passes.
     """
-    edges = materialize(edges.select(*by, "node", "next").distinct())
-    edge_count = edges.count()
     pair, hops = [*by, "origin", "node"], F.col("hops")
+    jumps = materialize(edges.select(*by, "node", "next", F.lit(1).alias("length")).distinct())
     reached = frontier = materialize(
         origins.select(*by, "origin", F.col("origin").alias("node"), F.lit(0).alias("hops"))
     )
-    for depth in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
-        if edge_count <= BROADCAST_ROWS:
-            # No origin reaches more nodes than there are edges, so it can stay in one task.
-            frontier = frontier.repartition(*by, "origin")
-        found = _advance(frontier, broadcast_if_small(edges, edge_count), by)
+    depth, reach = 0, 1
+    while True:
+        found = _advance(frontier, jumps, by)
         reached = materialize(reached.union(found).groupBy(*pair).agg(F.min(hops).alias("hops")))
+        depth += _JUMPS_PER_PASS * reach
         frontier = reached.where(hops == depth)
         if frontier.isEmpty():
             return reached.where(hops > 0)
+        if depth > _JUMPS_PER_PASS and (longer := _doubled(jumps, by)) is not None:
+            jumps, reach = longer, 2 * reach
 
 
 def tree_roots(links: DataFrame) -> DataFrame:

@@ -35,10 +35,12 @@ _MISS_CHANCE = 0.002
 
 
 def _minhash_bands(items: Column, threshold: Fraction) -> Column:
+    """A set's key in each band. Sets of similarity s agree on a given one with chance s**8."""
     bands = ceil(log(_MISS_CHANCE) / log(1 - min(threshold**_HASHES_PER_BAND, 0.5)))
     seeds = np.random.default_rng(1).integers(1 << 63, size=bands * _HASHES_PER_BAND, dtype="u8")
 
     def band_keys(hashes: np.ndarray) -> np.ndarray:
+        # Multiplying by an odd number, with overflow, is a permutation of the 64-bit hashes.
         least = np.outer(hashes.view("u8"), seeds * 2 + 1).min(axis=0)
         return least.reshape(bands, _HASHES_PER_BAND).sum(axis=1).view("i8")
 
@@ -115,26 +117,26 @@ class SimilarityIndex:
 
     def _buckets(self, common_above: int | None) -> DataFrame:
         """Each set's buckets, and how many items it can at most share with a set that it meets."""
-        size, entries = F.array_size("entries"), F.col("searched")
-        searched = F.slice("entries", 1, size - _rounded_up(size, self._threshold).cast("int") + 1)
+        size, searched = F.array_size("entries"), F.col("searched")
+        rarest = F.slice("entries", 1, size - _rounded_up(size, self._threshold).cast("int") + 1)
         ranked = (
             _with_count(self._sets.select("id", F.explode("items").alias("item")), "item")
             .groupBy("id")
             .agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("entries"))
-            .withColumns({"size": size, "searched": searched})
+            .withColumns({"size": size, "searched": rarest})
         )
 
         def posting(bucket: Column, place: Column) -> Column:
             return F.struct(bucket.alias("bucket"), (F.col("size") - place).alias("remaining"))
 
-        postings = F.transform(entries, lambda entry, i: posting(F.xxhash64(entry["item"]), i))
+        postings = F.transform(searched, lambda entry, i: posting(F.xxhash64(entry["item"]), i))
         if common_above is not None:
-            rare = F.array_size(F.filter(entries, lambda entry: entry["count"] <= common_above))
+            rare = F.array_size(F.filter(searched, lambda entry: entry["count"] <= common_above))
             bands = _minhash_bands(F.col("entries.item"), self._threshold)
             ranked = ranked.withColumns({"rare": rare, "bands": bands})
             by_band = F.transform("bands", lambda band: posting(band, F.col("rare")))
             mixed = F.concat(F.slice(postings, 1, "rare"), by_band)
-            postings = F.when(F.col("rare") < F.array_size(entries), mixed).otherwise(postings)
+            postings = F.when(F.col("rare") < F.array_size(searched), mixed).otherwise(postings)
         return ranked.select("id", "size", F.inline(postings))
 
     def _pivot_pairs(self) -> DataFrame:

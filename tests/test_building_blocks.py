@@ -70,8 +70,12 @@ def test_components_of_chains_stars_and_loops(spark, rng, chunk):
     assert tuples(found) == sorted(pair for pair in least.items() if pair[0] != pair[1])
 
 
-def test_shortest_hops_through_cycles_and_shortcuts(spark):
-    edges = [(n, n + 1) for n in range(12)] + [(12, 0), (3, 3), (6, 2), (0, 4), (0, 4), (20, 21)]
+@pytest.mark.parametrize(("chain", "double_jumps"), [(40, 0), (120, 10**6)])
+def test_shortest_hops_through_cycles_and_shortcuts(spark, rng, monkeypatch, chain, double_jumps):
+    monkeypatch.setattr(graphs, "_MAX_DOUBLE_JUMPS", double_jumps)
+    edges = [(n, n + 1) for n in range(chain)]
+    edges += [(12, 0), (3, 3), (6, 2), (0, 4), (0, 4), (200, 201)]
+    edges += [(n, n + rng.randint(-9, 4)) for n in range(20, chain, 3)]
     expected = []
     for origin in (0, 5):
         hops, queue = {origin: 0}, [origin]

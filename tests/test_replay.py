@@ -16,6 +16,7 @@ from rehearsal.replay import staged
 from rehearsal.replay.execution import Lanes
 from rehearsal.replay.runs import Replayer
 from rehearsal.replay.targets import Settings
+from rehearsal.sources.tables import read_table
 from rehearsal.sources.workloads import read_workload
 from tests.support import (
     assert_matches_sql,
@@ -169,6 +170,13 @@ def test_a_job_sends_its_whole_workload_and_gets_real_answers(spark, awkward_dir
     assert verdicts["create table m1 as select * from gone"] == {False}
 
 
+def test_a_run_may_reset_the_result_table_first(spark, small_dir, tmp_path):
+    table = Replayer(spark, str(tmp_path)).results
+    table.create(read_table(spark, small_dir, "replay_results"))
+    results = replays.replay_distinct_run(spark, small_dir, str(tmp_path), reset=True)
+    assert table.read().count() == results.count()
+
+
 def test_grouped_lanes_send_the_same_statements_but_find_handed_tables(spark, medium_dir):
     def missed_tables(results):
         return results.where("output LIKE 'no such table: work%'").count()

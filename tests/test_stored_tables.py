@@ -153,3 +153,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_root(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(session({}))
+
+
+def test_only_a_local_session_falls_back_to_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]",
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: chosen[-1] if chosen else None,
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert {shared_root(session), shared_root(session)} == set(chosen) and len(chosen) == 1
