@@ -52,14 +52,16 @@ def _field(separator: str) -> str:
 
 def parse_fields(record: Column, names: Collection[str], separator: str) -> Column:
     """A record's fields as a struct of texts. ``miscounted`` is null if their number is right."""
-    field, size = _field(separator), F.octet_length(record)
+    field = _field(separator)
     has_all_fields = record.rlike(rf"\A{field}(?:[{separator}]{field}){{{len(names) - 1}}}\z")
-    # Spark's parser accepts an empty record, and fails the job on one with a great many fields.
-    unsafe = (size == 0) | ((size > _PARSER_MAX_FIELDS) & ~has_all_fields)
-    one_too_many = separator * len(names)
-    schema = ", ".join(f"{name} string" for name in (*names, "miscounted"))
+    # Spark's parser fails the job on a record with a great many fields.
+    unsafe = (F.octet_length(record) > _PARSER_MAX_FIELDS) & ~has_all_fields
+    safe = F.when(unsafe, separator * len(names)).otherwise(record)
+    # It also accepts an empty record and drops a leading byte-order mark, unless a field precedes.
+    padded = F.concat(F.lit(separator), safe)
+    schema = ", ".join(f"{name} string" for name in ("padding", *names, "miscounted"))
     options = {**CSV_OPTIONS, "sep": separator, "columnNameOfCorruptRecord": "miscounted"}
-    return F.from_csv(F.when(unsafe, one_too_many).otherwise(record), schema, options)
+    return F.from_csv(padded, schema, options)
 
 
 def quotes_are_closed(record: Column) -> Column:

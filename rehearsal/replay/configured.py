@@ -15,15 +15,17 @@ from rehearsal.operators import extraction
 from rehearsal.operators.configs import validate_configs
 from rehearsal.operators.exclusion import ExclusionList
 from rehearsal.operators.filters import replayable
+from rehearsal.operators.outcomes import run_statistics
 from rehearsal.operators.rewriting import rewrite
 from rehearsal.replay.execution import Lanes
-from rehearsal.replay.runs import COUNTS, Replayer, configured_settings, now, run_columns
+from rehearsal.replay.runs import Replayer, configured_settings, now, run_columns
 from rehearsal.sources.exclusion_files import PatternTable
 from rehearsal.sources.folders import materialize
 from rehearsal.sources.log_files import DeclaredLog
 
 # The lane count depends on the run, so grouping by it too costs nothing and keeps it at hand.
 _RUN = ("run_id", "lanes")
+_COUNTS = ("executed", "succeeded", "failed")
 
 
 @dataclass(frozen=True)
@@ -101,13 +103,16 @@ def _replay(
     per_run = runs.select("run_id", "config_name", "run_timestamp", "settings", "explain_on")
     statements = rewrite(replayer.stage(workload).join(per_run, "run_id"), F.col("explain_on"))
     layout = Lanes(sum(lanes_by_mode.values()), by=["run_id"])
-    return replayer.report(replayer.replay(statements.drop("event_detail"), layout), runs)
+    results = replayer.replay(statements.drop("event_detail"), layout)
+    statistics = runs.join(run_statistics(results, ["run_id"]), "run_id", "left").fillna(0, _COUNTS)
+    replayer.report(results, statistics)
+    return statistics
 
 
 def _outcomes(judged: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     if statistics is None:
-        counted = judged.withColumns(dict.fromkeys(COUNTS, F.lit(None).cast("bigint")))
+        counted = judged.withColumns(dict.fromkeys(_COUNTS, F.lit(None).cast("bigint")))
     else:
-        counted = judged.join(statistics.select("run_id", *COUNTS), "run_id", "left")
+        counted = judged.join(statistics.select("run_id", *_COUNTS), "run_id", "left")
     status = F.when(F.isnotnull("executed"), "done").otherwise(F.col("status")).alias("status")
-    return counted.select("config_name", "mode", status, *COUNTS, "faults")
+    return counted.select("config_name", "mode", status, *_COUNTS, "faults")

@@ -16,11 +16,9 @@ from rehearsal.replay.execution import Lanes, execute
 from rehearsal.replay.targets import Settings, SQLiteTarget, Target
 from rehearsal.sources.reports import export_error_summaries, export_run_records
 from rehearsal.sources.results import ResultTable
-from rehearsal.sources.tables import one_row
 from rehearsal.sources.workloads import stage_workload
 
 MODES = ("session", "distinct")
-COUNTS = ("executed", "succeeded", "failed")
 
 
 def now() -> Column:
@@ -83,17 +81,15 @@ class Replayer:
         with self.results.store.commit(label) as commit:
             return self.results.write(commit, answered.withColumn("success", as_text))
 
-    def report(self, results: DataFrame, runs: DataFrame) -> DataFrame:
-        """Write each run's counts and ranked error summary, and return the counts.
+    def report(self, results: DataFrame, statistics: DataFrame) -> None:
+        """Write each run's record and its ranked error summary.
 
-        ``runs`` has one row per ``run_id`` with whatever else its record should say.
+        ``statistics`` has one row per ``run_id``, with its counts and whatever else describes it.
         """
-        statistics = runs.join(outcomes.run_statistics(results, ["run_id"]), "run_id", "left")
-        statistics = statistics.fillna(0, COUNTS).withColumn("finished_at", now())
-        export_run_records(statistics, f"{self.folder}/reports/runs")
+        records = statistics.withColumn("finished_at", now())
+        export_run_records(records, f"{self.folder}/reports/runs")
         summary = outcomes.error_summary(results, ["run_id"])
         export_error_summaries(summary, f"{self.folder}/reports/errors")
-        return statistics
 
     def run(
         self,
@@ -138,5 +134,5 @@ class Replayer:
         results = self.replay(statements.withColumns(run), lanes)
         described = {**notes, "lanes": lanes.count, "explain_on": explain, "strict": strict}
         columns = run | {name: F.lit(value) for name, value in described.items()}
-        self.report(results, one_row(workload.sparkSession, columns))
+        self.report(results, outcomes.run_statistics(results, run=()).withColumns(columns))
         return results

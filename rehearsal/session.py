@@ -24,6 +24,17 @@ def start_session(
     return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process, as in tests."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work whose cost the size of its input does not show."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks to use for work whose cost the size of its input does not show.
+
+    A cluster that grows on demand may have few cores yet, so its shuffle width counts too.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -19,11 +19,11 @@ from rehearsal.sources.shipped_files import (
     unpack,
 )
 from rehearsal.sources.table_store import RESET, TableStore
-from rehearsal.sources.tables import one_row
 
 FILE_ENDINGS = (".csv", ".csv.gz")
 ARCHIVE_ENDINGS = (".tbz2",)
 
+_ARCHIVE_PARTS_PER_DAY = 8
 _FILES_SCHEMA = "delivery_id bigint, file_name string, status string, error string"
 _RECORDS_SCHEMA = (
     f"delivery_id bigint, source_file string, member string, {LOG_SCHEMA}, "
@@ -43,15 +43,18 @@ def scan_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def archive_by_day(log: DataFrame, folder: str, compression: str = "bzip2") -> None:
-    """Write the log as CSV into one ``day=...`` folder per day, replacing only those days."""
+    """Write the log as CSV into one ``day=...`` folder per day, replacing only those days.
+
+    Every value is quoted, or a reader would drop a byte-order mark from the start of a file. The
+    records are written as text, because Spark's CSV writer would then quote nulls as well.
+    """
+    record = delimited.join_fields([delimited.quoted(F.col(name)) for name in LOG_FIELDS], ",")
     day = F.coalesce(log_file_day(), F.lit("unknown")).alias("day")
-    (
-        log.select(*LOG_FIELDS, day)
-        .hint("rebalance", "day")
-        .write.options(**delimited.CSV_WRITE_OPTIONS, partitionOverwriteMode="dynamic")
-        .partitionBy("day")
-        .csv(folder, mode="overwrite", compression=compression)
-    )
+    # Compression is slow, and a few whole days would spread over the tasks unevenly.
+    part = F.pmod(F.hash("event_time"), F.lit(_ARCHIVE_PARTS_PER_DAY)).alias("part")
+    records = log.select(record.alias("record"), day, part).hint("rebalance", "day", "part")
+    writer = records.drop("part").write.partitionBy("day").mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").text(folder, compression)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,8 +185,9 @@ class DeclaredLog:
     def declare(self, source: str) -> None:
         """Load the log files at ``source``. A Parquet table of records is read where it lies."""
         if source.endswith(".parquet"):
+            link = self._spark.range(1, numPartitions=1).select(F.lit(source).alias("path"))
             with self._loaded.store.commit(RESET) as commit:
-                commit.replace("link", one_row(self._spark, {"path": F.lit(source)}))
+                commit.replace("link", link)
         else:
             self._loaded.load(list_files(self._spark, [source]), RESET)
 

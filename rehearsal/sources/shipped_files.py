@@ -150,7 +150,7 @@ def _unpack(batches: Iterator[pa.RecordBatch], cut: Callable | None) -> Iterator
 def _read(deliveries: DataFrame, cut: Callable | None) -> DataFrame:
     if "path" in deliveries.columns:
         # A list of paths is tiny, so Spark would give all the files to one task.
-        deliveries = deliveries.repartition(task_count(deliveries.sparkSession), "delivery_id")
+        deliveries = deliveries.repartition(task_count(deliveries.sparkSession))
     return deliveries.mapInArrow(partial(_unpack, cut=cut), from_arrow_schema(_BLOCKS))
 
 

@@ -55,7 +55,7 @@ def write_spool_files(results: DataFrame, folder: str) -> None:
 
 
 def read_spool_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The spool in the files at or below ``paths``. Record numbers ascend, but may have gaps."""
+    """The spool in the finished files at or below ``paths``. Record numbers ascend, with gaps."""
     files = list_files(spark, paths).withColumn("file_name", F.col("path"))
     unreadable = F.raise_error(F.concat_ws(": ", "file_name", "error"))
     return (

@@ -1,6 +1,6 @@
-"""The input tables, one Parquet file or folder for each, and tables that need no input."""
+"""The input tables, one Parquet file or folder for each, and empty tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rehearsal.schemas import TABLE_SCHEMAS
@@ -19,9 +19,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it vanish."""
     return spark.createDataFrame([], schema).where("false")
-
-
-def one_row(spark: SparkSession, columns: dict[str, Column]) -> DataFrame:
-    """A single row of constant expressions."""
-    row = [value.alias(name) for name, value in columns.items()]
-    return spark.range(1, numPartitions=1).select(row)

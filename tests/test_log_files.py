@@ -133,8 +133,13 @@ def test_parsed_fields_match_a_plain_reading(spark):
     parsed = evaluate(spark, lambda text: parse_fields(text, "abc", ","), records)
     for text, fields in zip(records, parsed):
         (expected,) = brute_force.csv_records(text)
-        assert (fields.pop("miscounted") is None) == (len(expected) == 3)
-        assert len(expected) != 3 or list(fields.values()) == expected
+        assert (fields["miscounted"] is None) == (len(expected) == 3)
+        assert len(expected) != 3 or [fields[name] for name in "abc"] == expected
+
+
+def test_the_first_record_of_a_task_keeps_a_byte_order_mark(spark):
+    (fields,) = evaluate(spark, lambda text: parse_fields(text, "ab", ","), ["\ufeffx,y"])
+    assert (fields["a"], fields["b"]) == ("\ufeffx", "y")
 
 
 def test_a_runaway_record_is_passed_on_in_fragments(spark):
@@ -221,10 +226,11 @@ def test_a_scan_refuses_a_malformed_record(spark, tmp_path):
 def test_the_archive_loses_nothing_and_replaces_only_the_days_written(spark, tmp_path):
     values = [None, *brute_force.random_texts('",\n\r\\ #a\x00\x01\ufeff🚚', 600, longest=5)]
     old = [dict.fromkeys(LOG_FIELDS, value) | {"log_file": "undated"} for value in values]
-    for rows in ([*old, record("first")], [record("second")]):
+    for rows in ([*old, record("first")], [record("second", event_time="\ufeffmarked")]):
         log_files.archive_by_day(frame(spark, "server_log", rows), str(tmp_path))
     archived = log_files.read_archive(spark, str(tmp_path))
     assert Counter(tuples(archived.where("day = 'unknown'"), *LOG_FIELDS)) == Counter(
         (value,) * 30 for value in values
     )
-    assert tuples(archived.where("day = '2025-03-03'"), "debug_query_string") == [("second",)]
+    replaced = archived.where("day = '2025-03-03'")
+    assert tuples(replaced, "event_time", "debug_query_string") == [("\ufeffmarked", "second")]

@@ -56,6 +56,10 @@ def connections(folder):
     return sorted(json.loads(file.read_text()) for file in folder.glob("*.sent"))
 
 
+def run_records(folder):
+    return [json.loads(file.read_text()) for file in folder.glob("reports/runs/*/*.json")]
+
+
 def replay_sessions(spark, replayer, *sessions, lanes=1, **options):
     log = session_log(spark, *sessions)
     return replayer.run(log, exclusion_list(spark), "retail", "session", lanes, **options)
@@ -86,12 +90,18 @@ def test_a_run_stores_answers_and_writes_its_reports(spark, tmp_path):
 
     (errors,) = tmp_path.glob("reports/errors/*/*.csv")
     assert errors.read_text() == "near : syntax error,2\nno such table: ledger,1\n"
-    (record,) = [json.loads(file.read_text()) for file in tmp_path.glob("reports/runs/*/*.json")]
+    (record,) = run_records(tmp_path)
     assert (record["executed"], record["succeeded"], record["failed"]) == (6, 3, 3)
     assert record["settings"]["timeout_ms"] == 15_000
     assert record["run_timestamp"] < record["finished_at"]
 
 
+def test_a_run_without_statements_still_gets_its_record(spark, tmp_path):
+    assert replay_sessions(spark, Replayer(spark, str(tmp_path)), ["COMMIT"]).count() == 0
+    (record,) = run_records(tmp_path)
+    assert (record["executed"], record["succeeded"], record["failed"]) == (0, 0, 0)
+
+
 def test_lanes_keep_order_across_batches_and_nothing_is_sent_twice(spark, tmp_path):
     sessions = [[f"q{session} {number}" for number in range(25)] for session in (1, 2, 3)]
     replayer = Replayer(spark, str(tmp_path), noting_target(tmp_path))
@@ -222,7 +232,7 @@ def test_each_stopped_run_is_replayed_under_its_own_settings(spark, small_dir):
 def test_the_ranked_errors_add_up_to_the_runs_failures(spark, small_dir, tmp_path):
     errors = replays.replay_and_rank_errors(spark, small_dir, str(tmp_path))
     ranked = tuples(errors, "position", "failures")
-    (record,) = [json.loads(file.read_text()) for file in tmp_path.glob("reports/runs/*/*.json")]
+    (record,) = run_records(tmp_path)
     assert sum(failures for _, failures in ranked) == record["failed"] > 0
     assert all(a[1] >= b[1] for a, b in pairwise(ranked))
 
@@ -246,7 +256,7 @@ def test_planned_configurations_replay_their_own_file_or_are_refused(spark, awkw
         assert row["executed"] == run_sql(awkward_dir, sql).num_rows
         assert row["executed"] == row["succeeded"] + row["failed"]
 
-    records = [json.loads(file.read_text()) for file in tmp_path.glob("reports/runs/*/*.json")]
+    records = run_records(tmp_path)
     done = {row["config_name"]: row["executed"] for row in outcomes if row["status"] == "done"}
     assert {record["config_name"]: record["executed"] for record in records} == done
     results = Replayer(spark, str(tmp_path)).results.read("config_name string, lane int")
