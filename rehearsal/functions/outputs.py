@@ -13,9 +13,10 @@ _MISSING_RELATION = rf"\AERROR:  relation {_NAME} does not exist(?:\n|\z)"
 _MISSING_COLUMN = rf"\AERROR:  column {_NAME}(?: of relation {_NAME})? does not exist(?:\n|\z)"
 
 _DECIMAL = r"[0-9]++(?:\.[0-9]++)?+"
+_INDENT = r"(?: (?! \(cost=))*+"
 # The flags make a line end at a line feed and nowhere else.
 _STEP_LINE = (
-    r"(?md)^ *(?:-> *)?(.*)"
+    rf"(?md)^{_INDENT}(?:->{_INDENT})?+(.*)"
     rf"  \(cost={_DECIMAL}\.\.({_DECIMAL}) rows=[0-9]++ width=[0-9]++\)$"
 )
 PLANNERS = ("advanced", "classic")

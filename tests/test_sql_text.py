@@ -4,7 +4,7 @@ import pytest
 
 from rehearsal.functions import rewriting as text
 from rehearsal.functions import sql_tokens
-from rehearsal.functions.outputs import error_signature
+from rehearsal.functions.outputs import error_signature, plan_steps
 from rehearsal.operators import filters, rewriting
 from tests import brute_force
 from tests.support import dicts, evaluate, frame
@@ -141,3 +141,9 @@ def test_signatures_match_cutting_at_quotes(spark):
     lines = [message.split("\n")[0] for message in messages]
     expected = ["".join(line.split('"')[0:3:2]) if line else None for line in lines]
     assert evaluate(spark, error_signature, messages) == expected
+
+
+def test_plan_steps_lose_their_indentation_however_deep(spark):
+    end, deep = "  (cost=0.00..1.50 rows=1 width=2)", " " * 200_000
+    lines = [f"Sort{end}", f"{deep}->  Scan on t{end}", f"{deep}Filter: x", end, f"Hash{end}\r"]
+    assert evaluate(spark, plan_steps, ["\n".join(lines)]) == [["Sort", "Scan on t", ""]]
