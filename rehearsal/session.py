@@ -1,7 +1,13 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# Split a hot join key even where that costs the next step a shuffle of its own.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -9,8 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keep compiled code from one batch or pass to the next.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Split a hot join key even where that costs the next step a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
 }
 
 
@@ -24,6 +29,19 @@ def start_session(
     return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under these SQL settings, whoever made the session, and then restore its own."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether everything runs in one process, as in tests."""
     return spark.sparkContext.master.partition("[")[0] == "local"

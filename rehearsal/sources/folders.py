@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,9 @@ from rehearsal.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For each open ``scratch_scope``, outermost first, the copies that end with it.
+_SCOPES: ContextVar[tuple[list["_ScratchFolder"], ...]] = ContextVar("scopes", default=())
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -36,10 +42,6 @@ class Folder:
         """Make an empty file inside; fails if it exists."""
         self._files.create(self._new_path(self._path, name), False).close()
 
-    def remove_on_exit(self) -> None:
-        """Have the folder removed when the application ends."""
-        self._files.deleteOnExit(self._path)
-
     def move_to(self, path: str) -> None:
         """Give the folder a path that is not yet taken."""
         destination = self._new_path(path)
@@ -73,13 +75,47 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/rehearsal/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+class _ScratchFolder(Folder):
+    """A new folder of this application's own, the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = new_folder(spark, "scratch/rows")
+        super().__init__(spark, self.path)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the copies that ``materialize`` made inside."""
+    copies: list[_ScratchFolder] = []
+    token = _SCOPES.set((*_SCOPES.get(), copies))
+    try:
+        yield
+    finally:
+        _SCOPES.reset(token)
+        for copy in copies:
+            copy.remove()
+
+
+def materialize(
+    rows: DataFrame, partition_by: str | None = None, outlast_scope: bool = False
+) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there.
 
-    The copy survives lost executors and lasts until the application ends. Being Parquet, it also
-    lets later steps read only some columns, and tells the optimizer its true size.
+    The copy survives lost executors. Being Parquet, it also lets later steps read only some
+    columns, and tells the optimizer its true size. It lasts until the innermost ``scratch_scope``
+    ends, with ``outlast_scope`` until the one around that ends, and else as long as the
+    application.
     """
-    path = new_folder(rows.sparkSession, "scratch/rows")
-    rows.write.parquet(path, partitionBy=partition_by)
-    Folder(rows.sparkSession, path).remove_on_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    copy = _ScratchFolder(rows.sparkSession)
+    rows.write.parquet(copy.path, partitionBy=partition_by)
+    copy.remove_on_exit()
+    if scopes := _SCOPES.get()[: -1 if outlast_scope else None]:
+        scopes[-1].append(copy)
+    return rows.sparkSession.read.schema(rows.schema).parquet(copy.path)

@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from rehearsal.operators.exclusion import ExclusionList
 from rehearsal.schemas import TABLE_SCHEMAS
+from rehearsal.session import using_settings
 
 
 def frame(spark, schema, rows):
@@ -76,8 +77,8 @@ def stored(data_dir, name):
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables in a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -105,22 +106,9 @@ def assert_matches_sql(rows, data_dir, sql, only_its_columns=False):
     return expected.num_rows
 
 
-@contextmanager
-def settings(spark, values):
-    """Session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def as_if_large(spark):
     """Keep Spark from merging small partitions and broadcasting small tables."""
-    return settings(
+    return using_settings(
         spark,
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -10,10 +10,11 @@ from rehearsal.cli import main
 from rehearsal.operators.configs import validate_configs
 from rehearsal.operators.exclusion import ExclusionList, check_patterns
 from rehearsal.schemas import LOG_FIELDS
+from rehearsal.session import using_settings
 from rehearsal.sources.config_files import ConfigFile
 from rehearsal.sources.exclusion_files import read_pattern_file
 from rehearsal.sources.results import ResultTable
-from tests.support import frame, record, settings, tuples
+from tests.support import frame, record, tuples
 
 # The host and the user are made up for the test.
 CONFIG = """
@@ -55,7 +56,7 @@ def call(spark, tmp_path, capsys):
         code = main([str(config), "--home", f"{tmp_path}/home", "--target", "sqlite", *steps])
         return code, json.loads(capsys.readouterr().out)
 
-    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+    with using_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
         yield call
 
 

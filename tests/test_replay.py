@@ -16,6 +16,7 @@ from rehearsal.replay import staged
 from rehearsal.replay.execution import Lanes
 from rehearsal.replay.runs import Replayer
 from rehearsal.replay.targets import Settings
+from rehearsal.session import using_settings
 from rehearsal.sources.tables import read_table
 from rehearsal.sources.workloads import read_workload
 from tests.support import (
@@ -25,7 +26,6 @@ from tests.support import (
     frame,
     run_sql,
     session_log,
-    settings,
     stored,
     tuples,
 )
@@ -105,7 +105,7 @@ def test_a_run_without_statements_still_gets_its_record(spark, tmp_path):
 def test_lanes_keep_order_across_batches_and_nothing_is_sent_twice(spark, tmp_path):
     sessions = [[f"q{session} {number}" for number in range(25)] for session in (1, 2, 3)]
     replayer = Replayer(spark, str(tmp_path), noting_target(tmp_path))
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         first = replay_sessions(spark, replayer, *sessions, lanes=2)
     assert first.count() == len(first.collect()) == 75
     assert connections(tmp_path) == [sessions[0] + sessions[2], sessions[1]]

@@ -37,6 +37,7 @@ from rehearsal.replay.runs import Replayer
 from rehearsal.replay.targets import SQLiteTarget
 from rehearsal.session import task_count
 from rehearsal.sources.tables import read_table
+from rehearsal.session import using_settings
 from tests.support import (
     as_if_large,
     assert_matches_sql,
@@ -44,7 +45,6 @@ from tests.support import (
     frame,
     record,
     session_log,
-    settings,
     stored,
     tuples,
 )
@@ -181,7 +181,7 @@ def test_a_join_to_an_aggregate_lets_spark_split_a_hot_key(spark, plan_of):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    with as_if_large(spark), settings(spark, small_limits):
+    with as_if_large(spark), using_settings(spark, small_limits):
         joined = null_safe_join(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 40_000
     assert "skew=true" in plan_of(joined)
