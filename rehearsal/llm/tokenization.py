@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 from dataclasses import dataclass
+from itertools import batched, chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _IDS = pa.large_list(pa.uint32())
 # A Python worker remembers the ids of this many words of at most this many characters.
 _KNOWN_WORDS, _KNOWN_WORD_CHARS = 600_000, 32
+_WORDS_PER_RUN = 64
 
 
 def default_tokenizer_path() -> str:
@@ -28,18 +30,28 @@ def default_tokenizer_path() -> str:
 
 
 def _encodes_words_apart(config: dict) -> bool:
-    """Whether no token reaches from a word into the space after it, nor depends on other words."""
-    splitter = config.get("pre_tokenizer") or {}
+    """Whether tokens tile a text's bytes, and none reaches from a word into the space after it."""
+    splitter, model = config.get("pre_tokenizer") or {}, config["model"]
     return (
         not config.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not config["model"].get("dropout")
-        and not any(each["rstrip"] or " " in each["content"] for each in config["added_tokens"])
+        and "merges" in model
+        and model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(each["rstrip"] or each["lstrip"] for each in config["added_tokens"])
+        and not any(" " in each["content"] for each in config["added_tokens"])
     )
 
 
+def _token_bytes(config: dict) -> np.ndarray:
+    """How many bytes of text each id of a byte-level vocabulary stands for."""
+    sizes = {number: len(token) for token, number in config["model"]["vocab"].items()}
+    sizes |= {each["id"]: len(each["content"].encode()) for each in config["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, each with the white space before it, and where each text's words start.
 
@@ -61,23 +73,39 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, starts)
 
 
+def _ask(
+    tokenizer: tokenizers.Tokenizer, token_bytes: np.ndarray, words: list[str]
+) -> dict[str, bytes]:
+    """The packed ids of each word.
+
+    A call costs the tokenizer as much as a word does. So words that may follow one another are
+    sent in runs, and their ids are told apart by counting bytes.
+    """
+    inner, outer = [], []
+    for word in words:
+        ends_letter = "!" <= word[-1] <= "~" or "\xc0" <= word[-1] <= "\u07ff"
+        (inner if ends_letter and word[0] == " " else outer).append(word)
+    runs = ["".join(run) for run in batched(inner, _WORDS_PER_RUN)] + outer
+    answers = tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(answer.ids for answer in answers), np.uint32)
+    words = inner + outer
+    word_ends = offsets_of([len(word.encode()) for word in words])
+    cuts, packed = 4 * offsets_of(token_bytes[ids]).searchsorted(word_ends), ids.tobytes()
+    return {word: packed[start:stop] for word, (start, stop) in zip(words, pairwise(cuts.tolist()))}
+
+
 def _encode_by_words(
-    tokenizer: tokenizers.Tokenizer, known: dict[str, bytes], texts: pa.Array
+    tokenizer: tokenizers.Tokenizer, token_bytes: np.ndarray, known: dict, texts: pa.Array
 ) -> pa.LargeListArray:
     """Ask the tokenizer only for words that it has not met; most words of a text are repeats."""
     words, first_words = _cut_before_spaces(texts)
     words = words.dictionary_encode()
-    distinct = words.dictionary.to_pylist()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
     packed = list(map(known.get, distinct))
-    unknown = [number for number, ids in enumerate(packed) if ids is None]
-    for start in range(0, len(unknown), 4096):
-        numbers = unknown[start : start + 4096]
-        asked = [distinct[number] for number in numbers]
-        answers = tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-        for number, word, answer in zip(numbers, asked, answers):
-            packed[number] = np.array(answer.ids, np.uint32).tobytes()
-            if len(known) < _KNOWN_WORDS and len(word) <= _KNOWN_WORD_CHARS:
-                known[word] = packed[number]
+    fresh = _ask(tokenizer, token_bytes, [word for word, ids in zip(distinct, packed) if not ids])
+    packed = [ids or fresh[word] for word, ids in zip(distinct, packed)]
+    short = (entry for entry in fresh.items() if len(entry[0]) <= _KNOWN_WORD_CHARS)
+    known.update(islice(short, _KNOWN_WORDS - len(known)))
     ends = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
     by_word = pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.uint32))
     in_order = by_word.take(words.indices)
@@ -94,7 +122,6 @@ class Encoder:
     """
 
     version: str
-    _by_words: bool
     _shipped: Broadcast
 
     @classmethod
@@ -102,10 +129,11 @@ class Encoder:
         file = Path(path or default_tokenizer_path())
         content = file.read_bytes()
         if file.suffix == ".model":
-            library, by_words = sentencepiece, False
+            library, token_bytes = sentencepiece, None
             tokenizer = sentencepiece.SentencePieceProcessor(model_proto=content)
         elif file.suffix == ".json":
-            library, by_words = tokenizers, _encodes_words_apart(json.loads(content))
+            library, config = tokenizers, json.loads(content)
+            token_bytes = _token_bytes(config) if _encodes_words_apart(config) else None
             tokenizer = tokenizers.Tokenizer.from_buffer(content)
             tokenizer.no_truncation()
             tokenizer.no_padding()
@@ -114,15 +142,15 @@ class Encoder:
         release = f"{library.__name__} {library.__version__}\n".encode()
         version = hashlib.sha256(release + content).hexdigest()
         # A worker keeps a broadcast from task to task, and with it the words that it has met.
-        return cls(version, by_words, spark.sparkContext.broadcast((tokenizer, {})))
+        return cls(version, spark.sparkContext.broadcast((tokenizer, token_bytes, {})))
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text. No text may be null."""
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, known = self._shipped.value
-        if self._by_words:
-            return _encode_by_words(tokenizer, known, texts)
+        tokenizer, token_bytes, known = self._shipped.value
+        if token_bytes is not None:
+            return _encode_by_words(tokenizer, token_bytes, known, texts)
         if isinstance(tokenizer, sentencepiece.SentencePieceProcessor):
             return pa.array(tokenizer.encode(texts.to_pylist(), num_threads=1), _IDS)
         answers = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)

@@ -58,7 +58,7 @@ def word_hashes(texts: pa.Array) -> Hashes:
     """The words of each text: its runs of anything but ASCII white space."""
     parts = pc.ascii_split_whitespace(texts)
     words = parts.values.dictionary_encode()
-    distinct = words.dictionary.cast(pa.binary()).to_pylist()
+    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     # White space at either end of a text leaves an empty part.
     is_word = pc.binary_length(parts.values).to_numpy() > 0
