@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rehearsal.llm.batches import over_texts, whole_text
 from rehearsal.llm.tokenization import Encoder
-from rehearsal.operators.relational import aggregate_by_hash, broadcast_if_small, null_safe_join
+from rehearsal.operators.relational import broadcast_if_small, null_safe_join
 from rehearsal.sources.folders import Folder, materialize, scratch_scope
 
 
@@ -58,8 +58,8 @@ def count_tokens(docs: DataFrame, cache: CountCache) -> DataFrame:
             keyed.select("digest").distinct().join(cache.entries(), "digest", "left_anti")
         )
         if missing := misses.count():
-            texts = docs.select(digest, "text")
-            wanted = texts.join(broadcast_if_small(misses, missing), "digest", "left_semi")
-            cache.add(aggregate_by_hash(wanted, ["digest"], F.first("text").alias("text")))
+            # Spark moves the join in front of the grouping if the misses are few.
+            texts = docs.groupBy(digest).agg(F.first("text").alias("text"))
+            cache.add(texts.join(broadcast_if_small(misses, missing), "digest", "left_semi"))
     counts = cache.entries().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     return null_safe_join(keyed, counts, ["digest"]).drop("digest")
