@@ -1,7 +1,6 @@
 """Tables with one row per statement, kept current as log files and runs are merged in.
 
-By default every merge rewrites the table. Where loads are small and frequent, a greater
-``max_parts`` lets that many of them pile up first; see ``MergedTable``.
+A merge writes only its own rows, and now and then joins parts of similar size; see ``MergedTable``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,7 +46,7 @@ def fold_sightings(sightings: DataFrame) -> DataFrame:
 class StatementRegistry:
     """All distinct replayable statements. The order and grouping of loads do not matter."""
 
-    def __init__(self, spark: SparkSession, path: str, max_parts: int = 1):
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 4):
         self._table = MergedTable(spark, path, fold_sightings, max_parts)
 
     def merge(self, log: DataFrame) -> None:
@@ -96,7 +95,7 @@ def _fold_outcomes(outcomes: DataFrame) -> DataFrame:
 class OutcomeRegistry:
     """Each statement's latest outcome. Runs may arrive late, in parts or more than once."""
 
-    def __init__(self, spark: SparkSession, path: str, max_parts: int = 1):
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 4):
         self._table = MergedTable(spark, path, _fold_outcomes, max_parts)
 
     def merge(self, results: DataFrame) -> None:
@@ -107,7 +106,7 @@ class OutcomeRegistry:
         """The latest outcomes, with the number of ``runs`` that held each statement."""
         stored = self._table.read(
             "database_name string, user_name string, statement string, sequence bigint, "
-            "run_timestamp timestamp_ntz, success string, output string, "
+            "run_timestamp timestamp_ntz, success string, output string, query_length int, "
             "seen_in array<timestamp_ntz>"
         )
         return stored.withColumn("runs", F.array_size("seen_in").cast("bigint")).drop("seen_in")

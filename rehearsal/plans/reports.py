@@ -39,9 +39,10 @@ def error_summary_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Rank each run's error signatures, and export one CSV file per run."""
-    ranked = outcomes.rank_errors(outcomes.error_summary(_results(spark, data_dir)))
-    by_run = ranked.withColumn("run_id", run_label(F.col("run_timestamp")))
-    export_error_summaries(by_run, output or new_folder(spark, "errors"))
+    results, run_id = _results(spark, data_dir), run_label(F.col("run_timestamp")).alias("run_id")
+    ranked = outcomes.rank_errors(outcomes.error_summary(results))
+    folder = output or new_folder(spark, "errors")
+    export_error_summaries(ranked.select("*", run_id), folder, results.select(run_id))
     return ranked
 
 

@@ -34,6 +34,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._files.mkdirs(self._path)

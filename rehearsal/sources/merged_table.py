@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rehearsal.sources.folders import Folder
 from rehearsal.sources.table_store import Commit, TableStore
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -16,7 +17,9 @@ class MergedTable:
     ``fold`` aggregates rows into rows of the same shape, and folding in stages must equal folding
     at once, as it does for sums, minima and maxima. A merge then only has to store its own folded
     rows, at a cost that does not depend on the table's size, and readers fold the stored parts.
-    When there are ``max_parts`` of them, the next merge rewrites the table as one part.
+    When the last ``max_parts`` of them are of similar size, the next merge makes them one. A large
+    part is thus rewritten only once half as much has been merged since, and each row only a
+    logarithmic number of times.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold: Fold, max_parts: int = 16):
@@ -31,11 +34,17 @@ class MergedTable:
 
     def write(self, commit: Commit, rows: DataFrame) -> None:
         """Merge as part of a larger commit."""
-        if len(self.store.live_folders("rows")) < self._max_parts:
+        tail, size = [], 0
+        for part in reversed(self.store.live_folders("rows")):
+            own = Folder(self.store.spark, part).size()
+            if tail and own > 2 * size:
+                break
+            tail, size = [part, *tail], size + own
+        if len(tail) < self._max_parts:
             commit.append("rows", self._fold(rows))
         else:
-            stored = self.store.read("rows", rows.schema)
-            commit.replace("rows", self._fold(stored.unionByName(rows)))
+            stored = self.store.read("rows", rows.schema, tail)
+            commit.replace_last("rows", len(tail), self._fold(stored.unionByName(rows)))
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows. With a ``schema``, a table that nothing was merged into is empty."""

@@ -12,14 +12,22 @@ def _per_run(rows: DataFrame) -> DataFrameWriter:
     return writer.option("partitionOverwriteMode", "dynamic")
 
 
-def export_error_summaries(summary: DataFrame, folder: str) -> None:
-    """Write one headerless CSV per ``run_id``: signature and failures, most frequent first."""
+def export_error_summaries(summary: DataFrame, folder: str, runs: DataFrame) -> None:
+    """Write one headerless CSV per ``run_id``: signature and failures, most frequent first.
+
+    Each of ``runs`` that has no failures gets an empty file.
+    """
     ranked = (
         summary.select("run_id", "signature", "failures")
         .repartition("run_id")
         .sortWithinPartitions("run_id", F.desc("failures"), F.asc_nulls_last("signature"))
     )
     _per_run(ranked).options(**CSV_WRITE_OPTIONS).csv(folder)
+    spark = summary.sparkSession
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    for (run_id,) in runs.select("run_id").distinct().subtract(summary.select("run_id")).collect():
+        path = f"{folder}/{names.getPartitionPathString('run_id', run_id)}"
+        spark.range(0, numPartitions=1).write.csv(path, mode="overwrite")
 
 
 def export_run_records(runs: DataFrame, folder: str) -> None:

@@ -1,6 +1,7 @@
 """The result table: one row for every statement that any run has replayed."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from rehearsal.functions.times import run_label
 from rehearsal.operators.ordering import number_rows
 from rehearsal.schemas import RESULT_FIELDS, TABLE_SCHEMAS
-from rehearsal.sources.table_store import RESET, Commit, TableStore
+from rehearsal.sources.table_store import RESET, Commit, CommitConflict, TableStore
 from rehearsal.sources.tables import empty_table
 
 _SCHEMA = f"{TABLE_SCHEMAS['replay_results']}, run_id string"
@@ -51,8 +52,13 @@ class ResultTable:
 
     def append(self, rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
         """Add rows, numbered consecutively in ``order``; return them as stored."""
-        with self.store.commit() as commit:
-            return self.write(commit, with_serial(rows, order))
+        return self.add(with_serial(rows, order))
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """``write`` in a commit of its own. If another job gets in first, number after its rows."""
+        while True:
+            with suppress(CommitConflict), self.store.commit() as commit:
+                return self.write(commit, rows)
 
     def write(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Add rows as part of a commit. Their ``serial`` is positive and unique among them."""

@@ -3,10 +3,12 @@
 Every write goes to a new folder and counts only once its commit has left a marker::
 
     <path>/<table>/commit=000002-<random>.append/part-*.parquet
-    <path>/_commits/000002-<random>.<label>
+    <path>/_commits/000002/000002-<random>.<label>
 
 So a job that stops midway leaves the tables as they were, and nothing is ever deleted or
-overwritten under a reader. A store has one writer at a time.
+overwritten under a reader. Only one commit can take a number. Of two that overlap, the one that
+ends later fails, since what it read is out of date. This relies on the atomic renaming of folders,
+which HDFS and local file systems have and plain object stores lack.
 """
 
 import uuid
@@ -22,6 +24,10 @@ from rehearsal.sources.tables import empty_table
 RESET = "reset"
 
 
+class CommitConflict(RuntimeError):
+    """Another commit ended first. Nothing of this one counts, and it may be tried again."""
+
+
 class Commit:
     """Writes that become visible together. Each returns the rows as stored."""
 
@@ -37,6 +43,10 @@ class Commit:
         """Make ``rows`` the table's whole content."""
         return self._write(table, "replace", rows, partition_by)
 
+    def replace_last(self, table: str, count: int, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of the table's last ``count`` live folders."""
+        return self._write(table, f"replace-{count}", rows, ())
+
     def _write(
         self, table: str, kind: str, rows: DataFrame, partition_by: Sequence[str]
     ) -> DataFrame:
@@ -52,6 +62,7 @@ class TableStore:
         self.spark = spark
         self.path = path
         self._markers = Folder(spark, f"{path}/_commits")
+        self._winners: dict[str, str] = {}
 
     @contextmanager
     def commit(self, label: str = "load") -> Iterator[Commit]:
@@ -59,9 +70,26 @@ class TableStore:
 
         The label ``RESET`` also retires every earlier commit, in all of the store's tables.
         """
-        commit_id = f"{len(self._markers.names()) + 1:09d}-{uuid.uuid4().hex[:8]}"
+        number = f"{len(self._markers.names()) + 1:09d}"
+        commit_id = f"{number}-{uuid.uuid4().hex[:8]}"
         yield Commit(self.path, commit_id)
-        self._markers.add_marker(f"{commit_id}.{label}")
+        claim = Folder(self.spark, f"{self.path}/_claims/{commit_id}")
+        claim.add_marker(f"{commit_id}.{label}")
+        self._markers.create()
+        try:
+            claim.move_to(f"{self.path}/_commits/{number}")
+        except OSError:
+            if number not in self._markers.names():
+                raise
+        if self._winner(number) != f"{commit_id}.{label}":
+            raise CommitConflict(f"another job changed {self.path} meanwhile")
+
+    def _winner(self, number: str) -> str:
+        """The marker that took a number. A claim that came a moment late is a folder beside it."""
+        if number not in self._winners:
+            names = Folder(self.spark, f"{self.path}/_commits/{number}").names()
+            self._winners[number] = next(name for name in names if "." in name)
+        return self._winners[number]
 
     def has_commit(self, label: str) -> bool:
         """Whether work with this label is already stored, so that a retry can skip it."""
@@ -69,7 +97,7 @@ class TableStore:
 
     def _labels(self) -> dict[str, str]:
         labels = {}
-        for name in self._markers.names():
+        for name in map(self._winner, self._markers.names()):
             commit_id, _, label = name.partition(".")
             if label == RESET:
                 labels.clear()
@@ -85,6 +113,8 @@ class TableStore:
             if commit_id in committed:
                 if kind == "replace":
                     live.clear()
+                elif kind.startswith("replace-"):
+                    del live[-int(kind.removeprefix("replace-")) :]
                 live.append(f"{self.path}/{table}/{name}")
         return live
 

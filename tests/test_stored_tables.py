@@ -4,6 +4,7 @@ import csv
 from datetime import datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,11 +12,11 @@ from rehearsal.operators.registries import OutcomeRegistry, StatementRegistry
 from rehearsal.plans import exclusions, reports
 from rehearsal.sources import spool
 from rehearsal.sources.exclusion_files import read_pattern_file
-from rehearsal.sources.folders import shared_root
+from rehearsal.sources.folders import materialize, scratch_scope, shared_root
 from rehearsal.sources.merged_table import MergedTable
 from rehearsal.sources.reports import export_error_summaries
 from rehearsal.sources.results import ResultTable
-from rehearsal.sources.table_store import TableStore
+from rehearsal.sources.table_store import CommitConflict, TableStore
 from rehearsal.sources.workloads import read_workload, stage_workload
 from tests.support import dicts, frame, record, tuples
 
@@ -63,6 +64,47 @@ def test_a_merged_table_is_compacted_without_changing_its_rows(spark, tmp_path):
     assert tuples(table.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
 
 
+def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows.distinct(), max_parts=2)
+    table.merge(spark.range(200_000))
+    for load in range(10):
+        table.merge(spark.range(-10 * load - 10, -10 * load))
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("rows/*/*.parquet"))
+    assert table.read().count() == 200_100 <= written < 200_500
+    assert len(table.store.live_folders("rows")) <= 3
+
+
+def test_of_two_overlapping_commits_the_later_fails(spark, tmp_path):
+    ours, theirs = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
+    with pytest.raises(CommitConflict), ours.commit() as slow, theirs.commit() as quick:
+        slow.append("a", spark.range(1))
+        quick.append("a", spark.range(5, 6))
+    assert tuples(ours.read("a")) == [(5,)]
+
+
+def test_overlapping_appends_never_share_a_number(spark, tmp_path, monkeypatch):
+    ours, theirs = ResultTable(spark, str(tmp_path)), ResultTable(spark, str(tmp_path))
+    rows = frame(spark, "replay_results", [outcome(0, FIRST)]).drop("sequence")
+
+    def overtaken():
+        monkeypatch.undo()
+        theirs.append(rows, ["statement"])
+        return 0
+
+    monkeypatch.setattr(ours, "last_sequence", overtaken)
+    assert tuples(ours.append(rows, ["statement"]), "sequence") == [(2,)]
+    assert tuples(theirs.read(), "sequence") == [(1,), (2,)]
+
+
+def test_a_scope_removes_its_copies_but_not_what_outlasts_it(spark):
+    with scratch_scope():
+        inner = materialize(spark.range(2))
+        outer = materialize(inner, outlast_scope=True)
+    assert tuples(outer) == [(0,), (1,)]
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        inner.collect()
+
+
 def test_numbers_continue_across_loads_and_restart_after_a_reset(spark, tmp_path):
     table = ResultTable(spark, str(tmp_path))
     earlier = frame(spark, "replay_results", [outcome(40, FIRST)])
@@ -132,11 +174,12 @@ def test_each_run_gets_one_ranked_summary_file(spark, awkward_dir, tmp_path):
     expected = [[row["signature"] or "", str(row["failures"])] for row in undated]
     assert exported("unknown") == expected
 
-    again = [("20250101-000000", " x ", 1)]
-    export_error_summaries(
-        frame(spark, "run_id string, signature string, failures bigint", again), str(tmp_path)
-    )
+    columns = "run_id string, signature string, failures bigint"
+    again = frame(spark, columns, [("20250101-000000", " x ", 1)])
+    export_error_summaries(again, str(tmp_path), again)
     assert exported("20250101-000000") == [[" x ", "1"]]
+    export_error_summaries(again.where("false"), str(tmp_path), again)
+    assert exported("20250101-000000") == []
     assert exported("unknown") == expected
 
 
