@@ -149,7 +149,8 @@ def order_lanes(
         as_text = F.col("session_no").cast("string").asc_nulls_last()
         order = [as_text, "command_no", "session_start_time", "process_id"]
     order += ["sql", "user_name", "event_detail"]
-    numbered = number_rows(statements, order, [*by, "lane"], max_lanes)
+    # Numbering first samples its input, which would run the window and the patterns twice.
+    numbered = number_rows(materialize(statements), order, [*by, "lane"], max_lanes)
     return numbered.withColumnRenamed("group_size", "lane_size")
 
 

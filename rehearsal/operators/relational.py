@@ -36,6 +36,17 @@ def broadcast_if_small(rows: DataFrame, at_most: int | None) -> DataFrame:
     return F.broadcast(rows) if at_most is not None and at_most <= BROADCAST_ROWS else rows
 
 
+def narrowed_to(history: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of a long ``history`` whose ``keys`` occur in ``load``.
+
+    If the load has few keys, the other rows are dropped as they are read, and never shuffled.
+    """
+    hashes = materialize(load.select(F.xxhash64(*keys).alias("_hash")).distinct())
+    if hashes.count() > BROADCAST_ROWS:
+        return history
+    return history.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Put every core to work on the costly text processing that follows.
 
@@ -72,15 +83,16 @@ def with_group_aggregates(
 
     Ordinary groups go through a window. The few hot ones are aggregated and broadcast back, so
     their rows stay spread over the tasks that read them. The result is the same either way; the
-    sample only picks the way.
+    sample only picks the way. The rows are stored first, so that their source is read only once.
     """
+    rows = materialize(rows)
     key_hash = F.xxhash64(*keys)
     group = Window.partitionBy(key_hash, *keys)
     windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
     hashes = _hot_hashes(rows, key_hash, hot_rows)
     if not hashes:
         return rows.withColumns(windowed)
-    hot = materialize(rows.where(key_hash.isin(hashes)))
+    hot = rows.where(key_hash.isin(hashes))
     totals = hot.groupBy(*keys).agg(*[each.alias(name) for name, each in aggregates.items()])
     joined = null_safe_join(hot.drop(*aggregates), broadcast_if_small(totals, len(hashes)), keys)
     return rows.where(~key_hash.isin(hashes)).withColumns(windowed).unionByName(joined)

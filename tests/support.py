@@ -52,6 +52,18 @@ def exclusion_list(spark, *patterns, **options):
     return ExclusionList(frame(spark, "exclusion_patterns", [(p,) for p in patterns]), **options)
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator of how many of them have been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def dicts(rows):
     return rows.toArrow().to_pylist()
 
