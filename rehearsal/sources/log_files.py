@@ -8,16 +8,10 @@ from pyspark.sql import functions as F
 from rehearsal.functions import delimited
 from rehearsal.functions.expressions import computed_once
 from rehearsal.functions.log_fields import log_file_day
-from rehearsal.operators.relational import null_safe_join
+from rehearsal.operators.relational import broadcast_if_small, null_safe_join, spread
 from rehearsal.schemas import LOG_FIELDS, LOG_SCHEMA, TABLE_SCHEMAS
-from rehearsal.sources.folders import materialize
-from rehearsal.sources.shipped_files import (
-    check_files,
-    file_name_of,
-    list_files,
-    raw_records,
-    unpack,
-)
+from rehearsal.sources.folders import materialize, scratch_scope
+from rehearsal.sources.shipped_files import dealt, file_name_of, list_files, raw_records, unpack
 from rehearsal.sources.table_store import RESET, TableStore
 
 FILE_ENDINGS = (".csv", ".csv.gz")
@@ -27,7 +21,7 @@ _ARCHIVE_PARTS_PER_DAY = 8
 _FILES_SCHEMA = "delivery_id bigint, file_name string, status string, error string"
 _RECORDS_SCHEMA = (
     f"delivery_id bigint, source_file string, member string, {LOG_SCHEMA}, "
-    "raw_record string, section string"
+    "raw_record string, piece int, section string"
 )
 
 
@@ -69,10 +63,14 @@ def named_with(endings: Sequence[str]) -> Column:
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    """Add a raw record's ``fields``, and whether it is ``good``; null for a closing row."""
+    """Add a raw record's ``fields``, and whether it is ``good``.
+
+    That is null for a closing row, and for all pieces of a record but its first.
+    """
     record = F.col("raw_record")
     fields = computed_once(delimited.parse_fields(record, LOG_FIELDS, ","))
-    good = ~F.col("fragment") & F.isnull("fields.miscounted") & delimited.quotes_are_closed(record)
+    sound = F.isnull("fields.miscounted") & delimited.quotes_are_closed(record)
+    good = F.when(F.col("piece") == 0, sound).when(F.col("piece") == 1, False)
     return records.withColumn("fields", fields).withColumn("good", good)
 
 
@@ -95,7 +93,7 @@ def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     ``status`` is ``unreadable``, ``repeated``, ``empty``, ``damaged`` or ``ok``.
     """
     counted = materialize(
-        _with_fields(raw_records(unpack(deliveries)))
+        _with_fields(raw_records(dealt(unpack(deliveries))))
         .groupBy("delivery_id", "file_name")
         .agg(
             F.count_if("good").alias("good"),
@@ -126,30 +124,36 @@ class LogTable:
         self.store = TableStore(spark, path)
 
     def load(self, deliveries: DataFrame, label: str = "load") -> None:
-        """Add the deliveries' records, or with the label ``RESET`` start afresh from them."""
-        checked = materialize(check_files(deliveries))
-        loaded = self.files().where((F.col("status") == "loaded") & F.lit(label != RESET))
-        checked = checked.join(
-            loaded.select("file_name", F.lit("repeated").alias("seen")), "file_name", "left"
-        )
-        files = _with_status(checked, F.coalesce("seen", F.lit("loaded")))
-        with self.store.commit(label) as commit:
-            files = commit.append("files", files.select(loaded.columns))
-            chosen = deliveries.join(files.where("status = 'loaded'"), "delivery_id", "left_semi")
+        """Add the deliveries' records, or with the label ``RESET`` start afresh from them.
+
+        Only its end tells whether a file is readable. So each is decompressed once into a scratch
+        table, which is parsed for the files that prove sound and new, and then removed.
+        """
+        with scratch_scope(), self.store.commit(label) as commit:
+            blocks = materialize(unpack(deliveries))
+            loaded = self.files().where((F.col("status") == "loaded") & F.lit(label != RESET))
+            checked = blocks.where(F.isnotnull("bytes")).join(
+                loaded.select("file_name", F.lit("repeated").alias("seen")), "file_name", "left"
+            )
+            files = _with_status(checked, F.coalesce("seen", F.lit("loaded")))
+            new = commit.append("files", files.select(loaded.columns)).where("status = 'loaded'")
+            new = broadcast_if_small(new, new.count())
+            chosen = spread(blocks).join(new, "delivery_id", "left_semi")
             # Sorted by name, so that a reader of one log file can skip the row groups of others.
             records = self._parsed(chosen).sortWithinPartitions("section", "source_file")
             commit.append("records", records, partition_by=["section"])
 
     @staticmethod
-    def _parsed(deliveries: DataFrame) -> DataFrame:
+    def _parsed(blocks: DataFrame) -> DataFrame:
         good = F.col("good")
-        records = _with_fields(raw_records(unpack(deliveries)).where(F.isnotnull("raw_record")))
+        records = _with_fields(raw_records(blocks).where(F.isnotnull("raw_record")))
         return records.select(
             "delivery_id",
             F.col("file_name").alias("source_file"),
             "member",
             *[f"fields.{name}" for name in LOG_FIELDS],
-            F.when(~good, F.col("raw_record")).alias("raw_record"),
+            F.when(good, None).otherwise(F.col("raw_record")).alias("raw_record"),
+            "piece",
             F.when(good, "log").otherwise("quarantine").alias("section"),
         )
 
@@ -165,9 +169,12 @@ class LogTable:
         return self.records().select(*LOG_FIELDS, F.col("source_file").alias("log_file"))
 
     def quarantine(self) -> DataFrame:
-        """The records that have an unclosed quote or the wrong number of fields, as written."""
+        """The records that have an unclosed quote or the wrong number of fields, as written.
+
+        A very long unclosed tail is kept in rows whose ``piece`` counts from 1; else that is 0.
+        """
         return self._section("quarantine").select(
-            "delivery_id", "source_file", "member", "raw_record"
+            "delivery_id", "source_file", "member", "raw_record", "piece"
         )
 
     def files(self) -> DataFrame:
@@ -196,3 +203,9 @@ class DeclaredLog:
         if link := self._loaded.store.read("link", "path string").first():
             return self._spark.read.schema(TABLE_SCHEMAS["server_log"]).parquet(link.path)
         return self._loaded.read()
+
+    def unreadable(self) -> DataFrame:
+        """Each declared ``log_file`` that could not be read, with an ``error``."""
+        broken = self._loaded.files().where("status = 'unreadable'")
+        by_name = broken.groupBy(F.col("file_name").alias("log_file"))
+        return by_name.agg(F.min("error").alias("error"))

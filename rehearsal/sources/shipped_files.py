@@ -3,7 +3,7 @@
 Spark's CSV source cannot look inside a tar archive, and can tell neither a file that was cut short
 nor a record that ends inside quotes from a sound one. So tasks stream each file through its
 decompressor and cut it into blocks of whole records, and Spark does the parsing. Blocks are
-shuffled first, so that one huge compressed file is parsed by many tasks.
+dealt out first, so that one huge compressed file is parsed by many tasks.
 
 A table of *deliveries* has a unique ``delivery_id``, a ``file_name`` whose ending gives the format,
 and either the file's ``content`` or its ``path``.
@@ -16,6 +16,7 @@ import tarfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import count, islice
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -32,9 +33,11 @@ from rehearsal.session import task_count
 from rehearsal.sources.folders import Folder, materialize
 
 BLOCK_BYTES = 4 << 20
-# A stray quote makes the rest of a file look like one record. Beyond this size it is passed on
-# in fragments, which are all damaged, so that no task has to hold it whole.
-MAX_RECORD_BYTES = 256 << 20
+# A stray quote makes the rest of a file look like one record. So a record beyond this size is not
+# held while its end is sought, but read again once that is known.
+HELD_BYTES = 256 << 20
+# No row can hold much more. A closed record beyond this size fails the job.
+MAX_RECORD_BYTES = 1 << 30
 
 _DECOMPRESSORS = {"gz": gzip.open, "bz2": bz2.open, "tbz2": bz2.open}
 _BLOCKS = pa.schema(
@@ -44,7 +47,7 @@ _BLOCKS = pa.schema(
         "member": pa.string(),
         "block_no": pa.int64(),
         "data": pa.binary(),
-        "fragment": pa.bool_(),
+        "piece": pa.int32(),
         "bytes": pa.int64(),
         "error": pa.string(),
     }
@@ -103,30 +106,48 @@ def _last_record_end(data: bytes, ends_in_quotes: bool) -> int:
     return 0
 
 
-def _blocks(stream: BinaryIO, size: int, max_record: int) -> Iterator[tuple[bytes, bool]]:
-    """Cut a stream at record ends. Each block comes with whether it is only a fragment."""
-    pending, in_quotes, lost = bytearray(), False, False
+def _read_again(delivery: dict, member: int, size: int, start: int, stop: int) -> Iterator[bytes]:
+    """The bytes from ``start`` to ``stop`` of a file's numbered member, ``size`` at a time."""
+    with _open(delivery) as raw:
+        for _, stream in islice(_members(delivery["file_name"], raw), member, member + 1):
+            at = 0
+            while at < stop and (chunk := stream.read(min(size, stop - at))):
+                if at + len(chunk) > start:
+                    yield chunk[max(start - at, 0) :]
+                at += len(chunk)
+
+
+def _blocks(stream: BinaryIO, again: Callable, size: int, held: int) -> Iterator[tuple[bytes, int]]:
+    """Cut a stream at record ends. An unclosed tail beyond ``held`` comes in pieces, from 1."""
+    pending, start, position, in_quotes = bytearray(), 0, 0, False
+
+    def open_record() -> bytes:
+        if position - start > MAX_RECORD_BYTES:
+            raise ValueError(f"the record at byte {start} is too long for any row")
+        return pending if position - start <= held else b"".join(again(start, position))
+
     while chunk := stream.read(size):
         in_quotes ^= chunk.count(b'"') & 1
-        end = 0 if lost else _last_record_end(chunk, in_quotes)
-        if end:
-            yield pending + chunk[:end], False
-            pending = bytearray()
-        pending += chunk[end:]
-        if lost := lost or len(pending) > max_record:
-            yield pending, True
-            pending = bytearray()
-    if pending:
-        yield pending, False
-
-
-def _parts(delivery: dict, cut: Callable | None) -> Iterator[dict]:
+        if end := _last_record_end(chunk, in_quotes):
+            yield open_record() + chunk[:end], 0
+            pending, start = bytearray(), position + end
+        position += len(chunk)
+        if position - start <= held:
+            pending += chunk[end:]
+    if in_quotes and position - start > held:
+        yield from zip(again(start, position), count(1))
+    elif position > start:
+        yield open_record(), 0
+
+
+def _parts(delivery: dict, size: int, held: int) -> Iterator[dict]:
     with _open(delivery) as raw:
         closing = {"bytes": raw.size()}
         try:
-            for member, stream in _members(delivery["file_name"], raw):
-                for block, fragment in cut(stream) if cut else ():
-                    yield {"member": member, "data": block, "fragment": fragment}
+            for number, (member, stream) in enumerate(_members(delivery["file_name"], raw)):
+                again = partial(_read_again, delivery, number, size)
+                for block, piece in _blocks(stream, again, size, held):
+                    yield {"member": member, "data": block, "piece": piece}
         except Exception as error:
             if not _is_damage(error):
                 raise
@@ -134,11 +155,11 @@ def _parts(delivery: dict, cut: Callable | None) -> Iterator[dict]:
         yield closing
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], cut: Callable | None) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch], parts: Callable) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for delivery in _rows(batches):
         identity = {name: delivery[name] for name in ("delivery_id", "file_name")}
-        for block_no, part in enumerate(_parts(delivery, cut)):
+        for block_no, part in enumerate(parts(delivery)):
             rows.append({**identity, "block_no": block_no, **part})
             held += len(part.get("data", delivery["file_name"]))
             if held >= BLOCK_BYTES:
@@ -147,23 +168,24 @@ def _unpack(batches: Iterator[pa.RecordBatch], cut: Callable | None) -> Iterator
     yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
 
 
-def _read(deliveries: DataFrame, cut: Callable | None) -> DataFrame:
+def unpack(
+    deliveries: DataFrame, block_bytes: int = BLOCK_BYTES, held_bytes: int = HELD_BYTES
+) -> DataFrame:
+    """Each delivery's blocks of ``data``, then a closing row with ``bytes`` and ``error``.
+
+    A block's ``piece`` is 0 if it holds whole records. The pieces from 1 on of a file or member
+    are together one record, whose quote is never closed.
+    """
     if "path" in deliveries.columns:
         # A list of paths is tiny, so Spark would give all the files to one task.
         deliveries = deliveries.repartition(task_count(deliveries.sparkSession))
-    return deliveries.mapInArrow(partial(_unpack, cut=cut), from_arrow_schema(_BLOCKS))
+    parts = partial(_parts, size=block_bytes, held=held_bytes)
+    return deliveries.mapInArrow(partial(_unpack, parts=parts), from_arrow_schema(_BLOCKS))
 
 
-def check_files(deliveries: DataFrame) -> DataFrame:
-    """One row per delivery, with the ``error`` if it cannot be decompressed to its end."""
-    return _read(deliveries, None).select("delivery_id", "file_name", "error")
-
-
-def unpack(
-    deliveries: DataFrame, block_bytes: int = BLOCK_BYTES, max_record: int = MAX_RECORD_BYTES
-) -> DataFrame:
-    """Each delivery's blocks of ``data``, then a closing row with ``bytes`` and ``error``."""
-    return _read(deliveries, partial(_blocks, size=block_bytes, max_record=max_record))
+def dealt(blocks: DataFrame) -> DataFrame:
+    """Blocks spread over many tasks, for those that are parsed without being stored first."""
+    return blocks.repartition("delivery_id", "block_no")
 
 
 def raw_records(blocks: DataFrame) -> DataFrame:
@@ -172,12 +194,9 @@ def raw_records(blocks: DataFrame) -> DataFrame:
     Bytes that are not UTF-8 become replacement characters.
     """
     text = F.make_valid_utf8(F.col("data").cast("string"))
-    records = F.when(F.col("fragment"), F.array(text)).otherwise(split_records(text))
-    return (
-        blocks.repartition("delivery_id", "block_no")
-        .select("*", F.posexplode_outer(records).alias("record_in_block", "raw_record"))
-        .drop("data")
-    )
+    records = F.when(F.col("piece") > 0, F.array(text)).otherwise(split_records(text))
+    numbered = F.posexplode_outer(records).alias("record_in_block", "raw_record")
+    return blocks.select("*", numbered).drop("data")
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from rehearsal.functions import delimited
 from rehearsal.functions.expressions import computed_once, parse_integer, replace_all
 from rehearsal.functions.times import run_label
+from rehearsal.operators.relational import narrowed_to
 from rehearsal.schemas import RESULT_FIELDS
 from rehearsal.sources.folders import materialize
 from rehearsal.sources.results import ResultTable, with_serial
-from rehearsal.sources.shipped_files import list_files, raw_records, unpack
+from rehearsal.sources.shipped_files import dealt, list_files, raw_records, unpack
 
 SEPARATOR = "~"
 # Times are yyyyMMdd and HH:mm:ss, with this between the two.
@@ -59,7 +60,7 @@ def read_spool_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     files = list_files(spark, paths).withColumn("file_name", F.col("path"))
     unreadable = F.raise_error(F.concat_ws(": ", "file_name", "error"))
     return (
-        raw_records(unpack(files))
+        raw_records(dealt(unpack(files)))
         .where(F.when(F.isnull("error"), F.isnotnull("raw_record")).otherwise(unreadable))
         .select(
             F.col("file_name").alias("spool_file"),
@@ -117,6 +118,7 @@ def load_spool(spool: DataFrame, table: ResultTable) -> DataFrame:
     has grown.
     """
     seen = table.read(_RECORD_SCHEMA).select(*_RECORD).union(error_log(table).select(*_RECORD))
+    seen = narrowed_to(seen, spool, ["spool_file"])
     parsed = materialize(parse_spool(spool.join(seen, list(_RECORD), "left_anti")))
     with table.store.commit() as commit:
         commit.append("rejects", rejected_records(parsed))

@@ -6,6 +6,7 @@ import io
 import random
 import tarfile
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -13,10 +14,11 @@ from rehearsal.functions.delimited import parse_fields
 from rehearsal.plans import logs, streams
 from rehearsal.schemas import LOG_FIELDS
 from rehearsal.sources import log_files, shipped_files
+from rehearsal.sources.folders import Folder, shared_root
 from rehearsal.streaming.batches import catch_up
 from rehearsal.streaming.ingest import ingest, watch_folder
 from tests import brute_force
-from tests.support import dicts, evaluate, frame, record, stored, tuples
+from tests.support import counting_reads, dicts, evaluate, frame, record, stored, tuples
 
 
 def line(*fields, width=30):
@@ -142,14 +144,26 @@ def test_the_first_record_of_a_task_keeps_a_byte_order_mark(spark):
     assert (fields["a"], fields["b"]) == ("\ufeffx", "y")
 
 
-def test_a_runaway_record_is_passed_on_in_fragments(spark):
-    content = b'a\n"' + b"b\n" * 100
-    files = frame(spark, "log_deliveries", [(1, "f.csv", None, content)])
-    blocks = shipped_files.unpack(files, block_bytes=10, max_record=30).where("data IS NOT NULL")
-    found = tuples(blocks, "block_no", "data", "fragment")
-    assert b"".join(data for _, data, _ in found) == content
-    assert [data for _, data, fragment in found if not fragment] == [b"a\n"]
-    assert max(len(data) for _, data, _ in found) <= 40
+def test_a_long_record_costs_no_other_and_an_unclosed_tail_is_one(spark, tmp_path, monkeypatch):
+    small = partial(shipped_files.unpack, block_bytes=16, held_bytes=60)
+    monkeypatch.setattr(log_files, "unpack", small)
+    firsts, tail = ["a", "long\n" * 100, *"bcd"], '"never closed' + "\ne" * 100
+    content = "".join(f'"{first}"{"," * 29}\n' for first in firsts) + tail
+    files = frame(spark, "log_deliveries", [(1, "f.csv.gz", None, gzip.compress(content.encode()))])
+    assert tuples(log_files.audit_deliveries(files), "good_records", "bad_records") == [(5, 1)]
+    table = log_files.LogTable(spark, str(tmp_path))
+    table.load(files)
+    assert tuples(table.records(), "event_time") == sorted(zip(firsts))
+    pieces = [text for _, text in tuples(table.quarantine(), "piece", "raw_record")]
+    assert "".join(pieces) == tail and max(map(len, pieces)) == 16
+
+
+def test_a_load_reads_each_delivery_once_and_leaves_no_scratch(spark, tmp_path):
+    files, reads = counting_reads(frame(spark, "log_deliveries", DELIVERIES))
+    scratch = Folder(spark, f"{shared_root(spark)}/rehearsal/scratch")
+    before = scratch.names()
+    log_files.LogTable(spark, str(tmp_path)).load(files)
+    assert reads.value == len(DELIVERIES) and scratch.names() == before
 
 
 def test_the_jobs_match_a_plain_reading_of_the_deliveries(spark, medium_dir):
