@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -35,6 +36,7 @@ _PIECE = re.compile(
     r"|\\?.",
     re.DOTALL,
 )
+_MAX_COUNT = 2**31 - 1
 _MEMBER = re.compile(r"(\[:[a-z]+:\]|\\[a-z])|(\\?.)(?:-(\\?.))?", re.DOTALL)
 
 
@@ -43,7 +45,7 @@ class Translation(NamedTuple):
 
     regex: str
     lead: str  # The literal text that every match starts with.
-    backtracks: bool  # Whether the JVM's matcher could crawl, or overflow its stack, on long text.
+    use_re2: bool  # The JVM's matcher could crawl on long text, and RE2's size limits allow it.
 
 
 def _literal(piece: str) -> str:
@@ -62,11 +64,33 @@ def _brackets(body: str) -> str:
     return f"[{'^' if body.startswith('^') else ''}{''.join(members)}]"
 
 
+def _counted(repeat: str) -> str:
+    """A repeat whose counts fit the JVM. No text is long enough to tell the difference."""
+    counts = [int(count) for count in re.findall("[0-9]+", repeat)]
+    if counts != sorted(counts):
+        raise ValueError(f"bad repeat {repeat}")
+    return re.sub("[0-9]+", lambda count: str(min(int(count[0]), _MAX_COUNT)), repeat)
+
+
+def _compiles_in_re2(regex: str) -> bool:
+    try:
+        pc.match_substring_regex(pa.scalar(""), regex)
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
+def _is_well_formed(kinds: str) -> bool:
+    """Whether all groups are closed, and every repeat follows something that can be repeated."""
+    depths = [0, *accumulate((kind == "(") - (kind == ")") for kind in kinds)]
+    return min(depths) == depths[-1] == 0 and not re.search(r"(?:\A|[(|OR])[OR]", kinds)
+
+
 def _piece(match: re.Match) -> tuple[str, str]:
     """A piece's kind and regex. Kinds are the operators, Literal, Class, Optional and Repeat."""
     text = match[0]
     if match["repeat"]:
-        return "O" if text[0] == "?" else "R", text
+        return "O" if text[0] == "?" else "R", _counted(text)
     if match["brackets"]:
         return "C", _brackets(match["brackets"])
     if text in _CLASSES:
@@ -87,17 +111,20 @@ def translate(pattern: str) -> Translation | None:
     matches = list(_PIECE.finditer(pattern.lower()))
     try:
         pieces = [_piece(match) for match in matches]
-        regex = "".join(regex for _, regex in pieces)
-        pc.match_substring_regex(pa.scalar(""), regex)
     except (KeyError, ValueError):
         return None
     kinds = "".join(kind for kind, _ in pieces)
+    classes = (regex for kind, regex in pieces if kind == "C")
+    if not _is_well_formed(kinds) or not all(map(_compiles_in_re2, classes)):
+        return None
+    regex = "".join(regex for _, regex in pieces)
     lead_length = 0 if "|" in kinds else re.match("(?:L(?![OR]))*", kinds).end()
     repeats_group = ")R" in re.sub(r"\([LC_]\)", "C", kinds)
+    backtracks = repeats_group or "%R" in kinds or kinds.count("%") > 2
     return Translation(
         regex,
         lead="".join(match[0][-1] for match in matches[:lead_length]),
-        backtracks=repeats_group or "%R" in kinds or kinds.count("%") > 2,
+        use_re2=backtracks and _compiles_in_re2(whole_text(regex)),
     )
 
 
@@ -126,8 +153,8 @@ def matches_in_linear_time(text: Column, regex: Column) -> Column:
 
 def matches_any(lowered: Column, translations: Sequence[Translation]) -> Column:
     """Whether the whole text matches any pattern. Only those that backtrack leave the JVM."""
-    plain = [each.regex for each in translations if not each.backtracks]
-    risky = [each.regex for each in translations if each.backtracks]
+    plain = [each.regex for each in translations if not each.use_re2]
+    risky = [each.regex for each in translations if each.use_re2]
     matched = lowered.rlike(whole_text("|".join(plain))) if plain else F.lit(False)
     if risky:
         matched |= matches_in_linear_time(lowered, F.lit(whole_text("|".join(risky))))

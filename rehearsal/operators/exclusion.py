@@ -1,6 +1,7 @@
 """Matching statements against the list of patterns that must not be replayed."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,22 +26,37 @@ def _translate_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
             if translation := similar_to.translate(pattern):
                 length = max(n for n in _LEAD_LENGTHS if n <= len(translation.lead))
                 regex = similar_to.whole_text(translation.regex)
-                rows.append((pattern, regex, translation.lead[:length]))
+                rows.append((pattern, regex, translation.lead[:length], translation.use_re2))
         if rows:
-            yield pd.DataFrame(rows, columns=["query_pattern", "regex", "lead"])
+            yield pd.DataFrame(rows, columns=["query_pattern", "regex", "lead", "use_re2"])
 
 
 def _translated(patterns: DataFrame) -> DataFrame:
-    schema = "query_pattern string, regex string, lead string"
+    schema = "query_pattern string, regex string, lead string, use_re2 boolean"
     return patterns.mapInPandas(_translate_batches, schema)
 
 
+def _with_matches(
+    rows: DataFrame, text: str, translations: Mapping[str, similar_to.Translation]
+) -> DataFrame:
+    """The rows that any of the patterns matches. Only for these are patterns tried one by one."""
+    lowered = F.lower(text)
+    hits = [
+        F.when(similar_to.matches_any(lowered, [translation]), pattern)
+        for pattern, translation in translations.items()
+    ]
+    matched = computed_once(similar_to.matches_any(lowered, list(translations.values())))
+    found = rows.withColumn("matches", matched).where("matches")
+    return found.withColumn("matches", F.array_compact(F.array(*hits).cast("array<string>")))
+
+
 class ExclusionList:
     """Patterns in ``SIMILAR TO`` syntax, each matched against a whole text, ignoring case.
 
     Null and malformed patterns match nothing. A list of ordinary size is folded into one regular
     expression and costs no shuffle. A longer one is joined to the distinct texts on the literal
-    text that each pattern starts with, and only those pairs are matched.
+    text that each pattern starts with, and only those pairs are matched. Its patterns that start
+    with no literal text are folded into regular expressions too, a block of them at a time.
     """
 
     def __init__(self, patterns: DataFrame, inline_limit: int = INLINE_PATTERNS):
@@ -74,14 +90,7 @@ class ExclusionList:
         """The rows that some pattern matches, with those patterns in the array ``matches``."""
         if self._inline is None:
             return self._join_matches(rows, text).where(F.isnotnull("matches"))
-        lowered = F.lower(text)
-        hits = [
-            F.when(similar_to.matches_any(lowered, [translation]), pattern)
-            for pattern, translation in self._inline.items()
-        ]
-        matches = F.array_compact(F.array(*hits).cast("array<string>"))
-        excluded = self._flag_groups(rows, text).where("excluded").drop("excluded")
-        return excluded.withColumn("matches", matches)
+        return _with_matches(rows, text, self._inline)
 
     def _flag_groups(self, groups: DataFrame, text: str) -> DataFrame:
         return self.flag(groups, text).withColumn("excluded", computed_once(F.col("excluded")))
@@ -89,12 +98,25 @@ class ExclusionList:
     def _join_matches(self, rows: DataFrame, text: str) -> DataFrame:
         lowered = F.lower("_text")
         leads = F.array_distinct(F.array(*[F.substring(lowered, 1, n) for n in _LEAD_LENGTHS]))
+        texts = materialize(rows.select(F.col(text).alias("_text")).distinct())
+        translated = materialize(_translated(self.patterns))
+        regex, use_re2 = F.col("regex"), F.col("use_re2")
+        in_re2 = similar_to.matches_in_linear_time(F.when(use_re2, lowered), regex)
+        found = [
+            texts.select("_text", F.explode(leads).alias("lead"))
+            .join(translated.where("lead != ''"), "lead")
+            .where(F.when(use_re2, in_re2).otherwise(F.rlike(lowered, regex)))
+            .select("_text", "query_pattern")
+        ]
+        leadless = translated.where("lead = ''").select("query_pattern")
+        blocks = -(-leadless.count() // INLINE_PATTERNS)
+        for block in range(blocks):
+            own = leadless.where(F.pmod(F.hash("query_pattern"), F.lit(blocks)) == block).collect()
+            translations = {pattern: similar_to.translate(pattern) for (pattern,) in own}
+            matched = _with_matches(texts, "_text", translations)
+            found.append(materialize(matched.select("_text", F.explode("matches"))))
         matches = (
-            rows.select(F.col(text).alias("_text"))
-            .distinct()
-            .select("_text", F.explode(leads).alias("lead"))
-            .join(materialize(_translated(self.patterns)), "lead")
-            .where(similar_to.matches_in_linear_time(lowered, F.col("regex")))
+            reduce(DataFrame.union, found)
             .groupBy("_text")
             .agg(F.sort_array(F.collect_list("query_pattern")).alias("matches"))
         )

@@ -30,6 +30,9 @@ CASES = {
     "n{x}": (["n{x}"], ["n"]),
     "ÄÖ": (["äö"], ["ao"]),
     r"in \((\d+, )*\)": (["in (1, 22, )", "in (" + "1, " * 100_000 + ")"], ["in (1, x)"]),
+    "z_{2000,}": (["z" * 3000], ["z" * 2000]),
+    "(y{40}){40}": (["y" * 1600], ["y" * 1601]),
+    "w{1001}|v{1,9999999999}": (["w" * 1001, "vv"], ["w" * 1000]),
     "": ([""], [" "]),
 }
 MALFORMED = r"(a a) a)(b [a [] a\ *a a** a*+ (?i)a [z-a] a{3,1} \q".split()
