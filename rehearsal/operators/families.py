@@ -14,9 +14,6 @@ from rehearsal.operators.similarity import SimilarityIndex
 from rehearsal.operators.templates import with_template
 from rehearsal.sources.folders import materialize
 
-# A triple of tokens that more templates than this have is no use for finding partners.
-_COMMON_TRIPLE = 32
-
 
 def error_families(results: DataFrame, threshold: Fraction = Fraction(3, 5)) -> DataFrame:
     """Each error signature with its ``family``: all that chains of similar wording lead to.
@@ -48,7 +45,8 @@ def error_families(results: DataFrame, threshold: Fraction = Fraction(3, 5)) ->
 def similar_templates(log: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """The templates that have a close ``partner`` in their database, by their triples of tokens.
 
-    A template that has only common triples may be overlooked, with a chance well below 1%.
+    Partners meet by MinHash bands and are then compared exactly. A pair at the threshold is
+    overlooked with a chance of 0.2%, and a closer one with much less.
     """
     # The database is part of every triple's hash, so templates of two databases share nothing.
     triples = F.transform(
@@ -68,7 +66,7 @@ def similar_templates(log: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
     )
     partners = templates.select(F.col("id").alias("other"), F.col("template").alias("partner"))
     return (
-        SimilarityIndex(templates, threshold, common_above=_COMMON_TRIPLE)
+        SimilarityIndex(templates, threshold, approximate=True)
         .partners()
         .join(templates, "id")
         .join(partners, "other")

@@ -1,14 +1,15 @@
 """Finding sets of high Jaccard similarity without comparing all pairs.
 
-Two similar sets must share one of the rarest items of each (prefix filtering; Xiao et al.,
-"Efficient Similarity Joins for Near Duplicate Detection"), so only sets in the same bucket of such
-an item are compared. A bucket can still be huge, if it holds a family of near copies. Its members
-are therefore first compared with a few pivots only, which settles such a family in linear time.
-Just those that remain unsettled are then compared with the rest of their buckets.
+Two similar sets must share two of the rarest items of each (prefix filtering; Xiao et al.,
+"Efficient Similarity Joins for Near Duplicate Detection"), so only sets in the same bucket of two
+such items are compared. A bucket can still be huge, if it holds a family of near copies. Its
+members are therefore first compared with a few pivots only, which settles such a family in linear
+time. Just those that remain unsettled are then compared with the rest of their buckets.
 
 That search is exact, but slows down when there are so many sets that even their rarest items are
-common. The approximate search replaces the buckets of common items by MinHash bands, which only
-similar sets are likely to share. Reported similarities are exact in both.
+common. The approximate search takes MinHash bands as buckets instead, which only similar sets are
+likely to share, and misses a pair with the same small chance at every size. Reported similarities
+are exact in both.
 
 The sets are rows with a unique text ``id`` and an array of distinct ``items``.
 """
@@ -29,6 +30,8 @@ from rehearsal.sources.folders import materialize
 PIVOTS_PER_BUCKET = 16
 
 _MEMBERS_PER_SHARD = 4096
+# Larger sets have too many pairs of items, and meet in buckets of single items.
+_MAX_PAIRED_SIZE = 48
 _HASHES_PER_BAND = 8
 # The chance that the bands miss a pair that is exactly at the threshold.
 _MISS_CHANCE = 0.002
@@ -65,23 +68,21 @@ def _closest(pairs: DataFrame) -> DataFrame:
 
 
 class SimilarityIndex:
-    """Finds sets whose similarity is at least ``threshold``.
-
-    With ``common_above``, the search is approximate for items that more sets than that have.
-    """
+    """Finds sets whose similarity is at least ``threshold``."""
 
     def __init__(
         self,
         sets: DataFrame,
         threshold: Fraction,
         pivots: int = PIVOTS_PER_BUCKET,
-        common_above: int | None = None,
+        approximate: bool = False,
     ):
         self._sets = sets.select("id", "items")
         self._threshold = threshold
         # Similar sets have at least this share of their two sizes together in common.
         self._overlap = threshold / (1 + threshold)
-        postings = _with_count(materialize(self._buckets(common_above)), "bucket")
+        buckets = self._band_buckets() if approximate else self._prefix_buckets()
+        postings = _with_count(materialize(buckets), "bucket")
         roles = {
             # The smaller of two similar sets has their first shared item among its early ones.
             "early": F.col("remaining") >= _rounded_up(2 * F.col("size"), self._overlap),
@@ -115,28 +116,37 @@ class SimilarityIndex:
         further = self._similar(outsiders, self._rest).drop("similarity")
         return connected_components(known.union(further))
 
-    def _buckets(self, common_above: int | None) -> DataFrame:
+    def _band_buckets(self) -> DataFrame:
+        size, bands = F.array_size("items"), _minhash_bands(F.col("items"), self._threshold)
+        banded = self._sets.select("id", size.alias("size"), bands.alias("bands"))
+        return banded.selectExpr("id", "size", "explode(bands) AS bucket", "size AS remaining")
+
+    def _prefix_buckets(self) -> DataFrame:
         """Each set's buckets, and how many items it can at most share with a set that it meets."""
-        size, searched = F.array_size("entries"), F.col("searched")
-        rarest = F.slice("entries", 1, size - _rounded_up(size, self._threshold).cast("int") + 1)
         ranked = (
             _with_count(self._sets.select("id", F.explode("items").alias("item")), "item")
             .groupBy("id")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("entries"))
-            .withColumns({"size": size, "searched": rarest})
+            .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
+            .withColumn("size", F.array_size("items"))
+        )
+        size = F.col("size")
+        shared = _rounded_up(size, self._threshold).cast("int")
+
+        def posting(place: Column, *items: Column) -> Column:
+            return F.struct(F.xxhash64(*items).alias("bucket"), (size - place).alias("remaining"))
+
+        def pairs_up_to(second: Column, place: Column) -> Column:
+            firsts = F.slice("items", 1, place)
+            return F.transform(firsts, lambda first: posting(place - 1, first, second))
+
+        # A pair of sets that share just one item, or of which one is large, meets by single items.
+        needs_singles = (shared == 1) | (size > int(_MAX_PAIRED_SIZE * self._threshold))
+        single = F.slice("items", 1, F.when(needs_singles, size - shared + 1).otherwise(0))
+        paired = F.when(size <= _MAX_PAIRED_SIZE, size - shared + 2).otherwise(0)
+        postings = F.concat(
+            F.transform(single, lambda item, place: posting(place, item)),
+            F.flatten(F.transform(F.slice("items", 1, paired), pairs_up_to)),
         )
-
-        def posting(bucket: Column, place: Column) -> Column:
-            return F.struct(bucket.alias("bucket"), (F.col("size") - place).alias("remaining"))
-
-        postings = F.transform(searched, lambda entry, i: posting(F.xxhash64(entry["item"]), i))
-        if common_above is not None:
-            rare = F.array_size(F.filter(searched, lambda entry: entry["count"] <= common_above))
-            bands = _minhash_bands(F.col("entries.item"), self._threshold)
-            ranked = ranked.withColumns({"rare": rare, "bands": bands})
-            by_band = F.transform("bands", lambda band: posting(band, F.col("rare")))
-            mixed = F.concat(F.slice(postings, 1, "rare"), by_band)
-            postings = F.when(F.col("rare") < F.array_size(searched), mixed).otherwise(postings)
         return ranked.select("id", "size", F.inline(postings))
 
     def _pivot_pairs(self) -> DataFrame:

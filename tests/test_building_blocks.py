@@ -123,6 +123,6 @@ def test_the_approximate_search_finds_nearly_all_pairs_at_the_threshold(spark, r
         items = rng.sample(range(200), rng.choice([5, 10, 40]))
         sets |= {f"{pair}a": items, f"{pair}b": items[: len(items) * 4 // 5]}
     rows = frame(spark, "id string, items array<int>", sets.items())
-    found = tuples(SimilarityIndex(rows, Fraction(4, 5), common_above=1).partners())
+    found = tuples(SimilarityIndex(rows, Fraction(4, 5), approximate=True).partners())
     assert len(found) >= 0.99 * len(sets)
     assert all(name[:-1] == other[:-1] and similarity == 0.8 for name, similarity, other in found)
