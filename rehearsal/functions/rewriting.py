@@ -9,7 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rehearsal.functions.expressions import all_matches, let, replace_all
-from rehearsal.functions.sql_tokens import COMMENT, QUOTED_NAME, STRING, lowered_match
+from rehearsal.functions.sql_tokens import (
+    COMMENT,
+    QUOTED_NAME,
+    STRING,
+    disarm_openers,
+    lowered_match,
+    restore_openers,
+)
 
 EXPLAIN_PREFIX = "EXPLAIN "
 # The statement types that are explained instead of executed.
@@ -62,12 +69,12 @@ def bind(sql: Column, detail: Column) -> Column:
             is_placeholder = piece.startswith("$") & piece.rlike(rf"\A{_PLACEHOLDER}")
             number = F.when(is_placeholder, F.substr(piece, F.lit(2)).try_cast("int"))
             return F.struct(
-                piece.alias("text"),
+                restore_openers(piece).alias("text"),
                 is_placeholder.alias("is_placeholder"),
                 F.try_element_at(values, number).alias("value"),
             )
 
-        return F.transform(all_matches(sql, _PLACEHOLDER_OR_TEXT), look_up)
+        return F.transform(all_matches(disarm_openers(sql), _PLACEHOLDER_OR_TEXT), look_up)
 
     def assemble(pieces: Column) -> Column:
         texts = F.transform(pieces, lambda piece: F.coalesce(piece["value"], piece["text"]))
@@ -102,12 +109,12 @@ def simple_bind(sql: Column, detail: Column) -> Column:
 
 def without_comments(sql: Column) -> Column:
     """The text with one space in place of each comment."""
-    return F.regexp_replace(sql, _NEXT_COMMENT, "$1 ")
+    return restore_openers(F.regexp_replace(disarm_openers(sql), _NEXT_COMMENT, "$1 "))
 
 
 def comment_count(sql: Column) -> Column:
     """How many comments ``without_comments`` removes."""
-    return F.regexp_count(sql, F.lit(_NEXT_COMMENT))
+    return F.regexp_count(disarm_openers(sql), F.lit(_NEXT_COMMENT))
 
 
 def simple_without_comment(sql: Column) -> Column:
@@ -140,4 +147,4 @@ def without_explain(statement: Column) -> Column:
 
 def string_literals(sql: Column) -> Column:
     """The statement's strings, with their quotes."""
-    return all_matches(sql, _NEXT_STRING, 1)
+    return F.transform(all_matches(disarm_openers(sql), _NEXT_STRING, 1), restore_openers)

@@ -8,7 +8,7 @@ possessive, which keeps the JVM's matcher from recursing on very long values.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rehearsal.functions.expressions import all_matches, let
+from rehearsal.functions.expressions import all_matches, let, replace_all
 
 STRING = r"'[^']*+(?:''[^']*+)*+'"
 QUOTED_NAME = r'"[^"]*+"'
@@ -24,6 +24,28 @@ _COMMON_TOKEN = rf"(?:{WORD}|[,=*+<>()])"
 _COMMON_TOKENS = rf"{_COMMON_TOKEN}(?: {_COMMON_TOKEN})*+"
 
 
+def disarm_openers(sql: Column) -> Column:
+    """Put white space into each ``/*`` that nothing closes, or each would cost a scan to the end.
+
+    It is a vertical tab. Any ``/`` and ``*`` with such tabs between them get one more, so that
+    ``restore_openers`` gives back every part of the text exactly.
+    """
+
+    def disarm(text: Column) -> Column:
+        widened = F.regexp_replace(text, r"/(?=\x0b++\*)", "/\v")
+        tail = F.substring_index(widened, "*/", -1)
+        head = F.substr(widened, F.lit(1), F.length(widened) - F.length(tail))
+        disarmed = F.concat(head, replace_all(tail, "/*", "/\v*"))
+        return F.when(text.contains("/"), disarmed).otherwise(text)
+
+    return let(sql, disarm)
+
+
+def restore_openers(text: Column) -> Column:
+    """Undo ``disarm_openers``."""
+    return F.regexp_replace(text, r"/\x0b(?=\x0b*+\*)", "/")
+
+
 def _scan(sql: Column, common: str, empty_names: bool = False) -> Column:
     # A list of values is one match, which leaves the group empty.
     piece = (
@@ -34,12 +56,12 @@ def _scan(sql: Column, common: str, empty_names: bool = False) -> Column:
     def normalise(text: Column) -> Column:
         return (
             F.when(text == "", "?")
-            .when(text.startswith('"'), '"' if empty_names else text)
+            .when(text.startswith('"'), '"' if empty_names else restore_openers(text))
             .when(text >= "\x80", text)
             .otherwise(F.lower(text))
         )
 
-    return F.transform(all_matches(sql, piece, 1), normalise)
+    return F.transform(all_matches(disarm_openers(sql), piece, 1), normalise)
 
 
 def tokens(sql: Column) -> Column:

@@ -1,5 +1,7 @@
 """Tokens, templates, parameters, comments and the explain prefix."""
 
+import time
+
 import pytest
 
 from rehearsal.functions import rewriting as text
@@ -147,3 +149,11 @@ def test_plan_steps_lose_their_indentation_however_deep(spark):
     end, deep = "  (cost=0.00..1.50 rows=1 width=2)", " " * 200_000
     lines = [f"Sort{end}", f"{deep}->  Scan on t{end}", f"{deep}Filter: x", end, f"Hash{end}\r"]
     assert evaluate(spark, plan_steps, ["\n".join(lines)]) == [["Sort", "Scan on t", ""]]
+
+
+def test_many_unclosed_comments_take_linear_time(spark):
+    # A hostile text, made up for the test. A scan to the end from each opener would take minutes.
+    sql, start = "a /* b */ " + "/* " * 100_000, time.monotonic()
+    assert evaluate(spark, sql_tokens.template, [sql]) == ["a" + " / *" * 100_000]
+    assert evaluate(spark, text.without_comments, [sql]) == ["a   " + "/* " * 100_000]
+    assert time.monotonic() - start < 60
