@@ -1,30 +1,38 @@
 """Resolving the columns that statements use against the target's catalog, without a replay.
 
-Names are taken from the tokens, and a statement is one scope. A column is reported only if every
-table that it could belong to is in the catalog and none has it. So nothing is reported for columns
-of temporary tables, of tables that the target lacks altogether, or written as quoted names.
+Names are taken from the tokens. Each ``SELECT`` is a block, which sees its own tables and those of
+the blocks around it. A column is reported only if every table that it could belong to is in the
+catalog and none has it. So nothing is reported for columns of temporary tables, or of tables that
+the target lacks altogether. A quoted name counts if it is one word.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rehearsal.functions.expressions import all_matches, computed_once
-from rehearsal.functions.sql_tokens import skeleton
+from rehearsal.functions.expressions import all_matches, computed_once, let
+from rehearsal.functions.sql_tokens import tokens
 from rehearsal.operators.relational import null_safe_join, spread
 from rehearsal.sources.folders import materialize
 
-# Words of SQL itself, which are neither columns nor aliases.
+# Reserved words of SQL, which are neither columns nor aliases.
 KEYWORDS = """
-    all and any array as asc between both by case cast collate conflict create cross current
-    current_date current_time current_timestamp current_user default delete desc distinct
-    distributed do else end escape except exists false fetch filter first following for from full
-    group having if ilike in inner insert intersect interval into is isnull join last lateral
-    leading left like limit localtime localtimestamp materialized natural next not nothing notnull
-    null nulls offset on only or order outer over partition preceding precision randomly range
-    recursive returning right row rows select session_user set share similar some table temp
-    temporary then to trailing true unbounded union unknown update user using values varying view
-    when where window with within without
+    all and any array as asc between both by case cast collate create cross current_date
+    current_time current_timestamp current_user default delete desc distinct distributed do else
+    end except exists false fetch for from full group having ilike in inner insert intersect into
+    is isnull join lateral leading left like limit localtime localtimestamp natural not notnull
+    null offset on only or order outer returning right select session_user set similar some table
+    then to trailing true union update user using values when where window with
 """.split()
+# Two neighbouring tokens in which words that are otherwise free for names belong to SQL.
+PHRASES = """
+    ) filter, ) over, ) within, ? escape, ? following, ? preceding, ? row, ? rows, as materialized,
+    character varying, create temp, create temporary, create view, current row,
+    distributed randomly, do nothing, double precision, fetch first, fetch next, for share,
+    if exists, if not, interval ?, is unknown, key share, materialized view, not unknown,
+    nulls first, nulls last, on conflict, partition by, range between, range unbounded,
+    replace view, rows between, rows unbounded, time zone, unbounded following,
+    unbounded preceding, with recursive, without time
+""".replace("\n    ", " ").strip().split(", ")
 
 # These match a skeleton whose keywords are in upper case, so every other word is a name.
 _NAME = r"[a-z_][\w.]*+"
@@ -32,7 +40,7 @@ _USES_COLUMNS = r"\A[ (]*+(?:CREATE .*? AS [ (]*+)?(?:SELECT|WITH|INSERT|UPDATE|
 # After a string or comment that is never closed, the words are not SQL.
 _UNCLOSED = r" ' | / \* "
 # Here ``from`` and the words around it belong to an expression, and name no table or column.
-_NOT_A_SOURCE = rf" (?:extract \( {_NAME} FROM|DISTINCT FROM|at time zone)(?= )"
+_NOT_A_SOURCE = rf" (?:extract( \() {_NAME} FROM|DISTINCT FROM|at TIME ZONE)(?= )"
 _INSERT_LIST = rf" INTO ({_NAME}) \( ({_NAME}(?: , {_NAME})*+) \)"
 _RELATION = rf"{_NAME}(?: (?:AS )?{_NAME})?+"
 _RELATIONS = rf" (?:FROM|USING|JOIN|UPDATE|INTO)(?: ONLY)? ({_RELATION}(?: , {_RELATION})*+)"
@@ -43,20 +51,67 @@ _OPAQUE_SOURCE = rf" \) (?:AS \(|(?:AS )?{_NAME} \()"
 _DEFINED = rf' (?:AS|TABLE|VIEW|EXISTS|END|[?)"]|{_NAME})(?= ({_NAME}))'
 # Unless it is used just before, as in ``max(tax) as tax``.
 _RENAMED_TO_ITSELF = rf"[,A-Z](?=[^,A-Z]*+AS ({_NAME}))[^,A-Z]*? \1 "
+_SUBQUERY_SOURCE = r" (?:FROM|JOIN|USING|LATERAL|FROM .* ,) \( "
+# What follows an insert's source speaks of its target again.
+_BLOCK_EDGE = r"(?= (?:[()]|SELECT|RETURNING|ON CONFLICT) )"
+_MAIN = "main/"
 _COLUMN = rf" (?<! : : | \. | OVER | COLLATE )({_NAME})(?<!\.)(?! [(?])"
 
 
-def _with_upper_keywords(text: Column) -> Column:
-    def mark(word: Column) -> Column:
-        return F.when(word.isin(KEYWORDS), F.upper(word)).otherwise(word)
+def _skeleton(words: Column) -> Column:
+    """Tokens with a space around each, keywords in upper case, and names without their quotes."""
 
-    return F.array_join(F.transform(F.split(text, " "), mark), " ")
+    def mark(word: Column, at: Column) -> Column:
+        before, after = F.get(words, at - 1), F.get(words, at + 1)
+        first, second = F.concat_ws(" ", before, word), F.concat_ws(" ", word, after)
+        return (
+            F.when(word.isin(KEYWORDS) | first.isin(PHRASES) | second.isin(PHRASES), F.upper(word))
+            .when(word.rlike(r'\A"[A-Za-z_]\w*+"'), F.lower(F.btrim(word, F.lit('"'))))
+            .when(word.startswith('"'), '"')
+            .otherwise(word)
+        )
+
+    joined = F.concat(F.lit(" "), F.array_join(F.transform(words, mark), " "), F.lit(" "))
+    return F.regexp_replace(joined, r"(?<=[a-z0-9_]) ?\. (?=[a-z_])", ".")
+
+
+def _blocks(parts: Column) -> Column:
+    """From a text cut at ``_BLOCK_EDGE``: each block's ``path``, own ``text`` and ``relations``.
+
+    A block's path starts with the paths of all blocks around it.
+    """
+
+    def enter(so_far: Column, part: Column) -> Column:
+        # The stack has a path for each open parenthesis, the innermost first.
+        stack, paths = so_far[0], so_far[1]
+        outer, around = F.slice(stack, 2, F.size(stack)), F.get(stack, 1)
+        fresh = F.concat_ws("", around, F.size(paths), F.lit("/"))
+        stack = (
+            F.when(part.startswith(" ("), F.array_prepend(stack, stack[0]))
+            .when(part.startswith(" )"), F.when(around.isNull(), stack).otherwise(outer))
+            .when(part.startswith(" SELECT"), F.array_prepend(outer, fresh))
+            .otherwise(F.array_prepend(outer, F.coalesce(around, F.lit(_MAIN))))
+        )
+        return F.array(stack, F.array_append(paths, stack[0]))
+
+    def gather(paths: Column) -> Column:
+        def block(path: Column) -> Column:
+            own = F.array_join(F.filter(parts, lambda _, at: paths[at] == path), "")
+            text = F.concat(F.rtrim(own), F.lit(" "))
+            return F.struct(
+                path.alias("path"), text.alias("text"), _relations(text).alias("relations")
+            )
+
+        return F.transform(F.array_distinct(paths), block)
+
+    start = F.array(F.array(F.lit(_MAIN)), F.array()).cast("array<array<string>>")
+    return let(F.aggregate(parts, start, enter)[1], gather)
 
 
 def _relations(text: Column) -> Column:
     """Each table that the statement names, as its words: the name first and any alias last."""
     entries = F.split(F.array_join(all_matches(text, _RELATIONS, 1), " , "), " , ")
-    return F.transform(entries, lambda entry: F.split(entry, " "))
+    return F.transform(F.array_remove(entries, ""), lambda entry: F.split(entry, " "))
 
 
 def _names(relations: Column) -> Column:
@@ -80,24 +135,41 @@ def _inserted(table: Column, listed: Column) -> Column:
 
 def _column_uses(shapes: DataFrame) -> DataFrame:
     """One row per ``skeleton`` and ``column_name``, with the ``tables`` that it could belong to."""
-    whole, text, relations = F.col("whole"), F.col("text"), F.col("relations")
+    whole, text = F.col("skeleton"), F.col("text")
+    own, path = F.col("block.text"), F.col("block.path")
 
     def found(regex: str) -> Column:
         return all_matches(text, regex, 1)
 
-    tables = F.array_except(_names(relations), found(_NAMED_QUERY))
     defined = F.array_except(found(_DEFINED), found(_RENAMED_TO_ITSELF))
-    not_columns = F.concat(F.flatten(relations), defined, found(_NAMED_QUERY))
-    insert_lists = [all_matches(whole, _INSERT_LIST, group) for group in (1, 2)]
-    uses = F.concat(
-        F.transform(F.array_except(found(_COLUMN), not_columns), _resolved),
-        F.flatten(F.zip_with(*insert_lists, _inserted)),
+    every = F.flatten("blocks.relations")
+    # An insert's target is no source for the blocks inside it.
+    around = F.filter(
+        "blocks",
+        lambda block: (block["path"] == path)
+        | (path.startswith(block["path"]) & ~block["text"].contains(" INSERT INTO ")),
     )
+    # A subquery or named query may pass on the columns of any table in the statement.
+    in_sight = _names(F.col("relations"))
+    is_indirect = F.arrays_overlap(in_sight, "queries") | F.exists(
+        around, lambda block: block["text"].rlike(_SUBQUERY_SOURCE)
+    )
+    tables = F.when(is_indirect, F.array_except(_names(every), "queries")).otherwise(in_sight)
+    # The order of a union names the columns of its first block.
+    has_union = text.rlike(" (?:UNION|INTERSECT|EXCEPT) ")
+    used = F.when(has_union, F.substring_index(own, "ORDER BY ", 1)).otherwise(own)
+    names = F.array_except(all_matches(used, _COLUMN, 1), "not_columns")
+    insert_lists = [all_matches(whole, _INSERT_LIST, group) for group in (1, 2)]
+    uses = F.concat(F.transform(names, _resolved), F.flatten(F.zip_with(*insert_lists, _inserted)))
     return (
-        shapes.withColumn("whole", computed_once(_with_upper_keywords(F.col("skeleton"))))
-        .where(whole.rlike(_USES_COLUMNS) & ~whole.rlike(_UNCLOSED))
-        .withColumn("text", F.regexp_replace(whole, f"{_NOT_A_SOURCE}|{_INSERT_LIST}", " ("))
-        .withColumn("relations", computed_once(_relations(text)))
+        shapes.where(whole.rlike(_USES_COLUMNS) & ~whole.rlike(_UNCLOSED))
+        .withColumn("text", F.regexp_replace(whole, _INSERT_LIST, " INTO $1"))
+        .withColumn("text", computed_once(F.regexp_replace(text, _NOT_A_SOURCE, "$1 =")))
+        .withColumn("blocks", computed_once(let(F.split(text, _BLOCK_EDGE), _blocks)))
+        .withColumn("queries", found(_NAMED_QUERY))
+        .withColumn("not_columns", F.concat(F.flatten(every), defined, "queries"))
+        .withColumn("block", F.explode("blocks"))
+        .withColumn("relations", computed_once(F.flatten(around["relations"])))
         .withColumn("in_scope", computed_once(F.when(~text.rlike(_OPAQUE_SOURCE), tables)))
         .select(*shapes.columns, F.inline(uses))
     )
@@ -114,7 +186,7 @@ def column_impact(commands: DataFrame, catalog: DataFrame) -> DataFrame:
         commands.where(F.isnotnull("database_name"))
         .groupBy("database_name", "sql")
         .agg(F.count("*").alias("commands"), F.count_if("failed").alias("source_failed"))
-        .withColumn("skeleton", skeleton(F.col("sql")))
+        .withColumn("skeleton", let(tokens(F.col("sql")), _skeleton))
     )
     shape, table = ["database_name", "skeleton"], ["database_name", "table_name"]
     columns_by_table = (

@@ -30,6 +30,18 @@ CASES = {
     "SELECT x FROM (SELECT id AS x FROM orders) sub": [],
     "SELECT unknown FROM orders JOIN scratch s ON s.other = id": [],
     "SELECT a FROM absent": [],
+    "SELECT name FROM orders WHERE id IN (SELECT id FROM people)": [("orders", "name")],
+    "SELECT name FROM orders UNION SELECT name FROM people": [("orders", "name")],
+    "INSERT INTO orders SELECT id, total FROM people": [("people", "total")],
+    "INSERT INTO orders (id) (SELECT day FROM people) RETURNING total": [("people", "day")],
+    'SELECT "gone" FROM orders': [("orders", "gone")],
+    'SELECT o."user", "o"."id" FROM "orders" o': [("orders", "user")],
+    "SELECT share FROM orders": [("orders", "share")],
+    "SELECT id FROM orders ORDER BY day NULLS LAST FETCH FIRST 5 ROWS ONLY FOR SHARE": [],
+    "SELECT sum(id) OVER (PARTITION BY day ROWS UNBOUNDED PRECEDING) FROM orders": [],
+    "SELECT id FROM orders WHERE EXISTS (SELECT 1 FROM people WHERE name = total)": [],
+    "SELECT total FROM orders UNION SELECT id FROM people ORDER BY total": [],
+    "SELECT name FROM orders JOIN (SELECT * FROM people) p ON p.id = total": [],
     "GRANT SELECT ON orders TO readers": [],
     "SELECT id FROM orders WHERE day = 'never closed": [],
 }
