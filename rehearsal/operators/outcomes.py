@@ -39,6 +39,17 @@ def run_statistics(results: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
     )
 
 
+def peak_lanes(results: DataFrame) -> DataFrame:
+    """The most lanes of each ``run_id`` that were under way at one time."""
+    spans = results.groupBy("run_id", "database_name", "lane").agg(
+        F.array(F.min("timestamp_start"), F.max("timestamp_end")).alias("ends")
+    )
+    events = spans.select("run_id", F.posexplode("ends").alias("is_end", "at"))
+    so_far = Window.partitionBy("run_id").orderBy("at", "is_end")
+    under_way = events.withColumn("lanes", F.sum(1 - 2 * F.col("is_end")).over(so_far))
+    return under_way.groupBy("run_id").agg(F.max("lanes").alias("peak_lanes"))
+
+
 def error_summary(results: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
     """Each run's number of ``failures`` per error ``signature``."""
     return signed_failures(results).groupBy(*run, "signature").agg(F.count("*").alias("failures"))

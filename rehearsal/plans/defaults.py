@@ -6,14 +6,20 @@ from rehearsal.operators.commands import command_history
 from rehearsal.operators.exclusion import ExclusionList
 from rehearsal.operators.filters import replayable
 from rehearsal.replay.runs import Replayer
-from rehearsal.replay.targets import SQLiteTarget, Target
+from rehearsal.replay.targets import DuckDBTarget, Target
+from rehearsal.session import task_count
 from rehearsal.sources.folders import new_folder
 from rehearsal.sources.tables import read_table
 
 DATABASE = "retail"
 SESSION_LANES = 10
 DISTINCT_LANES = 20
-TARGET = SQLiteTarget()
+TARGET = DuckDBTarget()
+
+
+def lanes_for_cluster(spark: SparkSession) -> int:
+    """A number of lanes that keeps every core busy, for statements that need no order."""
+    return task_count(spark)
 
 
 def read_exclusions(spark: SparkSession, data_dir: str) -> ExclusionList:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rehearsal.operators import extraction, outcomes
 from rehearsal.operators.commands import command_history
+from rehearsal.operators.failures import failure_classes
 from rehearsal.operators.filters import of_database, replayable
 from rehearsal.operators.lineage import dependency_groups
 from rehearsal.operators.workload_sizing import lanes_by_dependency
@@ -15,6 +16,7 @@ from rehearsal.plans.defaults import (
     DISTINCT_LANES,
     SESSION_LANES,
     TARGET,
+    lanes_for_cluster,
     open_replayer,
     read_entries,
     read_exclusions,
@@ -22,7 +24,7 @@ from rehearsal.plans.defaults import (
 from rehearsal.replay import staged
 from rehearsal.replay.configured import Steps, carry_out
 from rehearsal.replay.execution import Lanes
-from rehearsal.replay.targets import DuckDBTarget, Settings, Target
+from rehearsal.replay.targets import Settings, Target
 from rehearsal.sources.folders import new_folder
 from rehearsal.sources.tables import read_table, table_path
 
@@ -128,10 +130,10 @@ def replay_and_rank_errors(
     lanes: int = DISTINCT_LANES,
     target: Target = TARGET,
 ) -> DataFrame:
-    """The quick answer to "what breaks?": the ranked errors of a strict distinct replay."""
+    """The quick answer to "what breaks?": a strict distinct replay's kinds of failure."""
     run = {"database": database, "mode": "distinct", "lanes": lanes, "strict": True}
     results = _replay_log(spark, data_dir, output, target, False, **run)
-    return outcomes.rank_errors(outcomes.error_summary(results, run=()), run=())
+    return failure_classes(results)
 
 
 def replay_from_configs(
@@ -153,7 +155,7 @@ def replay_from_configs(
     )
     planned = read_table(spark, data_dir, "run_configs").where(F.isnull("run_timestamp"))
     replayer = open_replayer(spark, data_dir, output, target)
-    return carry_out(planned, steps, replayer.folder, replayer).drop("faults")
+    return carry_out(planned, steps, replayer.folder, replayer).drop("faults", "reason")
 
 
 def replay_staged_workload(
@@ -168,9 +170,9 @@ def replay_staged_workload(
 
 
 def explain_staged_workload(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: Target = DuckDBTarget()
+    spark: SparkSession, data_dir: str, output: str | None = None, target: Target = TARGET
 ) -> DataFrame:
-    """Explain the queued statements, by default on the embedded target with the closer dialect."""
+    """Explain the queued statements, each in its own run and lane."""
     replayer = open_replayer(spark, data_dir, output, target)
     results = staged.replay_entries(replayer, read_entries(spark, data_dir), explain=True)
     return _with_verdict(results, "entry_id", "lane", "statement", "success", "output")
@@ -198,15 +200,23 @@ def replay_with_own_settings(
 
 
 def replay_resume(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: Target = TARGET
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    target: Target = TARGET,
+    lanes_per_wave: int | None = None,
 ) -> DataFrame:
-    """A restart drill: explain the queued statements, stop after half the lanes, start again."""
+    """A restart drill: explain the queued statements, stop after one wave of lanes, start again.
+
+    By default a wave has as many lanes as can run at once, and at most half of all.
+    """
     output = output or new_folder(spark, "replay")
     entries = read_entries(spark, data_dir)
-    half = max(1, (staged.count_lanes(entries) + 1) // 2)
+    half = max(1, staged.count_lanes(entries) // 2)
+    wave = lanes_per_wave or min(half, lanes_for_cluster(spark))
 
     def start() -> Iterator[DataFrame]:
-        return staged.resume_entries(open_replayer(spark, data_dir, output, target), entries, half)
+        return staged.resume_entries(open_replayer(spark, data_dir, output, target), entries, wave)
 
     next(start(), None)
     list(start())
@@ -218,11 +228,12 @@ def replay_failed_statements(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    lanes: int = DISTINCT_LANES,
+    lanes: int | None = None,
     target: Target = TARGET,
 ) -> DataFrame:
     """After a fix to the target, replay only the statements whose latest outcome was a failure."""
     replayer = open_replayer(spark, data_dir, output, target)
+    lanes = lanes or lanes_for_cluster(spark)
     results = staged.replay_failures(replayer, read_table(spark, data_dir, "replay_results"), lanes)
     return _with_verdict(
         results, "database_name", "user_name", "statement", "previous_sequence", "success", "output"

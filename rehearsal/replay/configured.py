@@ -19,6 +19,7 @@ from rehearsal.operators.outcomes import run_statistics
 from rehearsal.operators.rewriting import rewrite
 from rehearsal.replay.execution import Lanes
 from rehearsal.replay.runs import Replayer, configured_settings, now, run_columns
+from rehearsal.replay.targets import ServerTarget
 from rehearsal.sources.exclusion_files import PatternTable
 from rehearsal.sources.folders import materialize
 from rehearsal.sources.log_files import DeclaredLog
@@ -42,13 +43,14 @@ def carry_out(configs: DataFrame, steps: Steps, home: str, replayer: Replayer) -
     """Take the ``steps`` for all ``configs``, keeping the log and the patterns under ``home``.
 
     Returns each configuration's ``status``. It is ``invalid`` if its settings have ``faults``, and
-    ``missing_log`` if the declared log lacks its file; neither stops the others. Otherwise it is
-    ``ready``, or after a replay ``done`` with its counts. If all are invalid, no step is taken.
+    ``missing_log`` if the declared log lacks its file; ``reason`` then tells why. Neither stops the
+    others. Otherwise it is ``ready``, or after a replay ``done`` with its counts. If all are
+    invalid, no step is taken. Runs on one database of a server need a ``TargetPerConfig``.
     """
     checked = materialize(validate_configs(configs).withColumns(_new_runs()))
     is_sound = F.array_size("faults") == 0
     if checked.where(is_sound).isEmpty():
-        return _outcomes(checked.withColumn("status", F.lit("invalid")))
+        return _outcomes(checked.selectExpr("*", "'invalid' AS status", "string(NULL) AS reason"))
 
     declared = DeclaredLog(configs.sparkSession, f"{home}/log")
     patterns = PatternTable(configs.sparkSession, f"{home}/exclusions")
@@ -62,11 +64,19 @@ def carry_out(configs: DataFrame, steps: Steps, home: str, replayer: Replayer) -
     log = declared.read()
     logged = log.select("log_file").distinct().withColumn("status", F.lit("ready"))
     status = F.when(~is_sound, "invalid").otherwise(F.coalesce("status", F.lit("missing_log")))
-    judged = materialize(checked.join(logged, "log_file", "left").withColumn("status", status))
-    runs = judged.where("status = 'ready'").drop("status", "faults")
+    unreadable = F.concat("log_file", F.lit(" cannot be read: "), "error")
+    absent = F.concat(F.lit("the declared log has no record of "), "log_file")
+    reason = F.when(F.col("status") == "missing_log", F.coalesce(unreadable, absent))
+    files = logged.join(declared.unreadable(), "log_file", "full")
+    judged = checked.join(files, "log_file", "left")
+    judged = materialize(judged.withColumn("status", status).withColumn("reason", reason))
+    runs = judged.where("status = 'ready'").drop("status", "faults", "error", "reason")
     lanes_by_mode = dict(runs.groupBy("mode").sum("lanes").collect())
     if not (steps.replay and lanes_by_mode):
         return _outcomes(judged)
+    if isinstance(replayer.target, ServerTarget):
+        for database, _ in runs.groupBy("database_name").count().where("count > 1").take(1):
+            raise ValueError(f"several runs would share {database}; give each its own target")
     exclusions = ExclusionList(patterns.read())
     return _outcomes(judged, _replay(replayer, runs, lanes_by_mode, log, exclusions))
 
@@ -102,7 +112,7 @@ def _replay(
     workload = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), workloads)
     per_run = runs.select("run_id", "config_name", "run_timestamp", "settings", "explain_on")
     statements = rewrite(replayer.stage(workload).join(per_run, "run_id"), F.col("explain_on"))
-    layout = Lanes(sum(lanes_by_mode.values()), by=["run_id"])
+    layout = Lanes(sum(lanes_by_mode.values()), by=["run_id", "config_name"])
     results = replayer.replay(statements.drop("event_detail"), layout)
     statistics = runs.join(run_statistics(results, ["run_id"]), "run_id", "left").fillna(0, _COUNTS)
     replayer.report(results, statistics)
@@ -115,4 +125,4 @@ def _outcomes(judged: DataFrame, statistics: DataFrame | None = None) -> DataFra
     else:
         counted = judged.join(statistics.select("run_id", *_COUNTS), "run_id", "left")
     status = F.when(F.isnotnull("executed"), "done").otherwise(F.col("status")).alias("status")
-    return counted.select("config_name", "mode", status, *_COUNTS, "faults")
+    return counted.select("config_name", "mode", status, *_COUNTS, "faults", "reason")

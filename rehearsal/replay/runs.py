@@ -1,8 +1,13 @@
 """A run from end to end: extract, stage, rewrite, replay, store and report."""
 
+import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextvars import copy_context
 from dataclasses import asdict, fields
 from datetime import UTC, datetime
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +16,20 @@ from rehearsal.functions.times import run_label
 from rehearsal.operators import extraction, outcomes
 from rehearsal.operators.exclusion import ExclusionList
 from rehearsal.operators.filters import replayable
+from rehearsal.operators.relational import null_safe_join
 from rehearsal.operators.rewriting import rewrite
-from rehearsal.replay.execution import Lanes, execute
-from rehearsal.replay.targets import Settings, SQLiteTarget, Target
+from rehearsal.replay.execution import Lanes, applied_settings, execute
+from rehearsal.replay.targets import DuckDBTarget, Settings, Target, TargetPerConfig
+from rehearsal.sources.folders import materialize, scratch_scope
 from rehearsal.sources.reports import export_error_summaries, export_run_records
 from rehearsal.sources.results import ResultTable
-from rehearsal.sources.workloads import stage_workload
+from rehearsal.sources.workloads import read_workload, stage_workload
 
 MODES = ("session", "distinct")
 
+# By default a wave has this many lanes, or more if there would be more waves than this.
+_LANES_PER_WAVE, _WAVES = 8, 16
+
 
 def now() -> Column:
     """This instant in UTC, as a constant that later evaluations do not move."""
@@ -53,43 +63,87 @@ class Replayer:
     """A target, and the folder that keeps the workloads, results and reports of its runs.
 
     ``catalog`` lists the tables to create in an embedded target; a restored server needs none.
+    Outcomes are stored in waves of ``lanes_per_wave`` lanes of similar length. All waves run side
+    by side, and each is stored as soon as it ends, whatever becomes of the others.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        target: Target = SQLiteTarget(),
+        target: Target | TargetPerConfig = DuckDBTarget(),
         catalog: DataFrame | None = None,
+        lanes_per_wave: int | None = None,
     ):
         self.folder = folder
         self.results = ResultTable(spark, f"{folder}/outcomes")
-        self._target = target
+        self.target = target
+        self._spark = spark
         self._catalog = catalog
+        self._lanes_per_wave = lanes_per_wave
 
     def stage(self, workload: DataFrame) -> DataFrame:
         """Keep the workload as this folder's snapshot, and return the snapshot."""
         return stage_workload(workload, f"{self.folder}/staged")
 
-    def replay(self, statements: DataFrame, lanes: Lanes, label: str = "run") -> DataFrame:
-        """Send rewritten statements that have ``run_columns``, and store the outcomes.
+    def replay(self, statements: DataFrame, lanes: Lanes) -> DataFrame:
+        """Queue and send rewritten statements that have ``run_columns``, and store the outcomes.
 
         What is returned is read from the result table, so using it sends nothing again.
         """
-        answered = execute(statements, self._target, lanes, self._catalog)
-        as_text = F.when(F.col("success"), "True").otherwise("False")
-        with self.results.store.commit(label) as commit:
-            return self.results.write(commit, answered.withColumn("success", as_text))
+        queue = statements.withColumn("_layout", F.lit(json.dumps(asdict(lanes))))
+        return self._send(stage_workload(queue, f"{self.folder}/queue"), lanes)
+
+    def resume(self) -> DataFrame:
+        """Finish and report the replay that was queued last, sending only lanes not yet stored."""
+        queue = read_workload(self._spark, f"{self.folder}/queue")
+        for (layout,) in queue.select("_layout").take(1):
+            lane = ["run_id", "database_name", "lane"]
+            done = self._stored_for(queue).select(*lane).distinct()
+            self._send(null_safe_join(queue, done, lane, "left_anti"), Lanes(**json.loads(layout)))
+        results = self._stored_for(queue)
+        runs = queue.select("run_id", "run_timestamp", "settings").distinct()
+        self.report(results, runs.join(outcomes.run_statistics(results, ["run_id"]), "run_id"))
+        return results
+
+    def progress(self) -> DataFrame:
+        """How far each lane of the replay that was queued last has got, also while it runs."""
+        queue = read_workload(self._spark, f"{self.folder}/queue")
+        return outcomes.lane_progress(queue, self._stored_for(queue))
+
+    def _stored_for(self, queue: DataFrame) -> DataFrame:
+        runs = [run_id for (run_id,) in queue.select("run_id").distinct().collect()]
+        return self.results.read("lane int").where(F.col("run_id").isin(runs))
+
+    def _send(self, queue: DataFrame, lanes: Lanes) -> DataFrame:
+        def send(wave: tuple[str, ...]) -> DataFrame:
+            answered = execute(queue.drop("_layout"), self.target, lanes, self._catalog, wave)
+            as_text = F.when(F.col("success"), "True").otherwise("False")
+            return materialize(answered.withColumn("success", as_text))
+
+        names = lanes.names(queue)
+        size = self._lanes_per_wave or max(_LANES_PER_WAVE, -(-len(names) // _WAVES))
+        waves = list(batched(names, size)) or [()]
+        with scratch_scope(), ThreadPoolExecutor(len(waves)) as threads:
+            sent = [threads.submit(copy_context().run, send, wave) for wave in waves]
+            ended = (wave.result() for wave in as_completed(sent) if not wave.exception())
+            stored = [self.results.add(answers) for answers in ended]
+        for wave in sent:
+            wave.result()
+        return reduce(DataFrame.union, stored)
 
     def report(self, results: DataFrame, statistics: DataFrame) -> None:
         """Write each run's record and its ranked error summary.
 
         ``statistics`` has one row per ``run_id``, with its counts and whatever else describes it.
+        The record also tells how many lanes really ran at once.
         """
-        records = statistics.withColumn("finished_at", now())
+        records = statistics.join(outcomes.peak_lanes(results), "run_id", "left").withColumns(
+            {"settings": applied_settings(self.target), "finished_at": now()}
+        )
         export_run_records(records, f"{self.folder}/reports/runs")
         summary = outcomes.error_summary(results, ["run_id"])
-        export_error_summaries(summary, f"{self.folder}/reports/errors")
+        export_error_summaries(summary, f"{self.folder}/reports/errors", statistics)
 
     def run(
         self,

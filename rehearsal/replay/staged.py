@@ -65,8 +65,8 @@ def resume_entries(
 ) -> Iterator[DataFrame]:
     """Replay the entries that have no stored outcome, yielding each wave once it is stored.
 
-    A wave is a number of whole lanes, and is stored completely or not at all. The work may
-    therefore stop at any moment and loses at most one wave. Lanes are never split between starts,
+    A wave is a number of whole lanes, and each lane is stored completely or not at all. The work
+    may stop at any moment and loses at most one wave. Lanes are never split between starts,
     because a session's temporary tables do not survive a stop.
     """
     stored = stored_entries(replayer)
@@ -97,4 +97,4 @@ def replay_failures(
     )
     layout = Lanes(lanes, order="previous_sequence", commit_each=True)
     run = run_columns(settings_column(settings))
-    return replayer.replay(replayer.stage(statements).withColumns(run), layout)
+    return replayer.replay(statements.withColumns(run), layout)

@@ -76,6 +76,11 @@ def test_the_steps_are_separate_switches(spark, call, tmp_path):
     for steps in ([], ["--replay"]):
         code, outcome = call(*steps, log="day2.csv.gz")
         assert (code, outcome["status"]) == (1, "missing_log")
+    assert outcome["reason"] == "the declared log has no record of day2.csv.gz"
+    # This file is corrupt on purpose.
+    (tmp_path / "day2.csv.gz").write_text("no gzip")
+    _, outcome = call("--declare-log", "--replay", log="day2.csv.gz")
+    assert outcome["reason"].startswith("day2.csv.gz cannot be read: ")
     assert results.read().count() == 2
 
 

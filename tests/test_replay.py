@@ -9,13 +9,15 @@ from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
+from rehearsal.operators.failures import classified_failures
 from rehearsal.plans import replays, replays_sql, streams, workloads, workloads_sql
 from rehearsal.plans.defaults import open_replayer
 from rehearsal.replay import staged
 from rehearsal.replay.execution import Lanes
 from rehearsal.replay.runs import Replayer
-from rehearsal.replay.targets import Settings
+from rehearsal.replay.targets import ServerTarget, Settings, SQLiteTarget, TargetPerConfig
 from rehearsal.session import using_settings
 from rehearsal.sources.tables import read_table
 from rehearsal.sources.workloads import read_workload
@@ -31,23 +33,33 @@ from tests.support import (
 )
 
 
-def noting_target(folder):
-    """A target that accepts everything, and writes down what each connection was sent."""
+def noting_target(folder, known=(), fatal=None):
+    """A target that writes down what each connection was sent, and breaks at a ``fatal`` text."""
 
     class Connection(list):
+        def __init__(self, settings):
+            self.settings = settings
+
         def run(self, statement):
+            if statement == fatal:
+                raise OSError("the target is gone")
             self.append(statement)
 
         def commit(self):
             pass
 
         def close(self):
-            Path(folder, f"{uuid.uuid4()}.sent").write_text(json.dumps(self))
+            name, task = uuid.uuid4(), TaskContext.get().taskAttemptId()
+            Path(folder).mkdir(exist_ok=True)
+            Path(folder, f"{name}.sent").write_text(json.dumps(self))
+            Path(folder, f"{name}.seen").write_text(json.dumps([task, vars(self.settings), self]))
 
     class Target:
+        known_settings = known
+
         @contextmanager
         def open(self, database):
-            yield lambda settings: Connection()
+            yield Connection
 
     return Target()
 
@@ -83,7 +95,7 @@ def test_a_run_stores_answers_and_writes_its_reports(spark, tmp_path):
         "SELEC 1": ("False", 'near "SELEC": syntax error'),
         "SLECT 1": ("False", 'near "SLECT": syntax error'),
     }
-    replayer = Replayer(spark, str(tmp_path), catalog=catalog)
+    replayer = Replayer(spark, str(tmp_path), SQLiteTarget(), catalog)
     results = replay_sessions(spark, replayer, answers, explain=False)
     found = tuples(results, "sequence", "statement", "success", "output")
     assert [(row[1], row[2:]) for row in found] == list(answers.items())
@@ -92,7 +104,7 @@ def test_a_run_stores_answers_and_writes_its_reports(spark, tmp_path):
     assert errors.read_text() == "near : syntax error,2\nno such table: ledger,1\n"
     (record,) = run_records(tmp_path)
     assert (record["executed"], record["succeeded"], record["failed"]) == (6, 3, 3)
-    assert record["settings"]["timeout_ms"] == 15_000
+    assert record["settings"] == {"timeout_ms": 15_000} and record["peak_lanes"] == 1
     assert record["run_timestamp"] < record["finished_at"]
 
 
@@ -100,6 +112,7 @@ def test_a_run_without_statements_still_gets_its_record(spark, tmp_path):
     assert replay_sessions(spark, Replayer(spark, str(tmp_path)), ["COMMIT"]).count() == 0
     (record,) = run_records(tmp_path)
     assert (record["executed"], record["succeeded"], record["failed"]) == (0, 0, 0)
+    assert [file.read_text() for file in tmp_path.glob("reports/errors/*/*.csv")] == [""]
 
 
 def test_lanes_keep_order_across_batches_and_nothing_is_sent_twice(spark, tmp_path):
@@ -189,7 +202,7 @@ def test_a_run_may_reset_the_result_table_first(spark, small_dir, tmp_path):
 
 def test_grouped_lanes_send_the_same_statements_but_find_handed_tables(spark, medium_dir):
     def missed_tables(results):
-        return results.where("output LIKE 'no such table: work%'").count()
+        return results.where("output LIKE '%Table with name work%does not exist%'").count()
 
     def longest_lane(results):
         return max(Counter(tuples(results, "lane")).values())
@@ -231,10 +244,71 @@ def test_each_stopped_run_is_replayed_under_its_own_settings(spark, small_dir):
 
 def test_the_ranked_errors_add_up_to_the_runs_failures(spark, small_dir, tmp_path):
     errors = replays.replay_and_rank_errors(spark, small_dir, str(tmp_path))
-    ranked = tuples(errors, "position", "failures")
+    ranked = tuples(errors, "position", "stand_in_only", "failures", "failure_class")
     (record,) = run_records(tmp_path)
-    assert sum(failures for _, failures in ranked) == record["failed"] > 0
-    assert all(a[1] >= b[1] for a, b in pairwise(ranked))
+    assert sum(row[2] for row in ranked) == record["failed"] > 0
+    assert all((a[1], -a[2]) <= (b[1], -b[2]) for a, b in pairwise(ranked))
+    assert sum(row[2] for row in ranked if row[3] == "other") < 0.1 * record["failed"]
+
+
+def test_failures_of_the_stand_in_are_told_from_real_ones(spark, tmp_path):
+    expected = {
+        "SELECT * FROM gone": ("missing_table", "gone", False),
+        "SELECT * FROM handed": ("missing_table", "handed", True),
+        "SELECT lost FROM (SELECT 1 AS a)": ("missing_column", "lost", False),
+        "SELEC 1": ("syntax", None, False),
+        "SET work_mem = '1GB'": ("unknown_setting", "work_mem", True),
+        "ROLLBACK": ("no_transaction", None, True),
+    }
+    replayer = Replayer(spark, str(tmp_path))
+    results = replay_sessions(spark, replayer, ["CREATE TABLE handed (a int)"], expected, lanes=2)
+    found = tuples(
+        classified_failures(results), "statement", "failure_class", "object_name", "stand_in_only"
+    )
+    assert {row[0].removeprefix("EXPLAIN "): row[1:] for row in found} == expected
+
+
+def test_a_broken_lane_loses_no_other_wave_and_a_restart_sends_the_rest(spark, tmp_path):
+    def replayer(name, **options):
+        target = noting_target(tmp_path / name, **options)
+        return Replayer(spark, str(tmp_path), target, lanes_per_wave=1)
+
+    sessions = ["a 1", "a 2"], ["b 1", "b 2", "b 3"], ["c 1"]
+    with pytest.raises(Exception, match="the target is gone"):
+        replay_sessions(spark, replayer("first", fatal="b 2"), *sessions, lanes=3)
+    second = replayer("second")
+    assert tuples(second.progress(), "lane", "planned", "done") == [(0, 1, 1), (1, 2, 2), (2, 3, 0)]
+    results = second.resume()
+    assert connections(tmp_path / "second") == [sessions[1]]
+    assert len(set(tuples(results, "sequence"))) == results.count() == 6
+    assert [record["executed"] for record in run_records(tmp_path)] == [6]
+
+
+def test_what_is_stored_is_what_each_lanes_own_task_sent(spark, small_dir, tmp_path):
+    target = noting_target(tmp_path, known=("optimizer_on", "standard_strings_on"))
+    replays.replay_with_own_settings(spark, small_dir, str(tmp_path), target)
+    seen = [json.loads(file.read_text()) for file in tmp_path.glob("*.seen")]
+    received = Counter(
+        (statement, *settings.values())
+        for _, settings, statements in seen
+        for statement in statements
+        if not statement.startswith('CREATE TABLE IF NOT EXISTS "')
+    )
+    results = Replayer(spark, str(tmp_path)).results.store.read("results")
+    assert Counter(tuples(results, "statement", "settings.*")) == received
+    assert {key[1:3] for key in received} == {(True, None), (False, None)}
+    assert len({task for task, _, _ in seen}) == len(seen) > 16
+
+
+def test_configurations_never_share_a_servers_database(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="its own target"):
+        replays.replay_from_configs(spark, awkward_dir, target=ServerTarget())
+    names = [row["config_name"] for row in stored(awkward_dir, "run_configs")]
+    folders = {name: tmp_path / str(number) for number, name in enumerate(names)}
+    target = TargetPerConfig({name: noting_target(folder) for name, folder in folders.items()})
+    for row in dicts(replays.replay_from_configs(spark, awkward_dir, target=target)):
+        sent = [text for each in connections(folders[row["config_name"]]) for text in each]
+        assert sum('IF NOT EXISTS "' not in text for text in sent) == (row["executed"] or 0)
 
 
 def test_planned_configurations_replay_their_own_file_or_are_refused(spark, awkward_dir, tmp_path):
