@@ -11,8 +11,8 @@ from rehearsal.operators.commands import describe_commands
 from rehearsal.operators.outcomes import is_success
 from rehearsal.plans.defaults import (
     DATABASE,
-    DISTINCT_LANES,
     TARGET,
+    lanes_for_cluster,
     open_replayer,
     read_exclusions,
 )
@@ -115,12 +115,12 @@ def stream_replay_new_statements(
     data_dir: str,
     output: str | None = None,
     database: str = DATABASE,
-    lanes: int = DISTINCT_LANES,
+    lanes: int | None = None,
     target: Target = TARGET,
 ) -> DataFrame:
     """Replay each distinct statement when it is first seen."""
     replayer = open_replayer(spark, data_dir, output, target)
-    exclusions = read_exclusions(spark, data_dir)
+    exclusions, lanes = read_exclusions(spark, data_dir), lanes or lanes_for_cluster(spark)
     backfill(
         _log(spark, data_dir, *_STATEMENT_FIELDS),
         _log_arrival(),

@@ -3,14 +3,41 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rehearsal.sources.folders import Folder
+from rehearsal.sources.folders import Folder, materialize, scratch_scope
 from rehearsal.streaming.batches import catch_up
 
 
+def _prepare(rows: DataFrame, arrival: Column, shipments: int, folder: str) -> None:
+    """Cut ``rows`` into shipments, and put them into ``waiting`` as the next load, all at once."""
+    orders = [each.cast("decimal(20,0)") for each in (arrival, F.xxhash64(*rows.columns))]
+    bounds = rows.agg(*[F.array(F.min(each), F.max(each)) for each in orders]).first()
+    shipment = F.lit(0)
+    # Rows that all arrive together are cut by their hash instead.
+    for order, (first, last) in zip(orders, bounds):
+        if first != last:
+            shipment = F.zeroifnull(F.floor((order - first) * shipments / (last - first + 1)))
+            break
+    spark, draft = rows.sparkSession, f"{folder}/drafts/{uuid.uuid4().hex}"
+    rows.withColumn("shipment", shipment).write.partitionBy("shipment").parquet(draft)
+    waiting = Folder(spark, f"{folder}/waiting")
+    waiting.create()
+    Folder(spark, draft).move_to(f"{folder}/waiting/{len(waiting.names()):09d}")
+
+
+def _ship(spark: SparkSession, folder: str, writer: DataStreamWriter) -> None:
+    """Move each waiting shipment into the inbox, and run the job on it."""
+    for load in Folder(spark, f"{folder}/waiting").names():
+        path = f"{folder}/waiting/{load}"
+        names = [name for name in Folder(spark, path).names() if name.startswith("shipment=")]
+        for number in sorted(int(name.partition("=")[2]) for name in names):
+            Folder(spark, f"{path}/shipment={number}").move_to(f"{folder}/inbox/{load}-{number}")
+            catch_up(writer)
+
+
 def backfill(
     rows: DataFrame,
     arrival: Column,
@@ -22,19 +49,20 @@ def backfill(
 
     Its range is cut into equal ``shipments``. The job is stopped after each and restarted from its
     checkpoint for the next, just as a scheduler would run it.
-    """
-    spark, load = rows.sparkSession, uuid.uuid4().hex
-    waiting, inbox = f"{folder}/waiting/{load}", f"{folder}/inbox"
-    arrival = arrival.cast("decimal(20,0)")
-    first, last = [value or 0 for value in rows.agg(F.min(arrival), F.max(arrival)).first()]
-    shipment = F.coalesce(F.floor((arrival - first) * shipments / (last - first + 1)), F.lit(0))
-    rows.withColumn("shipment", shipment).write.partitionBy("shipment").parquet(waiting)
-    names = Folder(spark, waiting).names()
-    numbers = sorted(int(name.partition("=")[2]) for name in names if name.startswith("shipment="))
 
+    A later call on the same folder first finishes whatever was stopped. It then feeds only the
+    rows that the inbox lacks, so each row counts once however often the work is started.
+    """
+    spark, inbox = rows.sparkSession, f"{folder}/inbox"
     Folder(spark, inbox).create()
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-    writer = job(reader.parquet(inbox))
-    for number in numbers:
-        Folder(spark, f"{waiting}/shipment={number}").move_to(f"{inbox}/{load}-{number}")
-        catch_up(writer)
+    writer = job(spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
+    with scratch_scope():
+        if Folder(spark, f"{folder}/waiting").names():
+            catch_up(writer)
+            _ship(spark, folder, writer)
+            shipped = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+            rows = materialize(rows.exceptAll(shipped))
+            if rows.isEmpty():
+                return
+        _prepare(rows, arrival, shipments, folder)
+    _ship(spark, folder, writer)

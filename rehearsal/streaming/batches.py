@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rehearsal.sources.folders import scratch_scope
 from rehearsal.sources.table_store import TableStore
 
 
@@ -20,7 +21,8 @@ def once_per_batch(
     def unless_stored(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if not store.has_commit(label):
-            handle(batch, label)
+            with scratch_scope():
+                handle(batch, label)
 
     writer = stream.writeStream.foreachBatch(unless_stored)
     return writer.option("checkpointLocation", f"{store.path}/_checkpoint")

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from rehearsal.operators.exclusion import ExclusionList
 from rehearsal.operators.extraction import STATEMENT, distinct_statements, lanes_by_hash
 from rehearsal.operators.filters import replayable
-from rehearsal.operators.relational import null_safe_join
+from rehearsal.operators.relational import narrowed_to, null_safe_join
 from rehearsal.operators.rewriting import rewrite
 from rehearsal.replay.execution import Lanes
 from rehearsal.replay.runs import Replayer, run_columns, settings_column
 from rehearsal.replay.targets import Settings
+from rehearsal.sources.folders import materialize
 from rehearsal.streaming.batches import once_per_batch
 
 
@@ -29,16 +30,19 @@ def replay_new_statements(
 ) -> DataStreamWriter:
     """A stream writer that replays each batch's distinct statements that have no outcome yet.
 
-    Every batch is a run of its own in the result table.
+    Every batch is a run of its own in the result table. A batch that was stopped is offered again,
+    and then sends only what it had not stored.
     """
 
     def replay_batch(records: DataFrame, label: str) -> None:
-        tried = stored_outcomes(replayer).select(*STATEMENT)
-        seen = distinct_statements(records, exclusions)
+        seen = materialize(distinct_statements(records, exclusions))
+        tried = narrowed_to(stored_outcomes(replayer).select(*STATEMENT), seen, STATEMENT)
         new = lanes_by_hash(null_safe_join(seen, tried, STATEMENT, "left_anti"), lanes)
         run = run_columns(settings_column(settings))
-        statements = rewrite(replayer.stage(new)).withColumns(run)
+        statements = rewrite(new).withColumns(run)
         layout = Lanes(lanes, order="sql", commit_each=True)
-        replayer.replay(statements.drop("event_detail"), layout, label)
+        replayer.replay(statements.drop("event_detail"), layout)
+        with replayer.results.store.commit(label):
+            pass
 
     return once_per_batch(replayable(log, database), replayer.results.store, replay_batch)

@@ -111,7 +111,42 @@ def test_a_statement_is_replayed_only_when_first_seen(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("job", [streams.stream_log_volume, streams.stream_error_summary])
-def test_history_arrives_in_more_than_one_batch(spark, small_dir, tmp_path, job):
+def _stop_after_a_batch(writer):
+    catch_up(writer)
+    raise KeyboardInterrupt
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "log_ingest_incremental",
+        "stream_distinct_workload",
+        "stream_command_assembly",
+        "stream_error_summary",
+        "stream_log_volume",
+        "stream_activity_bursts",
+        "stream_replay_new_statements",
+    ],
+)
+def test_a_stopped_job_started_twice_more_equals_a_clean_run(spark, small_dir, tmp_path, name):
+    job, store = getattr(streams, name), TableStore(spark, str(tmp_path))
+    with pytest.raises(KeyboardInterrupt), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("rehearsal.streaming.backfill.catch_up", _stop_after_a_batch)
+        job(spark, small_dir, str(tmp_path))
     job(spark, small_dir, str(tmp_path))
-    assert TableStore(spark, str(tmp_path)).has_commit("batch-1")
+    third = job(spark, small_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("inbox/*"))) == 2
+    if sql := getattr(streams_sql, name.upper(), None):
+        assert assert_matches_sql(third, small_dir, sql) > 0
+    else:
+        assert tuples(third) == tuples(job(spark, small_dir))
+    if name == "log_ingest_incremental":
+        assert store.read("files").count() == read_table(spark, small_dir, "log_deliveries").count()
+
+
+def test_a_log_of_one_hour_arrives_in_two_batches(spark, tmp_path):
+    log = frame(spark, "server_log", [record("q", number) for number in range(50)])
+    log.write.parquet(f"{tmp_path}/server_log.parquet")
+    volume = streams.stream_log_volume(spark, str(tmp_path), f"{tmp_path}/volume")
+    assert tuples(volume, "records") == [(50,)]
+    assert TableStore(spark, f"{tmp_path}/volume").has_commit("batch-1")
