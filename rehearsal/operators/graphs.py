@@ -74,6 +74,10 @@ def connected_components(edges: DataFrame, chunk: int = _NODES_PER_CHUNK) -> Dat
     shorten = partial(_shorten_links, chunk=chunk)
     while True:
         links = materialize(links.distinct().mapInArrow(shorten, "node string, parent string"))
+        if 2 * links.count() < chunk:
+            # What is left fits into one chunk, which settles it.
+            stars = materialize(links.coalesce(1).mapInArrow(shorten, links.schema))
+            return stars.withColumnRenamed("parent", "component")
         if _are_stars(links):
             return links.distinct().withColumnRenamed("parent", "component")
         links = _large_then_small_star(links)
