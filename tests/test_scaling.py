@@ -197,7 +197,7 @@ def test_a_huge_family_of_errors_is_not_compared_pair_by_pair(spark):
 
 
 def test_a_lane_whose_task_is_lost_is_stored_once(spark, tmp_path):
-    class LostOnFirstAttempt:
+    class LostOnFirstAttempt(SQLiteTarget):
         @contextmanager
         def open(self, database):
             with SQLiteTarget().open(database) as connect:
