@@ -109,4 +109,5 @@ class OutcomeRegistry:
             "run_timestamp timestamp_ntz, success string, output string, query_length int, "
             "seen_in array<timestamp_ntz>"
         )
-        return stored.withColumn("runs", F.array_size("seen_in").cast("bigint")).drop("seen_in")
+        runs = F.array_size("seen_in").cast("bigint")
+        return stored.withColumn("runs", runs).drop("seen_in", "query_length")
