@@ -17,6 +17,7 @@ from rehearsal.sources.folders import count_input_files
 
 # Work on text takes some twenty times its size in memory.
 SLICE_BYTES = 2 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "5m"
 _SMALL_BYTES_PER_CORE = 16 << 20
 
 
@@ -40,6 +41,16 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size for good, unless its owner has chosen one.
+
+    Spark's default is 64 MB, which the JVM and every Python worker each hold more than once,
+    outside the heap. The setting is read only when a query runs, so it cannot be set for a block.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small to give each core a split. A large one is not moved."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -71,6 +82,7 @@ def over_texts(compute: Callable[[pa.Array], Sequence], returns: str) -> Column:
 
     Select it as it is. It is then computed once, whatever filters use it afterwards.
     """
+    use_small_batches(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def by_slices(texts: pa.Array) -> pa.Array:

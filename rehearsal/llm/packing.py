@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rehearsal.llm.batches import slices, whole_text
+from rehearsal.llm.batches import slices, use_small_batches, whole_text
 from rehearsal.llm.tokenization import Encoder
 from rehearsal.llm.words import offsets_of
 from rehearsal.session import task_count
@@ -80,6 +80,7 @@ def _pack_groups(
             }
         )
         next_sequence += int(sequence.max()) + 1
+    pa.default_memory_pool().release_unused()
 
 
 def pack_documents(
@@ -104,6 +105,7 @@ def pack_documents(
     A null or empty text is ``end_id`` alone. Repeated rows and rows without an id are packed like
     any other. No documents give no pieces. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     groups = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes
     tasks = max(1, min(groups, task_count(docs.sparkSession)), groups // _GROUPS_PER_TASK)

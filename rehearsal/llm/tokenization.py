@@ -20,7 +20,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _IDS = pa.large_list(pa.uint32())
 # A Python worker remembers the ids of this many words of at most this many characters.
-_KNOWN_WORDS, _KNOWN_WORD_CHARS = 600_000, 32
+_KNOWN_WORDS, _KNOWN_WORD_CHARS = 340_000, 32
 _WORDS_PER_RUN = 64
 
 
