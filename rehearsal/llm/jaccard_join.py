@@ -30,12 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rehearsal.functions.expressions import nulls_last, quotient
-from rehearsal.llm.batches import (
-    free_name,
-    over_texts,
-    runs_of_equal_keys,
-    with_text_fields,
-)
+from rehearsal.llm.batches import free_name, over_texts, runs_of_equal_keys, with_text_fields
 from rehearsal.llm.words import offsets_of, scramble, shingle_hashes, sorted_set, word_hashes
 from rehearsal.operators.graphs import connected_components, with_component
 from rehearsal.operators.relational import broadcast_if_small, null_safe_join
@@ -104,6 +99,30 @@ def _open_sets(rows: DataFrame, sets: DataFrame, rules: Similarity) -> DataFrame
     return sets.join(unshared, "set_id", "left").where(shared >= F.least(extra + 1, smallest))
 
 
+def _first_pass(docs: DataFrame, rules: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows, their distinct sets, and the first row of each open set. Heads are then freed."""
+    outlines = with_text_fields(
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"),
+        partial(_outline, rules=rules),
+        "digest binary, n_shingles bigint, head array<bigint>",
+    )
+    numbered = {"row": F.monotonically_increasing_id(), "head_size": F.size("head")}
+    keep = partial(materialize, outlast_scope=True)
+    with scratch_scope():
+        rows = materialize(outlines.drop("text").withColumns(numbered))
+        sets = keep(
+            rows.where("n_shingles > 0")
+            .groupBy("digest", "n_shingles", "head_size")
+            .agg(
+                F.min("row").alias("set_id"),
+                F.count("*").alias("copies"),
+                F.min(nulls_last(*_ROW_KEY)).alias("first"),
+            )
+        )
+        firsts = _open_sets(rows, sets, rules).select("set_id", "first.doc_id", "first.text_hash")
+        return keep(rows.select(*_ROW_KEY, "digest", "n_shingles")), sets, keep(firsts)
+
+
 def _take_prefixes(
     batches: Iterator[pa.RecordBatch], rules: Similarity
 ) -> Iterator[pa.RecordBatch]:
@@ -137,9 +156,8 @@ def _take_prefixes(
         )
 
 
-def _with_prefixes(docs: DataFrame, open_sets: DataFrame, rules: Similarity) -> DataFrame:
+def _with_prefixes(docs: DataFrame, wanted: DataFrame, rules: Similarity) -> DataFrame:
     """The sets that still may have a partner, with their shared ``shingles`` and ``prefixes``."""
-    wanted = materialize(open_sets.select(*_ROW_KEY, "set_id"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     texts = null_safe_join(texts, broadcast_if_small(wanted, wanted.count()), _ROW_KEY)
     shingles = over_texts(partial(_shingle_sets, width=rules.width), "array<bigint>")
@@ -270,24 +288,9 @@ def _classify(
     ``n_links`` and ``leader``, the least row key of their component.
     """
     with using_settings(docs.sparkSession, _SETTINGS), scratch_scope():
-        outlines = with_text_fields(
-            docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"),
-            partial(_outline, rules=rules),
-            "digest binary, n_shingles bigint, head array<bigint>",
-        )
-        numbered = {"row": F.monotonically_increasing_id(), "head_size": F.size("head")}
-        rows = materialize(outlines.drop("text").withColumns(numbered))
-        sets = materialize(
-            rows.where("n_shingles > 0")
-            .groupBy("digest", "n_shingles", "head_size")
-            .agg(
-                F.min("row").alias("set_id"),
-                F.count("*").alias("copies"),
-                F.min(nulls_last(*_ROW_KEY)).alias("first"),
-            )
-        )
-        open_sets = _open_sets(rows, sets, rules).select("set_id", "first.*")
-        ordered = materialize(_with_prefixes(docs, open_sets, rules))
+        rows, sets, open_sets = _first_pass(docs, rules)
+        with scratch_scope():
+            ordered = materialize(_with_prefixes(docs, open_sets, rules), outlast_scope=True)
         found = materialize(
             _tiles(ordered, sets, rules).mapInArrow(
                 partial(_join_tiles, rules=rules), "set_id bigint, root bigint, links bigint"
