@@ -1,7 +1,7 @@
 """A quality classifier from few labels by co-training (Blum and Mitchell, 1998).
 
 One logistic model reads what a page says, another what is known about the page. In each exchange,
-either hands the unlabelled documents that it is surest of to the other as further examples. In the
+either hands unlabelled documents that it is sure of to the other as further examples. In the
 end both are calibrated and combined.
 """
 
@@ -9,7 +9,6 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +41,7 @@ _WORD_BYTES = (1, 3, 5, 8, 12, 20)
 _LENGTH_CLASS = np.searchsorted(_WORD_BYTES, np.arange(_WORD_BYTES[-1] + 1), "right")
 _CATEGORY_SLOTS = 32
 _FOLDS = 4
+_LOTS = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -154,21 +154,29 @@ def _fit_view(
     return model, calibration.logits(unseen[is_real, None])
 
 
-def _surest(
+def _pseudo_labels(
     pool: DataFrame, models: dict[str, Logistic], quotas: Sequence[int], confidence: float
 ) -> pa.Table:
-    """For each ``teacher`` view and each ``label``, the documents that it is surest of."""
+    """For each ``teacher`` view and ``label``, about a quota of the documents that it is sure of.
+
+    They are drawn by a hash. Taking the very surest would teach the other view little, and would
+    send each partition's best to one task.
+    """
     least = math.log(confidence / (1 - confidence))
-    picks = [
-        pool.withColumn("margin", model.logit(view) * (2 * label - 1))
-        .orderBy(F.desc("margin"), F.xxhash64(*VIEWS))
-        .limit(quota)
-        .where(F.col("margin") >= least)
-        .select(*VIEWS, F.lit(label).alias("label"), F.lit(view).alias("teacher"))
+    verdicts = [
+        F.struct(F.lit(view).alias("teacher"), model.logit(view).alias("logit"))
         for view, model in models.items()
-        for label, quota in enumerate(quotas)
     ]
-    return reduce(DataFrame.union, picks).toArrow()
+    sure = (
+        pool.select(*VIEWS, F.inline(F.array(*verdicts)))
+        .where(F.abs("logit") >= least)
+        .select(*VIEWS, (F.col("logit") > 0).cast("int").alias("label"), "teacher")
+    )
+    lot, drawn = F.pmod(F.xxhash64(*VIEWS), F.lit(_LOTS)), F.lit(False)
+    for teacher, label, count in sure.groupBy("teacher", "label").count().collect():
+        is_own = (sure.teacher == teacher) & (sure.label == label)
+        drawn |= is_own & (lot < _LOTS * min(quotas[label], count) // count)
+    return sure.where(drawn).toArrow()
 
 
 def co_train(views: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()) -> QualityModel:
@@ -194,7 +202,7 @@ def co_train(views: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining(
         pool = materialize(unlabelled.select(*VIEWS).distinct())
         for exchange in range(1, plan.exchanges + 1):
             quotas = np.ceil(np.bincount(truth, minlength=2) * plan.growth * exchange).astype(int)
-            picks = _surest(pool, models, quotas.tolist(), plan.confidence)
+            picks = _pseudo_labels(pool, models, quotas.tolist(), plan.confidence)
             for view in VIEWS:
                 received[view] = picks.filter(pc.field("teacher") != view).drop_columns("teacher")
             models, unseen = fit()
