@@ -11,6 +11,7 @@ NO_RESULT_SET = "No error"
 _NAME = r'"([^"\n]++)"'
 _MISSING_RELATION = rf"\AERROR:  relation {_NAME} does not exist(?:\n|\z)"
 _MISSING_COLUMN = rf"\AERROR:  column {_NAME}(?: of relation {_NAME})? does not exist(?:\n|\z)"
+_MISSING_FUNCTION = r"\AERROR:  function ([^(\n]++)\([^\n]*\) is not defined(?:\n|\z)"
 
 _DECIMAL = r"[0-9]++(?:\.[0-9]++)?+"
 _INDENT = r"(?: (?! \(cost=))*+"
@@ -52,6 +53,11 @@ def relation_of_missing_column(output: Column) -> Column:
     return _captured(output, _MISSING_COLUMN, 2)
 
 
+def missing_function(output: Column) -> Column:
+    """F in ``function F(...) is not defined``."""
+    return _captured(output, _MISSING_FUNCTION, 1)
+
+
 def planner(output: Column) -> Column:
     """The planner that the last line of a plan names; null if the output is no plan."""
     by_last_line = F.map_from_arrays(

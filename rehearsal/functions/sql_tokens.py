@@ -23,6 +23,12 @@ _COMMON_TOKEN = rf"(?:{WORD}|[,=*+<>()])"
 # Tokens that already stand one space apart need not be taken apart to be joined again.
 _COMMON_TOKENS = rf"{_COMMON_TOKEN}(?: {_COMMON_TOKEN})*+"
 
+# Words of SQL that may stand before a parenthesis without being a function.
+_NOT_FUNCTIONS = """
+    all and any as between by distinct else except exists from having in intersect join not on or
+    over select then union using values when where
+""".split()
+
 
 def disarm_openers(sql: Column) -> Column:
     """Put white space into each ``/*`` that nothing closes, or each would cost a scan to the end.
@@ -96,6 +102,13 @@ def leading_word(sql: Column, *after: str) -> Column:
     return lowered_match(sql, f"{_START}{opening}({WORD})")
 
 
+def created_table(sql: Column) -> Column:
+    """The table, temporary or not, that the statement creates; else null."""
+    return F.coalesce(
+        leading_word(sql, "create", "table"), leading_word(sql, "create", "temp|temporary", "table")
+    )
+
+
 def statement_kind(sql: Column) -> Column:
     """The first token other than ``(``, if it is a word."""
     return lowered_match(sql, rf"{_START}(?:\({GAP})*+({WORD})")
@@ -129,3 +142,9 @@ def named_tables(sql: Column) -> Column:
         )
 
     return let(skeleton(sql), find)
+
+
+def called_functions(sql: Column) -> Column:
+    """The distinct words before a ``(``, but for keywords and names that get a list of columns."""
+    call = rf"(?<! into| table| with| as) ({WORD})(?= \()"
+    return F.array_except(all_matches(skeleton(sql), call, 1), F.lit(_NOT_FUNCTIONS))

@@ -175,19 +175,15 @@ def _column_uses(shapes: DataFrame) -> DataFrame:
     )
 
 
-def column_impact(commands: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per statement and column that the target lacks, with its record at the source.
+def missing_columns(statements: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each row once for every ``column_name`` that its ``sql`` uses and its database lacks.
 
-    ``table_name`` is null if the column is unqualified and ``tables`` lists several candidates. A
-    statement whose ``source_failed`` equals its ``commands`` was already broken at the source.
+    ``table_name`` is null if the column is unqualified and ``tables`` lists several candidates.
     Names are resolved once per template, not once per statement.
     """
-    statements = materialize(
-        commands.where(F.isnotnull("database_name"))
-        .groupBy("database_name", "sql")
-        .agg(F.count("*").alias("commands"), F.count_if("failed").alias("source_failed"))
-        .withColumn("skeleton", let(tokens(F.col("sql")), _skeleton))
-    )
+    given = statements.columns
+    skeleton = let(tokens(F.col("sql")), _skeleton)
+    statements = materialize(statements.withColumn("skeleton", skeleton))
     shape, table = ["database_name", "skeleton"], ["database_name", "table_name"]
     columns_by_table = (
         catalog.withColumn("table_name", F.lower("table_name"))
@@ -204,11 +200,23 @@ def column_impact(commands: DataFrame, catalog: DataFrame) -> DataFrame:
         .where("missing")
     )
     return statements.join(missing, shape).select(
-        "database_name",
-        "sql",
+        *given,
         F.when(F.array_size("tables") == 1, F.col("tables")[0]).alias("table_name"),
         "column_name",
         F.array_join("tables", ", ").alias("tables"),
-        "commands",
-        "source_failed",
+    )
+
+
+def column_impact(commands: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per statement and column that the target lacks, with its record at the source.
+
+    A statement whose ``source_failed`` equals its ``commands`` was already broken at the source.
+    """
+    statements = (
+        commands.where(F.isnotnull("database_name"))
+        .groupBy("database_name", "sql")
+        .agg(F.count("*").alias("commands"), F.count_if("failed").alias("source_failed"))
+    )
+    return missing_columns(statements, catalog).select(
+        "database_name", "sql", "table_name", "column_name", "tables", "commands", "source_failed"
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rehearsal.operators import columns, lineage
+from rehearsal.operators import columns, lineage, readiness
 from rehearsal.plans.defaults import read_commands
 from rehearsal.sources.tables import read_table
 
@@ -19,6 +19,19 @@ def column_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.column_impact(read_commands(spark, data_dir), catalog)
 
 
+def function_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The functions that the workload calls, and whether earlier replays found them working."""
+    results = read_table(spark, data_dir, "replay_results")
+    return readiness.function_usage(read_commands(spark, data_dir), results)
+
+
+def target_fix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the target lacks, ranked, and how much of the workload each further fix frees."""
+    catalog = read_table(spark, data_dir, "target_catalog")
+    results = read_table(spark, data_dir, "replay_results")
+    return readiness.fix_plan(read_commands(spark, data_dir), catalog, results)
+
+
 def session_dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of sessions that hand tables to each other."""
     return lineage.dependency_groups(read_commands(spark, data_dir))

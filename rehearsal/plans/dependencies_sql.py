@@ -44,6 +44,36 @@ FROM (SELECT database_name, table_name, count(*) FILTER (NOT writes) AS readers,
       FROM accesses GROUP BY ALL) t
 """
 
+_CALLS = f"""list_distinct(list_filter(tokens, lambda word, i:
+    {is_word("word")} AND tokens[i + 1] = '('
+    AND (i = 1 OR tokens[i - 1] NOT IN ('into', 'table', 'with', 'as'))
+    AND word NOT IN ('all', 'and', 'any', 'as', 'between', 'by', 'distinct', 'else', 'except',
+                     'exists', 'from', 'having', 'in', 'intersect', 'join', 'not', 'on', 'or',
+                     'over', 'select', 'then', 'union', 'using', 'values', 'when', 'where')))"""
+
+FUNCTION_USAGE = rf"""
+WITH calls AS (
+    SELECT database_name, user_name, unnest({_CALLS}) AS function_name
+    FROM {TOKENIZED_COMMANDS} WHERE NOT failed),
+evidence AS (
+    SELECT database_name, unnest({_CALLS}) AS function_name, sequence, 'works' AS verdict
+    FROM {tokenized("replay_results", "statement")} WHERE success = 'True'
+    UNION ALL
+    SELECT database_name,
+           regexp_extract(split_part(output, chr(10), 1),
+                          '^ERROR:  function ([^(]+)\(.*\) is not defined$', 1),
+           sequence, 'missing'
+    FROM replay_results WHERE success = 'False'),
+latest AS (
+    SELECT * FROM evidence
+    QUALIFY sequence = max(sequence) OVER (PARTITION BY database_name, function_name))
+SELECT c.database_name, c.function_name, count(*) AS commands, count(DISTINCT user_name) AS users,
+       coalesce(verdict, 'untested') AS verdict, sequence AS evidence_sequence
+FROM calls c LEFT JOIN latest e
+  ON c.database_name IS NOT DISTINCT FROM e.database_name AND c.function_name = e.function_name
+GROUP BY ALL
+"""
+
 SESSION_DEPENDENCY_GROUPS = f"""
 WITH RECURSIVE {_ACCESSES},
 touches AS (
