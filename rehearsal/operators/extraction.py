@@ -53,14 +53,16 @@ def propagate_parameters(records: DataFrame) -> DataFrame:
     return with_group_aggregates(records, COMMAND, {"event_detail": _greatest_parameters()})
 
 
-def first_records(records: DataFrame, strict: bool = False, by: Sequence[str] = ()) -> DataFrame:
-    """Each command's earliest records, with the command's parameters.
+def first_records(
+    records: DataFrame, strict: bool = False, by: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    """Each command's earliest records, with its parameters and their own columns ``carry``.
 
     Records tied for earliest all stay, unless ``strict`` asks for exactly one. Records that lack
     ids all fall into one command, so both forms allow for a huge one.
     """
     command = [*by, *COMMAND]
-    kept = [name for name in _FIRST_RECORD if name not in by]
+    kept = [name for name in (*_FIRST_RECORD, *carry) if name not in by]
     if strict:
         first = F.min(nulls_last(*kept)).alias("first")
         parameters = _greatest_parameters().alias("event_detail")
@@ -73,10 +75,14 @@ def first_records(records: DataFrame, strict: bool = False, by: Sequence[str] =
 
 
 def session_statements(
-    records: DataFrame, exclusions: ExclusionList, strict: bool = False, by: Sequence[str] = ()
+    records: DataFrame,
+    exclusions: ExclusionList,
+    strict: bool = False,
+    by: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of a session workload, before lanes and order."""
-    commands = exclusions.remove(first_records(records, strict, by), "debug_query_string")
+    commands = exclusions.remove(first_records(records, strict, by, carry), "debug_query_string")
     return (
         decode_ids(commands)
         .withColumnRenamed("debug_query_string", "sql")

@@ -46,8 +46,8 @@ def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_replayer(
-    spark: SparkSession, data_dir: str, output: str | None, target: Target = TARGET
+    spark: SparkSession, data_dir: str, output: str | None, target: Target = TARGET, **options
 ) -> Replayer:
-    """A replayer whose target gets the catalog's tables, empty."""
+    """A replayer whose target gets the catalog's tables, empty. ``options`` are the replayer's."""
     catalog = read_table(spark, data_dir, "target_catalog")
-    return Replayer(spark, output or new_folder(spark, "replay"), target, catalog)
+    return Replayer(spark, output or new_folder(spark, "replay"), target, catalog, **options)

@@ -1,6 +1,8 @@
 """Jobs that send statements to a target. Each returns stored rows, so reading sends nothing."""
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Collection, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,14 @@ from rehearsal.plans.defaults import (
     open_replayer,
     read_entries,
     read_exclusions,
+    read_replayable,
 )
 from rehearsal.replay import staged
 from rehearsal.replay.configured import Steps, carry_out
 from rehearsal.replay.execution import Lanes
+from rehearsal.replay.monitor import LaneState
+from rehearsal.replay.runs import LanesLost
+from rehearsal.replay.shipped import replay_deliveries
 from rehearsal.replay.targets import Settings, Target
 from rehearsal.sources.folders import new_folder
 from rehearsal.sources.tables import read_table, table_path
@@ -158,6 +164,55 @@ def replay_from_configs(
     return carry_out(planned, steps, replayer.folder, replayer).drop("faults", "reason")
 
 
+def replay_shipped_logs(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    lanes: int = SESSION_LANES,
+    target: Target = TARGET,
+    configured: Collection[str] | None = None,
+) -> DataFrame:
+    """Replay every database straight from the shipped log files, and account for each file."""
+    replayer = open_replayer(spark, data_dir, output, target)
+    deliveries = read_table(spark, data_dir, "log_deliveries")
+    exclusions = read_exclusions(spark, data_dir)
+    files = replay_deliveries(replayer, deliveries, exclusions, lanes, configured=configured)
+    return files.drop("refusal")
+
+
+def _die_halfway(state: LaneState, lane: int) -> None:
+    if state.lane == lane and state.done == state.planned // 2:
+        raise RuntimeError("this worker was stopped for a drill")
+
+
+def replay_monitored_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    database: str = DATABASE,
+    lanes: int = SESSION_LANES,
+    target: Target = TARGET,
+) -> DataFrame:
+    """A drill for a dead worker: lose a session run's first lane halfway, then finish the run.
+
+    Returns the progress that the lanes reported in both attempts. Each lane is stored as it ends,
+    and the second attempt knows only what the first left in storage.
+    """
+    output = output or new_folder(spark, "replay")
+    start = partial(open_replayer, spark, data_dir, output, target, lanes_per_wave=1)
+    records = read_replayable(spark, data_dir, database)
+    exclusions = read_exclusions(spark, data_dir)
+    workload = start().stage(extraction.session_workload(records, exclusions, lanes))
+    doomed = start(guard=partial(_die_halfway, lane=workload.agg(F.min("lane")).first()[0]))
+    try:
+        doomed.run_workload(workload, Lanes(lanes), database_name=database, mode="session")
+    except LanesLost as error:
+        logging.getLogger(__name__).warning("attempt 1 lost %s", "; ".join(error.lanes))
+        start().resume()
+    reports = start().lane_reports()
+    return reports.select("attempt", "lane", "done", "planned", "fraction", "failed", "reported_at")
+
+
 def replay_staged_workload(
     spark: SparkSession, data_dir: str, output: str | None = None, target: Target = TARGET
 ) -> DataFrame:

@@ -1,14 +1,17 @@
 """Jobs that load, export and maintain the result table and the registries."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rehearsal.functions.times import run_label
 from rehearsal.operators.registries import OutcomeRegistry, StatementRegistry
+from rehearsal.replay.closeout import close_out
 from rehearsal.schemas import RESULT_FIELDS
 from rehearsal.sources import spool
-from rehearsal.sources.folders import new_folder
+from rehearsal.sources.folders import materialize, new_folder, scratch_scope
 from rehearsal.sources.results import ResultTable
 from rehearsal.sources.table_store import TableStore
 from rehearsal.sources.tables import read_table
@@ -94,6 +97,36 @@ def result_table_reset_append(
     return stored.select("source_sequence", "sequence", "run_timestamp", "statement", "success")
 
 
+def result_concurrent_append(
+    spark: SparkSession, data_dir: str, output: str | None = None, writers: int = 8
+) -> DataFrame:
+    """Append each run to an empty table from a writer of its own, several at the same time."""
+    table = _result_table(spark, output)
+    table.reset()
+    results = read_table(spark, data_dir, "replay_results")
+    renamed = results.withColumnRenamed("sequence", "source_sequence")
+
+    def append(run_id: str) -> None:
+        with scratch_scope():
+            own_rows = runs.where(F.col("run_id") == run_id)
+            ResultTable(spark, table.store.path).append(own_rows, ["source_sequence"])
+
+    with scratch_scope(), ThreadPoolExecutor(writers) as threads:
+        labelled = renamed.withColumn("run_id", run_label(F.col("run_timestamp")))
+        runs = materialize(labelled, partition_by="run_id")
+        list(threads.map(append, [run_id for (run_id,) in runs[["run_id"]].distinct().collect()]))
+    stored = table.read("source_sequence bigint")
+    return stored.select("source_sequence", "sequence", *RESULT_FIELDS)
+
+
+def run_closeout_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Close out every run, finished or stopped: its settings, counts, rejects and error summary."""
+    results = read_table(spark, data_dir, "replay_results")
+    records = read_table(spark, data_dir, "result_spool")
+    configs = read_table(spark, data_dir, "run_configs")
+    return close_out(results, records, configs, output or new_folder(spark, "closeout"))
+
+
 def statement_registry_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the jobs in ``stored_tables`` return, in DuckDB's SQL."""
 
-from rehearsal.plans.common_sql import PARAMETER_DETAIL, integer, replayable
+from rehearsal.plans.common_sql import PARAMETER_DETAIL, integer, replayable, signature
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^"~]*)'
 
@@ -75,6 +75,37 @@ SELECT run_timestamp, min(sequence) AS first_sequence, max(sequence) AS last_seq
 FROM ({RESULT_TABLE_RESET_APPEND}) GROUP BY ALL
 """
 
+RUN_CLOSEOUT_REPORT = f"""
+WITH records AS (
+    SELECT s.run_timestamp, success, output, timestamp_end, reason
+    FROM {_PARSED} JOIN result_spool s USING (spool_file, record_no)
+    UNION ALL
+    SELECT run_timestamp, success, output, timestamp_end, NULL FROM replay_results),
+counts AS (
+    SELECT run_timestamp, count(*) - count(reason) AS executed, count(reason) AS rejected,
+           count(*) FILTER (reason IS NULL AND success = 'True') AS succeeded,
+           max(timestamp_end) FILTER (reason IS NULL) AS ended_at
+    FROM records GROUP BY ALL),
+summaries AS (
+    SELECT run_timestamp, count(*) AS signatures,
+           first(signature ORDER BY failures DESC, signature) AS top_signature
+    FROM (SELECT run_timestamp, {signature("output")} AS signature, count(*) AS failures
+          FROM records WHERE reason IS NULL AND success = 'False' GROUP BY ALL)
+    GROUP BY ALL),
+configs AS (
+    SELECT * FROM run_configs WHERE run_timestamp IS NOT NULL
+    QUALIFY config_name = min(config_name) OVER (PARTITION BY run_timestamp))
+SELECT r.run_timestamp, config_name, replay_database, log_file_name, optimizer, statement_timeout,
+       standard_conforming_strings, coalesce(n.executed, 0) AS executed,
+       coalesce(n.succeeded, 0) AS succeeded, coalesce(n.executed - n.succeeded, 0) AS failed,
+       coalesce(n.rejected, 0) AS rejected, coalesce(s.signatures, 0) AS signatures,
+       top_signature, ended_at
+FROM (SELECT run_timestamp FROM counts UNION SELECT run_timestamp FROM configs) r
+LEFT JOIN configs c ON c.run_timestamp = r.run_timestamp
+LEFT JOIN counts n ON n.run_timestamp IS NOT DISTINCT FROM r.run_timestamp
+LEFT JOIN summaries s ON s.run_timestamp IS NOT DISTINCT FROM r.run_timestamp
+"""
+
 STATEMENT_REGISTRY_UPSERT = f"""
 SELECT database_name, user_name, sql, min(log_file) AS first_file, max(log_file) AS last_file,
        count(*) AS records, max({PARAMETER_DETAIL}) AS event_detail

@@ -7,18 +7,17 @@ run's lane count and settings. The log is therefore not read again for each furt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rehearsal.functions.times import SECOND_US
 from rehearsal.operators import extraction
 from rehearsal.operators.configs import validate_configs
 from rehearsal.operators.exclusion import ExclusionList
 from rehearsal.operators.filters import replayable
-from rehearsal.operators.outcomes import run_statistics
+from rehearsal.operators.outcomes import COUNTS, run_statistics
 from rehearsal.operators.rewriting import rewrite
 from rehearsal.replay.execution import Lanes
-from rehearsal.replay.runs import Replayer, configured_settings, now, run_columns
+from rehearsal.replay.runs import Replayer, configured_settings, runs_per
 from rehearsal.replay.targets import ServerTarget
 from rehearsal.sources.exclusion_files import PatternTable
 from rehearsal.sources.folders import materialize
@@ -26,7 +25,6 @@ from rehearsal.sources.log_files import DeclaredLog
 
 # The lane count depends on the run, so grouping by it too costs nothing and keeps it at hand.
 _RUN = ("run_id", "lanes")
-_COUNTS = ("executed", "succeeded", "failed")
 
 
 @dataclass(frozen=True)
@@ -47,7 +45,8 @@ def carry_out(configs: DataFrame, steps: Steps, home: str, replayer: Replayer) -
     others. Otherwise it is ``ready``, or after a replay ``done`` with its counts. If all are
     invalid, no step is taken. Runs on one database of a server need a ``TargetPerConfig``.
     """
-    checked = materialize(validate_configs(configs).withColumns(_new_runs()))
+    new_runs = runs_per("config_name", configured_settings())
+    checked = materialize(validate_configs(configs).withColumns(new_runs))
     is_sound = F.array_size("faults") == 0
     if checked.where(is_sound).isEmpty():
         return _outcomes(checked.selectExpr("*", "'invalid' AS status", "string(NULL) AS reason"))
@@ -81,13 +80,6 @@ def carry_out(configs: DataFrame, steps: Steps, home: str, replayer: Replayer) -
     return _outcomes(judged, _replay(replayer, runs, lanes_by_mode, log, exclusions))
 
 
-def _new_runs() -> dict[str, Column]:
-    # Reports tell runs apart by their start, so starts are scattered over the second.
-    offset = F.pmod(F.hash("config_name"), F.lit(SECOND_US)) * F.expr("INTERVAL '0.000001' SECOND")
-    run = run_columns(configured_settings(), now() + offset)
-    return run | {"run_id": F.concat_ws("-", run["run_id"], "config_name")}
-
-
 def _extract(
     log: DataFrame, exclusions: ExclusionList, runs: DataFrame, mode: str, total_lanes: int
 ) -> DataFrame:
@@ -114,15 +106,15 @@ def _replay(
     statements = rewrite(replayer.stage(workload).join(per_run, "run_id"), F.col("explain_on"))
     layout = Lanes(sum(lanes_by_mode.values()), by=["run_id", "config_name"])
     results = replayer.replay(statements.drop("event_detail"), layout)
-    statistics = runs.join(run_statistics(results, ["run_id"]), "run_id", "left").fillna(0, _COUNTS)
+    statistics = runs.join(run_statistics(results, ["run_id"]), "run_id", "left").fillna(0, COUNTS)
     replayer.report(results, statistics)
     return statistics
 
 
 def _outcomes(judged: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     if statistics is None:
-        counted = judged.withColumns(dict.fromkeys(_COUNTS, F.lit(None).cast("bigint")))
+        counted = judged.withColumns(dict.fromkeys(COUNTS, F.lit(None).cast("bigint")))
     else:
-        counted = judged.join(statistics.select("run_id", *_COUNTS), "run_id", "left")
+        counted = judged.join(statistics.select("run_id", *COUNTS), "run_id", "left")
     status = F.when(F.isnotnull("executed"), "done").otherwise(F.col("status")).alias("status")
-    return counted.select("config_name", "mode", status, *_COUNTS, "faults", "reason")
+    return counted.select("config_name", "mode", status, *COUNTS, "faults", "reason")

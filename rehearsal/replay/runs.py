@@ -2,23 +2,25 @@
 
 import json
 import uuid
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import asdict, fields
 from datetime import UTC, datetime
 from functools import reduce
 from itertools import batched
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehearsal.functions.times import run_label
+from rehearsal.functions.times import SECOND_US, run_label
 from rehearsal.operators import extraction, outcomes
 from rehearsal.operators.exclusion import ExclusionList
 from rehearsal.operators.filters import replayable
 from rehearsal.operators.relational import null_safe_join
 from rehearsal.operators.rewriting import rewrite
-from rehearsal.replay.execution import Lanes, applied_settings, execute
+from rehearsal.replay.execution import Lanes, applied_settings, deal_waves, execute, last_serial
+from rehearsal.replay.monitor import Guard, ProgressLog
 from rehearsal.replay.targets import DuckDBTarget, Settings, Target, TargetPerConfig
 from rehearsal.sources.folders import materialize, scratch_scope
 from rehearsal.sources.reports import export_error_summaries, export_run_records
@@ -27,8 +29,16 @@ from rehearsal.sources.workloads import read_workload, stage_workload
 
 MODES = ("session", "distinct")
 
-# By default a wave has this many lanes, or more if there would be more waves than this.
-_LANES_PER_WAVE, _WAVES = 8, 16
+# By default every lane is a wave of its own, unless that would make more waves than this.
+_WAVES = 32
+
+
+class LanesLost(RuntimeError):
+    """An attempt stored all but these ``lanes``. ``Replayer.resume`` sends them again."""
+
+    def __init__(self, lanes: list[str], cause: BaseException):
+        super().__init__(f"the replay is incomplete, it lost {'; '.join(lanes)}\n{cause}")
+        self.lanes = lanes
 
 
 def now() -> Column:
@@ -59,12 +69,29 @@ def run_columns(settings: Column, started: Column | None = None) -> dict[str, Co
     return {"run_id": run_id, "run_timestamp": started, "settings": settings}
 
 
+def runs_per(name: str, settings: Column) -> dict[str, Column]:
+    """``run_columns`` that make a run of its own for each value of the column ``name``."""
+    # Reports tell runs apart by their start, so starts are scattered over the second.
+    offset = F.pmod(F.hash(name), F.lit(SECOND_US)) * F.expr("INTERVAL '0.000001' SECOND")
+    run = run_columns(settings, now() + offset)
+    return run | {"run_id": F.concat_ws("-", run["run_id"], name)}
+
+
+def _queued_runs(queue: DataFrame) -> DataFrame:
+    """One row per run, with its database and its configuration if it has just one."""
+    names = [name for name in ("database_name", "config_name") if name in queue.columns]
+    shared = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in names]
+    return queue.groupBy("run_id", "run_timestamp", "settings").agg(*shared)
+
+
 class Replayer:
     """A target, and the folder that keeps the workloads, results and reports of its runs.
 
     ``catalog`` lists the tables to create in an embedded target; a restored server needs none.
-    Outcomes are stored in waves of ``lanes_per_wave`` lanes of similar length. All waves run side
-    by side, and each is stored as soon as it ends, whatever becomes of the others.
+    Outcomes are stored in waves of ``lanes_per_wave`` lanes of similar length; by default, and up
+    to 32 lanes, that is each lane alone. All waves run side by side, and each is stored as soon as
+    it ends, whatever becomes of the others. Lanes report their progress as they go, and ask the
+    ``guard``, if there is one, before each statement.
     """
 
     def __init__(
@@ -74,6 +101,7 @@ class Replayer:
         target: Target | TargetPerConfig = DuckDBTarget(),
         catalog: DataFrame | None = None,
         lanes_per_wave: int | None = None,
+        guard: Guard | None = None,
     ):
         self.folder = folder
         self.results = ResultTable(spark, f"{folder}/outcomes")
@@ -81,65 +109,97 @@ class Replayer:
         self._spark = spark
         self._catalog = catalog
         self._lanes_per_wave = lanes_per_wave
+        self._guard = guard
 
     def stage(self, workload: DataFrame) -> DataFrame:
         """Keep the workload as this folder's snapshot, and return the snapshot."""
         return stage_workload(workload, f"{self.folder}/staged")
 
-    def replay(self, statements: DataFrame, lanes: Lanes) -> DataFrame:
+    def replay(self, statements: DataFrame, lanes: Lanes, notes: dict | None = None) -> DataFrame:
         """Queue and send rewritten statements that have ``run_columns``, and store the outcomes.
 
-        What is returned is read from the result table, so using it sends nothing again.
+        What is returned is read from the result table, so using it sends nothing again. ``notes``
+        stay with the queue, for the report that ``resume`` writes.
         """
-        queue = statements.withColumn("_layout", F.lit(json.dumps(asdict(lanes))))
-        return self._send(stage_workload(queue, f"{self.folder}/queue"), lanes)
+        plan = {"id": uuid.uuid4().hex, "lanes": asdict(lanes), "notes": notes or {}}
+        queue = statements.withColumn("_plan", F.lit(json.dumps(plan)))
+        return self._send(stage_workload(queue, f"{self.folder}/queue"), plan)
 
     def resume(self) -> DataFrame:
         """Finish and report the replay that was queued last, sending only lanes not yet stored."""
-        queue = read_workload(self._spark, f"{self.folder}/queue")
-        for (layout,) in queue.select("_layout").take(1):
+        queue = self._queue()
+        if plan := self._plan():
             lane = ["run_id", "database_name", "lane"]
-            done = self._stored_for(queue).select(*lane).distinct()
-            self._send(null_safe_join(queue, done, lane, "left_anti"), Lanes(**json.loads(layout)))
-        results = self._stored_for(queue)
-        runs = queue.select("run_id", "run_timestamp", "settings").distinct()
-        self.report(results, runs.join(outcomes.run_statistics(results, ["run_id"]), "run_id"))
+            done = self.stored().select(*lane).distinct()
+            self._send(null_safe_join(queue, done, lane, "left_anti"), plan)
+        results = self.stored()
+        counts = outcomes.run_statistics(results, ["run_id"])
+        self.report(results, _queued_runs(queue).join(counts, "run_id"), plan.get("notes"))
         return results
 
     def progress(self) -> DataFrame:
-        """How far each lane of the replay that was queued last has got, also while it runs."""
-        queue = read_workload(self._spark, f"{self.folder}/queue")
-        return outcomes.lane_progress(queue, self._stored_for(queue))
-
-    def _stored_for(self, queue: DataFrame) -> DataFrame:
-        runs = [run_id for (run_id,) in queue.select("run_id").distinct().collect()]
-        return self.results.read("lane int").where(F.col("run_id").isin(runs))
-
-    def _send(self, queue: DataFrame, lanes: Lanes) -> DataFrame:
-        def send(wave: tuple[str, ...]) -> DataFrame:
-            answered = execute(queue.drop("_layout"), self.target, lanes, self._catalog, wave)
+        """How much of each lane of the replay that was queued last is stored."""
+        return outcomes.lane_progress(self._queue(), self.stored())
+
+    def lane_reports(self) -> DataFrame:
+        """What the lanes of that replay have reported in each ``attempt``, also while they run."""
+        return self._progress_log(self._plan()).read()
+
+    def stored(self, extra_columns: str = "lane int") -> DataFrame:
+        """The stored outcomes of that replay."""
+        runs = [run_id for (run_id,) in self._queue().select("run_id").distinct().collect()]
+        return self.results.read(extra_columns).where(F.col("run_id").isin(runs))
+
+    def queued_notes(self) -> dict | None:
+        """The notes of that replay, or None if no statement is queued."""
+        return self._plan().get("notes")
+
+    def _queue(self) -> DataFrame:
+        return read_workload(self._spark, f"{self.folder}/queue")
+
+    def _plan(self) -> dict:
+        try:
+            first = self._queue().select("_plan").first()
+        except FileNotFoundError:
+            return {}
+        return json.loads(first[0]) if first else {}
+
+    def _progress_log(self, plan: dict) -> ProgressLog:
+        return ProgressLog(self._spark, f"{self.folder}/progress/{plan.get('id', 'none')}")
+
+    def _send(self, queue: DataFrame, plan: dict) -> DataFrame:
+        def send(wave: tuple[str, ...], rows: DataFrame) -> DataFrame:
+            answered = execute(rows, max(1, len(wave)), self.target, lanes, monitor)
             as_text = F.when(F.col("success"), "True").otherwise("False")
-            return materialize(answered.withColumn("success", as_text))
-
-        names = lanes.names(queue)
-        size = self._lanes_per_wave or max(_LANES_PER_WAVE, -(-len(names) // _WAVES))
-        waves = list(batched(names, size)) or [()]
+            answers = materialize(answered.withColumn("success", as_text))
+            return self.results.add(answers, last_serial([sizes[name] for name in wave]))
+
+        lanes = Lanes(**plan["lanes"])
+        sizes = lanes.sizes(queue)
+        monitor = self._progress_log(plan).begin_attempt(sizes, self._guard)
+        width = self._lanes_per_wave or max(1, ceil(len(sizes) / _WAVES))
+        waves = list(batched(sizes, width)) or [()]
         with scratch_scope(), ThreadPoolExecutor(len(waves)) as threads:
-            sent = [threads.submit(copy_context().run, send, wave) for wave in waves]
-            ended = (wave.result() for wave in as_completed(sent) if not wave.exception())
-            stored = [self.results.add(answers) for answers in ended]
-        for wave in sent:
-            wave.result()
-        return reduce(DataFrame.union, stored)
-
-    def report(self, results: DataFrame, statistics: DataFrame) -> None:
+            dealt = deal_waves(queue.drop("_plan"), self.target, lanes, waves, self._catalog)
+            sent = {
+                wave: threads.submit(copy_context().run, send, wave, rows)
+                for wave, rows in zip(waves, dealt)
+            }
+        lost = {name: job.exception() for wave, job in sent.items() for name in wave}
+        if lost := {lanes.describe(name): error for name, error in lost.items() if error}:
+            cause = next(iter(lost.values()))
+            raise LanesLost(sorted(lost), cause) from cause
+        return reduce(DataFrame.union, [job.result() for job in sent.values()])
+
+    def report(self, results: DataFrame, statistics: DataFrame, notes: dict | None = None) -> None:
         """Write each run's record and its ranked error summary.
 
         ``statistics`` has one row per ``run_id``, with its counts and whatever else describes it.
-        The record also tells how many lanes really ran at once.
+        The record also holds the ``notes``, and tells how many lanes really ran at once.
         """
+        described = {name: F.lit(value) for name, value in (notes or {}).items()}
         records = statistics.join(outcomes.peak_lanes(results), "run_id", "left").withColumns(
-            {"settings": applied_settings(self.target), "finished_at": now()}
+            described | {"settings": applied_settings(self.target), "finished_at": now()}
         )
         export_run_records(records, f"{self.folder}/reports/runs")
         summary = outcomes.error_summary(results, ["run_id"])
@@ -185,8 +245,7 @@ class Replayer:
         """Rewrite, replay and report a staged workload as a new run; ``notes`` go on its record."""
         run = run_columns(settings_column(settings))
         statements = rewrite(workload, explain, strict).drop("event_detail")
-        results = self.replay(statements.withColumns(run), lanes)
         described = {**notes, "lanes": lanes.count, "explain_on": explain, "strict": strict}
-        columns = run | {name: F.lit(value) for name, value in described.items()}
-        self.report(results, outcomes.run_statistics(results, run=()).withColumns(columns))
+        results = self.replay(statements.withColumns(run), lanes, described)
+        self.report(results, outcomes.run_statistics(results, run=()).withColumns(run), described)
         return results

@@ -20,7 +20,8 @@ class Folder:
     """A folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,11 +29,17 @@ class Folder:
         """The full address, which means the same on every machine."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
-        """The names directly inside, sorted; none if the folder does not exist."""
+    def names(self, depth: int = 1) -> list[str]:
+        """The relative paths that many levels inside, sorted; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        paths_of = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        paths = self._path
+        for _ in range(depth):
+            paths = paths_of(self._files.listStatus(paths))
+        # One text for all, since every single name would cost several calls to the JVM.
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0") if path)
 
     def size(self) -> int:
         """The bytes of all files inside."""

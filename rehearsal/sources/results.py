@@ -13,6 +13,8 @@ from rehearsal.sources.table_store import RESET, Commit, CommitConflict, TableSt
 from rehearsal.sources.tables import empty_table
 
 _SCHEMA = f"{TABLE_SCHEMAS['replay_results']}, run_id string"
+# The label of a commit that only takes numbers; the last of them follows.
+_TAKEN = "numbers-to-"
 
 
 class ResultTable:
@@ -43,29 +45,37 @@ class ResultTable:
         return self.store.read("results", ", ".join(filter(None, [_SCHEMA, extra_columns])))
 
     def last_sequence(self) -> int:
-        """The greatest stored number, or 0. Only the latest load with any rows is read."""
-        for folder in reversed(self.store.live_folders("results")):
+        """The greatest number given out, or 0. At most the latest load with any rows is read."""
+        labels = self.store.labels().items()
+        since, label = max((c for c in labels if c[1].startswith(_TAKEN)), default=("", "0"))
+        for folder in reversed(self.store.folders_after("results", since)):
             last = self.store.read("results", _SCHEMA, [folder]).agg(F.max("sequence")).first()[0]
             if last is not None:
                 return last
-        return 0
+        return int(label.removeprefix(_TAKEN))
 
     def append(self, rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
         """Add rows, numbered consecutively in ``order``; return them as stored."""
-        return self.add(with_serial(rows, order))
+        numbered = with_serial(rows, order)
+        return self.add(numbered, numbered.count())
 
-    def add(self, rows: DataFrame) -> DataFrame:
-        """``write`` in a commit of its own. If another job gets in first, number after its rows."""
+    def add(self, rows: DataFrame, last_serial: int) -> DataFrame:
+        """Add rows whose ``serial`` is unique, from 1 to ``last_serial``, beside other writers.
+
+        A commit without data first takes a stretch of numbers. Writers compete only for that, so
+        the rows are written once however many overlap. One that dies leaves a gap and no row.
+        """
         while True:
-            with suppress(CommitConflict), self.store.commit() as commit:
-                return self.write(commit, rows)
+            with suppress(CommitConflict):
+                with self.store.commit() as taking:
+                    last = self.last_sequence()
+                    taking.label = f"{_TAKEN}{last + last_serial}"
+                with self.store.sequel(taking) as commit:
+                    return _write_after(last, commit, rows)
 
     def write(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Add rows as part of a commit. Their ``serial`` is positive and unique among them."""
-        sequence = (F.col("serial") + self.last_sequence()).alias("sequence")
-        others = [name for name in rows.columns if name not in {"serial", *RESULT_FIELDS}]
-        numbered = rows.select(sequence, *RESULT_FIELDS, *others)
-        return commit.append("results", _with_run_id(numbered), ["run_id"])
+        return _write_after(self.last_sequence(), commit, rows)
 
     def _replace(self, results: DataFrame | None) -> None:
         if results is None:
@@ -79,6 +89,12 @@ def with_serial(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return number_rows(rows, order, name="serial").drop("group_size")
 
 
+def _write_after(last: int, commit: Commit, rows: DataFrame) -> DataFrame:
+    others = [name for name in rows.columns if name not in {"serial", *RESULT_FIELDS}]
+    numbered = rows.select((F.col("serial") + last).alias("sequence"), *RESULT_FIELDS, *others)
+    return commit.append("results", _with_run_id(numbered), ["run_id"])
+
+
 def _with_run_id(results: DataFrame) -> DataFrame:
     if "run_id" in results.columns:
         return results

@@ -54,7 +54,8 @@ _BLOCKS = pa.schema(
 )
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path by which a task reaches an address."""
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@%"))
 
 
@@ -66,7 +67,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _open(delivery: dict) -> pa.NativeFile:
     if "content" in delivery:
         return pa.BufferReader(delivery["content"])
-    files, path = _locate(delivery["path"])
+    files, path = locate(delivery["path"])
     return files.open_input_file(path)
 
 
@@ -202,7 +203,7 @@ def raw_records(blocks: DataFrame) -> DataFrame:
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     # A retried or speculative task must not write over files that another attempt has reported.
     attempt = f"task-{TaskContext.get().taskAttemptId()}"
-    files, root = _locate(folder)
+    files, root = locate(folder)
     for batch in batches:
         files.create_dir(f"{root}/{attempt}")
         paths = []

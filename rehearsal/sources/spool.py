@@ -70,10 +70,11 @@ def read_spool_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def parse_spool(spool: DataFrame) -> DataFrame:
+def parse_spool(spool: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each record with its typed result fields, and the ``reason`` if it must be rejected.
 
     The reason is the first of ``quoting``, ``field_count``, ``bad_time`` and ``bad_length``.
+    ``keep`` names further columns of the spool to pass on.
     """
     record = F.col("raw_record")
     fields = delimited.parse_fields(record, RESULT_FIELDS, SEPARATOR)
@@ -89,16 +90,16 @@ def parse_spool(spool: DataFrame) -> DataFrame:
         .when(unreadable("query_length"), "bad_length")
     )
     return (
-        spool.select(*_RECORD, "raw_record", computed_once(fields).alias("fields"))
+        spool.select(*_RECORD, *keep, "raw_record", computed_once(fields).alias("fields"))
         .withColumns({name: _typed(name, text) for name, text in texts.items()})
         .withColumn("reason", reason)
         .drop("fields")
     )
 
 
-def rejected_records(parsed: DataFrame) -> DataFrame:
+def rejected_records(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The parsed records that cannot be loaded."""
-    return parsed.where(F.isnotnull("reason")).select(*_RECORD, "reason", "raw_record")
+    return parsed.where(F.isnotnull("reason")).select(*_RECORD, *keep, "reason", "raw_record")
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:

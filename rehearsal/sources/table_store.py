@@ -7,8 +7,9 @@ Every write goes to a new folder and counts only once its commit has left a mark
 
 So a job that stops midway leaves the tables as they were, and nothing is ever deleted or
 overwritten under a reader. Only one commit can take a number. Of two that overlap, the one that
-ends later fails, since what it read is out of date. This relies on the atomic renaming of folders,
-which HDFS and local file systems have and plain object stores lack.
+ends later fails, since what it read is out of date; a ``sequel`` just takes the next number. This
+relies on the atomic renaming of folders, which HDFS and local file systems have and plain object
+stores lack.
 """
 
 import uuid
@@ -29,11 +30,12 @@ class CommitConflict(RuntimeError):
 
 
 class Commit:
-    """Writes that become visible together. Each returns the rows as stored."""
+    """Writes that become visible together under a ``label``. Each returns the rows as stored."""
 
-    def __init__(self, path: str, commit_id: str):
+    def __init__(self, path: str, commit_id: str, label: str = "load"):
         self._path = path
-        self._id = commit_id
+        self.id = commit_id
+        self.label = label
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table."""
@@ -50,7 +52,7 @@ class Commit:
     def _write(
         self, table: str, kind: str, rows: DataFrame, partition_by: Sequence[str]
     ) -> DataFrame:
-        folder = f"{self._path}/{table}/commit={self._id}.{kind}"
+        folder = f"{self._path}/{table}/commit={self.id}.{kind}"
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
@@ -62,7 +64,6 @@ class TableStore:
         self.spark = spark
         self.path = path
         self._markers = Folder(spark, f"{path}/_commits")
-        self._winners: dict[str, str] = {}
 
     @contextmanager
     def commit(self, label: str = "load") -> Iterator[Commit]:
@@ -70,43 +71,63 @@ class TableStore:
 
         The label ``RESET`` also retires every earlier commit, in all of the store's tables.
         """
-        number = f"{len(self._markers.names()) + 1:09d}"
-        commit_id = f"{number}-{uuid.uuid4().hex[:8]}"
-        yield Commit(self.path, commit_id)
-        claim = Folder(self.spark, f"{self.path}/_claims/{commit_id}")
-        claim.add_marker(f"{commit_id}.{label}")
+        number = self._next_number()
+        commit = Commit(self.path, f"{number}-{uuid.uuid4().hex[:8]}", label)
+        yield commit
+        if not self._claim(number, commit):
+            raise CommitConflict(f"another job changed {self.path} meanwhile")
+
+    @contextmanager
+    def sequel(self, earlier: Commit) -> Iterator[Commit]:
+        """Publish appends that rest on nothing but an ``earlier`` commit, and sort right after it.
+
+        Other commits may come in between, and nothing is written twice for them. Only a reset is
+        a conflict.
+        """
+        commit = Commit(self.path, f"{earlier.id}_sequel")
+        yield commit
+        while True:
+            number = self._next_number()
+            if earlier.id not in self.labels():
+                raise CommitConflict(f"another job reset {self.path} meanwhile")
+            if self._claim(number, commit):
+                return
+
+    def _next_number(self) -> str:
+        return f"{len(self._markers.names()) + 1:09d}"
+
+    def _claim(self, number: str, commit: Commit) -> bool:
+        """Try to take a number for a commit, and tell whether it was the first to do so."""
+        marker = f"{commit.id}.{commit.label}"
+        claim = Folder(self.spark, f"{self.path}/_claims/{uuid.uuid4().hex}")
+        claim.add_marker(marker)
         self._markers.create()
         try:
             claim.move_to(f"{self.path}/_commits/{number}")
         except OSError:
             if number not in self._markers.names():
                 raise
-        if self._winner(number) != f"{commit_id}.{label}":
-            raise CommitConflict(f"another job changed {self.path} meanwhile")
-
-    def _winner(self, number: str) -> str:
-        """The marker that took a number. A claim that came a moment late is a folder beside it."""
-        if number not in self._winners:
-            names = Folder(self.spark, f"{self.path}/_commits/{number}").names()
-            self._winners[number] = next(name for name in names if "." in name)
-        return self._winners[number]
+        return marker in Folder(self.spark, f"{self.path}/_commits/{number}").names()
 
     def has_commit(self, label: str) -> bool:
         """Whether work with this label is already stored, so that a retry can skip it."""
-        return label in self._labels().values()
+        return label in self.labels().values()
 
-    def _labels(self) -> dict[str, str]:
+    def labels(self) -> dict[str, str]:
+        """The label of each commit since the last reset by its id, in the order they ended."""
         labels = {}
-        for name in map(self._winner, self._markers.names()):
-            commit_id, _, label = name.partition(".")
+        for name in self._markers.names(depth=2):
+            commit_id, _, label = name.partition("/")[2].partition(".")
             if label == RESET:
                 labels.clear()
-            labels[commit_id] = label
+            # A claim that came a moment late is a folder without a label, beside the marker.
+            if label:
+                labels[commit_id] = label
         return labels
 
     def live_folders(self, table: str) -> list[str]:
         """The table's last replacement and the appends since, oldest first."""
-        committed = self._labels()
+        committed = self.labels()
         live = []
         for name in self._writes(table):
             commit_id, _, kind = name.removeprefix("commit=").partition(".")
@@ -118,6 +139,15 @@ class TableStore:
                 live.append(f"{self.path}/{table}/{name}")
         return live
 
+    def folders_after(self, table: str, commit_id: str) -> list[str]:
+        """The live folders of the commits that began after this one ended, oldest first."""
+        number = commit_id.partition("-")[0]
+        return [
+            folder
+            for folder in self.live_folders(table)
+            if folder.rpartition("/commit=")[2].partition("-")[0] > number
+        ]
+
     def retired_folders(self, table: str) -> list[str]:
         """Replaced and abandoned writes, which an operator may delete while no job is running."""
         folders = [f"{self.path}/{table}/{name}" for name in self._writes(table)]
