@@ -11,8 +11,11 @@ Processing of String Similarity Join"). No pair of documents is ever a row:
 3. The shingles of the other sets are counted, and put into several orders with rare ones first,
    which keeps boilerplate out of the prefixes.
 4. Sets that share a prefix shingle under the first order meet in a *cell*, named after the least
-   set with that shingle. Large cells are cut into blocks, and each two blocks form a *tile*.
-5. Each tile intersects the filters of all orders and verifies what is left. It returns counts of
+   set with that shingle.
+5. The sets of a crowded cell are verified against its centre. Those that lie close to it are a
+   *clique*: the triangle inequality proves all their links at once.
+6. Cells are cut into blocks, and each two blocks form a *tile*, unless both are of one clique.
+7. Each tile intersects the filters of all orders and verifies what is left. It returns counts of
    links and a spanning forest, from which the components follow.
 """
 
@@ -174,37 +177,104 @@ def _with_prefixes(docs: DataFrame, wanted: DataFrame, rules: Similarity) -> Dat
     )
 
 
-def _tiles(ordered: DataFrame, sets: DataFrame, rules: Similarity) -> DataFrame:
-    """Each set once for every tile that it takes part in, sorted by tile."""
+def _members(ordered: DataFrame) -> DataFrame:
+    """Each set once for every ``cell`` in which it meets another."""
     postings = ordered.select(
         "set_id", "n_shingles", F.explode(F.col("prefixes")[0]).alias("shingle")
     )
     least = postings.groupBy("shingle").agg(F.min("set_id").alias("cell"), F.count("*").alias("n"))
-    members = materialize(
-        null_safe_join(postings, least.where("n > 1"), ["shingle"])
-        .select("set_id", "n_shingles", "cell")
-        .distinct()
+    met = null_safe_join(postings, least.where("n > 1"), ["shingle"])
+    return met.select("set_id", "n_shingles", "cell").distinct()
+
+
+def _blocks(sets: Column, shingles: Column, rules: Similarity) -> Column:
+    """How many blocks it takes to hold so many sets with so many shingles."""
+    load = F.greatest(sets / rules.block_sets, shingles / rules.block_shingles)
+    return F.least(F.ceil(load), sets)
+
+
+def _cliques(ordered: DataFrame, members: DataFrame, rules: Similarity) -> DataFrame:
+    """The sets that are in a ``clique``, which is named after the fullest cell that they are in.
+
+    Its centre holds the shingles that most of these sets have, so it is less than twice as large
+    as their average. Jaccard distance is a metric: two sets that are each within half the allowed
+    distance of the centre are similar.
+    """
+    cells = members.groupBy("cell").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("load"))
+    crowded = cells.where(_blocks(F.col("n"), F.col("load"), rules) > 1)
+    crowds = materialize(
+        null_safe_join(members, crowded, ["cell"])
+        .groupBy("set_id")
+        .agg(F.max(F.struct("n", "cell"))["cell"].alias("clique"))
+        .join(ordered.drop("prefixes"), "set_id")
+    )
+    held = crowds.select("clique", F.explode("shingles").alias("shingle"))
+    sizes = crowds.groupBy("clique").agg(F.count("*").alias("n"))
+    centres = (
+        null_safe_join(held.groupBy("clique", "shingle").count(), sizes, ["clique"])
+        .where("2 * count > n")
+        .groupBy("clique")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    shared = F.size(F.array_intersect("shingles", "centre")).cast("bigint")
+    both = F.col("n_shingles") + F.size("centre")
+    is_close = 200 * shared >= (100 + rules.percent) * (both - shared)
+    return null_safe_join(crowds, centres, ["clique"]).where(is_close).select("set_id", "clique")
+
+
+def _clique_links(cliques: DataFrame, sets: DataFrame) -> DataFrame:
+    """What ``_join_tiles`` would find inside the cliques."""
+    counted = cliques.join(sets.select("set_id", "copies"), "set_id")
+    totals = counted.groupBy("clique").agg(
+        F.min("set_id").alias("root"), F.sum("copies").alias("total")
     )
-    load = F.greatest(F.count("*") / rules.block_sets, F.sum("n_shingles") / rules.block_shingles)
-    cells = members.groupBy("cell").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return null_safe_join(counted, totals, ["clique"]).select("set_id", "root", links)
+
+
+def _homes(members: DataFrame, rules: Similarity) -> DataFrame:
+    """For each set, its ``homes``: a cell, its block there, and how many blocks that one meets.
+
+    A cell's largest clique takes the last blocks, the ``inner`` ones, which meet only the others.
+    """
+    parts = members.groupBy("cell", "clique").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("load")
+    )
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("n", "load", "clique")))
+    n, load = F.zeroifnull(largest["n"]), F.zeroifnull(largest["load"])
+    cells = parts.groupBy("cell").agg(
+        largest["clique"].alias("largest"),
+        _blocks(n, load, rules).alias("inner"),
+        _blocks(F.sum("n") - n, F.sum("load") - load, rules).alias("outer"),
+    )
+    inner, outer, lot = F.col("inner"), F.col("outer"), F.xxhash64("set_id")
+    is_inner = F.col("clique") == F.col("largest")
+    block = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    meets = F.when(is_inner, outer).otherwise(outer + inner)
+    home = F.struct("cell", block.alias("block"), meets.alias("meets"))
     # A set is in no more cells than its prefix has shingles.
-    homes = (
-        null_safe_join(members, cells, ["cell"])
+    return (
+        null_safe_join(members, cells.where(outer > 0), ["cell"])
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "blocks"))).alias("homes"))
-        .join(sets.select("set_id", "copies"), "set_id")
+        .agg(F.sort_array(F.collect_list(home)).alias("homes"), F.max("clique").alias("clique"))
     )
+
+
+def _tiles(ordered: DataFrame, homes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set once for every tile that it takes part in, sorted by tile."""
+    # A clique counts as a cell in which its sets have met already. No real cell is negative.
+    settled = F.array_compact(F.array(-1 - F.col("clique")))
     tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     return (
-        ordered.join(homes, "set_id")
+        ordered.join(homes.join(sets.select("set_id", "copies"), "set_id"), "set_id")
         .select("*", F.posexplode("homes").alias("position", "home"))
         .select(
             *ordered.columns,
             "copies",
             "home.cell",
-            F.slice("homes.cell", 1, F.col("position")).alias("earlier_cells"),
-            F.pmod(F.xxhash64("set_id"), "home.blocks").alias("block"),
-            F.explode(F.sequence(F.lit(0), F.col("home.blocks") - 1)).alias("other"),
+            F.concat(settled, F.slice("homes.cell", 1, F.col("position"))).alias("earlier_cells"),
+            "home.block",
+            F.explode(F.sequence(F.lit(0), F.col("home.meets") - 1)).alias("other"),
         )
         .withColumns(tile)
         .repartition("cell", *tile)
@@ -291,11 +361,14 @@ def _classify(
         rows, sets, open_sets = _first_pass(docs, rules)
         with scratch_scope():
             ordered = materialize(_with_prefixes(docs, open_sets, rules), outlast_scope=True)
-        found = materialize(
-            _tiles(ordered, sets, rules).mapInArrow(
-                partial(_join_tiles, rules=rules), "set_id bigint, root bigint, links bigint"
-            )
+        members = materialize(_members(ordered))
+        with scratch_scope():
+            cliques = materialize(_cliques(ordered, members, rules), outlast_scope=True)
+        homes = _homes(members.join(cliques, "set_id", "left"), rules)
+        compared = _tiles(ordered, homes, sets).mapInArrow(
+            partial(_join_tiles, rules=rules), "set_id bigint, root bigint, links bigint"
         )
+        found = materialize(compared.union(_clique_links(cliques, sets)))
         return materialize(finish(rows, _with_leaders(sets, found)), outlast_scope=True)
 
 
@@ -323,8 +396,9 @@ def jaccard_join(docs: DataFrame, rules: Similarity = Similarity()) -> DataFrame
     A null or blank text has no shingles and no links. A repeated row is linked to its repeats. A
     null id is a ``component_id`` only if the component has no other. Other columns are ignored.
 
-    Exact copies cost nothing extra. To count the links among different texts that are all alike
-    takes time with the square of their number, but spread over tasks of a bounded size.
+    Exact copies cost nothing extra, and small edits of one text take time in proportion to their
+    number. Only texts that stray further from their group are compared with all its members, in
+    tasks of a bounded size.
     """
 
     def finish(rows: DataFrame, sets: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from rehearsal.llm import jaccard_join as join_steps
 from rehearsal.llm import jobs, jobs_sql
 from rehearsal.llm.batches import runs_of_equal_keys
 from rehearsal.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
@@ -60,6 +61,21 @@ def test_links_and_components_equal_those_of_all_pairs(spark, rules):
     assert Counter(tuples(joined)) == all_pairs(rows, rules)
 
 
+def test_small_edits_of_one_text_are_not_compared_in_pairs(spark, monkeypatch):
+    tiles, tile_rows = join_steps._tiles, []
+
+    def counted(*tables):
+        tile_rows.append(tiles(*tables).count())
+        return tiles(*tables)
+
+    monkeypatch.setattr(join_steps, "_tiles", counted)
+    base, rules = prose("crowd", 150), Similarity(block_sets=8)
+    rows = [(n, edited(base, n % 390, 1)) for n in range(400)]
+    assert Counter(tuples(jaccard_join(documents(spark, rows), rules))) == all_pairs(rows, rules)
+    # Tiles for every two blocks would hold each text 49 times.
+    assert tile_rows[0] < 2 * len(rows)
+
+
 def test_a_similarity_at_the_threshold_links(spark):
     sizes = {1: (0, 100), 2: (0, 85), 3: (200, 300), 4: (200, 284)}
     rows = [(doc_id, " ".join(map(str, range(*span)))) for doc_id, span in sizes.items()]
