@@ -4,6 +4,7 @@ import argparse
 import json
 from collections.abc import Sequence
 
+from rehearsal.operators.outcomes import COUNTS, run_statistics
 from rehearsal.replay.configured import Steps, carry_out
 from rehearsal.replay.runs import Replayer
 from rehearsal.replay.targets import DuckDBTarget, ServerTarget, SQLiteTarget
@@ -24,11 +25,19 @@ def _parser() -> argparse.ArgumentParser:
     steps.add_argument("--reload-patterns", action="store_true", help="load the exclusion list")
     steps.add_argument("--reset-results", action="store_true", help="empty the result table")
     steps.add_argument("--replay", action="store_true", help="replay the log and write reports")
+    steps.add_argument("--resume", action="store_true", help="only finish the latest replay")
     return parser
 
 
+def _resume(replayer: Replayer) -> dict:
+    if replayer.queued_notes() is None:
+        return {"status": "nothing_queued"}
+    counts = run_statistics(replayer.resume(), run=()).select(*COUNTS).first()
+    return {"status": "done", **counts.asDict()}
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Print the outcome as JSON. The exit code is 1 if the configuration was refused."""
+    """Print the outcome as JSON. The exit code is 1 if the request was refused."""
     parser = _parser()
     options = parser.parse_args(arguments)
     config = ConfigFile.read(options.config)
@@ -40,6 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         reload_patterns=config.pattern_file if options.reload_patterns else None,
         replay=options.replay,
     )
+    if options.resume and steps != Steps():
+        parser.error("--resume goes with no other step")
 
     spark = start_session()
     replayer = Replayer(
@@ -48,6 +59,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _EMBEDDED_TARGETS.get(options.target) or ServerTarget(config.server),
         spark.read.parquet(options.catalog) if options.catalog else None,
     )
-    outcome = carry_out(config.to_table(spark), steps, options.home, replayer).first()
-    print(json.dumps(outcome.asDict()))
-    return 0 if outcome.status in ("ready", "done") else 1
+    if options.resume:
+        outcome = _resume(replayer)
+    else:
+        outcome = carry_out(config.to_table(spark), steps, options.home, replayer).first().asDict()
+    print(json.dumps(outcome))
+    return 0 if outcome["status"] in ("ready", "done") else 1

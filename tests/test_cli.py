@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from rehearsal.cli import main
 from rehearsal.operators.configs import validate_configs
 from rehearsal.operators.exclusion import ExclusionList, check_patterns
+from rehearsal.replay.runs import LanesLost, Replayer
 from rehearsal.schemas import LOG_FIELDS
 from rehearsal.session import using_settings
 from rehearsal.sources.config_files import ConfigFile
@@ -84,6 +86,23 @@ def test_the_steps_are_separate_switches(spark, call, tmp_path):
     assert results.read().count() == 2
 
 
+def test_a_replay_that_lost_a_lane_is_finished(spark, call, tmp_path, monkeypatch):
+    def lose_one(state):
+        if state.lane == 1:
+            raise RuntimeError("the worker is gone")
+
+    assert call("--resume") == (1, {"status": "nothing_queued"})
+    with pytest.raises(SystemExit):
+        call("--resume", "--reset-results")
+    with monkeypatch.context() as patch, pytest.raises(LanesLost):
+        patch.setattr("rehearsal.cli.Replayer", partial(Replayer, guard=lose_one))
+        call("--declare-log", "--replay")
+    results = ResultTable(spark, f"{tmp_path}/home/runs/trial/outcomes")
+    before = set(results.read().collect())
+    assert call("--resume") == (0, {"status": "done", "executed": 3, "succeeded": 1, "failed": 2})
+    assert before and before < set(results.read().collect())
+
+
 def test_bad_settings_are_refused_before_any_work(call, tmp_path):
     code, outcome = call("--reset-results", "--declare-log", "--replay", lanes="ten")
     assert (code, outcome["status"], outcome["faults"]) == (1, "invalid", ["replay_num_threads"])
