@@ -36,20 +36,35 @@ _NEXT_STRING = rf"(?s)\G(?:{_PLAIN}|{QUOTED_NAME}|{COMMENT}|(?!{STRING}).)*+({ST
 def parameters(detail: Column) -> Column:
     """A map from parameter number to its literal as logged: ``NULL`` or a quoted string.
 
-    If a number is listed twice, the first counts.
+    Its numbers ascend. If a number is listed twice, the first counts.
     """
 
-    def first_of_each(numbers: Column) -> Column:
-        entries = F.zip_with(
-            numbers,
-            all_matches(detail, _PARAMETER, 2),
-            lambda number, literal: F.struct(number.alias("number"), literal.alias("literal")),
+    def listed(literals: Column) -> Column:
+        return F.transform(
+            all_matches(detail, _PARAMETER, 1).cast("array<int>"),
+            lambda number, i: F.struct(
+                number.alias("number"), i.alias("position"), F.get(literals, i).alias("literal")
+            ),
         )
-        return F.map_from_entries(
-            F.filter(entries, lambda entry, i: F.array_position(numbers, entry["number"]) == i + 1)
+
+    def first_of_each(entries: Column) -> Column:
+        firsts = F.filter(
+            entries, lambda entry, i: ~entry["number"].eqNullSafe(F.get(entries, i - 1)["number"])
         )
+        return F.map_from_entries(F.transform(firsts, lambda entry: entry.dropFields("position")))
+
+    return let(F.sort_array(let(all_matches(detail, _PARAMETER, 2), listed)), first_of_each)
+
 
-    return let(all_matches(detail, _PARAMETER, 1).cast("array<int>"), first_of_each)
+def _literal_of(values: Column, number: Column) -> Column:
+    """A look-up in the map of ``parameters``.
+
+    Spark searches a map from its start. A server numbers its parameters without gaps, so the
+    entry at the number's own position is tried first.
+    """
+    is_in_place = F.get(F.map_keys(values), number - 1) == number
+    in_place = F.get(F.map_values(values), number - 1)
+    return F.when(is_in_place, in_place).otherwise(F.try_element_at(values, number))
 
 
 def literal_value(literal: Column) -> Column:
@@ -71,7 +86,7 @@ def bind(sql: Column, detail: Column) -> Column:
             return F.struct(
                 restore_openers(piece).alias("text"),
                 is_placeholder.alias("is_placeholder"),
-                F.try_element_at(values, number).alias("value"),
+                _literal_of(values, number).alias("value"),
             )
 
         return F.transform(all_matches(disarm_openers(sql), _PLACEHOLDER_OR_TEXT), look_up)

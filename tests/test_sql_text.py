@@ -157,3 +157,20 @@ def test_many_unclosed_comments_take_linear_time(spark):
     assert evaluate(spark, sql_tokens.template, [sql]) == ["a" + " / *" * 100_000]
     assert evaluate(spark, text.without_comments, [sql]) == ["a   " + "/* " * 100_000]
     assert time.monotonic() - start < 60
+
+
+def test_parameters_may_be_unordered_repeated_or_missing(spark):
+    detail = "parameters: $4 = 'd', $2 = 'z', $0 = 'o', $2 = 'b'"
+    rows = workload(spark, [("$0 $1 $2 $3 $4", detail)])
+    [row] = dicts(rows.select(text.bind(rows["sql"], rows["event_detail"]).alias("filled")))
+    assert row["filled"] == {"statement": "'o' $1 'z' $3 'd'", "bound": 3, "unbound": 2}
+
+
+def test_very_many_parameters_are_bound_without_a_search_for_each(spark):
+    # A hostile statement, made up for the test. A search for each value would take minutes.
+    numbers, start = range(1, 200_001), time.monotonic()
+    detail = "parameters: " + ", ".join(f"${n} = '{n}'" for n in numbers)
+    rows = workload(spark, [(",".join(f"${n}" for n in numbers), detail)])
+    [row] = dicts(rows.select(text.bind(rows["sql"], rows["event_detail"]).alias("filled")))
+    assert row["filled"]["statement"].split(",") == [f"'{n}'" for n in numbers]
+    assert time.monotonic() - start < 60
