@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehearsal.operators.relational import null_safe_join
-from rehearsal.operators.templates import with_template
+from rehearsal.operators.templates import with_shared_template
 from rehearsal.sources.table_store import TableStore
 
 _TEMPLATE = ["database_name", "template"]
@@ -30,7 +30,7 @@ def _outline(template: Column) -> Column:
 
 
 def _described(commands: DataFrame) -> DataFrame:
-    return with_template(commands).withColumn("outline", _outline(F.col("template")))
+    return with_shared_template(commands).withColumn("outline", _outline(F.col("template")))
 
 
 def train(commands: DataFrame, path: str) -> None:

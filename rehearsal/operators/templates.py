@@ -19,6 +19,12 @@ def with_template(rows: DataFrame, text: str = "sql") -> DataFrame:
     return spread(rows).withColumn("template", computed_once(template(F.col(text))))
 
 
+def with_shared_template(rows: DataFrame) -> DataFrame:
+    """``with_template`` for rows that cannot be grouped by ``sql``: each text is scanned once."""
+    rows = materialize(rows)
+    return null_safe_join(rows, with_template(rows.select("sql").distinct()), ["sql"])
+
+
 def type_mix(commands: DataFrame) -> DataFrame:
     """Each database's commands, failures and time by ``statement_type``."""
     texts = commands.groupBy("database_name", "sql").agg(
@@ -43,7 +49,7 @@ def costliest(commands: DataFrame, top: int) -> DataFrame:
     """Each database's ``top`` templates by total time, with exact medians and 95th percentiles."""
     duration, count = F.col("duration_us"), F.col("count")
     timed = commands.where(duration.isNotNull()).select("database_name", "sql", duration)
-    durations = materialize(with_template(timed).drop("sql"))
+    durations = materialize(with_shared_template(timed).drop("sql"))
     totals = durations.groupBy(*_TEMPLATE).agg(
         F.count("*").alias("commands"),
         F.sum(duration).alias("total_us"),

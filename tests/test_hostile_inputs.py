@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from rehearsal.operators.extraction import session_workload
 from rehearsal.operators.filters import replayable
 from rehearsal.operators.similarity import SimilarityIndex
-from tests.support import counting_reads, exclusion_list, session_log
+from rehearsal.operators.templates import with_shared_template, with_template
+from tests.support import counting_reads, exclusion_list, frame, session_log, tuples
 
 
 def test_a_session_workload_reads_the_log_once(spark):
@@ -27,3 +28,11 @@ def test_a_long_list_of_patterns_without_a_literal_start_is_not_paired_with_ever
     listed = exclusion_list(spark, *[f"(lock|unlock) t{7 * n}" for n in range(520)])
     texts = spark.range(100_000).select(F.concat(F.lit("LOCK t"), "id").alias("sql"))
     assert listed.remove(texts, "sql").count() == 100_000 - 520
+
+
+def test_rows_that_share_a_template_all_stay_and_are_read_once(spark):
+    texts = ["SELECT 1"] * 50 + ["select  2", "", None, None]
+    rows = frame(spark, "n int, sql string", [(n // 2, sql) for n, sql in enumerate(texts)])
+    counted, reads = counting_reads(rows)
+    assert tuples(with_shared_template(counted)) == tuples(with_template(rows))
+    assert reads.value == len(texts)

@@ -35,9 +35,8 @@ from rehearsal.plans import (
 )
 from rehearsal.replay.runs import Replayer
 from rehearsal.replay.targets import SQLiteTarget
-from rehearsal.session import task_count
+from rehearsal.session import task_count, using_settings
 from rehearsal.sources.tables import read_table
-from rehearsal.session import using_settings
 from tests.support import (
     as_if_large,
     assert_matches_sql,
