@@ -21,7 +21,7 @@ WORDINGS = {
         r"no such table: (\S+)",
     ),
     "missing_function": (
-        r"function ([\w.]+)\(.*\) does not exist",
+        r"function ([\w.]+)\(.*\) (?:does not exist|is not defined)",
         r"(?:Function with name|no such function:) (\S+)",
     ),
     "unknown_setting": (r'unrecognized configuration parameter "([^"]+)"', r'near "(?i:set)"()'),

@@ -268,6 +268,16 @@ def test_failures_of_the_stand_in_are_told_from_real_ones(spark, tmp_path):
     assert {row[0].removeprefix("EXPLAIN "): row[1:] for row in found} == expected
 
 
+@pytest.mark.parametrize("wording", ["does not exist", "is not defined"])
+def test_both_wordings_of_a_missing_function_are_classified(spark, wording):
+    # A server's answer, made up for the test.
+    columns = ["run_id", "database_name", "lane", "statement", "success", "output"]
+    failure = {"success": "False", "output": f"ERROR:  function net_of(integer) {wording}"}
+    results = frame(spark, ", ".join(f"{name} string" for name in columns), [failure])
+    found = tuples(classified_failures(results), "failure_class", "object_name")
+    assert found == [("missing_function", "net_of")]
+
+
 def test_a_broken_lane_loses_no_other_wave_and_a_restart_sends_the_rest(spark, tmp_path):
     def replayer(name, **options):
         target = noting_target(tmp_path / name, **options)
