@@ -1,12 +1,13 @@
 """Rejecting text that compresses much better or much worse than language of its length does."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rehearsal.llm.batches import with_text_fields
 from rehearsal.llm.words import shingle_hashes, word_hashes
@@ -14,6 +15,7 @@ from rehearsal.llm.words import shingle_hashes, word_hashes
 # For a length in bytes, the least and greatest ratio of compressed to plain size that pass. Prose
 # falls from about 0.7 at 256 bytes to 0.35 at 64 KiB, while random Base64 never gets below 0.75.
 # Up to 128 bytes the frame's header outweighs any saving, so nothing counts as incompressible.
+# These are wide enough for any language, and serve only where a corpus has too few texts to fit.
 BANDS = (
     (128, 0.40, 10.0),
     (256, 0.34, 0.93),
@@ -35,6 +37,15 @@ _FIELDS = (
     " n_repetitive_chunks bigint, n_incompressible_chunks bigint, rejected_as string"
 )
 
+_FAMILY_WORDS = 5
+# Texts are counted in a grid: so many steps per doubling of length, and per unit of ratio.
+_LENGTH_STEPS, _RATIO_STEPS = 16, 1000
+_STEPS_PER_CLASS, _TREND_CLASSES = 8, 4
+_LONGEST_BYTES = 1 << 31
+# A normal law's standard deviation in median absolute deviations, and the relative standard error
+# of that estimate times the root of the sample's size.
+_SIGMA_PER_MAD, _MAD_ERROR = 1.4826, 1.17
+
 
 @dataclass(frozen=True)
 class CompressionRules:
@@ -52,6 +63,21 @@ class CompressionRules:
         return np.interp(at, np.log(known), low), np.interp(at, np.log(known), high)
 
 
+@dataclass(frozen=True)
+class BandFit:
+    """How many standard deviations a ratio may lie ``below`` and ``above`` its length's median.
+
+    There is more room above, where names, numbers and quotations put sound prose. A standard
+    deviation counts as ``least_spread`` of the median at least, since a corpus's rarer languages
+    differ by some percent from its main one. A class of lengths holds ``least_texts`` or more.
+    """
+
+    below: float = 4.0
+    above: float = 8.0
+    least_spread: float = 0.015
+    least_texts: int = 30
+
+
 def _judge(texts: list[bytes], rules: CompressionRules) -> list[tuple]:
     """For each text: its ratio, its numbers of chunks, and what it is rejected as."""
     compress, size = zstandard.ZstdCompressor(level=rules.level).compress, rules.chunk_bytes
@@ -103,8 +129,97 @@ def _measure(texts: pa.Array, rules: CompressionRules) -> list[tuple]:
     return [counted + judged for counted, judged in zip(counts, _judge(encoded, rules))]
 
 
-def apply_quality_rules(docs: DataFrame, rules: CompressionRules = CompressionRules()) -> DataFrame:
-    """Add each text's verdict, ``rejected_as``, with the measures behind it. Nothing is shuffled.
+def _profile(texts: pa.Array, level: int) -> list[tuple]:
+    """Each text's size, ratio and least shingle hash; nulls if it mostly repeats itself."""
+    compress, words = zstandard.ZstdCompressor(level=level).compress, word_hashes(texts)
+
+    def profile(text: bytes, n_words: int, windows: np.ndarray, shingles: np.ndarray) -> tuple:
+        if not n_words or 2 * _repeated_words(windows) > n_words:
+            return None, None, None
+        return len(text), len(compress(text)) / len(text), int(shingles.view(np.int64).min())
+
+    hashes = shingle_hashes(words, _WINDOW_WORDS), shingle_hashes(words, _FAMILY_WORDS)
+    return list(map(profile, texts.cast(pa.binary()).to_pylist(), words.counts.tolist(), *hashes))
+
+
+def _ratio_grid(docs: DataFrame, rules: CompressionRules) -> np.ndarray:
+    """Sorted rows of a step of length, a step of ratio and their number of families of texts."""
+    fields = "size bigint, ratio double, family bigint"
+    cells = (
+        with_text_fields(docs.select("text"), partial(_profile, level=rules.level), fields)
+        .where(F.col("size") > rules.bands[0][0])
+        .select(
+            "family",
+            F.floor(F.log2("size") * _LENGTH_STEPS).alias("length"),
+            F.floor(F.col("ratio") * _RATIO_STEPS).alias("ratio"),
+        )
+        .groupBy("family", F.floor(F.col("length") / _STEPS_PER_CLASS))
+        .agg(*(F.round(F.avg(name)).cast("int").alias(name) for name in ("length", "ratio")))
+        .groupBy("length", "ratio")
+        .count()
+    )
+    return np.array(sorted(cells.collect()), dtype=np.int64).reshape(-1, 3)
+
+
+def _length_classes(steps: np.ndarray, counts: np.ndarray, least_texts: int) -> list[slice]:
+    """Stretches of the grid's rows. A sparse class joins the next, the last one the one before."""
+    ends = [0]
+    for end in [*(np.flatnonzero(np.diff(steps // _STEPS_PER_CLASS)) + 1), len(steps)]:
+        if counts[ends[-1] : end].sum() >= least_texts:
+            ends.append(end)
+    return list(map(slice, ends[:-1], [*ends[1:-1], len(steps)]))
+
+
+def fit_bands(
+    docs: DataFrame, rules: CompressionRules = CompressionRules(), fit: BandFit = BandFit()
+) -> CompressionRules:
+    """``rules`` with the bands that the ratios of ``docs`` give, in one pass over all texts.
+
+    Lengths fall into classes of half a doubling. A class's band lies around its median logarithmic
+    ratio, and its width comes from the median deviation from the curve through all such medians.
+    No labels are needed, but most texts of a class must be sound. Texts that mostly repeat
+    themselves have no say, and those of a class that share their least shingle, as copies and most
+    near copies do, count as one. Fit scripts that compress very differently each on their own.
+
+    Ratios fall ever more slowly with length. So beyond the longest class the floor goes on falling
+    and the ceiling stays, and before the shortest the floor stays and the ceiling is that of
+    ``rules``. A corpus too small for one class gives ``rules`` as they are.
+
+    Three numbers per text are shuffled, and only counts in a grid of fixed size are collected.
+    """
+    steps, ratio_steps, counts = _ratio_grid(docs, rules).T
+    classes = _length_classes(steps, counts, fit.least_texts)
+    if not classes:
+        return rules
+
+    def medians(values: np.ndarray) -> np.ndarray:
+        median = partial(np.quantile, q=0.5, method="inverted_cdf")
+        return np.array([median(values[each], weights=counts[each]) for each in classes])
+
+    lengths = (steps + 0.5) / _LENGTH_STEPS * np.log(2)
+    ratios = np.log((ratio_steps + 0.5) / _RATIO_STEPS)
+    knots, centres = medians(lengths), medians(ratios)
+    spreads = _SIGMA_PER_MAD * medians(np.abs(ratios - np.interp(lengths, knots, centres)))
+    doubts = _MAD_ERROR / np.sqrt([counts[each].sum() for each in classes])
+    spreads = np.maximum(spreads * (1 + doubts), fit.least_spread)
+    lows, highs = np.exp(centres - fit.below * spreads), np.exp(centres + fit.above * spreads)
+    sizes = np.exp(knots).round()
+
+    if len(classes) > 1:
+        fall = min(2 ** np.polyfit(knots[-_TREND_CLASSES:], centres[-_TREND_CLASSES:], 1)[0], 1)
+    else:
+        fall = rules.limits(2 * sizes[0])[0] / rules.limits(sizes[0])[0]
+    doublings = np.arange(1, np.log2(_LONGEST_BYTES / sizes[-1]) + 1)
+    bands = [(n, lows[0], max(high, highs[0])) for n, _, high in rules.bands if n < sizes[0]]
+    bands += zip(sizes, lows, highs)
+    bands += [(sizes[-1] * 2**n, lows[-1] * fall**n, highs[-1]) for n in doublings]
+    return replace(rules, bands=tuple((int(n), float(low), float(high)) for n, low, high in bands))
+
+
+def apply_quality_rules(docs: DataFrame, rules: CompressionRules | None = None) -> DataFrame:
+    """Add each text's verdict, ``rejected_as``, with the measures behind it.
+
+    Without ``rules``, a first pass fits the bands to ``docs``; see ``fit_bands``.
 
     The verdict is ``repetitive`` or ``incompressible`` if the whole text's ``compression_ratio``
     lies outside the band for its length, or if too many of its ``n_chunks`` lie outside theirs
@@ -118,4 +233,4 @@ def apply_quality_rules(docs: DataFrame, rules: CompressionRules = CompressionRu
     A null or empty text has counts of 0, no ratio and no verdict. Rows are judged one by one and
     whole, so ids and repeats do not matter. Columns that have these names are replaced.
     """
-    return with_text_fields(docs, partial(_measure, rules=rules), _FIELDS)
+    return with_text_fields(docs, partial(_measure, rules=rules or fit_bands(docs)), _FIELDS)

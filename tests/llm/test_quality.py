@@ -7,7 +7,7 @@ from collections import Counter
 from rehearsal.llm import jobs
 from rehearsal.llm.quality_classifier import CoTraining, co_train, quality_views, score_quality
 from rehearsal.llm.quality_rules import apply_quality_rules
-from tests.llm.corpus import ODD_ROWS, documents, prose, split_words, with_clashes
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose, split_words, with_clashes
 from tests.support import dicts, frame, tuples
 
 LABELS = "doc_id bigint, label int"
@@ -56,6 +56,42 @@ def test_the_rules_keep_the_good_documents_that_are_long_enough(spark, medium_di
     assert not any(row["kept"] for row in rows if row["base_failed"])
 
 
+def test_the_rules_catch_junk_that_is_long_and_varied_enough(spark, medium_dir):
+    junk = jobs.read_corpus(spark, medium_dir, "labels").where("quality = 0")
+    verdicts = jobs.quality_verdicts(spark, medium_dir).where("NOT base_failed")
+    rows = dicts(verdicts.join(junk, "doc_id"))
+    assert sum(row["kept"] for row in rows) < 0.6 * len(rows)
+    assert {row["rejected_as"] for row in rows if row["word_chars"] >= 4096} == {"repetitive"}
+
+
+def varied_prose(count):
+    return [prose(n, int(100 * 2 ** (4 * n / count))) for n in range(count)]
+
+
+def padded(text):
+    return text.replace(" ", "$$$ ")
+
+
+def verdicts_of(spark, texts):
+    judged = apply_quality_rules(documents(spark, enumerate(texts)))
+    return [verdict for _, verdict in sorted(tuples(judged, "doc_id", "rejected_as"))]
+
+
+def test_bands_follow_the_corpus_also_beyond_its_usual_lengths(spark):
+    sound = [*varied_prose(400), prose(1, 10), prose(2, 40), prose(3, 5000), prose(4, 100_000)]
+    junk = [padded(prose(-size, size)) for size in (200, 500, 1000, 4000)]
+    noisy = [" ".join(f"{prose(n, 20)} {noise(20 + n)}" for n in range(20))]
+    expected = [None] * len(sound) + ["repetitive"] * len(junk) + ["incompressible"]
+    assert verdicts_of(spark, sound + junk + noisy) == expected
+    assert set(verdicts_of(spark, [*map(padded, varied_prose(400)), *junk])) == {None}
+
+
+def test_a_flood_of_copies_does_not_set_the_bands(spark):
+    sound, text = varied_prose(400), prose("flood", 500)
+    flood = [padded(text)] * 500 + [padded(edited(text, n, 1)) for n in range(500)]
+    assert verdicts_of(spark, sound + flood) == [None] * 400 + ["repetitive"] * 1000
+
+
 def test_the_classifier_is_right_on_held_out_labels(spark, medium_dir):
     labels = jobs.read_corpus(spark, medium_dir, "labels")
     rows = dicts(jobs.quality_scores(spark, medium_dir).where("held_out").join(labels, "doc_id"))
