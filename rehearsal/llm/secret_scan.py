@@ -54,16 +54,22 @@ _CUE = re.compile(
     r"|://[^\s/:@]{1,64}:|\b(?:gh[opsu]_|glpat-|[rs]k[-_]|xox[abps]-)",
     re.IGNORECASE | re.ASCII,
 )
-_STRING = re.compile(r"[A-Za-z0-9+/_.~!#$%^&*?|-]{12,}={0,2}")
+_CUED_STRETCH = re.compile(f"(?:{_CUE.pattern}).*", _CUE.flags)
+# The letter of an escaped line break or tab does not begin a string.
+_STRING = re.compile(r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_.~!#$%^&*?|-]{12,}={0,2}")
 _UNLIKE_A_WORD = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
-_KEY_BLOCK = re.compile(r"PRIVATE KEY-----\s+((?:[A-Za-z0-9+/=]++\r?\n)*+[A-Za-z0-9+/=]*)")
+_KEY_BLOCK = re.compile(
+    r"PRIVATE KEY-----(?:\s|\\[rn])++"
+    r"([A-Za-z0-9+/=]++(?:(?:\r?\n|(?:\\r)?\\n)[A-Za-z0-9+/=]++)*+)"
+)
 _ANY_SIGN = "|".join([f"(?i:{_CUE.pattern})", FORMS["access"][0].pattern, FORMS["hex"][0].pattern])
 
 _HEXADECIMAL = re.compile(r"[0-9a-f-]+|[0-9A-F-]+")
 # The kinds of character that generated strings draw on, and how many there are of each.
 _ALPHABETS = {"[a-z]": 26, "[A-Z]": 26, "[0-9]": 10, "[^a-zA-Z0-9]": 2}
 
-_CUE_REACH, _PREFIX_CHARS, _CONTEXT_CHARS = 80, 6, 400
+_PREFIX_CHARS, _CONTEXT_CHARS = 6, 400
+_BLANK = "\0"
 
 
 class NoveltyMeter:
@@ -79,10 +85,8 @@ class NoveltyMeter:
         # Words spelled backwards supply them without offering any match.
         self._letters = " ".join(identifiers[::3])[:_CONTEXT_CHARS][::-1]
 
-    def marginal_bytes(self, text: str, start: int, end: int) -> int:
-        """What ``text[start:end]`` costs, given the dictionary and the text on both sides."""
-        candidate = text[start:end]
-        around = text[max(0, start - _CONTEXT_CHARS) : end + _CONTEXT_CHARS]
+    def marginal_bytes(self, candidate: str, around: str) -> int:
+        """What ``candidate`` costs, given the dictionary and the text ``around`` it."""
         # A secret that is written twice must not explain itself.
         known = self._letters + around.replace(candidate, "")
         with_it, without = (self._compress(each.encode()) for each in (known + candidate, known))
@@ -98,16 +102,25 @@ def _random_bytes(string: str) -> float:
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
     """The strings that stand in a sensitive context and are not spelled like a plain word."""
     for block in _KEY_BLOCK.finditer(text):
-        yield block.start(1), block.start(1) + len(block[1].rstrip())
-    for string in _STRING.finditer(text):
-        if _UNLIKE_A_WORD.search(string[0]):
+        yield block.span(1)
+    for stretch in _CUED_STRETCH.finditer(text):
+        line_start = text.rfind("\n", 0, stretch.start()) + 1
+        for string in _STRING.finditer(text, line_start, stretch.end()):
             start = string.start()
-            reach = max(0, start - _CUE_REACH)
-            line_start = max(reach, text.rfind("\n", reach, start))
-            if _CUE.search(text, line_start, start + _PREFIX_CHARS):
+            cued = _CUE.search(text, stretch.start(), start + _PREFIX_CHARS)
+            if cued and _UNLIKE_A_WORD.search(string[0]):
                 yield start, start + len(string[0].rstrip("."))
 
 
+def _blanked(text: str, spans: Sequence[tuple[int, int]]) -> str:
+    """``text`` with a ``_BLANK`` for each character in the sorted ``spans``, which may overlap."""
+    parts, done = [], 0
+    for start, end in spans:
+        parts += text[done:start], _BLANK * (end - max(start, done))
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
 def _scan(
     texts: pa.Array, identifiers: Sequence[str], spare_bytes: int
 ) -> list[list[tuple[str, int, int]]]:
@@ -120,9 +133,14 @@ def _scan(
             for match in pattern.finditer(text)
             if len(match[group]) >= least
         ]
-        for start, end in sorted(set(_candidates(text)) - {span[1:] for span in found}):
-            needed = _random_bytes(text[start:end]) + spare_bytes
-            if meter.marginal_bytes(text, start, end) >= needed:
+        by_form, candidates = {span[1:] for span in found}, set(_candidates(text))
+        # Secrets side by side would lend each other their letter frequencies, and all seem cheap.
+        context = _blanked(text, sorted(by_form | candidates))
+        for start, end in sorted(candidates - by_form):
+            string = text[start:end]
+            around = context[max(0, start - _CONTEXT_CHARS) : end + _CONTEXT_CHARS]
+            needed = _random_bytes(string) + spare_bytes
+            if meter.marginal_bytes(string, around.replace(_BLANK, "")) >= needed:
                 found.append((NOVEL, start, end))
         return sorted(found, key=lambda span: span[1])
 
@@ -138,6 +156,11 @@ def secret_spans(identifiers: Sequence[str] = IDENTIFIER_WORDS, spare_bytes: int
     given the surrounding text, needs ``spare_bytes`` more for it than the entropy of a random
     string of its alphabet. Names made of known words, or of words used nearby, cost less.
 
+    A cue, such as a word for credentials, makes the whole rest of its line a sensitive context,
+    however long that is. It also covers a string that has it within its first six characters. The
+    body of a private key is measured as one more string, whether its line breaks are real or
+    escaped. All such strings are left out of the surrounding text, so one key cannot hide another.
+
     Spans may overlap. They are ordered by start, then by kind as in ``FORMS``, ``novel`` last.
     """
     scan = partial(_scan, identifiers=tuple(identifiers), spare_bytes=spare_bytes)

@@ -1,6 +1,7 @@
 """Finding and masking secrets. Every credential here is made up for the tests."""
 
 import hashlib
+import json
 import random
 import re
 import string
@@ -73,6 +74,26 @@ def test_random_strings_in_sensitive_contexts_are_novel(spark):
     assert novel_strings(spark, texts) == [[each] for each in secrets]
 
 
+def test_a_cue_covers_the_rest_of_its_line_and_no_more(spark):
+    keys = [made_up(n, 40) for n in range(200)]
+    texts = [
+        f"api_keys = {json.dumps(keys)}",
+        f"{keys[0]} and the password, {prose(1, 5000)} is {keys[1]}\n{prose(2, 100)} {keys[2]}",
+    ]
+    assert novel_strings(spark, texts) == [keys, [keys[1]]]
+
+
+def test_a_private_key_with_escaped_line_breaks_is_masked_whole(spark):
+    def wrapped(lines, line_break):
+        begin, end = (f"-----{edge} MADE-UP PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+        return json.dumps({"pem": line_break.join([begin, *lines, end, ""])})
+
+    body, breaks = [*(made_up(n, 64) for n in range(25)), "Qz7w4A=="], ["\n", "\r\n"]
+    docs = documents(spark, enumerate(wrapped(body, each) for each in breaks))
+    masked = sorted(tuples(redact_secrets(docs), "doc_id", "text"))
+    assert masked == list(enumerate(wrapped(["<redacted>"], each) for each in breaks))
+
+
 def test_names_placeholders_and_strings_out_of_context_are_not(spark):
     texts = [
         "key = getUserAccessTokenFromRequest(request)",
