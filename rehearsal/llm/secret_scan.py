@@ -122,18 +122,19 @@ def _blanked(text: str, spans: Sequence[tuple[int, int]]) -> str:
 
 
 def _scan(
-    texts: pa.Array, identifiers: Sequence[str], spare_bytes: int
+    texts: pa.Array, identifiers: Sequence[str], spare_bytes: int, whole_matches: bool
 ) -> list[list[tuple[str, int, int]]]:
     meter = NoveltyMeter(identifiers)
 
     def spans(text: str) -> list[tuple[str, int, int]]:
-        found = [
-            (kind, *match.span(group))
+        matches = [
+            (kind, match.span(), match.span(group))
             for kind, (pattern, group, least) in FORMS.items()
             for match in pattern.finditer(text)
             if len(match[group]) >= least
         ]
-        by_form, candidates = {span[1:] for span in found}, set(_candidates(text))
+        found = [(kind, *(whole if whole_matches else value)) for kind, whole, value in matches]
+        by_form, candidates = {value for *_, value in matches}, set(_candidates(text))
         # Secrets side by side would lend each other their letter frequencies, and all seem cheap.
         context = _blanked(text, sorted(by_form | candidates))
         for start, end in sorted(candidates - by_form):
@@ -148,7 +149,9 @@ def _scan(
     return [spans(texts[row].as_py()) if flag else [] for row, flag in enumerate(suspect)]
 
 
-def secret_spans(identifiers: Sequence[str] = IDENTIFIER_WORDS, spare_bytes: int = 1) -> Column:
+def secret_spans(
+    identifiers: Sequence[str] = IDENTIFIER_WORDS, spare_bytes: int = 1, whole_matches: bool = False
+) -> Column:
     """The secrets in ``text``, each a ``kind``, ``start`` and exclusive ``end`` in code points.
 
     Matches of the ``FORMS`` are always reported. Any other string in a sensitive context is
@@ -161,9 +164,14 @@ def secret_spans(identifiers: Sequence[str] = IDENTIFIER_WORDS, spare_bytes: int
     body of a private key is measured as one more string, whether its line breaks are real or
     escaped. All such strings are left out of the surrounding text, so one key cannot hide another.
 
+    An ``assign`` span is the value alone, which is what to mask. With ``whole_matches`` it begins
+    at the name that the value is assigned to.
+
     Spans may overlap. They are ordered by start, then by kind as in ``FORMS``, ``novel`` last.
     """
-    scan = partial(_scan, identifiers=tuple(identifiers), spare_bytes=spare_bytes)
+    scan = partial(
+        _scan, identifiers=tuple(identifiers), spare_bytes=spare_bytes, whole_matches=whole_matches
+    )
     return over_texts(scan, "array<struct<kind: string, start: int, end: int>>")
 
 

@@ -36,7 +36,7 @@ def known_forms(text):
         ("hex", "([0-9a-f]+)", 32),
     ]
     found = [
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -60,6 +60,13 @@ def test_known_forms_equal_plain_pattern_matching(spark, tmp_path):
             assert row[f"n_{kind}"] == sum(each.startswith(kind) for each in spans)
 
 
+def test_a_reported_assignment_begins_at_its_name(spark, tmp_path):
+    rows = [(1, f'😀 token = "{HEX}"'), (2, f"DB_PASSWORD:{made_up(4, 30)}")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(jobs.secret_findings(spark, str(tmp_path)), "doc_id", "spans")
+    assert found == [(1, "assign:2:51,hex:11:51"), (2, "assign:3:42")]
+
+
 def test_random_strings_in_sensitive_contexts_are_novel(spark):
     contexts = [
         "Authorization: Bearer {}",
