@@ -12,7 +12,8 @@ from rehearsal.operators.outcomes import error_summary
 from rehearsal.operators.relational import null_safe_join, spread
 from rehearsal.operators.similarity import SimilarityIndex
 from rehearsal.operators.templates import with_template
-from rehearsal.sources.folders import materialize
+from rehearsal.session import FREE_SHUFFLES, using_settings
+from rehearsal.sources.folders import materialize, scratch_scope
 
 
 def error_families(results: DataFrame, threshold: Fraction = Fraction(3, 5)) -> DataFrame:
@@ -54,7 +55,7 @@ def similar_templates(log: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
         lambda start: F.xxhash64("database_name", F.slice("tokens", start, 3)),
     )
     texts = log.select("database_name", F.col("debug_query_string").alias("sql")).dropna()
-    templates = materialize(
+    templates = (
         with_template(texts.distinct())
         .groupBy("database_name", "template")
         .agg(F.min("sql").alias("sql"))
@@ -64,11 +65,14 @@ def similar_templates(log: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
         .select("database_name", "template", F.array_distinct(triples).alias("items"))
         .withColumn("id", F.md5(F.concat(F.md5("database_name"), "template")))
     )
+    with using_settings(log.sparkSession, FREE_SHUFFLES):
+        templates = materialize(templates)
+        with scratch_scope():
+            index = SimilarityIndex(templates, threshold, approximate=True)
+            closest = materialize(index.partners(), outlast_scope=True)
     partners = templates.select(F.col("id").alias("other"), F.col("template").alias("partner"))
     return (
-        SimilarityIndex(templates, threshold, approximate=True)
-        .partners()
-        .join(templates, "id")
+        closest.join(templates, "id")
         .join(partners, "other")
         .select("database_name", "template", "partner", "similarity")
     )

@@ -11,6 +11,10 @@ common. The approximate search takes MinHash bands as buckets instead, which onl
 likely to share, and misses a pair with the same small chance at every size. Reported similarities
 are exact in both.
 
+Pairs far outnumber sets, so they carry only two row numbers. A short sketch of each set gives an
+upper bound on a pair's similarity, and items are fetched only for pairs that it cannot rule out
+(Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations").
+
 The sets are rows with a unique text ``id`` and an array of distinct ``items``.
 """
 
@@ -24,8 +28,8 @@ from pyspark.sql import functions as F
 
 from rehearsal.functions.expressions import computed_once, quotient
 from rehearsal.operators.graphs import connected_components, with_component
-from rehearsal.operators.relational import null_safe_join
-from rehearsal.sources.folders import materialize
+from rehearsal.operators.relational import null_safe_join, spread
+from rehearsal.sources.folders import materialize, scratch_scope
 
 PIVOTS_PER_BUCKET = 16
 
@@ -35,6 +39,22 @@ _MAX_PAIRED_SIZE = 48
 _HASHES_PER_BAND = 8
 # The chance that the bands miss a pair that is exactly at the threshold.
 _MISS_CHANCE = 0.002
+# The columns of a sketch, which hold 64 bits each.
+_SKETCH = tuple(f"bits_{word}" for word in range(4))
+
+
+def _sketch(items: Column) -> list[Column]:
+    """Each item flips one bit, so two sets differ in at least as many items as their sketches."""
+
+    def word(number: int) -> Column:
+        own = F.filter(places, lambda place: quotient(place, 64) == number)
+        return F.aggregate(own, F.lit(0).cast("bigint"), flip)
+
+    def flip(bits: Column, place: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64))
+
+    places = F.transform(items, lambda item: F.pmod(F.hash(item), F.lit(64 * len(_SKETCH))))
+    return [word(number).alias(name) for number, name in enumerate(_SKETCH)]
 
 
 def _minhash_bands(items: Column, threshold: Fraction) -> Column:
@@ -62,9 +82,9 @@ def _with_count(rows: DataFrame, key: str) -> DataFrame:
     return null_safe_join(rows, rows.groupBy(key).count(), [key])
 
 
-def _closest(pairs: DataFrame) -> DataFrame:
-    closest = F.max(F.struct("similarity", "other")).alias("closest")
-    return pairs.groupBy("id").agg(closest).select("id", "closest.*")
+def _greatest(pairs: DataFrame, *columns: str) -> DataFrame:
+    greatest = F.max(F.struct(*columns)).alias("greatest")
+    return pairs.groupBy("row").agg(greatest).select("row", "greatest.*")
 
 
 class SimilarityIndex:
@@ -77,31 +97,45 @@ class SimilarityIndex:
         pivots: int = PIVOTS_PER_BUCKET,
         approximate: bool = False,
     ):
-        self._sets = sets.select("id", "items")
+        # Row numbers ascend with the ids, so either breaks a tie in the same way.
+        self._sets = materialize(
+            sets.select("id", "items")
+            .orderBy("id")
+            .withColumns({"row": F.monotonically_increasing_id(), "size": F.array_size("items")})
+            .transform(spread)
+            .select("*", *_sketch(F.col("items")))
+        )
         self._threshold = threshold
         # Similar sets have at least this share of their two sizes together in common.
         self._overlap = threshold / (1 + threshold)
         buckets = self._band_buckets() if approximate else self._prefix_buckets()
-        postings = _with_count(materialize(buckets), "bucket")
         roles = {
             # The smaller of two similar sets has their first shared item among its early ones.
             "early": F.col("remaining") >= _rounded_up(2 * F.col("size"), self._overlap),
             "pivot": F.pmod(F.xxhash64("bucket", "id"), "count") < pivots,
             "shards": _rounded_up(F.col("count"), Fraction(1, _MEMBERS_PER_SHARD)),
         }
-        self._postings = materialize(postings.where("count > 1").withColumns(roles).drop("count"))
+        with scratch_scope():
+            buckets = materialize(buckets)
+            shared = materialize(buckets.groupBy("bucket").count().where("count > 1"))
+            postings = buckets.join(shared, "bucket").join(self._sets.drop("items"), "row")
+            postings = postings.withColumns(roles).drop("count")
+            self._postings = materialize(postings, outlast_scope=True)
         self._rest = self._postings.where(~F.col("pivot"))
 
     def partners(self) -> DataFrame:
         """For every set that has a similar one: one such ``other``, and their ``similarity``."""
-        both_ways = F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other")
-        settled = materialize(_closest(self._pivot_pairs().select(both_ways, "similarity")))
-        unsettled = self._rest.join(settled, "id", "left_anti")
-        return settled.union(_closest(self._similar(unsettled, self._rest)))
+        ends = "row", "other_row"
+        both_ways = F.stack(F.lit(2), *ends, *reversed(ends)).alias(*ends)
+        met = materialize(self._pivot_candidates()).select(both_ways, "bound")
+        settled = materialize(self._closest(met))
+        unsettled = self._rest.join(settled, "row", "left_anti")
+        further = self._closest(materialize(self._candidates(unsettled, self._rest)))
+        return settled.union(further).select("id", "similarity", "other")
 
     def families(self) -> DataFrame:
         """The ``connected_components`` of the graph in which similar sets are linked."""
-        known = connected_components(self._pivot_pairs().drop("similarity"))
+        known = connected_components(self._similar(self._pivot_candidates()).select("id", "other"))
         if self._rest.isEmpty():
             return known
         rest = with_component(self._rest, known, "id")
@@ -113,19 +147,18 @@ class SimilarityIndex:
             .agg(F.max(F.struct("count", "component"))["component"].alias("component"))
         )
         outsiders = rest.join(largest, ["bucket", "component"], "left_anti")
-        further = self._similar(outsiders, self._rest).drop("similarity")
+        further = self._similar(self._candidates(outsiders, self._rest)).select("id", "other")
         return connected_components(known.union(further))
 
     def _band_buckets(self) -> DataFrame:
-        size, bands = F.array_size("items"), _minhash_bands(F.col("items"), self._threshold)
-        banded = self._sets.select("id", size.alias("size"), bands.alias("bands"))
-        return banded.selectExpr("id", "size", "explode(bands) AS bucket", "size AS remaining")
+        banded = self._sets.withColumn("bands", _minhash_bands(F.col("items"), self._threshold))
+        return banded.selectExpr("row", "explode(bands) AS bucket", "size AS remaining")
 
     def _prefix_buckets(self) -> DataFrame:
         """Each set's buckets, and how many items it can at most share with a set that it meets."""
         ranked = (
-            _with_count(self._sets.select("id", F.explode("items").alias("item")), "item")
-            .groupBy("id")
+            _with_count(self._sets.select("row", F.explode("items").alias("item")), "item")
+            .groupBy("row")
             .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
             .withColumn("size", F.array_size("items"))
         )
@@ -147,15 +180,16 @@ class SimilarityIndex:
             F.transform(single, lambda item, place: posting(place, item)),
             F.flatten(F.transform(F.slice("items", 1, paired), pairs_up_to)),
         )
-        return ranked.select("id", "size", F.inline(postings))
+        return ranked.select("row", F.inline(postings))
 
-    def _pivot_pairs(self) -> DataFrame:
-        return self._similar(self._postings.where("pivot"), self._postings)
+    def _pivot_candidates(self) -> DataFrame:
+        return self._candidates(self._postings.where("pivot"), self._postings)
 
-    def _similar(self, probes: DataFrame, members: DataFrame) -> DataFrame:
-        """The similar pairs of ``id`` and ``other`` that meet in a bucket.
+    def _candidates(self, probes: DataFrame, members: DataFrame) -> DataFrame:
+        """The pairs of ``row`` and ``other_row`` that meet in a bucket and may be similar.
 
-        A large bucket's members are dealt into shards, and each probe visits all of them.
+        Their similarity is at most ``bound``. A large bucket's members are dealt into shards, and
+        each probe visits all of them.
         """
         shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
         # An early probe meets all members, and a late one only the early ones.
@@ -164,25 +198,45 @@ class SimilarityIndex:
         others = members.select(
             "bucket",
             "early",
-            F.pmod(F.xxhash64("id"), "shards").alias("shard"),
-            F.col("id").alias("other"),
-            F.col("size").alias("other_size"),
-            F.col("remaining").alias("other_remaining"),
+            F.pmod(F.xxhash64("row"), "shards").alias("shard"),
+            *[F.col(name).alias(f"other_{name}") for name in ("row", "size", "remaining")],
+            *[F.col(name).alias(f"other_{name}") for name in _SKETCH],
         )
-        sizes, shared = F.col("size") + F.col("other_size"), F.col("shared")
+        sizes = F.col("size") + F.col("other_size")
+        unlike = sum(F.bit_count(F.col(n).bitwiseXOR(F.col(f"other_{n}"))) for n in _SKETCH)
+        at_most = F.least(quotient(sizes - unlike, 2), "size", "other_size")
         needed = _rounded_up(sizes, self._overlap)
-        candidates = (
-            visits.join(others, ["bucket", "early", "shard"])
-            .where("id != other")
-            .where(F.least("remaining", "other_remaining") >= needed)
-            .select("id", "other", "size", "other_size")
+        return (
+            visits.join(others.hint("merge"), ["bucket", "early", "shard"])
+            .where("row != other_row")
+            .where(F.least("remaining", "other_remaining", at_most) >= needed)
+            .select("row", "other_row", (at_most / (sizes - at_most)).alias("bound"))
             .distinct()
         )
+
+    def _similar(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that are similar, with their ``id``, ``other`` and ``similarity``."""
+        # Items compress so well that Spark would take a large table of them for a small one.
+        sets = self._sets.select("row", "id", "size", "items").hint("merge")
+        sizes, shared = F.col("size") + F.col("other_size"), F.col("shared")
         in_both = F.array_size(F.array_intersect("items", "other_items"))
         return (
-            candidates.join(self._sets, "id")
-            .join(self._sets.toDF("other", "other_items"), "other")
+            candidates.join(sets, "row")
+            .join(sets.toDF("other_row", "other", "other_size", "other_items"), "other_row")
             .withColumn("shared", computed_once(in_both))
-            .where(shared >= needed)
-            .select("id", "other", (shared / (sizes - shared)).alias("similarity"))
+            .where(shared >= _rounded_up(sizes, self._overlap))
+            .withColumn("similarity", shared / (sizes - shared))
+            .select("row", "other_row", "id", "other", "similarity")
+        )
+
+    def _closest(self, candidates: DataFrame) -> DataFrame:
+        """Each row's most similar candidate.
+
+        The one with the highest bound is compared first, and then only those that could beat it.
+        """
+        first = materialize(self._similar(_greatest(candidates, "bound", "other_row")))
+        reached = F.struct(F.col("similarity").alias("bound"), "other_row").alias("reached")
+        rivals = candidates.join(first.select("row", reached), "row", "left").where(
+            F.isnull("reached") | (F.struct("bound", "other_row") > F.col("reached"))
         )
+        return _greatest(first.union(self._similar(rivals)), "similarity", "other", "id")

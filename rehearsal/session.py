@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 # Split a hot join key even where that costs the next step a shuffle of its own.
 SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Free each step's shuffle files when it ends, not when the JVM next happens to collect garbage.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",

@@ -126,3 +126,23 @@ def test_the_approximate_search_finds_nearly_all_pairs_at_the_threshold(spark, r
     found = tuples(SimilarityIndex(rows, Fraction(4, 5), approximate=True).partners())
     assert len(found) >= 0.99 * len(sets)
     assert all(name[:-1] == other[:-1] and similarity == 0.8 for name, similarity, other in found)
+
+
+def test_items_are_not_shuffled_once_for_every_pair_that_meets(spark, rng):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def drawn(count):
+        return [rng.randbytes(32) for _ in range(count)]
+
+    shared = drawn(90)
+    sets = {f"s{n}": rng.sample(shared, 90) + drawn(5 if n % 2 else 30) for n in range(400)}
+    rows = frame(spark, "id string, items array<binary>", sets.items())
+    before = shuffled_bytes()
+    index = SimilarityIndex(rows, Fraction(4, 5), approximate=True)
+    found = tuples(index.partners(), "id", "similarity")
+    assert found == sorted((f"s{n}", 0.9) for n in range(1, 400, 2))
+    # The search moves the table of sets ten times, and a shuffled item takes 40 bytes.
+    assert shuffled_bytes() - before < 15 * 40 * sum(map(len, sets.values()))
