@@ -12,7 +12,7 @@ from rehearsal.plans import replays, replays_sql
 from rehearsal.replay.runs import LanesLost, Replayer
 from rehearsal.replay.targets import SQLiteTarget
 from tests.support import assert_matches_sql, exclusion_list, session_log, tuples
-from tests.test_replay import replay_sessions, run_records
+from tests.test_replay import connections, noting_target, replay_sessions, run_records
 
 
 def due(planned, last):
@@ -82,3 +82,16 @@ def test_a_distinct_run_names_its_lost_lane_and_restarts_alike(spark, tmp_path):
     second = Replayer(spark, str(tmp_path), SQLiteTarget())
     assert tuples(second.resume(), "lane") == [(0,), (1,), (2,)]
     assert tuples(second.lane_reports(), "attempt", "lane") == [(1, 0), (1, 2), (2, 1)]
+
+
+def test_a_lane_that_its_guard_stopped_is_not_sent_again_by_a_retry(spark, tmp_path):
+    def stop_after_two(state):
+        if state.done == 2:
+            raise OSError("no worker")
+
+    target = noting_target(tmp_path / "target")
+    replayer = Replayer(spark, str(tmp_path), target, guard=stop_after_two)
+    with pytest.raises(LanesLost, match="no worker"):
+        replay_sessions(spark, replayer, ["a 1", "a 2", "a 3"])
+    assert connections(tmp_path / "target") == [["a 1", "a 2"]]
+    assert tuples(replayer.lane_reports(), "attempt", "done") == [(1, 1), (1, 2)]
