@@ -8,6 +8,7 @@ from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -108,6 +109,22 @@ def test_a_run_stores_answers_and_writes_its_reports(spark, tmp_path):
     assert record["run_timestamp"] < record["finished_at"]
 
 
+def test_long_outputs_are_stored_whole_and_never_read_together(spark, tmp_path):
+    rows = 200_000
+    long = [f"SELECT md5((range + {n})::text) || 'é' FROM range({rows})" for n in range(3)]
+    session = ["SELECT 1"] * 150 + long
+    results = replay_sessions(spark, Replayer(spark, str(tmp_path)), session, explain=False)
+    lengths = tuples(results.selectExpr("length(output)"))
+    assert lengths == [(1,)] * 150 + [(34 * rows - 1,)] * 3
+    files = [pq.ParquetFile(path) for path in tmp_path.glob("outcomes/results/*/*/*.parquet")]
+    groups = [
+        file.read_row_group(number, ["statement"])["statement"].to_pylist()
+        for file in files
+        for number in range(file.num_row_groups)
+    ]
+    assert max(sum(statement in long for statement in group) for group in groups) == 1
+
+
 def test_a_run_without_statements_still_gets_its_record(spark, tmp_path):
     assert replay_sessions(spark, Replayer(spark, str(tmp_path)), ["COMMIT"]).count() == 0
     (record,) = run_records(tmp_path)
