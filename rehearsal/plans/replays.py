@@ -263,7 +263,8 @@ def replay_resume(
 ) -> DataFrame:
     """A restart drill: explain the queued statements, stop after one wave of lanes, start again.
 
-    By default a wave has as many lanes as can run at once, and at most half of all.
+    By default that wave has as many lanes as can run at once, and at most half of all. The second
+    start sends all other lanes without a pause.
     """
     output = output or new_folder(spark, "replay")
     entries = read_entries(spark, data_dir)
@@ -271,7 +272,8 @@ def replay_resume(
     wave = lanes_per_wave or min(half, lanes_for_cluster(spark))
 
     def start() -> Iterator[DataFrame]:
-        return staged.resume_entries(open_replayer(spark, data_dir, output, target), entries, wave)
+        replayer = open_replayer(spark, data_dir, output, target)
+        return staged.resume_entries(replayer, entries, wave, pause_once=True)
 
     next(start(), None)
     list(start())

@@ -1,7 +1,6 @@
 """Replaying statements that are already stored: queued entries and earlier failures."""
 
 from collections.abc import Iterator
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,25 +60,35 @@ def stored_entries(replayer: Replayer) -> DataFrame:
 
 
 def resume_entries(
-    replayer: Replayer, entries: DataFrame, lanes_per_wave: int, explain: bool = True
+    replayer: Replayer,
+    entries: DataFrame,
+    lanes_per_wave: int,
+    explain: bool = True,
+    pause_once: bool = False,
 ) -> Iterator[DataFrame]:
     """Replay the entries that have no stored outcome, yielding each wave once it is stored.
 
     A wave is a number of whole lanes, and each lane is stored completely or not at all. The work
     may stop at any moment and loses at most one wave. Lanes are never split between starts,
     because a session's temporary tables do not survive a stop.
+
+    At every pause between waves, all cores wait for the longest lane. With ``pause_once``, only the
+    very first wave has ``lanes_per_wave`` lanes. All others are then sent together, in that start
+    or a later one, and the replayer stores them as they end.
     """
     stored = stored_entries(replayer)
     attempt = (stored.agg(F.max("attempt")).first()[0] or 0) + 1
     pending = entries.join(stored, "entry_id", "left_anti").withColumn("attempt", F.lit(attempt))
     lanes = number_rows(pending.select(*_LANE).distinct(), _LANE)
-    wave = quotient(F.col("position") - 1, lanes_per_wave).alias("wave")
-    schedule = materialize(lanes.select(*_LANE, wave))
-    lane_count = schedule.count()
-    queue = null_safe_join(pending, broadcast_if_small(schedule, lane_count), _LANE)
+    wave = quotient(F.col("position") - 1, lanes_per_wave)
+    if pause_once:
+        wave = F.least(wave, F.lit(1 if attempt == 1 else 0))
+    schedule = materialize(lanes.select(*_LANE, wave.alias("wave")))
+    widths = dict(schedule.groupBy("wave").count().collect())
+    queue = null_safe_join(pending, broadcast_if_small(schedule, sum(widths.values())), _LANE)
     queue = materialize(queue, partition_by="wave")
-    for number in range(ceil(lane_count / lanes_per_wave)):
-        yield _send_entries(replayer, queue.where(F.col("wave") == number), lanes_per_wave, explain)
+    for number, width in sorted(widths.items()):
+        yield _send_entries(replayer, queue.where(F.col("wave") == number), width, explain)
 
 
 def replay_failures(

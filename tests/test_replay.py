@@ -182,6 +182,25 @@ def test_a_restart_sends_only_what_is_not_stored(spark, tmp_path):
     assert tuples(results, "entry_id", "attempt") == [(n, 1 if n % 3 == 1 else 2) for n in range(9)]
 
 
+def test_a_restart_can_send_all_remaining_lanes_without_a_pause(spark, tmp_path):
+    run = datetime(2025, 2, 1)
+    rows = [(n, run, None, "retail", f"q{n}", None, n % 3) for n in range(9)]
+    entries = frame(spark, "staged_workload", rows).withColumnRenamed("debug_query_string", "sql")
+
+    def start():
+        replayer = Replayer(spark, str(tmp_path), noting_target(tmp_path))
+        return staged.resume_entries(replayer, entries, lanes_per_wave=1, pause_once=True)
+
+    assert next(start()).count() == 3
+    assert [wave.count() for wave in start()] == [6]
+    assert list(start()) == []
+    assert connections(tmp_path) == [[f"q{n}" for n in range(lane, 9, 3)] for lane in range(3)]
+    replayer = Replayer(spark, str(tmp_path))
+    assert len(replayer.results.store.live_folders("results")) == 3
+    attempts = tuples(staged.stored_entries(replayer), "entry_id", "attempt")
+    assert attempts == [(n, 2 if n % 3 else 1) for n in range(9)]
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
