@@ -2,6 +2,7 @@
 
 import re
 import shutil
+import time
 from collections import Counter
 from contextlib import contextmanager
 from itertools import product
@@ -33,6 +34,7 @@ from rehearsal.plans import (
     workloads,
     workloads_sql,
 )
+from rehearsal.replay import runs
 from rehearsal.replay.runs import Replayer
 from rehearsal.replay.targets import SQLiteTarget
 from rehearsal.session import task_count, using_settings
@@ -209,3 +211,24 @@ def test_a_lane_whose_task_is_lost_is_stored_once(spark, tmp_path):
     replayer = Replayer(spark, str(tmp_path), LostOnFirstAttempt())
     replayer.run(log, exclusion_list(spark), "retail", "session", lanes=2, explain=False)
     assert tuples(replayer.results.read(), "output") == [("1",)] * 2 + [("No error",)] * 4
+
+
+def test_long_lanes_start_before_short_ones_take_the_cores(spark, tmp_path, monkeypatch):
+    execute = runs.execute
+
+    def slow_to_plan_the_long_lane(wave, *arguments):
+        if wave.first()["lane"] == 1:
+            time.sleep(8)
+        return execute(wave, *arguments)
+
+    def note_task(state):
+        if not state.done:
+            (tmp_path / f"lane-{state.lane}").write_text(str(TaskContext.get().taskAttemptId()))
+
+    monkeypatch.setattr(runs, "execute", slow_to_plan_the_long_lane)
+    cores = spark.sparkContext.defaultParallelism
+    log = session_log(spark, ["SELECT 1"] * 2000, *[["SELECT 2"]] * cores)
+    replayer = Replayer(spark, str(tmp_path), SQLiteTarget(), guard=note_task)
+    results = replayer.run(log, exclusion_list(spark), "retail", "session", lanes=cores + 1)
+    assert results.count() == 2000 + cores
+    assert min(tmp_path.glob("lane-*"), key=lambda file: int(file.read_text())).name == "lane-1"
