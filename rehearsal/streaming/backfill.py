@@ -7,22 +7,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rehearsal.session import using_settings
 from rehearsal.sources.folders import Folder, materialize, scratch_scope
 from rehearsal.streaming.batches import catch_up
 
+# A task keeps a file open for each of a few shipments, instead of sorting all its rows first.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
+
+def _shipment(rows: DataFrame, arrival: Column, shipments: int) -> Column:
+    """The number of each row's shipment."""
+    # Rows that all arrive together are cut by their hash instead. Only then are they read whole.
+    for each in (arrival, F.xxhash64(*rows.columns)):
+        order = each.cast("decimal(20,0)")
+        first, last = rows.select(order.alias("order")).agg(F.min("order"), F.max("order")).first()
+        if first != last:
+            return F.zeroifnull(F.floor((order - first) * shipments / (last - first + 1)))
+    return F.lit(0)
+
 
 def _prepare(rows: DataFrame, arrival: Column, shipments: int, folder: str) -> None:
     """Cut ``rows`` into shipments, and put them into ``waiting`` as the next load, all at once."""
-    orders = [each.cast("decimal(20,0)") for each in (arrival, F.xxhash64(*rows.columns))]
-    bounds = rows.agg(*[F.array(F.min(each), F.max(each)) for each in orders]).first()
-    shipment = F.lit(0)
-    # Rows that all arrive together are cut by their hash instead.
-    for order, (first, last) in zip(orders, bounds):
-        if first != last:
-            shipment = F.zeroifnull(F.floor((order - first) * shipments / (last - first + 1)))
-            break
+    numbered = rows.withColumn("shipment", _shipment(rows, arrival, shipments))
     spark, draft = rows.sparkSession, f"{folder}/drafts/{uuid.uuid4().hex}"
-    rows.withColumn("shipment", shipment).write.partitionBy("shipment").parquet(draft)
+    with using_settings(spark, _WRITE_UNSORTED):
+        numbered.write.partitionBy("shipment").parquet(draft)
     waiting = Folder(spark, f"{folder}/waiting")
     waiting.create()
     Folder(spark, draft).move_to(f"{folder}/waiting/{len(waiting.names()):09d}")

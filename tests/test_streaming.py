@@ -150,3 +150,21 @@ def test_a_log_of_one_hour_arrives_in_two_batches(spark, tmp_path):
     volume = streams.stream_log_volume(spark, str(tmp_path), f"{tmp_path}/volume")
     assert tuples(volume, "records") == [(50,)]
     assert TableStore(spark, f"{tmp_path}/volume").has_commit("batch-1")
+
+
+def test_a_backfill_reads_only_the_arrival_to_cut_its_shipments(spark, tmp_path):
+    reads, batches = spark.sparkContext.accumulator(0), []
+
+    @F.udf("string")
+    def text(number):
+        reads.add(1)
+        return str(number)
+
+    def job(stream):
+        store = TableStore(spark, f"{tmp_path}/store")
+        return once_per_batch(stream, store, lambda batch, _: batches.append(tuples(batch)))
+
+    rows = spark.range(10, numPartitions=1).withColumn("text", text("id"))
+    backfill(rows, F.col("id") % 2, str(tmp_path), job)
+    assert batches == [[(n, str(n)) for n in range(first, 10, 2)] for first in (0, 1)]
+    assert reads.value == 10
