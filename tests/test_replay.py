@@ -156,6 +156,34 @@ def test_temporary_tables_leak_between_sessions_unless_strict(spark, tmp_path, s
     assert [row[1] for row in tuples(results, "position", "success")] == ["True"] * 4 + [leaks]
 
 
+def test_a_connection_is_shown_only_its_own_sessions_coming_statements(spark, tmp_path):
+    class Connection:
+        def __init__(self, settings):
+            self.shown = []
+
+        def parse_ahead(self, statements):
+            self.shown = list(statements)
+            return min(2, len(self.shown))
+
+        def run(self, statement):
+            return self.shown
+
+        def close(self):
+            pass
+
+    class Target:
+        known_settings = ()
+
+        @contextmanager
+        def open(self, database):
+            yield Connection
+
+    replayer = Replayer(spark, str(tmp_path), Target())
+    results = replay_sessions(spark, replayer, ["a", "b", "c"], ["d"], strict=True)
+    shown = {"a": "a\nb\nc", "b": "a\nb\nc", "c": "c", "d": "d"}
+    assert dict(tuples(results, "statement", "output")) == shown
+
+
 def test_bad_settings_fail_the_job_and_store_nothing(spark, tmp_path):
     replayer = Replayer(spark, str(tmp_path))
     with pytest.raises(Exception, match="timeout must not be negative"):
