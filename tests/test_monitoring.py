@@ -1,14 +1,17 @@
 """Following lanes while they run, and finishing a run that lost one."""
 
+import json
 import time
 from collections import Counter
 from itertools import groupby, pairwise
 from pathlib import Path
 from threading import Thread
+from unittest.mock import Mock
 
 import pytest
 
 from rehearsal.plans import replays, replays_sql
+from rehearsal.replay import monitor
 from rehearsal.replay.runs import LanesLost, Replayer
 from rehearsal.replay.targets import SQLiteTarget
 from tests.support import assert_matches_sql, exclusion_list, session_log, tuples
@@ -42,6 +45,21 @@ def test_a_dead_worker_costs_only_its_own_lane(spark, small_dir, tmp_path):
         assert (attempt, lane) == (1, lost) or rows[-1][3] == failures[lane,]
 
 
+def test_an_unguarded_lane_builds_its_state_only_for_a_report(tmp_path, monkeypatch):
+    monkeypatch.setattr(monitor.TaskContext, "get", lambda: Mock(taskAttemptId=lambda: 1))
+    monkeypatch.setattr(monitor, "replace", Mock(wraps=monitor.replace))
+    lane = {"run_id": "run", "database_name": "retail", "lane": 0}
+    reporter = monitor.LaneReporter(monitor.Monitor(tmp_path.as_uri(), {"0": 4000}), "0", lane)
+    for number in range(4000):
+        reporter.before_statement()
+        reporter.answered(number % 4 > 0, number)
+    (file,) = tmp_path.glob("*.json")
+    reports = map(json.loads, file.read_text().splitlines())
+    counts = [(report["done"], report["failed"]) for report in reports]
+    assert counts == [(done, done // 4) for done in due(4000, 4000)]
+    assert monitor.replace.call_count == len(counts)
+
+
 def test_a_running_lane_can_be_followed_and_holds_back_no_other(spark, tmp_path):
     signal = str(tmp_path / "go")
 
